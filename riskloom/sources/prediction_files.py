@@ -1,0 +1,60 @@
+"""The two CSV outputs of a model run: the submission and the out-of-fold predictions."""
+
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.operators.columns import project
+from riskloom.sources.csv_files import read_csv, write_csv
+from riskloom.sources.schemas import APPLICANT, LABEL
+
+PREDICTION = "prediction"
+SUBMISSION, OUT_OF_FOLD = "submission", "oof"
+
+_FILE_SCHEMAS = {
+    SUBMISSION: {APPLICANT: "bigint", LABEL: "double"},
+    OUT_OF_FOLD: {APPLICANT: "bigint", LABEL: "int", PREDICTION: "double"},
+}
+
+
+def score_tag(auc: float | None) -> str:
+    """Return an AUC as it appears in file names: six decimals at most and no point, as in ``078125``."""
+    if auc is None:
+        return "nan"
+    whole, decimals = f"{auc:.6f}".split(".")
+    return whole + (decimals.rstrip("0") or "0")
+
+
+@dataclass(frozen=True)
+class PredictionFiles:
+    """The files of one run in ``folder``, named by its minute, its pooled AUC and its number of folds."""
+
+    folder: str
+    run_time: datetime
+    auc: float | None
+    folds: int
+
+    @property
+    def run_name(self) -> str:
+        """What the names of the run's outputs start with."""
+        return f"{self.run_time:%Y-%m-%d-%H-%M}_{score_tag(self.auc)}_{self.folds}"
+
+    def name(self, kind: str) -> str:
+        """Return the name of the ``SUBMISSION`` or ``OUT_OF_FOLD`` output."""
+        return f"{self.run_name}_fold-average_{kind}.csv"
+
+    def write_submission(self, predictions: DataFrame) -> None:
+        """Write each unlabelled applicant's prediction under the heading TARGET."""
+        write_csv(project(predictions, [APPLICANT], {LABEL: PREDICTION}), self._path(SUBMISSION))
+
+    def write_out_of_fold(self, predictions: DataFrame) -> None:
+        """Write each labelled applicant's label and held-out prediction."""
+        write_csv(project(predictions, list(_FILE_SCHEMAS[OUT_OF_FOLD])), self._path(OUT_OF_FOLD))
+
+    def read(self, spark: SparkSession, kind: str) -> DataFrame:
+        """Read the ``SUBMISSION`` or ``OUT_OF_FOLD`` output back."""
+        return read_csv(spark, self._path(kind), _FILE_SCHEMAS[kind], multiline=False)
+
+    def _path(self, kind: str) -> str:
+        return f"{self.folder}/{self.name(kind)}"
