@@ -13,6 +13,7 @@ from riskloom.operators.rollup import aggregate
 from riskloom.session import collect_bounded
 
 FOLD = "fold"
+FOLDS = 5
 POOLED = 0
 """The fold number under which reports show all folds together."""
 
@@ -26,7 +27,7 @@ _MAX_CLASSES = 50
 def assign_folds(
     df: DataFrame,
     key: str,
-    folds: int = 5,
+    folds: int = FOLDS,
     *,
     stratify_by: str | None = None,
     seed: int | None = None,
@@ -79,7 +80,7 @@ def _first_positions(sizes: Counter, buckets: int) -> str:
     return f"CASE {' '.join(branches)} END" if branches else "0"
 
 
-def assign_stable_folds(df: DataFrame, key: str, folds: int = 5, seed: int = SHUFFLE_SEED) -> DataFrame:
+def assign_stable_folds(df: DataFrame, key: str, folds: int = FOLDS, seed: int = SHUFFLE_SEED) -> DataFrame:
     """Add a ``fold`` that depends on the row's own key alone, so adding rows never moves another.
 
     Sizes are only roughly equal. The hash is MD5, so that any database can reproduce the folds.
@@ -88,7 +89,7 @@ def assign_stable_folds(df: DataFrame, key: str, folds: int = 5, seed: int = SHU
     return with_columns(df, {FOLD: f"int({digest} % {folds}) + 1"})
 
 
-def assign_remainder_folds(df: DataFrame, key: str, folds: int = 5) -> DataFrame:
+def assign_remainder_folds(df: DataFrame, key: str, folds: int = FOLDS) -> DataFrame:
     """Add a ``fold`` from the remainder of a whole-number key: enough where no model is fitted."""
     return with_columns(df, {FOLD: f"int(pmod({quote(key)}, {folds})) + 1"})
 

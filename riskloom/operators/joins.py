@@ -1,7 +1,8 @@
 """Left joins that add columns and never add or remove rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from riskloom.functions.rowwise import row_sum
 from riskloom.functions.sql import Expressions, quote, struct_of
 from riskloom.operators.columns import columns_except, project, require_distinct, string_columns, with_columns
 from riskloom.operators.rollup import roll_up
+from riskloom.session import run_together
 from riskloom.sources.workspace import materialize
 
 
@@ -73,14 +75,18 @@ def keep_matching(
 
 
 def attach_group_stats(
-    rows: DataFrame, keys: Sequence[str], measures: Expressions, limits: JoinLimits = JoinLimits()
+    rows: DataFrame, measures: Mapping[tuple[str, ...], Expressions], limits: JoinLimits = JoinLimits()
 ) -> DataFrame:
-    """Repeat each group's measures on all of its rows; rows with a NULL key get NULL.
+    """Repeat group measures on all rows of the group. ``measures`` holds them by the keys that they group on.
 
-    A window would move each whole group into one task. This aggregates first and looks the results up.
+    Rows with a NULL key get NULL. A window would move each whole group into one task; this aggregates first
+    and looks the results up.
     """
-    groups = materialize(roll_up(rows, keys, measures, {"_rows": ROW_COUNT}))
-    return _join_stored(rows, groups.drop("_rows"), keys, project(groups, [*keys, "_rows"]), limits)
+    summaries = [roll_up(rows, keys, named, {"_rows": ROW_COUNT}) for keys, named in measures.items()]
+    stored = run_together(rows.sparkSession, [partial(materialize, summary) for summary in summaries])
+    for keys, groups in zip(measures, stored, strict=True):
+        rows = _join_stored(rows, groups.drop("_rows"), keys, project(groups, [*keys, "_rows"]), limits)
+    return rows
 
 
 def _join_stored(

@@ -41,3 +41,12 @@ def describe_columns(df: DataFrame, measures: dict[str, Expressions]) -> DataFra
     All entries name the same aggregates. The table is scanned once and its rows are not multiplied.
     """
     return df.selectExpr(rows_of({"column_name": literal(name), **row} for name, row in measures.items()))
+
+
+def newest_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Return the row that sorts last by ``order_by`` for every key. Rows that tie should be copies.
+
+    Unlike a ranking window, this discards the losers within each task, before the shuffle.
+    """
+    row, order = (f"struct({', '.join(map(quote, names))})" for names in (df.columns, order_by))
+    return aggregate(df, keys, {"_newest": f"max_by({row}, {order})"}).select("_newest.*")

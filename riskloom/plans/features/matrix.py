@@ -1,6 +1,6 @@
 """The model's wide table: every valid application with the features of its five histories."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,14 @@ from riskloom.sources.schemas import APPLICANT, HISTORY_TABLES, LABEL, ORIGIN
 
 ROW_IDS = [ORIGIN, APPLICANT]
 
+_SINGLE_TABLE_BUILDERS = {
+    "previous_application": build_previous_features,
+    "pos_cash_balance": build_pos_features,
+    "installments_payments": build_installment_features,
+    "credit_card_balance": build_card_behaviour,
+}
+HISTORY_BLOCKS = ["bureau", *_SINGLE_TABLE_BUILDERS]
+
 HEADLINE_FEATURES = """
     code_gender flag_own_car amt_income_total amt_credit days_employed ext_source_2 apartments_avg
     flag_document_3 new_credit_to_annuity_ratio new_doc_ind_kurt new_live_ind_sum new_inc_by_org
@@ -79,27 +87,21 @@ class FeatureEncoding:
         return FeatureEncoding(replace(self.applications, categories={}), HEADLINE_CATEGORIES)
 
 
-def build_history_blocks(sources: Sources, vocabulary: Vocabulary) -> list[DataFrame]:
-    """Return the five history blocks, each with one row per applicant."""
+def build_history_blocks(sources: Sources, vocabulary: Vocabulary) -> dict[str, DataFrame]:
+    """Return the ``HISTORY_BLOCKS``, each with one row per applicant."""
     tables = sources.tables(HISTORY_TABLES)
-    single_table_builders = {
-        "previous_application": build_previous_features,
-        "pos_cash_balance": build_pos_features,
-        "installments_payments": build_installment_features,
-        "credit_card_balance": build_card_behaviour,
+    return {
+        "bureau": build_bureau_features(tables["bureau"], tables["bureau_balance"], vocabulary),
+        **{name: build(tables[name], vocabulary[name]) for name, build in _SINGLE_TABLE_BUILDERS.items()},
     }
-    return [
-        build_bureau_features(tables["bureau"], tables["bureau_balance"], vocabulary),
-        *(build(tables[name], vocabulary[name]) for name, build in single_table_builders.items()),
-    ]
 
 
 def assemble_matrix(
-    applications: DataFrame, history_blocks: Sequence[DataFrame], encoding: FeatureEncoding
+    applications: DataFrame, history_blocks: Mapping[str, DataFrame], encoding: FeatureEncoding
 ) -> DataFrame:
     """Return the matrix rows of ``applications``, which may be a stream. History adds and removes no row."""
     features = build_application_features(applications, encoding.applications)
-    return attach_features(features, history_blocks, APPLICANT)
+    return attach_features(features, history_blocks.values(), APPLICANT)
 
 
 def build_feature_matrix(sources: Sources, encoding: FeatureEncoding | None = None) -> DataFrame:

@@ -1,8 +1,7 @@
 """One model for production: fitted on all labelled applications and saved with all that scoring needs."""
 
-import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -22,7 +21,6 @@ from riskloom.plans.features.matrix import (
     build_feature_matrix,
     build_history_blocks,
 )
-from riskloom.session import small_table
 from riskloom.sources.catalog import Sources
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import APPLICANT, LABEL
@@ -52,13 +50,13 @@ class RiskModel:
     @staticmethod
     def is_saved(spark: SparkSession, model_dir: str) -> bool:
         """Return whether ``model_dir`` holds a completely saved model."""
-        return Outputs(spark, model_dir).table(_MANIFEST).version > 0
+        return Outputs(spark, model_dir).has(_MANIFEST)
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "RiskModel":
         """Load the model that was last saved to ``model_dir``."""
         folder = Outputs(spark, model_dir)
-        manifest = json.loads(folder.table(_MANIFEST).read().first().manifest)
+        manifest = folder.read_document(_MANIFEST)
         model = GBTClassificationModel.load(folder.child(manifest["trees"]))
         features, fitted = manifest["features"], manifest["encoding"]
         encoding = FeatureEncoding(ApplicationEncoding(**fitted["applications"]), fitted["histories"])
@@ -74,14 +72,14 @@ class RiskModel:
             "missing_value": self.missing_value,
         }
         self.trees.model.save(folder.child(manifest["trees"]))
-        folder.table(_MANIFEST).replace(small_table(spark, [(json.dumps(manifest),)], "manifest string"))
+        folder.deliver_document(_MANIFEST, manifest)
 
     def score_matrix(self, matrix: DataFrame) -> DataFrame:
         """Return the applicant and ``prediction`` of every row of a matrix built with this model's encoding."""
         rows = pack_features(matrix, self.features, [APPLICANT], self.missing_value)
         return project(self.trees.with_probability(rows, PREDICTION), [APPLICANT, PREDICTION])
 
-    def score(self, applications: DataFrame, history_blocks: Sequence[DataFrame]) -> DataFrame:
+    def score(self, applications: DataFrame, history_blocks: Mapping[str, DataFrame]) -> DataFrame:
         """Score the valid ones of raw ``applications``, which may be a stream. Rows do not affect each other."""
         return self.score_matrix(assemble_matrix(applications, history_blocks, self.encoding))
 

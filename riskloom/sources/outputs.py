@@ -1,11 +1,12 @@
 """The folder that a job delivers its tables to."""
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.session import run_together
+from riskloom.session import run_together, small_table
 from riskloom.sources.stored_table import StoredTable
 from riskloom.sources.workspace import new_folder
 
@@ -25,6 +26,10 @@ class Outputs:
         """Open the stored table ``name``, which need not exist yet."""
         return StoredTable(self.spark, self.child(name), keys)
 
+    def has(self, name: str) -> bool:
+        """Return whether the table or document ``name`` has been delivered."""
+        return self.table(name).version > 0
+
     def deliver(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``name`` with ``rows``, and return it as stored."""
         table = self.table(name)
@@ -35,3 +40,16 @@ class Outputs:
         """Deliver several tables side by side."""
         stored = run_together(self.spark, [partial(self.deliver, *entry) for entry in tables.items()])
         return dict(zip(tables, stored, strict=True))
+
+    def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Return several delivered tables by name."""
+        readers = {name: self.table(name).read for name in names}
+        return dict(zip(readers, run_together(self.spark, readers.values()), strict=True))
+
+    def deliver_document(self, name: str, document: dict) -> None:
+        """Replace the small JSON document ``name``, as safely as a table."""
+        self.table(name).replace(small_table(self.spark, [(json.dumps(document),)], "document string"))
+
+    def read_document(self, name: str) -> dict:
+        """Return the document ``name``."""
+        return json.loads(self.table(name).read().first().document)
