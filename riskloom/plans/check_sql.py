@@ -3,12 +3,23 @@
 import re
 from pathlib import Path
 
-_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+_PLACEHOLDER = re.compile(r"\{\{(table|result) (\w+)\}\}")
+_WITHOUT_NAN = """(
+    SELECT if(typeof(COLUMNS(*)) = 'DOUBLE' AND isnan(try_cast(COLUMNS(*) AS DOUBLE)), NULL, COLUMNS(*)) FROM {}
+)"""
 
 
 def check_sql(name: str, folder: Path = Path(__file__).parent.parent) -> str:
-    """Return the text of the one ``<name>.sql`` below ``folder``, with each ``{{other}}`` filled in."""
+    """Return the statement in the one ``<name>.sql`` below ``folder``.
+
+    In the files, ``{{table x}}`` is the table x with NaN as NULL, and ``{{result x}}`` the statement x.sql.
+    """
     paths = list(folder.rglob(f"{name}.sql"))
     if len(paths) != 1:
         raise LookupError(f"Expected one {name}.sql below {folder}, but found {len(paths)}")
-    return _INCLUDE.sub(lambda found: f"({check_sql(found[1], folder)})", paths[0].read_text(encoding="utf-8"))
+
+    def fill(placeholder: re.Match) -> str:
+        kind, other = placeholder.groups()
+        return _WITHOUT_NAN.format(other) if kind == "table" else f"({check_sql(other, folder)})"
+
+    return _PLACEHOLDER.sub(fill, paths[0].read_text(encoding="utf-8"))

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.aggregates import ROW_COUNT, count_where
+from riskloom.functions.arithmetic import ratio
 from riskloom.operators.columns import project
-from riskloom.operators.folds import FOLDS, assign_folds, assign_stable_folds, list_fold_roles
+from riskloom.operators.folds import FOLD, FOLDS, assign_folds, assign_stable_folds, list_fold_roles
+from riskloom.operators.rollup import aggregate
 from riskloom.sources.catalog import Sources
 from riskloom.sources.schemas import APPLICANT, LABEL
 
@@ -23,5 +26,16 @@ def stable_fold_split(spark: SparkSession, source_dir: str, *, folds: int = FOLD
     return list_fold_roles(assign_stable_folds(_labels(spark, source_dir), APPLICANT, folds), folds)
 
 
+def fold_balance(spark: SparkSession, source_dir: str, *, folds: int = FOLDS) -> DataFrame:
+    """Give the size and the rate of payment trouble of each shuffled fold's training and validation rows."""
+    dealt = assign_folds(_labels(spark, source_dir), APPLICANT, folds)
+    per_fold = aggregate(dealt, [FOLD], {"n_rows": ROW_COUNT, "n_positive": count_where(f"{LABEL} = 1")})
+    return aggregate(
+        list_fold_roles(per_fold, folds),
+        [FOLD, "used_for"],
+        {"n_rows": "sum(n_rows)", "positive_rate": ratio("sum(n_positive)", "sum(n_rows)")},
+    )
+
+
 def _labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return project(Sources(spark, source_dir).table("application_train"), [APPLICANT, LABEL])

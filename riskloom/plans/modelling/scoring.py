@@ -21,6 +21,7 @@ from riskloom.plans.features.matrix import (
     build_feature_matrix,
     build_history_blocks,
 )
+from riskloom.session import small_table
 from riskloom.sources.catalog import Sources
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import APPLICANT, LABEL
@@ -33,9 +34,9 @@ _MANIFEST = "manifest"
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Fitted ``trees`` with their ``features``, the ``encoding`` behind those, and what stands in for a gap."""
+    """A fitted ``ensemble`` with its ``features``, the ``encoding`` behind those, and what stands in for a gap."""
 
-    trees: BoostedTrees
+    ensemble: BoostedTrees
     features: list[str]
     encoding: FeatureEncoding
     missing_value: float = MISSING_VALUE
@@ -71,13 +72,13 @@ class RiskModel:
             "encoding": asdict(self.encoding),
             "missing_value": self.missing_value,
         }
-        self.trees.model.save(folder.child(manifest["trees"]))
+        self.ensemble.model.save(folder.child(manifest["trees"]))
         folder.deliver_document(_MANIFEST, manifest)
 
     def score_matrix(self, matrix: DataFrame) -> DataFrame:
         """Return the applicant and ``prediction`` of every row of a matrix built with this model's encoding."""
         rows = pack_features(matrix, self.features, [APPLICANT], self.missing_value)
-        return project(self.trees.with_probability(rows, PREDICTION), [APPLICANT, PREDICTION])
+        return project(self.ensemble.with_probability(rows, PREDICTION), [APPLICANT, PREDICTION])
 
     def score(self, applications: DataFrame, history_blocks: Mapping[str, DataFrame]) -> DataFrame:
         """Score the valid ones of raw ``applications``, which may be a stream. Rows do not affect each other."""
@@ -96,6 +97,22 @@ def saved_model_scoring(
     return RiskModel.load(spark, model_dir).score_matrix(unlabelled)
 
 
+def fitted_trees(spark: SparkSession, source_dir: str, *, settings: BoostingSettings = QUICK) -> DataFrame:
+    """Fit on all labelled applications and list the trees: what each splits on and how far it moves a score."""
+    sources = Sources(spark, source_dir)
+    encoding = FeatureEncoding.fit(sources)
+    labelled, _ = split_labelled(build_feature_matrix(sources, encoding), LABEL)
+    trees = RiskModel.fit(labelled, encoding, settings).ensemble.trees
+    return small_table(
+        spark,
+        [
+            (number, ", ".join(tree.splits), len(tree.log_odds), min(tree.log_odds), max(tree.log_odds))
+            for number, tree in enumerate(trees, start=1)
+        ],
+        "round_no int, split_features string, n_leaves int, min_log_odds double, max_log_odds double",
+    )
+
+
 def score_applications(spark: SparkSession, source_dir: str, *, model_dir: str) -> DataFrame:
     """Score the unlabelled applications with the model saved in ``model_dir``. Nothing is fitted."""
     sources, model = Sources(spark, source_dir), RiskModel.load(spark, model_dir)

@@ -1,0 +1,5 @@
+SELECT sk_id_curr, count(*) FILTER (name_contract_status = 'Approved') AS n_approved,
+    count(*) FILTER (name_contract_status = 'Refused') AS n_refused,
+    count(*) FILTER (name_contract_status = 'Withdrawn') AS n_withdrawn,
+    count(*) FILTER (name_contract_status = 'Lapsed offer') AS n_lapsed_offer
+FROM previous_application GROUP BY ALL
