@@ -20,7 +20,7 @@ _CALLS = {
     "mean": "avg({})",
     "sum": "sum({})",
     "var": "var_samp({})",
-    "std": "stddev_samp({})",
+    "std": "var_samp({})",
     "size": ROW_COUNT,
     "count": "count({})",
     "nunique": "count(DISTINCT {})",
@@ -42,6 +42,9 @@ def statistic(name: str, value: str, where: str | None = None) -> str:
         result = f"{result} FILTER (WHERE {where})"
     if name == "sum":
         result = f"coalesce({result}, 0)"
+    elif name == "std":
+        # Taken from the variance, so that asking for both keeps one set of running moments.
+        result = f"sqrt({result})"
     if where and name in _ZERO_OVER_NO_VALUES:
         result = f"if({count_where(where)} > 0, {result}, NULL)"
     return result

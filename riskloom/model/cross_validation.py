@@ -115,11 +115,14 @@ def run_cross_validation(table: TrainingTable, folds: int, settings: BoostingSet
         training_rows, _ = split_fold(table.rows, fold)
         return BoostedTrees.fit(training_rows, table.features, table.label, replace(settings, max_rounds=trees))
 
+    # Each fit caches a binned copy of its rows, so folds only overlap as far as it takes to keep cores busy.
+    spark = table.rows.sparkSession
+    folds_at_once = 2 * spark.sparkContext.defaultParallelism // max(table.rows.rdd.getNumPartitions(), 1) or 1
     models, grown = {}, {}
     budget = settings.patience
     while open_folds := [fold for fold in range(1, folds + 1) if fold not in models]:
         budget = min(budget * _BUDGET_GROWTH, settings.max_rounds)
-        results = run_together(table.rows.sparkSession, [partial(fit, fold, budget) for fold in open_folds])
+        results = run_together(spark, [partial(fit, fold, budget) for fold in open_folds], folds_at_once)
         fitted = dict(zip(open_folds, results, strict=True))
         for fold, (best, stop) in _choose_rounds(table, fitted, settings.patience).items():
             if stop - best >= settings.patience or budget == settings.max_rounds:

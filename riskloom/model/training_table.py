@@ -16,6 +16,8 @@ from riskloom.sources.workspace import checkpoint
 
 FEATURES = "features"
 
+_MIN_VALUES_PER_TASK = 3_000_000
+
 MISSING_VALUE = -1e300
 """MLlib's trees take no NaN. A missing value becomes this, below all real ones, so a split can isolate it."""
 
@@ -30,6 +32,15 @@ def pack_features(
     return df.select(*map(quote, keep), vector.alias(FEATURES))
 
 
+def checkpoint_for_training(rows: DataFrame, width: int) -> DataFrame:
+    """Checkpoint packed rows of ``width`` features, in no more partitions than their number is worth.
+
+    Every level of every tree is a job with one task per partition, so small partitions are mostly overhead.
+    """
+    stored = checkpoint(rows)
+    return stored.coalesce(stored.count() * width // _MIN_VALUES_PER_TASK + 1)
+
+
 @dataclass(frozen=True)
 class TrainingTable:
     """Checkpointed ``rows`` of ``ids``, ``label``, ``fold`` and a vector of ``features``.
@@ -52,7 +63,7 @@ class TrainingTable:
         keys = [name for name in ids if name in folds.columns]
         rows = pack_features(matrix, features, [*ids, label]).join(project(folds, [*keys, FOLD]), keys, "left")
         rows = with_columns(rows, {FOLD: f"if({quote(label)} IS NULL, NULL, {FOLD})"})
-        return cls(checkpoint(rows), list(ids), label, features)
+        return cls(checkpoint_for_training(rows, len(features)), list(ids), label, features)
 
     def with_features(self, features: Sequence[str]) -> "TrainingTable":
         """Return the same rows and folds with only the given features."""

@@ -15,11 +15,11 @@ from riskloom.functions.sql import literal, over, quote
 from riskloom.operators.columns import columns_except, project, require_distinct, with_columns
 from riskloom.operators.joins import lookup
 from riskloom.operators.medians import group_medians
-from riskloom.operators.reshaping import to_long
+from riskloom.operators.reshaping import POSITION, name_at, to_long, union_all, with_names
 from riskloom.operators.rollup import aggregate
-from riskloom.session import collect_bounded, small_table
+from riskloom.session import collect_bounded
 
-ENTRY = ["column_name", "category"]
+CELL = [POSITION, "category"]
 
 MAX_CATEGORIES = 5_000
 """The most categories of one table that may each become a column."""
@@ -29,8 +29,8 @@ MAX_INLINE_CODES = 500
 
 
 def category_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Return one row per input row and column: ``keep``, ``column_name`` and ``category``."""
-    return to_long(df, keep, columns, *ENTRY, "STRING")
+    """Return ``keep`` and the ``CELL`` for every input row and category column."""
+    return to_long(df, keep, columns, "category", "STRING")
 
 
 def count_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -38,15 +38,12 @@ def count_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Slots number a column's values from 0 in code point order. NULL always has a slot, the last one.
     """
-    cells = with_columns(category_cells(df, columns), {"n_rows": "1L"})
-    nulls = small_table(
-        df.sparkSession,
-        [(name, None, 0) for name in columns],
-        "column_name string, category string, n_rows bigint",
-    )
-    counts = aggregate(cells.unionByName(nulls), ENTRY, {"n_rows": "sum(n_rows)"})
-    slot = "row_number() OVER (PARTITION BY column_name ORDER BY category NULLS LAST) - 1"
-    return project(counts, ["column_name"], {"slot": slot}, ["category", "n_rows"])
+    found = aggregate(category_cells(df, columns), CELL, {"n_rows": ROW_COUNT})
+    positions = df.sparkSession.range(0, len(columns), numPartitions=1)
+    nulls = project(positions, {POSITION: "int(id)", "n_rows": "0L"})
+    counts = aggregate(union_all([found, nulls]).repartition(POSITION), CELL, {"n_rows": "sum(n_rows)"})
+    slot = f"row_number() OVER (PARTITION BY {POSITION} ORDER BY category NULLS LAST) - 1"
+    return project(counts, {"column_name": name_at(columns, POSITION), "slot": slot}, ["category", "n_rows"])
 
 
 def collect_categories(
@@ -60,7 +57,9 @@ def collect_categories(
 
 def fit_categories(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """Return the distinct non-null values of each column in code point order, from one scan."""
-    return collect_categories(category_cells(df, columns).distinct(), columns) if columns else {}
+    if not columns:
+        return {}
+    return collect_categories(with_names(category_cells(df, columns).distinct(), columns), columns)
 
 
 def one_hot(
@@ -85,11 +84,12 @@ def fit_codes(df: DataFrame, columns: Sequence[str], order_by: Sequence[str]) ->
     *sections, row_id = order_by
     cells = category_cells(df, columns, order_by).where("category IS NOT NULL")
     # The minimum of a plain column is hash-aggregated, whereas that of a struct would sort every row.
-    firsts = aggregate(cells, [*ENTRY, *sections], {"_first": f"min({quote(row_id)})"})
+    firsts = aggregate(cells, [*CELL, *sections], {"_first": f"min({quote(row_id)})"})
     if sections:
         position = f"struct({', '.join(map(quote, sections))}, _first)"
-        firsts = aggregate(firsts, ENTRY, {"_first": f"min({position})"})
-    return project(firsts, ENTRY, {"code": f"row_number() {over(['column_name'], ['_first', 'category'])} - 1"})
+        firsts = aggregate(firsts, CELL, {"_first": f"min({position})"})
+    code = f"row_number() {over([POSITION], ['_first', 'category'])} - 1"
+    return project(firsts, {"column_name": name_at(columns, POSITION)}, ["category"], {"code": code})
 
 
 def apply_codes(
@@ -132,5 +132,7 @@ def category_shares(df: DataFrame, keys: Sequence[str], columns: Sequence[str])
 
     This is the long form of the share columns: it needs no vocabulary and stores no zeros.
     """
-    counts = aggregate(category_cells(df, columns, keys), [*keys, *ENTRY], {"n_rows": ROW_COUNT})
-    return with_columns(counts, {"share": f"n_rows / sum(n_rows) {over([*keys, 'column_name'])}"})
+    counts = aggregate(category_cells(df, columns, keys), [*keys, *CELL], {"n_rows": ROW_COUNT})
+    # Each of an entity's rows was counted once per column. The window holds one row per category.
+    share = f"n_rows / (sum(n_rows) {over(keys)} / {len(columns)})"
+    return with_names(with_columns(counts, {"share": share}), columns)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +30,17 @@ def attach_features(entities: DataFrame, blocks: Iterable[DataFrame], key: str)
     """Add feature blocks that have one row per ``key``. Raises if two tables share a column name.
 
     An entity that a block lacks gets NULL in all of its columns, counts included. Keys are unique on every
-    side, so there is no skew, and blocks that were just grouped by ``key`` are not shuffled again.
+    side, so there is no skew, and blocks that were just grouped by ``key`` are not shuffled again. Blocks
+    grow with the entities and Spark underestimates wide aggregates, so they are merged and never broadcast.
     """
-    blocks = list(blocks)
-    names = [*entities.columns, *(name for block in blocks for name in columns_except(block, [key]))]
-    require_distinct(names)
-    for block in blocks:
-        entities = entities.join(block, key, "left")
-    return project(entities, names)
+    # A join rewrites every column that passes through it, but copies a struct in one piece.
+    packed, unpacked = [], {}
+    for number, table in enumerate([entities, *blocks]):
+        columns = columns_except(table, [key])
+        require_distinct([*unpacked, *columns])
+        packed.append(project(table, [key], {f"_{number}": f"struct({', '.join(map(quote, columns))})"}))
+        unpacked |= {name: quote(key) if name == key else f"_{number}.{quote(name)}" for name in table.columns}
+    return project(reduce(lambda joined, block: joined.join(block.hint("merge"), key, "left"), packed), unpacked)
 
 
 def merge_with_suffixes(

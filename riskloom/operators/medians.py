@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.aggregates import ROW_COUNT
 from riskloom.functions.missing import all_present
-from riskloom.functions.sql import Expressions, literal, quote
+from riskloom.functions.sql import Expressions, quote
 from riskloom.operators.columns import project
 from riskloom.operators.joins import lookup
 from riskloom.operators.ordering import fit_buckets, running_totals
-from riskloom.operators.reshaping import to_long
+from riskloom.operators.reshaping import POSITION, to_long
 from riskloom.operators.rollup import aggregate, roll_up
 from riskloom.sources.workspace import materialize
 
@@ -44,12 +44,11 @@ def _medians_in_memory(rows: DataFrame, keys: Sequence[str], columns: Sequence[s
 
 
 def _medians_by_rank(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    groups = [*keys, "_column"]
-    cells = to_long(rows, keys, columns, "_column", "_value", "DOUBLE")
+    groups = [*keys, POSITION]
+    cells = to_long(rows, keys, columns, "_value", "DOUBLE")
     counts = materialize(roll_up(cells, [*groups, "_value"], {"copies": ROW_COUNT}))
     ranked = running_totals(fit_buckets(counts, "_value").transform(counts), groups, "_value", ["copies"])
     # A middle value has at most half of the group on either side. There are one or two of them.
     middle = ranked.where("total_copies BETWEEN 2 * (running_copies - copies) AND 2 * running_copies")
-    return aggregate(
-        middle, keys, {name: f"avg(_value) FILTER (WHERE _column = {literal(name)})" for name in columns}
-    )
+    medians = {name: f"avg(_value) FILTER (WHERE {POSITION} = {at})" for at, name in enumerate(columns)}
+    return aggregate(middle, keys, medians)

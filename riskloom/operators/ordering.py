@@ -10,15 +10,16 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.sql import over, quote
+from riskloom.functions.sql import array_of, literal, over, quote
 from riskloom.operators.columns import project, with_columns
 from riskloom.operators.rollup import aggregate
 from riskloom.session import shuffle_partitions
 
 BUCKET = "_bucket"
 
-_BUCKETS_PER_PARTITION = 4
+_BUCKETS_PER_PARTITION = 8
 _MAX_BUCKETS = 20_000
+_BORDER_SAMPLE = 0.01
 
 
 def bucket_count(spark: SparkSession) -> int:
@@ -29,10 +30,13 @@ def bucket_count(spark: SparkSession) -> int:
 def fit_buckets(df: DataFrame, column: str) -> Bucketizer:
     """Return a transformer that adds ``BUCKET``, which rises with the double ``column``.
 
-    The borders come from a quantile sketch. They decide how work is shared out and never affect a result.
+    As in a range partitioning, the borders are quantiles of a sample. They only decide how the work is
+    shared out: every row gets a bucket, and no result depends on which.
     """
     count = bucket_count(df.sparkSession)
-    quantiles = df.approxQuantile(column, [step / count for step in range(1, count)], 0.5 / count)
+    fractions = array_of(literal(step / count) for step in range(1, count))
+    sketch = f"percentile_approx({quote(column)}, {fractions}, {2 * count})"
+    quantiles = project(df, [column]).sample(_BORDER_SAMPLE, seed=0).selectExpr(sketch).first()[0] or []
     borders = sorted({value + 0.0 for value in quantiles if math.isfinite(value)}) or [0.0]
     return Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol=column, outputCol=BUCKET)
 
@@ -43,7 +47,7 @@ def running_totals(df: DataFrame, groups: Sequence[str], order_by: str, weights:
     ``df`` has one row per group and value of ``order_by``, and the ``BUCKET`` of that value. Rows with a
     NULL in ``groups`` belong to no group and are left out.
     """
-    cell = [*groups, BUCKET]
+    cell = [BUCKET, *groups]
     per_bucket = aggregate(df, cell, {name: f"sum({quote(name)})" for name in weights})
     offsets, running = {}, {}
     for name in weights:

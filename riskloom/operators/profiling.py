@@ -1,73 +1,95 @@
-"""Column statistics of a whole table, each from a single scan."""
+"""Statistics of every column of a table. Each column is read once, and condensed before any shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
 from riskloom.functions.aggregates import ROW_COUNT, total
 from riskloom.functions.arithmetic import ratio
-from riskloom.functions.sql import array_of, literal, quote, rows_of
-from riskloom.operators.columns import columns_of_type, numeric_columns, project, with_columns
-from riskloom.operators.reshaping import union_all
-from riskloom.operators.rollup import aggregate, describe_columns
+from riskloom.functions.sql import Expressions, array_of, literal, quote, rows_of
+from riskloom.operators.columns import columns_except, columns_of_type, numeric_columns, project
+from riskloom.operators.reshaping import POSITION, cast_array, union_all, with_names
+from riskloom.operators.rollup import aggregate
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KiB per column.
 _DISTINCT_SKETCH_BITS = 14
 
+_N_PRESENT = "sum(if(value IS NULL, 0, copies))"
+
 
 def profile_columns(df: DataFrame) -> DataFrame:
-    """Return every column's ``n_rows``, ``n_missing``, exact ``n_distinct``, and its range and mean if numeric.
+    """Return every column's ``n_rows``, ``n_missing``, exact ``n_distinct``, and numeric range and mean.
 
-    Cells are counted per column and value before they are shuffled, so the shuffle grows with the number of
-    distinct values and a dominant value costs nothing.
+    Cells are counted per value before they are shuffled, so a dominant value costs nothing.
     """
-    whole, numeric = set(columns_of_type(df, IntegralType)), set(numeric_columns(df))
-    cells = df.selectExpr(
-        rows_of(
+
+    def describe(cells: DataFrame, is_text: bool) -> DataFrame:
+        number = _number(is_text)
+        return aggregate(
+            _count_values(cells),
+            [POSITION],
             {
-                "_position": str(position),
-                "_whole": f"bigint({quote(name) if name in whole else 'NULL'})",
-                "_real": f"double({quote(name) if name in numeric - whole else 'NULL'})",
-                "_text": f"string({'NULL' if name in numeric else quote(name)})",
-                "_copies": "1L",
-            }
-            for position, name in enumerate(df.columns)
+                "n_rows": "sum(copies)",
+                "n_missing": f"sum(copies) - {_N_PRESENT}",
+                "n_distinct": "count(value)",
+                "min_value": f"min({number})",
+                "max_value": f"max({number})",
+                "mean_value": ratio(f"sum({number} * copies)", _N_PRESENT),
+            },
         )
-    )
-    every_column = df.sparkSession.range(0, len(df.columns), numPartitions=1)
-    values = aggregate(
-        union_all([cells, every_column.selectExpr("int(id) AS _position", "0L AS _copies")]),
-        ["_position", "_whole", "_real", "_text"],
-        {"_copies": "sum(_copies)"},
-    )
-    is_missing = "_number IS NULL AND _text IS NULL"
-    measures = {
-        "n_rows": "sum(_copies)",
-        "n_missing": f"sum(_copies) FILTER (WHERE {is_missing})",
-        "n_distinct": f"count_if(NOT ({is_missing}))",
-        "min_value": "min(_number)",
-        "max_value": "max(_number)",
-        "mean_value": ratio("sum(_number * _copies)", "sum(_copies) FILTER (WHERE _number IS NOT NULL)"),
-    }
-    profile = aggregate(with_columns(values, {"_number": "coalesce(_real, _whole)"}), ["_position"], measures)
-    return project(profile, {"column_name": f"{array_of(map(literal, df.columns))}[_position]"}, list(measures))
+
+    return _describe_by_kind(df, describe)
 
 
-def find_constants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return for each column whether it ``is_constant``, its ``n_present`` and its only numeric ``value``.
+def find_constants(df: DataFrame) -> DataFrame:
+    """Return for each column whether it ``is_constant``, its ``n_present`` and its numeric ``only_value``.
 
     A column is constant if it has fewer than two different values, missing ones aside.
     """
-    numeric = set(numeric_columns(df))
 
-    def measures(name: str) -> dict[str, str]:
-        column = quote(name)
-        is_constant = f"min({column}) <=> max({column})"
-        only_value = f"if({is_constant}, min({column}), NULL)" if name in numeric else "NULL"
-        return {"is_constant": is_constant, "n_present": f"count({column})", "value": f"double({only_value})"}
+    def describe(cells: DataFrame, is_text: bool) -> DataFrame:
+        if is_text:
+            # The extremes of strings are found by sorting, so first leave only the distinct ones.
+            cells = _count_values(cells)
+        is_constant = "min(value) <=> max(value)"
+        only_value = f"if({is_constant}, min({_number(is_text)}), NULL)"
+        measures = {"is_constant": is_constant, "n_present": _N_PRESENT, "only_value": only_value}
+        return aggregate(cells, [POSITION], measures)
+
+    return _describe_by_kind(df, describe)
+
+
+def _count_values(cells: DataFrame) -> DataFrame:
+    return aggregate(cells, [POSITION, "value"], {"copies": "sum(copies)"})
+
 
-    return describe_columns(df, {name: measures(name) for name in columns})
+def _number(is_text: bool) -> str:
+    return "double(NULL)" if is_text else "double(value)"
+
+
+def _describe_by_kind(df: DataFrame, describe: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """Stack what ``describe`` makes of the cells of the whole-number, the fractional and the text columns.
+
+    A cell has a ``POSITION``, a ``value`` and ``copies``. One NULL cell of no copies per column makes sure
+    that even an empty table is described. Grouping by position keeps the generated code small however wide
+    the table is.
+    """
+    whole = columns_of_type(df, IntegralType)
+    kinds = {
+        "BIGINT": whole,
+        "DOUBLE": numeric_columns(df, without=whole),
+        "STRING": columns_except(df, numeric_columns(df)),
+    }
+    parts = []
+    for kind, columns in kinds.items():
+        if columns:
+            rows = project(df, {"_values": cast_array(columns, kind), "copies": "1L"})
+            blank = {"_values": f"array_repeat(CAST(NULL AS {kind}), {len(columns)})", "copies": "0L"}
+            rows = rows.union(project(df.sparkSession.range(0, 1, numPartitions=1), blank))
+            cells = rows.selectExpr(f"posexplode(_values) AS ({POSITION}, value)", "copies")
+            parts.append(with_names(describe(cells, kind == "STRING"), columns))
+    return union_all(parts)
 
 
 def control_totals(df: DataFrame) -> DataFrame:
@@ -77,7 +99,7 @@ def control_totals(df: DataFrame) -> DataFrame:
     """
     numeric = set(numeric_columns(df))
 
-    def measures(name: str) -> dict[str, str]:
+    def measures(name: str) -> Expressions:
         column = quote(name)
         return {
             "n_rows": ROW_COUNT,
@@ -86,22 +108,20 @@ def control_totals(df: DataFrame) -> DataFrame:
             "n_chars": "bigint(NULL)" if name in numeric else total(f"char_length({column})"),
         }
 
-    return describe_columns(df, {name: measures(name) for name in df.columns})
+    return _describe_in_one_row(df, df.columns, measures)
 
 
 def estimate_distinct_counts(df: DataFrame) -> DataFrame:
     """Return every column's exact ``n_present`` and a HyperLogLog estimate of its ``n_distinct``."""
 
-    def measures(name: str) -> dict[str, str]:
-        column = quote(name)
-        # The sketch takes no doubles and ignores empty strings, so it is fed hashes.
-        sketch = f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {_DISTINCT_SKETCH_BITS})"
-        return {
-            "n_present": f"count({column})",
-            "n_distinct": f"least(hll_sketch_estimate({sketch}), count({column}))",
-        }
+    def measures(name: str) -> Expressions:
+        present = f"count({quote(name)})"
+        estimate = f"hll_sketch_estimate(hll_sketch_agg({quote(name)}, {_DISTINCT_SKETCH_BITS}))"
+        return {"n_present": present, "n_distinct": f"least({estimate}, {present})"}
 
-    return describe_columns(df, {name: measures(name) for name in df.columns})
+    # The sketch takes no doubles and ignores empty strings, so it is fed hashes.
+    hashes = {name: f"if({quote(name)} IS NULL, NULL, xxhash64({quote(name)}))" for name in df.columns}
+    return _describe_in_one_row(project(df, hashes), df.columns, measures)
 
 
 def estimate_quantiles(
@@ -112,15 +132,17 @@ def estimate_quantiles(
     The estimate is one of the column's values, at most ``rank_error`` times their number from the true rank.
     """
     fractions = array_of(literal(percent / 100) for percent in percents)
-    sketches = describe_columns(
-        df,
-        {
-            name: {
-                "n_values": f"count({quote(name)})",
-                "_found": f"percentile_approx(double({quote(name)}), {fractions}, {round(1 / rank_error)})",
-            }
-            for name in columns
-        },
+
+    def measures(name: str) -> Expressions:
+        found = f"percentile_approx(double({quote(name)}), {fractions}, {round(1 / rank_error)})"
+        return {"n_values": f"count({quote(name)})", "_found": found}
+
+    listed = _describe_in_one_row(df, columns, measures).selectExpr(
+        "*", f"posexplode({array_of(map(literal, percents))}) AS (_step, pct)"
     )
-    listed = sketches.selectExpr("*", f"posexplode({array_of(map(literal, percents))}) AS (_position, pct)")
-    return project(listed, ["column_name", "pct", "n_values"], {"estimate": "_found[_position]"})
+    return project(listed, ["column_name", "pct", "n_values"], {"estimate": "_found[_step]"})
+
+
+def _describe_in_one_row(df: DataFrame, columns: Sequence[str], measures: Callable[[str], Expressions]) -> DataFrame:
+    """Take the ``measures`` of all columns in one ungrouped aggregate, and unfold it into a row per column."""
+    return df.selectExpr(rows_of({"column_name": literal(name), **measures(name)} for name in columns))

@@ -17,7 +17,7 @@ from riskloom.functions.sql import literal, over, quote
 from riskloom.operators.columns import project, with_columns
 from riskloom.operators.folds import FOLD, POOLED
 from riskloom.operators.ordering import BUCKET, fit_buckets, running_totals
-from riskloom.operators.reshaping import to_long
+from riskloom.operators.reshaping import POSITION, to_long, with_names
 from riskloom.operators.rollup import aggregate
 from riskloom.sources.workspace import materialize
 
@@ -69,7 +69,7 @@ class Ranking:
         The AUC is the share of positive-negative pairs in the right order, ties counting half; NULL if a
         class is absent. Pairs within a bucket and between buckets are counted apart, which needs no join.
         """
-        cell = [*self.groups, BUCKET]
+        cell = [BUCKET, *self.groups]
         ahead = f"sum(positives) {over(cell, ['_order'])} - positives / 2"
         paired = with_columns(self._counts, {"_pairs": f"negatives * ({ahead})"})
         return self._auc_of_buckets(aggregate(paired, cell, _CLASS_COUNTS, {"_pairs": "sum(_pairs)"}))
@@ -196,16 +196,16 @@ def chart_points(thresholds: DataFrame, groups: Sequence[str], max_gap: float =
     return project(kept, [*groups, "threshold"], {"fpr": _FPR, "tpr": _TPR, "precision": _PRECISION})
 
 
-def summarise_folds(metrics: DataFrame, groups: Sequence[str], columns: Sequence[str] = METRICS) -> DataFrame:
+def summarise_folds(metrics: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Condense per-fold and pooled metrics to one row per group and ``metric``.
 
     Returns the ``pooled`` value, and ``n_folds``, ``fold_mean`` and the population deviation ``fold_std``
     over the folds in which the metric is defined.
     """
     in_folds = f"FILTER (WHERE {FOLD} <> {POOLED})"
-    return aggregate(
-        to_long(metrics, [*groups, FOLD], columns, "metric", "_value", "DOUBLE"),
-        [*groups, "metric"],
+    summary = aggregate(
+        to_long(metrics, [*groups, FOLD], METRICS, "_value", "DOUBLE"),
+        [*groups, POSITION],
         {
             "pooled": f"max(_value) FILTER (WHERE {FOLD} = {POOLED})",
             "n_folds": f"int(count(_value) {in_folds})",
@@ -213,3 +213,4 @@ def summarise_folds(metrics: DataFrame, groups: Sequence[str], columns: Sequence
             "fold_std": f"stddev_pop(_value) {in_folds}",
         },
     )
+    return with_names(summary, METRICS, "metric")

@@ -5,7 +5,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import Scalar, literal, quote
+from riskloom.functions.sql import Scalar, array_of, literal, quote
+from riskloom.operators.columns import with_columns
+
+POSITION = "_position"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -18,13 +21,27 @@ def stack(frames: Mapping[Scalar, DataFrame], tag: str) -> DataFrame:
     return union_all(df.selectExpr(f"{literal(key)} AS {quote(tag)}", "*") for key, df in frames.items())
 
 
-def to_long(
-    df: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str, value: str, value_type: str
-) -> DataFrame:
-    """Return one row per input row and column: ``keep``, the column's ``name`` and its ``value``."""
-    if not columns:
-        raise ValueError("There are no columns to turn into rows")
-    cells = ", ".join(f"{literal(column)}, CAST({quote(column)} AS {value_type})" for column in columns)
+def cast_array(columns: Sequence[str], value_type: str) -> str:
+    """Return the expression for an array of the named columns, all cast to ``value_type``."""
+    cells = array_of(f"CAST({quote(name)} AS {value_type})" for name in columns)
+    return f"CAST({cells} AS ARRAY<{value_type}>)"
+
+
+def name_at(columns: Sequence[str], position: str) -> str:
+    """Return the expression for the name in ``columns`` at a position counted from 0."""
+    return f"string({array_of(map(literal, columns))}[{position}])"
+
+
+def to_long(df: DataFrame, keep: Sequence[str], columns: Sequence[str], value: str, value_type: str) -> DataFrame:
+    """Return one row per input row and column: ``keep``, the column's ``POSITION`` and its ``value``.
+
+    A position is much cheaper to group and sort by than a name; ``with_names`` swaps it for one afterwards.
+    """
     return df.selectExpr(
-        *map(quote, keep), f"stack({len(columns)}, {cells}) AS ({quote(name)}, {quote(value)})"
+        *map(quote, keep), f"posexplode({cast_array(columns, value_type)}) AS ({POSITION}, {quote(value)})"
     )
+
+
+def with_names(df: DataFrame, columns: Sequence[str], name: str = "column_name") -> DataFrame:
+    """Replace the ``POSITION`` that ``to_long`` gave each of ``columns`` with that column's ``name``."""
+    return with_columns(df, {POSITION: name_at(columns, POSITION)}).withColumnRenamed(POSITION, name)

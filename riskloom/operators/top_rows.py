@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import quote
+from riskloom.functions.sql import literal, quote
 from riskloom.operators.rollup import aggregate
 
 
 def first_rows(df: DataFrame, count: int) -> DataFrame:
-    """Return the ``count`` rows that sort first by the first column; the other columns break ties."""
-    return df.orderBy(*map(quote, df.columns)).limit(count)
+    """Return the ``count`` rows with the smallest first column, an id; the other columns break ties.
+
+    The cut is found from the ids alone, so that the scan of all columns can skip nearly every file.
+    """
+    leading = quote(df.columns[0])
+    cut = df.select(leading).orderBy(leading).limit(count).agg(F.max(leading)).first()[0]
+    candidates = df.where(f"{leading} IS NULL OR {leading} <= {literal(cut)}")
+    return candidates.orderBy(*(F.expr(quote(name)) for name in df.columns)).limit(count)
 
 
 def sort_descending(df: DataFrame, by: str, tie_breaker: str) -> DataFrame:

@@ -4,12 +4,13 @@ A low score means a high risk. No model is fitted, so the folds are simply the r
 id; they show how much a figure varies. Fold 0 pools them all.
 """
 
-from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.sql import quote
 from riskloom.operators.columns import numeric_columns, project, string_columns
-from riskloom.operators.encoding import ENTRY, category_cells
+from riskloom.operators.encoding import CELL, category_cells
 from riskloom.operators.folds import FOLD, FOLDS, assign_remainder_folds, with_pooled_fold
 from riskloom.operators.ranking import (
     Ranking,
@@ -19,28 +20,28 @@ from riskloom.operators.ranking import (
     roc_points,
     summarise_folds,
 )
-from riskloom.operators.reshaping import to_long, union_all
+from riskloom.operators.reshaping import POSITION, to_long, union_all, with_names
 from riskloom.operators.top_rows import top_features
 from riskloom.plans.features.applications import clear_unset_employment
-from riskloom.session import small_table
+from riskloom.session import small_table, spread
 from riskloom.sources.catalog import Sources
 from riskloom.sources.schemas import APPLICANT, EXTERNAL_SCORES, LABEL
-from riskloom.sources.workspace import checkpoint
+from riskloom.sources.workspace import materialize
 
 MAIN_SCORE = "ext_source_2"
 """The external score that nearly every application has."""
 
-_SCORE_AND_FOLD = ["score_name", FOLD]
+_SCORE_AND_FOLD = [POSITION, FOLD]
 
 
 def roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the exact area under the ROC curve of each external score, per fold and pooled."""
-    return _rank_scores(spark, source_dir, EXTERNAL_SCORES, _SCORE_AND_FOLD).auc()
+    return _named(_rank_external_scores(spark, source_dir).auc())
 
 
 def approx_roc_auc(spark: SparkSession, source_dir: str, *, tolerance: float = 0.002) -> DataFrame:
     """Estimate each external score's AUC to within ``tolerance``, for a quick check on very many rows."""
-    return _rank_scores(spark, source_dir, EXTERNAL_SCORES, _SCORE_AND_FOLD).approximate_auc(tolerance)
+    return _named(_rank_external_scores(spark, source_dir).approximate_auc(tolerance))
 
 
 def average_precision(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,43 +57,55 @@ def fold_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, source_dir: str, *, score: str = MAIN_SCORE) -> DataFrame:
     """Give every point of a score's ROC curve, per fold and pooled."""
-    return roc_points(_rank_scores(spark, source_dir, [score], [FOLD]).thresholds(), [FOLD])
+    return roc_points(_thresholds(spark, source_dir, score), [FOLD])
 
 
 def pr_curve(spark: SparkSession, source_dir: str, *, score: str = MAIN_SCORE) -> DataFrame:
     """Give every point of a score's precision-recall curve, per fold and pooled."""
-    return precision_recall_points(_rank_scores(spark, source_dir, [score], [FOLD]).thresholds(), [FOLD])
+    return precision_recall_points(_thresholds(spark, source_dir, score), [FOLD])
 
 
 def chart_curve_points(spark: SparkSession, source_dir: str, *, score: str = MAIN_SCORE) -> DataFrame:
     """Thin a score's ROC and precision-recall curves to a few hundred exact points per fold, for drawing."""
-    return chart_points(_rank_scores(spark, source_dir, [score], [FOLD]).thresholds(), [FOLD])
+    return chart_points(_thresholds(spark, source_dir, score), [FOLD])
 
 
 def auc_by_segment(spark: SparkSession, source_dir: str, *, score: str = MAIN_SCORE) -> DataFrame:
     """Check how well a score ranks within every category of applicants."""
     train = Sources(spark, source_dir).table("application_train")
-    segments = category_cells(train, string_columns(train), [LABEL, score])
-    return Ranking(segments, score, LABEL, ENTRY, low_is_positive=True).auc()
+    columns = string_columns(train)
+    segments = category_cells(train, columns, [LABEL, score])
+    return with_names(Ranking(segments, quote(score), LABEL, CELL, low_is_positive=True).auc(), columns)
 
 
 def top_features_by_auc(spark: SparkSession, source_dir: str, *, count: int = 50) -> DataFrame:
     """Rank the numeric application columns by how far their own AUC is from chance, and keep the best."""
-    train = clear_unset_employment(Sources(spark, source_dir).table("application_train"))
-    features, groups = numeric_columns(train, without=[APPLICANT, LABEL]), ["feature", FOLD]
-    values = to_long(assign_remainder_folds(train, APPLICANT), [FOLD, LABEL], features, "feature", "value", "DOUBLE")
-    measured = checkpoint(Ranking(values, "value", LABEL, groups).auc())
-    every_fold = [(feature, fold) for feature in features for fold in range(1, FOLDS + 1)]
-    scored = small_table(spark, every_fold, f"feature string, {FOLD} int").join(measured, groups, "left")
-    return top_features(project(scored, groups, {"importance": "coalesce(abs(auc - 0.5), 0)"}), count)
+    train = clear_unset_employment(spread(Sources(spark, source_dir).table("application_train"), APPLICANT))
+    features, keys = numeric_columns(train, without=[APPLICANT, LABEL]), ["feature", FOLD]
+    values = to_long(assign_remainder_folds(train, APPLICANT), [FOLD, LABEL], features, "value", "DOUBLE")
+    measured = with_names(Ranking(values, "value", LABEL, _SCORE_AND_FOLD).auc(), features, "feature")
+    every_fold = small_table(spark, product(features, range(1, FOLDS + 1)), f"feature string, {FOLD} int")
+    scored = every_fold.join(materialize(measured), keys, "left")
+    return top_features(project(scored, keys, {"importance": "coalesce(abs(auc - 0.5), 0)"}), count)
 
 
-def _rank_scores(spark: SparkSession, source_dir: str, scores: Sequence[str], groups: Sequence[str]) -> Ranking:
-    dealt = assign_remainder_folds(Sources(spark, source_dir).table("application_train"), APPLICANT)
-    values = to_long(dealt, [FOLD, LABEL], scores, "score_name", "score", "DOUBLE")
-    return Ranking(with_pooled_fold(values), "score", LABEL, groups, low_is_positive=True)
+def _dealt_applications(spark: SparkSession, source_dir: str) -> DataFrame:
+    return assign_remainder_folds(Sources(spark, source_dir).table("application_train"), APPLICANT)
+
+
+def _thresholds(spark: SparkSession, source_dir: str, score: str) -> DataFrame:
+    rows = with_pooled_fold(project(_dealt_applications(spark, source_dir), [FOLD, LABEL, score]))
+    return Ranking(rows, quote(score), LABEL, [FOLD], low_is_positive=True).thresholds()
+
+
+def _rank_external_scores(spark: SparkSession, source_dir: str) -> Ranking:
+    values = to_long(_dealt_applications(spark, source_dir), [FOLD, LABEL], EXTERNAL_SCORES, "score", "DOUBLE")
+    return Ranking(with_pooled_fold(values), "score", LABEL, _SCORE_AND_FOLD, low_is_positive=True)
 
 
 def _score_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    ranking = _rank_scores(spark, source_dir, EXTERNAL_SCORES, _SCORE_AND_FOLD)
-    return ranking_metrics(ranking.thresholds(), _SCORE_AND_FOLD)
+    return _named(ranking_metrics(_rank_external_scores(spark, source_dir).thresholds(), _SCORE_AND_FOLD))
+
+
+def _named(per_score: DataFrame) -> DataFrame:
+    return with_names(per_score, EXTERNAL_SCORES, "score_name")

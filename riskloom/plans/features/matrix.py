@@ -100,7 +100,8 @@ def assemble_matrix(
     applications: DataFrame, history_blocks: Mapping[str, DataFrame], encoding: FeatureEncoding
 ) -> DataFrame:
     """Return the matrix rows of ``applications``, which may be a stream. History adds and removes no row."""
-    features = build_application_features(applications, encoding.applications)
+    # The joins need this shuffle anyway; doing it first moves the rows before they are widened.
+    features = build_application_features(applications.repartition(APPLICANT), encoding.applications)
     return attach_features(features, history_blocks.values(), APPLICANT)
 
 

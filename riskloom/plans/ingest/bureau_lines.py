@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.columns import project
+from riskloom.session import spread
 from riskloom.sources.catalog import Sources
 from riskloom.sources.csv_lines import ACCEPTED, VERDICT, infer_field_types, parse_lines
 from riskloom.sources.outputs import Outputs
@@ -33,13 +34,15 @@ def sort_out(parsed: DataFrame) -> dict[str, DataFrame]:
 
 def csv_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the good bureau lines as typed rows and quarantine the rest. Returns every record's verdict."""
-    records = Sources(spark, source_dir).table("bureau_csv_lines").where(IS_RECORD)
-    parsed = checkpoint(parse_credit_lines(records))
+    parsed = checkpoint(parse_credit_lines(_records(spark, source_dir)))
     Outputs(spark, output_dir).deliver_all(sort_out(parsed))
     return project(parsed, ["line_id", VERDICT, *_CREDIT_SCHEMA])
 
 
 def csv_type_inference(spark: SparkSession, source_dir: str) -> DataFrame:
     """Infer every field's type in every bureau file from all its lines, to show files whose schema drifts."""
-    records = Sources(spark, source_dir).table("bureau_csv_lines").where(IS_RECORD)
-    return infer_field_types(records, "raw_line", len(_CREDIT_SCHEMA), ["file_name"])
+    return infer_field_types(_records(spark, source_dir), "raw_line", len(_CREDIT_SCHEMA), ["file_name"])
+
+
+def _records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spread(Sources(spark, source_dir).table("bureau_csv_lines"), "line_id").where(IS_RECORD)

@@ -1,14 +1,17 @@
 """Turning a delivery of the eight sources into stored tables, whole or cut down for debugging."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.aggregates import ROW_COUNT
-from riskloom.functions.sql import quote
+from riskloom.functions.sql import literal, quote
 from riskloom.operators.columns import project
 from riskloom.operators.profiling import control_totals
-from riskloom.operators.reshaping import stack
+from riskloom.operators.reshaping import stack, union_all
 from riskloom.operators.rollup import aggregate
 from riskloom.operators.top_rows import first_rows
+from riskloom.session import run_together
 from riskloom.sources.catalog import Sources
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import DEBUG_ROWS, SOURCE_SCHEMAS
@@ -28,7 +31,11 @@ def scan_limit(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, rows: int = DEBUG_ROWS
 ) -> DataFrame:
     """Deliver each source cut to the ``rows`` with the smallest first id, and count the rows taken per id."""
-    tables = Sources(spark, source_dir).tables(SOURCE_SCHEMAS)
-    stored = Outputs(spark, output_dir).deliver_all({name: first_rows(df, rows) for name, df in tables.items()})
-    ids = {name: project(table, {"first_id": quote(table.columns[0])}) for name, table in stored.items()}
-    return aggregate(stack(ids, "table_name"), ["table_name", "first_id"], {"n_rows": ROW_COUNT})
+    sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
+
+    def deliver_cut(name: str) -> DataFrame:
+        stored = outputs.deliver(name, first_rows(sources.table(name), rows))
+        return project(stored, {"table_name": literal(name), "first_id": quote(stored.columns[0])})
+
+    ids = union_all(run_together(spark, [partial(deliver_cut, name) for name in SOURCE_SCHEMAS]))
+    return aggregate(ids, ["table_name", "first_id"], {"n_rows": ROW_COUNT})

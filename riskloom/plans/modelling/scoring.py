@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.model.boosted_trees import BoostedTrees
 from riskloom.model.cross_validation import PREDICTION
 from riskloom.model.settings import QUICK, BoostingSettings
-from riskloom.model.training_table import MISSING_VALUE, pack_features
+from riskloom.model.training_table import MISSING_VALUE, checkpoint_for_training, pack_features
 from riskloom.operators.cleaning import split_labelled
 from riskloom.operators.columns import columns_except, project
 from riskloom.plans.features.applications import ApplicationEncoding
@@ -45,7 +45,7 @@ class RiskModel:
     def fit(cls, labelled: DataFrame, encoding: FeatureEncoding, settings: BoostingSettings) -> "RiskModel":
         """Fit ``settings.max_rounds`` trees to the labelled rows of a matrix that was built with ``encoding``."""
         features = columns_except(labelled, [*ROW_IDS, LABEL])
-        rows = checkpoint(pack_features(labelled, features, [LABEL]))
+        rows = checkpoint_for_training(pack_features(labelled, features, [LABEL]), len(features))
         return cls(BoostedTrees.fit(rows, features, LABEL, settings), features, encoding)
 
     @staticmethod

@@ -7,11 +7,12 @@ from riskloom.functions.arithmetic import ratio
 from riskloom.functions.categories import map_values
 from riskloom.functions.sql import over
 from riskloom.operators.columns import project, string_columns, with_columns
-from riskloom.operators.encoding import ENTRY, category_cells
+from riskloom.operators.encoding import CELL, category_cells
 from riskloom.operators.profiling import estimate_distinct_counts, estimate_quantiles, profile_columns
-from riskloom.operators.reshaping import stack
+from riskloom.operators.reshaping import POSITION, stack, with_names
 from riskloom.operators.rollup import aggregate
 from riskloom.plans.features.applications import contact_flags, document_flags
+from riskloom.session import spread
 from riskloom.sources.catalog import Sources
 from riskloom.sources.schemas import APPLICANT, HISTORY_TABLES, LABEL, ORIGIN, SOURCE_SCHEMAS
 
@@ -34,7 +35,7 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give every application column its role, and its gaps, variety and range in train and in test."""
 
     def profile(applications: DataFrame) -> DataFrame:
-        figures = profile_columns(applications)
+        figures = profile_columns(spread(applications, APPLICANT))
         name, *measures = figures.columns
         role = map_values(name, column_roles(applications), "STRING")
         return project(figures, [name], {"column_role": role}, measures)
@@ -46,9 +47,10 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def label_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count every application category in train and test, with its rate of payment trouble and its lift."""
     applications = Sources(spark, source_dir).applications()
+    columns = string_columns(applications, without=[ORIGIN])
     counts = aggregate(
-        category_cells(applications, string_columns(applications, without=[ORIGIN]), [ORIGIN, LABEL]),
-        ENTRY,
+        category_cells(applications, columns, [ORIGIN, LABEL]),
+        CELL,
         {
             "n_train": count_where(f"{ORIGIN} = 'train'"),
             "n_test": count_where(f"{ORIGIN} = 'test'"),
@@ -56,10 +58,10 @@ def label_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
         },
     )
     # The categories of any one column add up to the whole table, so the overall rate needs no second scan.
-    whole_table = over(["column_name"])
+    whole_table = over([POSITION])
     overall = ratio(f"sum(n_positive) {whole_table}", f"sum(n_train) {whole_table}")
     rate = ratio("n_positive", "n_train")
-    return with_columns(counts, {"positive_rate": rate, "lift": ratio(rate, overall)})
+    return with_names(with_columns(counts, {"positive_rate": rate, "lift": ratio(rate, overall)}), columns)
 
 
 def approx_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,16 +10,45 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom.functions.sql import quote
+
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_STEPS = 8
 
+RECOMMENDED_SETTINGS = {
+    # The JVM never compiles a method above 8,000 bytes, and fused stages over wide tables exceed that.
+    "spark.sql.codegen.hugeMethodLimit": 8000,
+    # One feature matrix generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    # Streaming state has an entry per applicant or card, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """Return a builder with the ``RECOMMENDED_SETTINGS``, for programs that start their own session."""
+    return SparkSession.builder.appName("riskloom").config(map=RECOMMENDED_SETTINGS)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(table: DataFrame, row_id: str) -> DataFrame:
+    """Share a freshly read table among all cores if it is so small that its scan leaves most of them idle.
+
+    This pays before steps that do much work per row. A large table is returned as it is, without a shuffle.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    scan_tasks = table.select(quote(row_id)).rdd.getNumPartitions()
+    return table.repartition(cores, quote(row_id)) if 2 * scan_tasks < cores else table
+
+
 def run_together(
     spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int = MAX_CONCURRENT_STEPS
 ) -> list[Result]:

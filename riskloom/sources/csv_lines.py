@@ -4,7 +4,7 @@ Spark's CSV reader repairs what it can: it pads short lines and guesses at stray
 feed the opposite is wanted, a verdict on every line. Lines are judged one by one, without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -28,15 +28,20 @@ def _matches(text: str, pattern: str) -> str:
     return f"({text} RLIKE {whole})"
 
 
-def _split_fields(line: str, width: int) -> str:
-    """Return the unquoted fields of a line as an array; NULL unless it has ``width`` well-formed ones."""
+def _has_width(line: str, width: int) -> str:
+    return _matches(line, ",".join([_FIELD] * width))
+
+
+def _has_types(line: str, types: Iterable[str]) -> str:
+    forms = [_NUMBER_FORMS.get(kind) for kind in types]
+    return _matches(line, ",".join(f'(?:{form}|"(?:{form})?+")?+' if form else _FIELD for form in forms))
+
+
+def _split_fields(line: str) -> str:
+    """Return the fields of a well-formed line as an array, without their quotes."""
     raw_fields = f"regexp_extract_all(concat({line}, ','), {literal(f'({_FIELD}),')}, 1)"
     unquote = """f -> if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    return f"""CASE
-        WHEN NOT {_matches(line, f"(?:{_FIELD},){{{width - 1}}}{_FIELD}")} THEN NULL
-        WHEN contains({line}, '"') THEN transform({raw_fields}, {unquote})
-        ELSE split({line}, ',')
-    END"""
+    return f"""if(contains({line}, '"'), transform({raw_fields}, {unquote}), split({line}, ','))"""
 
 
 def parse_lines(lines: DataFrame, line: str, schema: Schema, required: Sequence[str] = ()) -> DataFrame:
@@ -44,28 +49,24 @@ def parse_lines(lines: DataFrame, line: str, schema: Schema, required: Sequence[
 
     The verdict is the first that applies of 'bad_shape' (wrong field count or quoting), 'bad_number',
     'no_key' (a ``required`` column is empty) and 'ok'. Only 'ok' lines get values; empty fields are NULL.
+    A good line is matched against one pattern; only the others are examined further.
     """
     unsupported = set(schema.values()) - {"string", *_NUMBER_FORMS}
     if unsupported:
         raise ValueError(f"Raw lines cannot hold columns of type {', '.join(sorted(unsupported))}")
+    text = quote(line)
     field = {name: f"_fields[{position}]" for position, name in enumerate(schema)}
-    malformed = [
-        f"NOT {_matches(field[name], f'(?:{_NUMBER_FORMS[kind]})?')}"
-        for name, kind in schema.items()
-        if kind in _NUMBER_FORMS
-    ]
-    keyless = [f"{field[name]} = ''" for name in required]
+    lacks_key = " OR ".join(f"{field[name]} = ''" for name in required) or "false"
     verdict = f"""CASE
-        WHEN _fields IS NULL THEN 'bad_shape'
-        WHEN {" OR ".join(malformed) or "false"} THEN 'bad_number'
-        WHEN {" OR ".join(keyless) or "false"} THEN 'no_key'
-        ELSE 'ok'
+        WHEN _fields IS NOT NULL THEN if({lacks_key}, 'no_key', 'ok')
+        WHEN {_has_width(text, len(schema))} THEN 'bad_number'
+        ELSE 'bad_shape'
     END"""
     values = {
         name: f"if({ACCEPTED} AND {field[name]} <> '', try_cast({field[name]} AS {kind}), NULL)"
         for name, kind in schema.items()
     }
-    split = with_columns(lines, {"_fields": _split_fields(quote(line), len(schema))})
+    split = with_columns(lines, {"_fields": f"if({_has_types(text, schema.values())}, {_split_fields(text)}, NULL)"})
     return project(with_columns(split, {VERDICT: verdict}), [*lines.columns, VERDICT], values)
 
 
@@ -75,11 +76,11 @@ def infer_field_types(lines: DataFrame, line: str, width: int, groups: Sequence[
     Returns the groups with ``field_no``, ``n_rows``, ``n_missing``, ``n_text`` and ``inferred_type``. Any
     text makes a field 'string'. Whole numbers are 'bigint' only without gaps; the rest is 'double'.
     """
-    fields = lines.selectExpr(
-        *map(quote, groups), f"posexplode({_split_fields(quote(line), width)}) AS (_position, _field)"
+    fields = lines.where(_has_width(quote(line), width)).selectExpr(
+        *map(quote, groups), f"posexplode({_split_fields(quote(line))}) AS (_position, _field)"
     )
     n_text = count_where(f"_field <> '' AND NOT {_matches('_field', _NUMBER_FORMS['double'])}")
-    n_whole = count_where(_matches("_field", _NUMBER_FORMS["bigint"]))
+    n_not_whole = count_where("_field = '' OR contains(_field, '.')")
     return aggregate(
         with_columns(fields, {"field_no": "_position + 1"}),
         [*groups, "field_no"],
@@ -87,6 +88,6 @@ def infer_field_types(lines: DataFrame, line: str, width: int, groups: Sequence[
             "n_rows": ROW_COUNT,
             "n_missing": count_where("_field = ''"),
             "n_text": n_text,
-            "inferred_type": f"if({n_text} > 0, 'string', if({n_whole} = {ROW_COUNT}, 'bigint', 'double'))",
+            "inferred_type": f"if({n_text} > 0, 'string', if({n_not_whole} > 0, 'double', 'bigint'))",
         },
     )
