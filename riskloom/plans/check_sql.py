@@ -4,9 +4,8 @@ import re
 from pathlib import Path
 
 _PLACEHOLDER = re.compile(r"\{\{(table|result) (\w+)\}\}")
-_WITHOUT_NAN = """(
-    SELECT if(typeof(COLUMNS(*)) = 'DOUBLE' AND isnan(try_cast(COLUMNS(*) AS DOUBLE)), NULL, COLUMNS(*)) FROM {}
-)"""
+# DuckDB may fold isnan() away on the strength of Parquet statistics, which ignore NaN; the text form is safe.
+_WITHOUT_NAN = "(SELECT if(typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::TEXT LIKE '%nan', NULL, COLUMNS(*)) FROM {})"
 
 
 def check_sql(name: str, folder: Path = Path(__file__).parent.parent) -> str:

@@ -79,7 +79,9 @@ class FeatureEncoding:
             return ApplicationEncoding.fit(sources.applications() if applications is None else applications)
 
         if vocabulary is not None:
-            return cls(replace(fit_applications(), categories=vocabulary[APPLICATION]), vocabulary)
+            fitted = fit_applications()
+            categories = {name: vocabulary[APPLICATION][name] for name in fitted.categories}
+            return cls(replace(fitted, categories=categories), vocabulary)
         return cls(*run_together(sources.spark, [fit_applications, lambda: fit_history_categories(sources)]))
 
     def without_minor_categories(self) -> "FeatureEncoding":
