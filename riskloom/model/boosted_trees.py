@@ -84,18 +84,30 @@ class BoostedTrees:
         """Return how often each feature is split on."""
         return Counter(feature for tree in self.trees for feature in tree.splits)
 
-    def with_steps(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add an array of what each tree adds to the log-odds of a packed row."""
-        return project(self._with_leaves(rows), rows.columns, {output: self._steps()})
+    def with_stages(self, rows: DataFrame, output: str, first: int, count: int) -> DataFrame:
+        """Add an array of each packed row's log-odds after ``count`` successive trees, from number ``first``.
+
+        The array is shorter, or empty, where the ensemble ends.
+        """
+        append_step = "(stages, step) -> concat(stages, array(element_at(stages, -1) + step))"
+        stages = f"aggregate({self._steps(first, count)}, array({self._log_odds(first - 1)}), {append_step})"
+        return project(self._with_leaves(rows), rows.columns, {output: f"slice({stages}, 2, {count})"})
 
     def with_probability(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the probability of label 1 for each packed row. Works on streams too."""
-        log_odds = f"aggregate({self._steps()}, 0D, (so_far, step) -> so_far + step)"
-        return project(self._with_leaves(rows), rows.columns, {output: f"1 / (1 + exp(-{log_odds}))"})
+        probability = f"1 / (1 + exp(-{self._log_odds(len(self.trees))}))"
+        return project(self._with_leaves(rows), rows.columns, {output: probability})
 
     def _with_leaves(self, rows: DataFrame) -> DataFrame:
         return self.model.transform(rows).withColumn(_LEAVES, vector_to_array(_LEAVES))
 
-    def _steps(self) -> str:
-        by_leaf = array_of(array_of(map(literal, tree.log_odds)) for tree in self.trees)
-        return f"transform(slice({_LEAVES}, 1, {len(self.trees)}), (leaf, tree) -> {by_leaf}[tree][int(leaf)])"
+    def _log_odds(self, count: int) -> str:
+        return f"aggregate({self._steps(1, count)}, 0D, (so_far, step) -> so_far + step)"
+
+    def _steps(self, first: int, count: int) -> str:
+        """Return an array of what up to ``count`` trees, from number ``first``, add to a row's log-odds."""
+        trees = self.trees[first - 1 : first - 1 + count]
+        if not trees:
+            return "CAST(array() AS ARRAY<DOUBLE>)"
+        by_leaf = array_of(array_of(map(literal, tree.log_odds)) for tree in trees)
+        return f"transform(slice({_LEAVES}, {first}, {len(trees)}), (leaf, tree) -> {by_leaf}[tree][int(leaf)])"

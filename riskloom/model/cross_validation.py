@@ -1,14 +1,14 @@
 """Cross-validation that keeps what MLlib's ``CrossValidator`` discards: predictions, curves and importances."""
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from riskloom.functions.rowwise import strict_sum
-from riskloom.functions.sql import rows_of
+from riskloom.functions.sql import quote, rows_of
 from riskloom.model.boosted_trees import BoostedTrees
 from riskloom.model.early_stopping import ROUND, best_rounds, staged_auc
 from riskloom.model.settings import BoostingSettings
@@ -17,11 +17,13 @@ from riskloom.operators.cleaning import split_labelled
 from riskloom.operators.columns import project, with_columns
 from riskloom.operators.folds import FOLD, split_fold, with_pooled_fold
 from riskloom.operators.ranking import Ranking
+from riskloom.operators.reshaping import union_all
 from riskloom.operators.rollup import aggregate
 from riskloom.session import collect_bounded, run_together, small_table
-from riskloom.sources.workspace import materialize
+from riskloom.sources.workspace import checkpoint, materialize
 
 PREDICTION = "prediction"
+ROUNDS_PER_SPAN = 100
 
 _BUDGET_GROWTH = 3
 
@@ -37,8 +39,8 @@ class CrossValidation:
     @cached_property
     def held_out(self) -> DataFrame:
         """Every labelled row with its ``fold`` and the ``prediction`` of the one model that never saw it."""
-        scored = self._with_predictions(_dealt_rows(self.table))
-        own = by_fold({fold: f"{PREDICTION}_{fold}" for fold in self.models})
+        scored = self._with_predictions(self.table.dealt_rows())
+        own = _by_fold({fold: f"{PREDICTION}_{fold}" for fold in self.models})
         return materialize(project(scored, [*self.table.ids, self.table.label, FOLD], {PREDICTION: own}))
 
     def unlabelled(self) -> DataFrame:
@@ -78,12 +80,8 @@ class CrossValidation:
 
     def learning_curves(self) -> DataFrame:
         """Return ``train_auc``, ``valid_auc`` and ``is_best`` for each fold and ``round_no`` until it stopped."""
-        roles = rows_of(
-            {FOLD: str(fold), "_held_out": f"{FOLD} = {fold}", "_steps": f"_steps_{fold}"} for fold in self.grown
-        )
-        rows = _with_steps(self.table, self.grown).selectExpr(self.table.label, roles)
         curves = aggregate(
-            staged_auc(rows, "_steps", self.table.label, [FOLD, "_held_out"]),
+            union_all(_curve_spans(self.table, self.grown, with_training_rows=True)),
             [FOLD, ROUND],
             {
                 "train_auc": "max(auc) FILTER (WHERE NOT _held_out)",
@@ -93,7 +91,7 @@ class CrossValidation:
         return with_columns(curves, {"is_best": f"{ROUND} = {self._best_round()}"})
 
     def _best_round(self) -> str:
-        return by_fold({fold: str(len(model.trees)) for fold, model in self.models.items()})
+        return _by_fold({fold: str(len(model.trees)) for fold, model in self.models.items()})
 
     def _with_predictions(self, rows: DataFrame) -> DataFrame:
         for fold, model in self.models.items():
@@ -124,36 +122,47 @@ def run_cross_validation(table: TrainingTable, folds: int, settings: BoostingSet
         budget = min(budget * _BUDGET_GROWTH, settings.max_rounds)
         results = run_together(spark, [partial(fit, fold, budget) for fold in open_folds], folds_at_once)
         fitted = dict(zip(open_folds, results, strict=True))
-        for fold, (best, stop) in _choose_rounds(table, fitted, settings.patience).items():
+        for choice in _choose_rounds(table, fitted, settings.patience):
+            fold, best, stop = choice[FOLD], choice.best_round, choice.stop_round
             if stop - best >= settings.patience or budget == settings.max_rounds:
                 models[fold], grown[fold] = fitted[fold].cut(best), fitted[fold].cut(stop)
     return CrossValidation(table, dict(sorted(models.items())), dict(sorted(grown.items())))
 
 
-def by_fold(values: Mapping[int, str]) -> str:
+def _by_fold(values: Mapping[int, str]) -> str:
     """Return the expression that belongs to a row's fold; NULL for any other fold."""
     return f"CASE {FOLD} {' '.join(f'WHEN {fold} THEN {value}' for fold, value in values.items())} END"
 
 
-def _choose_rounds(
-    table: TrainingTable, fitted: Mapping[int, BoostedTrees], patience: int
-) -> dict[int, tuple[int, int]]:
-    """Return the best and the stopping round of each fitted fold, judged on its held-out rows."""
-    own_steps = by_fold({fold: f"_steps_{fold}" for fold in fitted})
-    held_out = _with_steps(table, fitted).where(f"{FOLD} IN ({', '.join(map(str, fitted))})")
-    curves = staged_auc(with_columns(held_out, {"_steps": own_steps}), "_steps", table.label, [FOLD])
-    choices = collect_bounded(best_rounds(curves, [FOLD], patience), len(fitted), "folds")
-    if len(choices) < len(fitted):
-        raise ValueError("Every fold needs at least one labelled row")
-    return {choice[FOLD]: (choice.best_round, choice.stop_round) for choice in choices}
-
+def _choose_rounds(table: TrainingTable, fitted: Mapping[int, BoostedTrees], patience: int) -> list[Row]:
+    """Return the ``best_round`` and ``stop_round`` of each fitted fold, judged on its held-out rows."""
+    spans = []
+    for span in _curve_spans(table, fitted, with_training_rows=False):
+        spans.append(span)
+        choices = collect_bounded(best_rounds(union_all(spans), [FOLD], patience), len(fitted), "folds")
+        if len(choices) < len(fitted):
+            raise ValueError("Every fold needs at least one labelled row")
+        if all(choice.stop_round - choice.best_round >= patience for choice in choices):
+            break
+    return choices
 
-def _dealt_rows(table: TrainingTable) -> DataFrame:
-    return table.rows.where(f"{FOLD} IS NOT NULL")
 
+def _curve_spans(
+    table: TrainingTable, models: Mapping[int, BoostedTrees], *, with_training_rows: bool
+) -> Iterator[DataFrame]:
+    """Yield the ``auc`` of each fold's model by ``round_no`` and ``_held_out``, one span of rounds at a time.
 
-def _with_steps(table: TrainingTable, models: Mapping[int, BoostedTrees]) -> DataFrame:
-    rows = _dealt_rows(table)
-    for fold, model in models.items():
-        rows = model.with_steps(rows, f"_steps_{fold}")
-    return rows
+    Ranking shuffles a score per row and round, so the spans bound how much is on disk at once.
+    """
+    for first in range(1, max(len(model.trees) for model in models.values()) + 1, ROUNDS_PER_SPAN):
+        rows = table.dealt_rows()
+        stages = {fold: f"_stages_{fold}" for fold in models}
+        for fold, model in models.items():
+            rows = model.with_stages(rows, stages[fold], first, ROUNDS_PER_SPAN)
+        if with_training_rows:
+            uses = [{FOLD: str(fold), "_held_out": f"{FOLD} = {fold}", "_stages": stages[fold]} for fold in models]
+        else:
+            uses = [{FOLD: FOLD, "_held_out": "true", "_stages": "_own_stages"}]
+            rows = project(rows, [table.label, FOLD], {"_own_stages": _by_fold(stages)})
+        scored = checkpoint(rows.selectExpr(quote(table.label), rows_of(uses)))
+        yield checkpoint(staged_auc(scored, "_stages", table.label, [FOLD, "_held_out"], first))

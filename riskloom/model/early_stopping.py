@@ -4,32 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.aggregates import ROW_COUNT
 from riskloom.functions.sql import over, quote, struct_of
 from riskloom.operators.columns import with_columns
 from riskloom.operators.ranking import Ranking
 from riskloom.operators.rollup import aggregate
-from riskloom.session import shuffle_partitions
-from riskloom.sources.workspace import materialize
 
 ROUND = "round_no"
 
 
-def staged_auc(df: DataFrame, steps: str, label: str, groups: Sequence[str]) -> DataFrame:
-    """Return the exact ``auc`` per group and ``round_no``, the score being the sum of that many ``steps``.
-
-    Rows that fell into the same leaves have the same array ``steps``. They are counted once before the array
-    is unrolled into one row per boosting round.
-    """
-    paths = aggregate(df, [*groups, label, steps], {"_copies": ROW_COUNT})
-    paths = materialize(with_columns(paths, {"_path": "monotonically_increasing_id()"}))
-    unrolled = paths.repartition(shuffle_partitions(df.sparkSession), "_path").selectExpr(
-        *map(quote, [*groups, label, "_path", "_copies"]), f"posexplode({quote(steps)}) AS (_position, _step)"
-    )
-    staged = with_columns(
-        unrolled, {ROUND: "_position + 1", "_score": f"sum(_step) {over(['_path'], ['_position'])}"}
-    )
-    return Ranking(staged, "_score", label, [*groups, ROUND], weight="_copies").auc()
+def staged_auc(df: DataFrame, stages: str, label: str, groups: Sequence[str], first: int = 1) -> DataFrame:
+    """Return the exact ``auc`` per group and ``round_no`` of an array of scores, one per round from ``first``."""
+    unrolled = df.selectExpr(*map(quote, [*groups, label]), f"posexplode({quote(stages)}) AS (_stage, _score)")
+    return Ranking(with_columns(unrolled, {ROUND: f"_stage + {first}"}), "_score", label, [*groups, ROUND]).auc()
 
 
 def best_rounds(curves: DataFrame, groups: Sequence[str], patience: int) -> DataFrame:

@@ -12,11 +12,13 @@ from riskloom.functions.missing import nan_to_null
 from riskloom.functions.sql import array_of, literal, quote
 from riskloom.operators.columns import columns_except, project, with_columns
 from riskloom.operators.folds import FOLD
+from riskloom.session import shuffle_partitions
 from riskloom.sources.workspace import checkpoint
 
 FEATURES = "features"
 
 _MIN_VALUES_PER_TASK = 3_000_000
+_MAX_VALUES_PER_TASK = 50_000_000
 
 MISSING_VALUE = -1e300
 """MLlib's trees take no NaN. A missing value becomes this, below all real ones, so a split can isolate it."""
@@ -32,13 +34,15 @@ def pack_features(
     return df.select(*map(quote, keep), vector.alias(FEATURES))
 
 
-def checkpoint_for_training(rows: DataFrame, width: int) -> DataFrame:
-    """Checkpoint packed rows of ``width`` features, in no more partitions than their number is worth.
+def checkpoint_for_training(rows: DataFrame, ids: Sequence[str], n_values: int) -> DataFrame:
+    """Checkpoint packed rows that hold ``n_values`` feature values in all, laid out by their ``ids`` alone.
 
-    Every level of every tree is a job with one task per partition, so small partitions are mostly overhead.
+    MLlib samples partition by partition, so a fixed layout is what makes a fit repeatable. And every level of
+    every tree is a job with one task per partition, so small tables get few partitions.
     """
-    stored = checkpoint(rows)
-    return stored.coalesce(stored.count() * width // _MIN_VALUES_PER_TASK + 1)
+    partitions = min(n_values // _MIN_VALUES_PER_TASK + 1, shuffle_partitions(rows.sparkSession))
+    partitions = max(partitions, n_values // _MAX_VALUES_PER_TASK)
+    return checkpoint(rows.repartition(partitions, *map(quote, ids)).sortWithinPartitions(*map(quote, ids)))
 
 
 @dataclass(frozen=True)
@@ -61,9 +65,15 @@ class TrainingTable:
         """
         features = columns_except(matrix, [*ids, label])
         keys = [name for name in ids if name in folds.columns]
-        rows = pack_features(matrix, features, [*ids, label]).join(project(folds, [*keys, FOLD]), keys, "left")
+        rows = pack_features(matrix, features, [*ids, label])
+        rows = rows.join(project(folds, [*keys, FOLD]).hint("merge"), keys, "left")
         rows = with_columns(rows, {FOLD: f"if({quote(label)} IS NULL, NULL, {FOLD})"})
-        return cls(checkpoint_for_training(rows, len(features)), list(ids), label, features)
+        stored = checkpoint_for_training(rows, ids, folds.count() * len(features))
+        return cls(stored, list(ids), label, features)
+
+    def dealt_rows(self) -> DataFrame:
+        """Return the rows that are in a fold."""
+        return self.rows.where(f"{FOLD} IS NOT NULL")
 
     def with_features(self, features: Sequence[str]) -> "TrainingTable":
         """Return the same rows and folds with only the given features."""

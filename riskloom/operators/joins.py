@@ -43,6 +43,19 @@ def attach_features(entities: DataFrame, blocks: Iterable[DataFrame], key: str)
     return project(reduce(lambda joined, block: joined.join(block.hint("merge"), key, "left"), packed), unpacked)
 
 
+def narrow_blocks(
+    blocks: Mapping[str, DataFrame], entities: DataFrame, key: str, limits: JoinLimits = JoinLimits()
+) -> dict[str, DataFrame]:
+    """Cut feature blocks down to the keys of ``entities``, provided that those are few enough to broadcast.
+
+    Attaching them to a small batch of entities then scans the blocks but does not shuffle them.
+    """
+    keys = project(entities, [key])
+    if _memory_size(keys) > limits.broadcast_bytes:
+        return dict(blocks)
+    return {name: block.join(F.broadcast(keys), key, "left_semi") for name, block in blocks.items()}
+
+
 def merge_with_suffixes(
     entities: DataFrame, blocks: Iterable[DataFrame], key: str, suffixes: tuple[str, str] = ("_x", "_y")
 ) -> DataFrame:

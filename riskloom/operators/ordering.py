@@ -7,12 +7,14 @@ size, each bucket is sorted on its own, and the totals of the buckets before it
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.aggregates import ROW_COUNT
 from riskloom.functions.sql import array_of, literal, over, quote
 from riskloom.operators.columns import project, with_columns
-from riskloom.operators.rollup import aggregate
+from riskloom.operators.rollup import MERGE_GROUP, aggregate
 from riskloom.session import shuffle_partitions
 
 BUCKET = "_bucket"
@@ -34,11 +36,18 @@ def fit_buckets(df: DataFrame, column: str) -> Bucketizer:
     shared out: every row gets a bucket, and no result depends on which.
     """
     count = bucket_count(df.sparkSession)
-    fractions = array_of(literal(step / count) for step in range(1, count))
-    sketch = f"percentile_approx({quote(column)}, {fractions}, {2 * count})"
-    quantiles = project(df, [column]).sample(_BORDER_SAMPLE, seed=0).selectExpr(sketch).first()[0] or []
-    borders = sorted({value + 0.0 for value in quantiles if math.isfinite(value)}) or [0.0]
-    return Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol=column, outputCol=BUCKET)
+    fractions = [step / count for step in range(1, count)]
+    sketch = f"percentile_approx({quote(column)}, {array_of(map(literal, fractions))}, {2 * count})"
+    sample = with_columns(project(df, [column]).sample(_BORDER_SAMPLE, seed=0), MERGE_GROUP)
+    parts = aggregate(sample, list(MERGE_GROUP), {"quantiles": sketch, "n_rows": ROW_COUNT}).collect()
+
+    borders = {0.0}
+    if parts:
+        values = np.concatenate([part.quantiles for part in parts])
+        weights = np.repeat([part.n_rows for part in parts], len(fractions))
+        pooled = np.quantile(values, fractions, weights=weights, method="inverted_cdf")
+        borders.update(pooled[np.isfinite(pooled)].tolist())
+    return Bucketizer(splits=[-math.inf, *sorted(borders), math.inf], inputCol=column, outputCol=BUCKET)
 
 
 def running_totals(df: DataFrame, groups: Sequence[str], order_by: str, weights: Sequence[str]) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql.types import IntegralType
 
 from riskloom.functions.aggregates import ROW_COUNT, total
 from riskloom.functions.arithmetic import ratio
-from riskloom.functions.sql import Expressions, array_of, literal, quote, rows_of
-from riskloom.operators.columns import columns_except, columns_of_type, numeric_columns, project
+from riskloom.functions.sql import Expressions, array_of, literal, quote, rows_of, struct_of
+from riskloom.operators.columns import columns_except, columns_of_type, numeric_columns, project, with_columns
 from riskloom.operators.reshaping import POSITION, cast_array, union_all, with_names
-from riskloom.operators.rollup import aggregate
+from riskloom.operators.rollup import MERGE_GROUP, aggregate
+from riskloom.session import gather
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KiB per column.
 _DISTINCT_SKETCH_BITS = 14
@@ -60,6 +61,11 @@ def find_constants(df: DataFrame) -> DataFrame:
     return _describe_by_kind(df, describe)
 
 
+def _blank_row(df: DataFrame) -> DataFrame:
+    """Return one row without columns, to put under a table so that it is described even if it is empty."""
+    return df.sparkSession.range(0, 1, numPartitions=1).drop("id")
+
+
 def _count_values(cells: DataFrame) -> DataFrame:
     return aggregate(cells, [POSITION, "value"], {"copies": "sum(copies)"})
 
@@ -71,9 +77,8 @@ def _number(is_text: bool) -> str:
 def _describe_by_kind(df: DataFrame, describe: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
     """Stack what ``describe`` makes of the cells of the whole-number, the fractional and the text columns.
 
-    A cell has a ``POSITION``, a ``value`` and ``copies``. One NULL cell of no copies per column makes sure
-    that even an empty table is described. Grouping by position keeps the generated code small however wide
-    the table is.
+    A cell has a ``POSITION``, a ``value`` and a number of ``copies``. Grouping by position keeps the generated
+    code small however wide the table is.
     """
     whole = columns_of_type(df, IntegralType)
     kinds = {
@@ -86,7 +91,7 @@ def _describe_by_kind(df: DataFrame, describe: Callable[[DataFrame, bool], DataF
         if columns:
             rows = project(df, {"_values": cast_array(columns, kind), "copies": "1L"})
             blank = {"_values": f"array_repeat(CAST(NULL AS {kind}), {len(columns)})", "copies": "0L"}
-            rows = rows.union(project(df.sparkSession.range(0, 1, numPartitions=1), blank))
+            rows = rows.union(project(_blank_row(df), blank))
             cells = rows.selectExpr(f"posexplode(_values) AS ({POSITION}, value)", "copies")
             parts.append(with_names(describe(cells, kind == "STRING"), columns))
     return union_all(parts)
@@ -113,15 +118,23 @@ def control_totals(df: DataFrame) -> DataFrame:
 
 def estimate_distinct_counts(df: DataFrame) -> DataFrame:
     """Return every column's exact ``n_present`` and a HyperLogLog estimate of its ``n_distinct``."""
-
-    def measures(name: str) -> Expressions:
-        present = f"count({quote(name)})"
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({quote(name)}, {_DISTINCT_SKETCH_BITS}))"
-        return {"n_present": present, "n_distinct": f"least({estimate}, {present})"}
-
     # The sketch takes no doubles and ignores empty strings, so it is fed hashes.
     hashes = {name: f"if({quote(name)} IS NULL, NULL, xxhash64({quote(name)}))" for name in df.columns}
-    return _describe_in_one_row(project(df, hashes), df.columns, measures)
+    sketches = array_of(
+        struct_of({"n": f"count({column})", "sketch": f"hll_sketch_agg({column}, {_DISTINCT_SKETCH_BITS})"})
+        for column in map(quote, df.columns)
+    )
+    rows = union_all([project(gather(df), hashes), _blank_row(df)])
+    parts = aggregate(with_columns(rows, MERGE_GROUP), list(MERGE_GROUP), {"_sketches": sketches})
+    merged = aggregate(
+        parts.selectExpr(f"posexplode(_sketches) AS ({POSITION}, part)"),
+        [POSITION],
+        {
+            "n_present": "sum(part.n)",
+            "n_distinct": "least(hll_sketch_estimate(hll_union_agg(part.sketch)), sum(part.n))",
+        },
+    )
+    return with_names(merged, df.columns)
 
 
 def estimate_quantiles(
@@ -137,7 +150,7 @@ def estimate_quantiles(
         found = f"percentile_approx(double({quote(name)}), {fractions}, {round(1 / rank_error)})"
         return {"n_values": f"count({quote(name)})", "_found": found}
 
-    listed = _describe_in_one_row(df, columns, measures).selectExpr(
+    listed = _describe_in_one_row(gather(df), columns, measures).selectExpr(
         "*", f"posexplode({array_of(map(literal, percents))}) AS (_step, pct)"
     )
     return project(listed, ["column_name", "pct", "n_values"], {"estimate": "_found[_step]"})

@@ -14,6 +14,9 @@ from riskloom.functions.missing import all_present
 from riskloom.functions.sql import Expressions, aliased, quote
 from riskloom.operators.columns import require_distinct
 
+MERGE_GROUP = {"_merge_group": "spark_partition_id() % 64"}
+"""A key that splits the merging of per-task sketches, which an ungrouped aggregate leaves to one task."""
+
 
 def aggregate(df: DataFrame, keys: Sequence[str], *measures: Expressions) -> DataFrame:
     """Return the measures for every combination of ``keys``, NULL being a value like any other.

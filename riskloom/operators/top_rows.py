@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import literal, quote
 from riskloom.operators.rollup import aggregate
+from riskloom.session import gather
 
 
 def first_rows(df: DataFrame, count: int) -> DataFrame:
@@ -13,8 +14,8 @@ def first_rows(df: DataFrame, count: int) -> DataFrame:
     The cut is found from the ids alone, so that the scan of all columns can skip nearly every file.
     """
     leading = quote(df.columns[0])
-    cut = df.select(leading).orderBy(leading).limit(count).agg(F.max(leading)).first()[0]
-    candidates = df.where(f"{leading} IS NULL OR {leading} <= {literal(cut)}")
+    cut = gather(df).select(leading).orderBy(leading).limit(count).agg(F.max(leading)).first()[0]
+    candidates = gather(df.where(f"{leading} IS NULL OR {leading} <= {literal(cut)}"))
     return candidates.orderBy(*(F.expr(quote(name)) for name in df.columns)).limit(count)
 
 

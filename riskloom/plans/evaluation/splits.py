@@ -5,20 +5,30 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.aggregates import ROW_COUNT, count_where
 from riskloom.functions.arithmetic import ratio
 from riskloom.operators.columns import project
-from riskloom.operators.folds import FOLD, FOLDS, assign_folds, assign_stable_folds, list_fold_roles
+from riskloom.operators.folds import (
+    FOLD,
+    FOLDS,
+    SHUFFLE_SEED,
+    STRATIFIED_SEED,
+    assign_folds,
+    assign_stable_folds,
+    list_fold_roles,
+)
 from riskloom.operators.rollup import aggregate
 from riskloom.sources.catalog import Sources
 from riskloom.sources.schemas import APPLICANT, LABEL
 
 
-def kfold_assign(spark: SparkSession, source_dir: str, *, folds: int = FOLDS) -> DataFrame:
+def kfold_assign(spark: SparkSession, source_dir: str, *, folds: int = FOLDS, seed: int = SHUFFLE_SEED) -> DataFrame:
     """Deal the labelled applications into shuffled, repeatable folds of equal size."""
-    return assign_folds(_labels(spark, source_dir), APPLICANT, folds, size_as="fold_size")
+    return assign_folds(_labels(spark, source_dir), APPLICANT, folds, seed=seed, size_as="fold_size")
 
 
-def stratified_assign(spark: SparkSession, source_dir: str, *, folds: int = FOLDS) -> DataFrame:
+def stratified_assign(
+    spark: SparkSession, source_dir: str, *, folds: int = FOLDS, seed: int = STRATIFIED_SEED
+) -> DataFrame:
     """Deal the labelled applications into shuffled folds of equal size that keep the class proportions."""
-    return assign_folds(_labels(spark, source_dir), APPLICANT, folds, stratify_by=LABEL)
+    return assign_folds(_labels(spark, source_dir), APPLICANT, folds, stratify_by=LABEL, seed=seed)
 
 
 def stable_fold_split(spark: SparkSession, source_dir: str, *, folds: int = FOLDS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,10 +93,11 @@ class FeatureEncoding:
 def build_history_blocks(sources: Sources, vocabulary: Vocabulary) -> dict[str, DataFrame]:
     """Return the ``HISTORY_BLOCKS``, each with one row per applicant."""
     tables = sources.tables(HISTORY_TABLES)
-    return {
-        "bureau": build_bureau_features(tables["bureau"], tables["bureau_balance"], vocabulary),
-        **{name: build(tables[name], vocabulary[name]) for name, build in _SINGLE_TABLE_BUILDERS.items()},
-    }
+    builds = [
+        partial(build_bureau_features, tables["bureau"], tables["bureau_balance"], vocabulary),
+        *(partial(build, tables[name], vocabulary[name]) for name, build in _SINGLE_TABLE_BUILDERS.items()),
+    ]
+    return dict(zip(HISTORY_BLOCKS, run_together(sources.spark, builds), strict=True))
 
 
 def assemble_matrix(

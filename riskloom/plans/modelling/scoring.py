@@ -45,7 +45,8 @@ class RiskModel:
     def fit(cls, labelled: DataFrame, encoding: FeatureEncoding, settings: BoostingSettings) -> "RiskModel":
         """Fit ``settings.max_rounds`` trees to the labelled rows of a matrix that was built with ``encoding``."""
         features = columns_except(labelled, [*ROW_IDS, LABEL])
-        rows = checkpoint_for_training(pack_features(labelled, features, [LABEL]), len(features))
+        packed = pack_features(labelled, features, [APPLICANT, LABEL])
+        rows = checkpoint_for_training(packed, [APPLICANT], labelled.count() * len(features))
         return cls(BoostedTrees.fit(rows, features, LABEL, settings), features, encoding)
 
     @staticmethod

@@ -49,10 +49,19 @@ def spread(table: DataFrame, row_id: str) -> DataFrame:
     return table.repartition(cores, quote(row_id)) if 2 * scan_tasks < cores else table
 
 
+def gather(table: DataFrame) -> DataFrame:
+    """Read a table in a number of tasks that depends on the cluster and not on the size of the table.
+
+    This goes before steps in which every task emits a sizeable summary, so that merging those stays cheap.
+    """
+    spark = table.sparkSession
+    return table.coalesce(max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism))
+
+
 def run_together(
     spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int = MAX_CONCURRENT_STEPS
 ) -> list[Result]:
-    """Submit independent Spark actions side by side, and return their results in order.
+    """Run independent steps side by side, and return their results in order.
 
     The steps inherit the caller's job group and tags, so cancelling the caller cancels them too.
     """

@@ -14,7 +14,7 @@ from riskloom.functions.arithmetic import ratio
 from riskloom.functions.rowwise import row_mean
 from riskloom.model.settings import QUICK, BoostingSettings
 from riskloom.operators.columns import project
-from riskloom.operators.joins import attach_features
+from riskloom.operators.joins import attach_features, narrow_blocks
 from riskloom.operators.rollup import roll_up
 from riskloom.plans.features.applications import ApplicationEncoding, valid_applications
 from riskloom.plans.features.installments import describe_payments
@@ -24,10 +24,11 @@ from riskloom.session import run_together
 from riskloom.sources.catalog import Sources
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import APPLICANT, EXTERNAL_SCORES
-from riskloom.streaming.runner import Pace, append_rows
+from riskloom.streaming.runner import Pace, keep_appending
 
 _ENCODING = "application_encoding"
 _SUMMARIES = ["bureau_summary", "payment_summary"]
+_FEATURE_INPUTS = [APPLICANT, "code_gender", "organization_type", "amt_credit", "amt_annuity", *EXTERNAL_SCORES]
 
 
 def stream_application_features(
@@ -39,19 +40,20 @@ def stream_application_features(
     if not fitted.has(_ENCODING):
         _fit_for_features(sources, fitted)
     encoding = ApplicationEncoding(**fitted.read_document(_ENCODING))
+    summaries = fitted.read_all(_SUMMARIES)
+    own_features = {
+        "organization_code": encoding.code("organization_type"),
+        "inc_by_org": encoding.organization_income(),
+        "credit_to_annuity": ratio("amt_credit", "amt_annuity"),
+        "ext_sources_mean": row_mean(EXTERNAL_SCORES),
+    }
 
-    own_features = project(
-        valid_applications(sources.stream("application_test", pace.files_per_batch)),
-        [APPLICANT],
-        {
-            "organization_code": encoding.code("organization_type"),
-            "inc_by_org": encoding.organization_income(),
-            "credit_to_annuity": ratio("amt_credit", "amt_annuity"),
-            "ext_sources_mean": row_mean(EXTERNAL_SCORES),
-        },
-    )
-    features = attach_features(own_features, fitted.read_all(_SUMMARIES).values(), APPLICANT)
-    return append_rows(features, outputs, "live_application_features", pace)
+    def describe(batch: DataFrame) -> DataFrame:
+        rows = project(valid_applications(batch), [APPLICANT], own_features)
+        return attach_features(rows, narrow_blocks(summaries, batch, APPLICANT).values(), APPLICANT)
+
+    arriving = project(sources.stream("application_test", pace.files_per_batch), _FEATURE_INPUTS)
+    return keep_appending(arriving, describe, outputs, "live_application_features", pace)
 
 
 def stream_application_scoring(
@@ -75,9 +77,13 @@ def stream_application_scoring(
         blocks = fitted.deliver_all(build_history_blocks(sources, encoding.histories))
         RiskModel.fit(assemble_matrix(train, blocks, encoding), encoding, settings).save(spark, model_dir)
 
+    model, history = RiskModel.load(spark, model_dir), fitted.read_all(HISTORY_BLOCKS)
+
+    def score(batch: DataFrame) -> DataFrame:
+        return model.score(batch, narrow_blocks(history, batch, APPLICANT))
+
     arriving = sources.stream("application_test", pace.files_per_batch)
-    predictions = RiskModel.load(spark, model_dir).score(arriving, fitted.read_all(HISTORY_BLOCKS))
-    return append_rows(predictions, outputs, "live_predictions", pace)
+    return keep_appending(arriving, score, outputs, "live_predictions", pace)
 
 
 def _fit_for_features(sources: Sources, fitted: Outputs) -> None:

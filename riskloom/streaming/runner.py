@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.operators.incremental import refresh_rollup
 from riskloom.sources.outputs import Outputs
@@ -27,15 +26,27 @@ def run_batches(
     stream: DataFrame, process: Callable[[DataFrame, str], None], outputs: Outputs, name: str, pace: Pace
 ) -> None:
     """Call ``process`` with the rows and the name of each batch. After a stop the last one may come again."""
-    writer = stream.writeStream.outputMode("update")
-    _run(writer.foreachBatch(lambda rows, number: process(rows, f"{name}-{number}")), outputs, name, pace)
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    query = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(lambda rows, number: process(rows, f"{name}-{number}"))
+        .option("checkpointLocation", outputs.child(f"progress/{name}"))
+        .trigger(**trigger)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
-def append_rows(stream: DataFrame, outputs: Outputs, name: str, pace: Pace) -> DataFrame:
-    """Append a stream to the Parquet folder ``name``, and return all that it holds."""
-    path = outputs.child(name)
-    _run(stream.writeStream.format("parquet").option("path", path), outputs, name, pace)
-    return outputs.spark.read.schema(stream.schema).parquet(path)
+def keep_appending(
+    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], outputs: Outputs, name: str, pace: Pace
+) -> DataFrame:
+    """Append what ``transform`` makes of each batch to the table ``name``, and return all that it holds."""
+    table = outputs.table(name)
+    run_batches(stream, lambda rows, batch: table.append(transform(rows), batch), outputs, name, pace)
+    return table.read() if table.version else transform(no_rows(stream))
 
 
 def keep_current(
@@ -82,12 +93,3 @@ def _upsert_once(table: StoredTable, rows: DataFrame, batch: str) -> None:
         rows.write.format("noop").mode("append").save()
     else:
         table.upsert(rows, batch)
-
-
-def _run(writer: DataStreamWriter, outputs: Outputs, name: str, pace: Pace) -> None:
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", outputs.child(f"progress/{name}")).trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()

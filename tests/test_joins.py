@@ -9,6 +9,7 @@ from riskloom.operators.joins import (
     keep_matching,
     lookup,
     merge_with_suffixes,
+    narrow_blocks,
 )
 from riskloom.session import small_table
 from tests.building import plan_of, rows_of
@@ -73,6 +74,12 @@ def test_features_of_absent_entities_are_null_and_nothing_is_broadcast(spark):
     assert "Broadcast" not in plan_of(attached)
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "rows_left"), [(1000, 2), (10, 50)])
+def test_blocks_are_narrowed_only_for_few_entities(spark, broadcast_bytes, rows_left):
+    narrowed = narrow_blocks({"block": spark.range(50)}, spark.range(-1, 2), "id", JoinLimits(broadcast_bytes))
+    assert narrowed["block"].count() == rows_left
+
+
 def test_blocks_that_share_a_name_are_rejected(spark):
     blocks = [small_table(spark, [], f"id int, {name} int") for name in ("total", "TOTAL")]
     with pytest.raises(ValueError, match="more than once: total"):

@@ -3,6 +3,7 @@
 import math
 import random
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -37,7 +38,8 @@ def table(spark):
 
 @pytest.fixture(scope="module")
 def result(table):
-    return run_cross_validation(table, 3, SETTINGS)
+    with patch("riskloom.model.cross_validation.ROUNDS_PER_SPAN", 5):
+        yield run_cross_validation(table, 3, SETTINGS)
 
 
 @pytest.mark.parametrize(
@@ -87,10 +89,13 @@ def test_folds_grow_until_their_patience_runs_out(table, result):
     curves = result.learning_curves().toPandas().sort_values("round_no")
     assert curves.round_no.max() > 3 * SETTINGS.patience
     for fold, curve in curves.groupby("fold"):
-        rows = result.grown[fold].with_steps(table.rows.where("label IS NOT NULL"), "steps").drop("features").toPandas()
-        scores, is_held_out = np.cumsum(np.stack(rows.steps), axis=1), (rows.fold == fold).to_numpy()
+        grown = result.grown[fold]
+        rows = grown.model.transform(table.dealt_rows()).toPandas()
+        leaves = np.stack(rows[grown.model.getLeafCol()]).astype(int)
+        scores = np.cumsum([np.take(tree.log_odds, leaves[:, number]) for number, tree in enumerate(grown.trees)], 0)
+        is_held_out = (rows.fold == fold).to_numpy()
         for column, used in (("valid_auc", is_held_out), ("train_auc", ~is_held_out)):
-            assert list(curve[column]) == approx([pairwise_auc(rows.label[used], stage[used]) for stage in scores.T])
+            assert list(curve[column]) == approx([pairwise_auc(rows.label[used], stage[used]) for stage in scores])
 
         best = int(curve.valid_auc.to_numpy().argmax()) + 1
         assert list(curve.round_no[curve.is_best]) == [best] == [len(result.models[fold].trees)]
