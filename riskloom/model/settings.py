@@ -28,4 +28,7 @@ class BoostingSettings:
 
 
 QUICK = BoostingSettings(max_rounds=10)
-"""What the jobs use unless told otherwise: enough trees to rank applicants and to compare feature sets."""
+"""What the jobs use unless told otherwise: enough trees to rank applicants and to compare feature sets.
+
+The probabilities themselves only settle at the true rate after some hundreds of trees.
+"""

@@ -1,4 +1,4 @@
-"""Left joins that add columns and never add or remove rows."""
+"""Joins that add columns or filter rows. None multiplies rows, and none lets a hot key pile up in one task."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -124,6 +124,7 @@ def _join_stored(
     # nothing and keeps them as spread out as they were read, even if they are all copies of one row.
     salt = f"if(_hot IS NULL AND {all_present(keys)}, 0, -1 - spark_partition_id())"
     salted = with_columns(rows.join(F.broadcast(hot), keys, "left"), {"_salt": salt})
+    # A plain constant would be folded into a filter, and the salt dropped from the keys of the shuffle.
     joined = salted.join(entries.selectExpr("*", "explode(array(0)) AS _salt"), [*keys, "_salt"], "left")
     values = {name: f"if(_hot, _hot_entry.{quote(name)}, _entry.{quote(name)})" for name in added}
     return project(joined, rows.columns, values)

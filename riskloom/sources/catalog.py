@@ -11,7 +11,7 @@ from riskloom.operators.top_rows import first_rows
 from riskloom.session import run_together
 from riskloom.sources import csv_files
 from riskloom.sources.files import Folder
-from riskloom.sources.schemas import APPLICATION_TABLES, ORIGIN, SCHEMAS, Schema
+from riskloom.sources.schemas import APPLICATION_TABLES, ORIGIN, SCHEMAS, Schema, ddl, require_columns
 from riskloom.sources.stored_table import COMMITS, StoredTable
 from riskloom.sources.workspace import checkpoint
 
@@ -23,25 +23,17 @@ class Sources:
     folder ``name``, in any letter case. It must have the columns that ``schemas`` declares for it and may
     have more; pass ``schemas={}`` to take the tables as they come.
 
-    ``row_limit`` cuts every table to its first rows for a debug run. ``multiline_csv=False`` lets Spark split
-    large CSV files, provided that no field holds a line break.
+    ``row_limit`` cuts every table to its first rows for a debug run.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        *,
-        schemas: Mapping[str, Schema] = SCHEMAS,
-        row_limit: int | None = None,
-        multiline_csv: bool = True,
+        self, spark: SparkSession, path: str, *, schemas: Mapping[str, Schema] = SCHEMAS, row_limit: int | None = None
     ):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._entries = {entry.lower(): entry for entry in self._folder.names()}
         self._schemas = schemas
         self._row_limit = row_limit
-        self._multiline_csv = multiline_csv
         self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -69,17 +61,18 @@ class Sources:
         return stack(self.applications_by_origin(), ORIGIN)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Return the table ``name`` as a stream of its present and future files."""
+        """Return the table ``name`` as a stream of its present and future files. Its folder may start empty."""
         entry = self._find(name)
         if self._is_stored_table(entry):
             raise ValueError(f"{self._folder.child(entry)} is a stored table; only plain files can stream")
-        reader = self.spark.readStream.schema(self._read(name).schema)
+        has_files = not Folder(self.spark, self._folder.child(entry)).is_empty()
+        reader = self.spark.readStream.schema(self._read(name).schema if has_files else ddl(self._schemas[name]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file source takes a folder or a pattern, so a single file is named by a pattern of one choice.
         path = self._folder.child(f"{{{entry}}}" if self._folder.has_file(entry) else entry)
         if entry.lower().endswith(".csv"):
-            return clear_nans(reader.options(**csv_files.read_options(self._multiline_csv)).csv(path))
+            return clear_nans(reader.options(**csv_files.READ_OPTIONS).csv(path))
         return clear_nans(reader.parquet(path))
 
     def _find(self, name: str) -> str:
@@ -95,13 +88,11 @@ class Sources:
         entry = self._find(name)
         path, declared = self._folder.child(entry), self._schemas.get(name, {})
         if entry.lower().endswith(".csv"):
-            return csv_files.read_csv(self.spark, path, declared, self._multiline_csv)
+            return csv_files.read_csv(self.spark, path, declared)
         if self._is_stored_table(entry):
             rows = StoredTable(self.spark, path).read()
         else:
             rows = self.spark.read.parquet(path)
         columns = [column.lower() for column in rows.columns]
-        absent = [column for column in declared if column not in columns]
-        if absent:
-            raise ValueError(f"{path} lacks the declared columns {', '.join(absent)}")
+        require_columns(path, columns, declared)
         return rows if columns == rows.columns else rows.toDF(*columns)

@@ -2,50 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.sql import quote
-from riskloom.sources.schemas import Schema
+from riskloom.sources.schemas import Schema, ddl, require_columns
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+READ_OPTIONS = _DIALECT | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+"""Allow line breaks inside quotes, check every file's header, and stop at a malformed row."""
 
-def read_options(multiline: bool = True) -> dict[str, str | bool]:
-    """Return reader options that check every file's header and stop at a malformed row.
-
-    ``multiline`` allows line breaks inside quotes, at the price of one task per file. Turn it off for very
-    large files that have none, so that Spark can split them.
-    """
-    return _DIALECT | {"multiLine": multiline, "enforceSchema": False, "mode": "FAILFAST"}
+MAX_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
-def file_schema(spark: SparkSession, path: str, declared: Schema, multiline: bool = True) -> str:
-    """Return the schema to read ``path`` with, in the order of its header.
+def read_csv(spark: SparkSession, path: str, declared: Schema | None = None) -> DataFrame:
+    """Read a headed CSV file, or a folder of them. Blank fields are missing; nothing is trimmed.
 
-    Declared columns get their declared type. Any others cost one pass over the data to infer theirs.
+    Columns are matched by name and get their ``declared`` type. Any others cost one pass to infer theirs.
     """
-    header = [name.lower() for name in spark.read.options(**read_options(multiline)).csv(path).columns]
-    absent = [name for name in declared if name not in header]
-    if absent:
-        raise ValueError(f"The header of {path} lacks the declared columns {', '.join(absent)}")
+    declared = declared or {}
+    reader = spark.read.options(**READ_OPTIONS)
+    header = [name.lower() for name in reader.csv(path).columns]
+    require_columns(path, header, declared)
+
+    reader = reader.option("multiLine", not _should_split(spark, path))
     types = dict(declared)
     if len(header) > len(declared):
-        inferred = spark.read.options(**read_options(multiline), inferSchema=True).csv(path)
-        types = {name.lower(): kind for name, kind in inferred.dtypes} | types
-    return ", ".join(f"{quote(name)} {types[name]}" for name in header)
-
-
-def read_csv(
-    spark: SparkSession, path: str, declared: Schema | None = None, multiline: bool = True
-) -> DataFrame:
-    """Read a headed CSV file, or a folder of them. Blank fields are missing; nothing is trimmed."""
-    schema = file_schema(spark, path, declared or {}, multiline)
-    return spark.read.options(**read_options(multiline)).schema(schema).csv(path)
+        types = {name.lower(): kind for name, kind in reader.csv(path, inferSchema=True).dtypes} | types
+    return reader.schema(ddl({name: types[name] for name in header})).csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a new folder of headed CSV files, one per task. Raises if ``path`` exists."""
     df.toDF(*(name.upper() for name in df.columns)).write.options(**_DIALECT).csv(path)
+
+
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Return whether a file is too large for one task, and cutting at any line end is safe.
+
+    Spark splits a file only if told that no record spans lines. One that does leaves a line with an odd number
+    of quotes, which a plain text scan finds in parallel.
+    """
+    lines = spark.read.text(path)
+    if lines.where(f"_metadata.file_size > {MAX_BYTES_PER_TASK}").isEmpty():
+        return False
+    return lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""").isEmpty()

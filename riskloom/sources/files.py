@@ -22,6 +22,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._root))
 
+    def is_empty(self) -> bool:
+        """Return whether the folder has no entries."""
+        return not self._file_system.listStatusIterator(self._root).hasNext()
+
     def has(self, name: str) -> bool:
         """Return whether the entry ``name`` exists."""
         return self._file_system.exists(self._new_path(self.child(name)))

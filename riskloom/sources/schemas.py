@@ -1,6 +1,8 @@
 """The declared columns of the lender's tables, and the conventions that all of them share."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+
+from riskloom.functions.sql import quote
 
 Schema = Mapping[str, str]
 """Spark SQL type names by column name, in column order."""
@@ -165,3 +167,15 @@ FEED_SCHEMAS: dict[str, Schema] = {
 SCHEMAS = SOURCE_SCHEMAS | FEED_SCHEMAS
 APPLICATION_TABLES = {"train": "application_train", "test": "application_test"}
 HISTORY_TABLES = [name for name in SOURCE_SCHEMAS if name not in APPLICATION_TABLES.values()]
+
+
+def ddl(schema: Schema) -> str:
+    """Return a schema in the form that Spark's readers take."""
+    return ", ".join(f"{quote(name)} {kind}" for name, kind in schema.items())
+
+
+def require_columns(path: str, found: Collection[str], declared: Schema) -> None:
+    """Raise unless the columns ``found`` in ``path`` include all that are ``declared``."""
+    absent = [name for name in declared if name not in found]
+    if absent:
+        raise ValueError(f"{path} lacks the declared columns {', '.join(absent)}")

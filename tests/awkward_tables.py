@@ -65,13 +65,16 @@ def awkward_tables(seed: int = 7) -> dict[str, pa.Table]:
         return rng.choice([0, -1, rng.randrange(-5, 3), rng.randrange(-900, 90)])
 
     def row(name: str, **fixed) -> dict:
-        return {column: fixed[column] if column in fixed else value(column, kind) for column, kind in SCHEMAS[name].items()}
+        columns = SCHEMAS[name].items()
+        return {column: fixed[column] if column in fixed else value(column, kind) for column, kind in columns}
 
     def applicant() -> int:
         return 3 if rng.random() < 1 / 3 else rng.randrange(-10, 110)
 
     def history(name: str) -> list[dict]:
-        rows = [row(name, sk_id_curr=applicant(), sk_id_prev=rng.choice([None, 5, rng.randrange(170)])) for _ in range(350)]
+        rows = [
+            row(name, sk_id_curr=applicant(), sk_id_prev=rng.choice([None, 5, rng.randrange(170)])) for _ in range(350)
+        ]
         return rows + rows[:20]
 
     updates = [
@@ -88,7 +91,9 @@ def awkward_tables(seed: int = 7) -> dict[str, pa.Table]:
     files = {"mixed.csv": lines, "clean.csv": lines[:3], "bare.csv": lines[:1]}
     numbered = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, start=1)]
     rows = {
-        "application_train": [row("application_train", sk_id_curr=i, target=int(rng.random() < 0.3)) for i in range(-8, 80)],
+        "application_train": [
+            row("application_train", sk_id_curr=i, target=int(rng.random() < 0.3)) for i in range(-8, 80)
+        ],
         "application_test": [row("application_test", sk_id_curr=i) for i in range(75, 100)],
         "bureau": [row("bureau", sk_id_bureau=i, sk_id_curr=applicant()) for i in range(160)],
         "bureau_balance": [row("bureau_balance", sk_id_bureau=rng.randrange(60, 190)) for _ in range(400)],

@@ -77,8 +77,14 @@ def test_values_are_told_apart_exactly(spark):
     assert rows_of(find_constants(table).where("is_constant").select("column_name")) == [("zero",)]
 
 
-def read(name: str) -> pd.DataFrame:
-    return pd.read_parquet(f"{data_folder('sf0.01')}/{name}.parquet")
+@pytest.fixture(params=["awkward", "sf0.01"])
+def folder(request, awkward_dir):
+    return awkward_dir if request.param == "awkward" else data_folder(request.param)
+
+
+@pytest.fixture
+def read(folder):
+    return lambda name: pd.read_parquet(f"{folder}/{name}.parquet")
 
 
 def assert_near_rank(estimate, values, fraction, slack):
@@ -87,8 +93,8 @@ def assert_near_rank(estimate, values, fraction, slack):
     assert ordered[max(low, 1) - 1] <= estimate <= ordered[min(high, n) - 1]
 
 
-def test_distinct_estimates_are_within_five_percent(spark):
-    estimates = approx_distinct_counts(spark, data_folder("sf0.01")).toPandas()
+def test_distinct_estimates_are_within_five_percent(spark, folder, read):
+    estimates = approx_distinct_counts(spark, folder).toPandas()
     assert estimates.table_name.nunique() == 8
     for name, found in estimates.groupby("table_name"):
         table, found = read(name), found.set_index("column_name")
@@ -96,8 +102,8 @@ def test_distinct_estimates_are_within_five_percent(spark):
         assert found.n_distinct.to_dict() == approx(table.nunique().to_dict(), rel=0.05, abs=2)
 
 
-def test_amount_quantiles_are_close_in_rank(spark):
-    estimates = approx_amount_quantiles(spark, data_folder("sf0.01")).toPandas()
+def test_amount_quantiles_are_close_in_rank(spark, folder, read):
+    estimates = approx_amount_quantiles(spark, folder).toPandas()
     assert len(estimates) == 19 * 7
     for (name, column), found in estimates.sort_values("pct").groupby(["table_name", "column_name"]):
         values = read(name)[column].dropna()
@@ -106,10 +112,10 @@ def test_amount_quantiles_are_close_in_rank(spark):
             assert_near_rank(estimate, values, percent / 100, 0.002)
 
 
-def test_approximate_medians_are_close_in_rank(spark):
+def test_approximate_medians_are_close_in_rank(spark, folder, read):
     applications = pd.concat([read(f"application_{origin}").assign(origin=origin) for origin in ("train", "test")])
     valid = applications[applications.code_gender != "XNA"]
-    encoded = approx_median_encode(spark, data_folder("sf0.01")).toPandas().merge(valid, how="outer")
+    encoded = approx_median_encode(spark, folder).toPandas().merge(valid, how="outer")
     assert len(encoded) == len(valid)
     assert encoded[encoded.organization_type.isna()][["n_values", "inc_by_org"]].isna().all(axis=None)
     for _, group in encoded.groupby("organization_type"):

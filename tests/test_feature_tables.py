@@ -148,7 +148,8 @@ def count_nodes(plan: str, name: str) -> int:
 
 def test_each_history_is_scanned_once_and_joined_only_where_it_must_be(spark, awkward_dir):
     blocks = build_history_blocks(Sources(spark, awkward_dir), HEADLINE_CATEGORIES)
-    shapes = {name: [count_nodes(plan_of(df), node) for node in ("Scan", "Exchange", "Join")] for name, df in blocks.items()}
+    nodes = ("Scan", "Exchange", "Join")
+    shapes = {name: [count_nodes(plan_of(block), node) for node in nodes] for name, block in blocks.items()}
     assert shapes == {
         "bureau": [2, 3, 1],
         "previous_application": [1, 1, 0],

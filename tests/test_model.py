@@ -75,7 +75,8 @@ def test_every_labelled_row_gets_one_good_held_out_prediction(result):
     assert sorted(held_out.id) == list(range(LABELLED)) and held_out.prediction.between(0, 1).all()
     for fold, n_rows, n_positive, _, auc in result.fold_report().collect():
         rows = held_out[held_out.fold == fold] if fold else held_out
-        assert (n_rows, n_positive, auc) == (len(rows), rows.label.sum(), approx(pairwise_auc(rows.label, rows.prediction)))
+        assert (n_rows, n_positive) == (len(rows), rows.label.sum())
+        assert auc == approx(pairwise_auc(rows.label, rows.prediction))
         assert auc > 0.75
 
 

@@ -18,7 +18,7 @@ from riskloom.sources.outputs import Outputs
 from riskloom.sources.workspace import checkpoint
 from tests.brute_force import pairwise_auc
 from tests.building import rows_of
-from tests.comparing import data_folder, duckdb_over
+from tests.comparing import data_folder
 
 FEW_TREES = BoostingSettings(max_rounds=2)
 
@@ -29,8 +29,12 @@ def folder():
 
 
 def valid_ids(folder, origin):
-    found = duckdb_over(folder).sql(f"SELECT sk_id_curr FROM application_{origin} WHERE code_gender IS DISTINCT FROM 'XNA'")
-    return sorted(number for (number,) in found.fetchall())
+    applications = pd.read_parquet(f"{folder}/application_{origin}.parquet")
+    return sorted(applications.sk_id_curr[applications.code_gender != "XNA"])
+
+
+def read_parts(folder):
+    return pd.concat(map(pd.read_csv, folder.glob("*.csv"))).sort_values("SK_ID_CURR")
 
 
 @pytest.fixture(scope="module")
@@ -60,8 +64,7 @@ def test_full_run_writes_predictions_and_reports(spark, folder, tmp_path):
 
     run = f"2030-01-02-03-04_{score_tag(auc)}_5"
     submission, out_of_fold = (
-        pd.concat(map(pd.read_csv, (tmp_path / f"{run}_fold-average_{kind}.csv").glob("*.csv"))).sort_values("SK_ID_CURR")
-        for kind in ("submission", "oof")
+        read_parts(tmp_path / f"{run}_fold-average_{kind}.csv") for kind in ("submission", "oof")
     )
     assert (list(submission), list(out_of_fold)) == (["SK_ID_CURR", "TARGET"], ["SK_ID_CURR", "TARGET", "PREDICTION"])
     assert submission.to_numpy() == approx(test[["sk_id_curr", "prediction"]].to_numpy())
@@ -77,7 +80,7 @@ def test_debug_run_cuts_the_sources_and_writes_nothing(spark, awkward_dir, tmp_p
     monkeypatch.setattr("riskloom.plans.modelling.full_run.DEBUG_ROWS", 60)
     result = full_model_run(spark, awkward_dir, tmp_path, folds=3, stratified=True, debug=True, settings=FEW_TREES)
     train = result.where("origin = 'train'").collect()
-    assert sorted(row.sk_id_curr for row in train) == [number for number in valid_ids(awkward_dir, "train") if number < 52]
+    assert sorted(row.sk_id_curr for row in train) == [key for key in valid_ids(awkward_dir, "train") if key < 52]
     assert {row.fold for row in train} == {1, 2, 3}
     assert not list(tmp_path.iterdir())
 
@@ -116,7 +119,8 @@ class TestReports:
         assert "source" in top.feature[top.feature_rank == 1].iloc[0]
 
     def test_external_scores_can_be_left_out(self, spark, folder, training_table):
-        assert sorted(EXTERNAL_SCORE_FEATURES) == sorted(f for f in training_table.features if "source" in f or "score" in f)
+        from_scores = {name for name in training_table.features if "source" in name or "score" in name}
+        assert set(EXTERNAL_SCORE_FEATURES) == from_scores
         report = rows_of(experiments.without_external_scores(spark, folder, settings=FEW_TREES))
         assert len(report) == 6 and report[0][2] < 0.65
 

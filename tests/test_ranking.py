@@ -66,7 +66,8 @@ def test_no_task_sorts_a_whole_group(spark):
     for result in (ranking.auc(), ranking.thresholds()):
         plan = plan_of(result)
         assert "SinglePartition" not in plan
-        assert all("windowspecdefinition(_bucket" in line for line in plan.splitlines() if "_order" in line and "windowspec" in line)
+        by_score = [line for line in plan.splitlines() if "windowspecdefinition" in line and "_order" in line]
+        assert by_score and all("windowspecdefinition(_bucket" in line for line in by_score)
 
 
 @pytest.mark.parametrize("scale", [0.1, 1e-9, 1e6], ids=["spread", "crowded", "out of range"])
@@ -78,18 +79,20 @@ def test_approximate_auc_keeps_its_tolerance_on_any_scale(spark, scale):
 
 
 def test_approximate_job_is_close_to_the_exact_one(spark):
-    exact, estimated = (rows_of(job(spark, data_folder("sf0.01"))) for job in (score_jobs.roc_auc, score_jobs.approx_roc_auc))
+    folder = data_folder("sf0.01")
+    exact, estimated = rows_of(score_jobs.roc_auc(spark, folder)), rows_of(score_jobs.approx_roc_auc(spark, folder))
     assert estimated == [(*row[:-1], approx(row[-1], abs=0.002)) for row in exact]
 
 
-def test_chart_points_are_few_exact_and_leave_small_gaps(spark):
-    folder = data_folder("sf0.1")
+@pytest.mark.parametrize("tables", ["awkward", "sf0.1"])
+def test_chart_points_are_few_exact_and_leave_small_gaps(spark, awkward_dir, tables):
+    folder = awkward_dir if tables == "awkward" else data_folder(tables)
     curve = score_jobs.roc_curve(spark, folder).where("point_no > 0").collect()
     chart = rows_of(score_jobs.chart_curve_points(spark, folder))
     for fold in range(6):
-        points = sorted((row.threshold, row.fpr, row.tpr, row.tp / (row.tp + row.fp)) for row in curve if row.fold == fold)
+        points = sorted((p.threshold, p.fpr, p.tpr, p.tp / (p.tp + p.fp)) for p in curve if p.fold == fold)
         kept = [row[1:] for row in chart if row[0] == fold]
-        assert len(kept) <= 500 < len(points)
+        assert len(kept) <= 500 and (tables == "awkward" or len(points) > 500)
         assert {points[0], points[-1]} <= set(kept) <= set(points)
         for point in points:
             below = kept[bisect.bisect_right(kept, point) - 1]

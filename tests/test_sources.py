@@ -1,3 +1,4 @@
+import csv
 import math
 from pathlib import Path
 from types import SimpleNamespace
@@ -24,16 +25,30 @@ def test_csv_round_trip_keeps_everything_but_empty_text(spark, tmp_path):
     rows = [(text, number, 0.1 * 10.0 ** (3 * number - 30)) for number, text in enumerate(texts)]
     write_csv(small_table(spark, rows, "text string, id bigint, amount double").coalesce(2), f"{tmp_path}/t.csv")
     loaded = read_csv(spark, f"{tmp_path}/t.csv", {"text": "string", "id": "bigint", "amount": "double"})
-    assert sorted(map(tuple, loaded.collect()), key=lambda row: row[1]) == [(text or None, *rest) for text, *rest in rows]
+    assert list(map(tuple, loaded.orderBy("id").collect())) == [(text or None, *rest) for text, *rest in rows]
 
 
 def test_csv_columns_are_matched_by_name_and_extra_ones_inferred(spark, tmp_path):
-    (tmp_path / "Bureau_Balance.csv").write_bytes(b"STATUS,EXTRA,SK_ID_BUREAU,MONTHS_BALANCE\r\n0,1.5,7,-1\r\n1,NaN,8,\r\n")
+    content = b"STATUS,EXTRA,SK_ID_BUREAU,MONTHS_BALANCE\r\n0,1.5,7,-1\r\n1,NaN,8,\r\n"
+    (tmp_path / "Bureau_Balance.csv").write_bytes(content)
     table = Sources(spark, tmp_path).table("bureau_balance")
     assert dict(table.dtypes) == {**SOURCE_SCHEMAS["bureau_balance"], "extra": "double"}
     assert rows_of(table) == [("0", 1.5, 7, -1), ("1", None, 8, None)]
 
 
+@pytest.mark.parametrize("text", ['a "b", c', "a\nb"], ids=["one line", "two lines"])
+def test_a_large_csv_file_is_split_unless_a_record_spans_lines(spark, tmp_path, monkeypatch, text):
+    monkeypatch.setattr("riskloom.sources.csv_files.MAX_BYTES_PER_TASK", 2000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    rows = [(number, text) for number in range(1000)]
+    with open(tmp_path / "t.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("ID", "TEXT"), *rows])
+    loaded = read_csv(session, f"{tmp_path}/t.csv")
+    assert rows_of(loaded) == rows
+    assert (loaded.rdd.getNumPartitions() > 1) == ("\n" not in text)
+
+
 def test_a_missing_column_or_table_is_named(spark, tmp_path):
     (tmp_path / "bureau_balance.csv").write_text("SK_ID_BUREAU,STATUS\n7,0\n")
     sources = Sources(spark, write_tables(tmp_path, {"bureau": pa.table({"sk_id_bureau": [1]})}))

@@ -71,7 +71,8 @@ def test_merged_variance_keeps_its_precision_for_large_amounts(spark, tmp_path):
     batches = [[None], [1e9 + 0.25], [1e9 + 0.5, 1e9, None], [], [1e9 + 1]]
     table = StoredTable(spark, tmp_path, ["key"])
     for number, values in enumerate(batches):
-        merge_statistics(table, small_table(spark, [(1, x) for x in values], "key int, x double"), ["x"], "", str(number))
+        rows = small_table(spark, [(1, x) for x in values], "key int, x double")
+        merge_statistics(table, rows, ["x"], "", str(number))
     present = [x for values in batches for x in values if x is not None]
     merged = table.read().first()
     assert (merged.x_var, merged.x_count, merged["count"]) == (approx(statistics.variance(present)), 4, 6)

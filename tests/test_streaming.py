@@ -91,11 +91,13 @@ def test_scoring_resumes_with_the_first_model_and_matches_batch_scores(spark, tm
     assert streamed == rows_of(score_applications(spark, source, model_dir=f"{output}/fitted_for_scoring/model"))
 
 
-def test_a_folder_of_csv_files_streams_too(spark, tmp_path):
+def test_a_folder_of_csv_files_streams_too_and_may_start_empty(spark, tmp_path):
     folder = tmp_path / "in" / "POS_CASH_balance.csv"
     folder.mkdir(parents=True)
+    assert stream_pos_features(spark, tmp_path / "in", tmp_path / "out").isEmpty()
     header = "SK_ID_CURR,SK_ID_PREV,MONTHS_BALANCE,SK_DPD,SK_DPD_DEF,NAME_CONTRACT_STATUS\n"
     (folder / "march.csv").write_text(header + "1,10,-2,4,0,Active\n")
     (folder / "april.csv").write_text(header + "1,10,-1,,0,Completed\n")
-    result = stream_pos_features(spark, tmp_path / "in", pace=FILE_BY_FILE)
-    assert rows_of(result.select("pos_count", "pos_sk_dpd_mean", "pos_name_contract_status_active_mean")) == [(2, 4, 0.5)]
+    result = stream_pos_features(spark, tmp_path / "in", tmp_path / "out", pace=FILE_BY_FILE)
+    checked = result.select("pos_count", "pos_sk_dpd_mean", "pos_name_contract_status_active_mean")
+    assert rows_of(checked) == [(2, 4, 0.5)]
