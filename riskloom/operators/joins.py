@@ -1,6 +1,6 @@
 """Joins that add columns or filter rows. None multiplies rows, and none lets a hot key pile up in one task."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -43,17 +43,17 @@ def attach_features(entities: DataFrame, blocks: Iterable[DataFrame], key: str)
     return project(reduce(lambda joined, block: joined.join(block.hint("merge"), key, "left"), packed), unpacked)
 
 
-def narrow_blocks(
-    blocks: Mapping[str, DataFrame], entities: DataFrame, key: str, limits: JoinLimits = JoinLimits()
-) -> dict[str, DataFrame]:
-    """Cut feature blocks down to the keys of ``entities``, provided that those are few enough to broadcast.
+def key_prefilter(
+    batch: DataFrame, keys: Sequence[str], limits: JoinLimits = JoinLimits()
+) -> Callable[[DataFrame], DataFrame]:
+    """Return a function that spares a large table the shuffle when it is joined to a small ``batch``.
 
-    Attaching them to a small batch of entities then scans the blocks but does not shuffle them.
+    If the batch's keys are few enough to broadcast, it cuts the table down to them; if not, it does nothing.
     """
-    keys = project(entities, [key])
-    if _memory_size(keys) > limits.broadcast_bytes:
-        return dict(blocks)
-    return {name: block.join(F.broadcast(keys), key, "left_semi") for name, block in blocks.items()}
+    wanted = project(batch, keys)
+    if _memory_size(wanted) > limits.broadcast_bytes:
+        return lambda table: table
+    return lambda table: table.join(F.broadcast(wanted), list(keys), "left_semi")
 
 
 def merge_with_suffixes(

@@ -18,7 +18,7 @@ from riskloom.session import run_together
 from riskloom.sources.catalog import Sources
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, LABEL, ORIGIN
-from riskloom.sources.workspace import materialize
+from riskloom.sources.workspace import checkpoint
 
 HEADLINE_FEATURES = """
     name_contract_type code_gender flag_own_car flag_own_realty amt_income_total amt_credit_x amt_annuity_x
@@ -76,7 +76,7 @@ def build_means_matrix(sources: Sources) -> DataFrame:
 def means_matrix(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deliver ``means_train`` and ``means_test``, which have the same columns, and the ``means_labels``."""
     sources = Sources(spark, source_dir)
-    matrix = materialize(build_means_matrix(sources))
+    matrix = checkpoint(build_means_matrix(sources))
     tables = {
         f"means_{origin}": matrix.where(f"{ORIGIN} = {literal(origin)}").drop(ORIGIN, LABEL)
         for origin in APPLICATION_TABLES

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.aggregates import ROW_COUNT, shares, statistics
+from riskloom.functions.aggregates import segment_size, shares, statistics
 from riskloom.functions.arithmetic import difference, positive_part, ratio
 from riskloom.functions.categories import Categories, indicators
 from riskloom.operators.columns import with_columns
@@ -17,19 +17,20 @@ DELAY = difference("days_entry_payment", "days_instalment")
 
 # The statistics taken over an applicant's payments.
 VERSION_COUNT = statistics({SCHEDULE_VERSION: ["nunique"]}, "instal_")
-PAYMENT_STATISTICS = statistics(
-    {
-        "dpd": ["max", "mean", "sum", "min", "std"],
-        "dbd": ["max", "mean", "sum", "min", "std"],
-        "payment_perc": ["max", "mean", "var", "min", "std"],
-        "payment_diff": ["max", "mean", "var", "min", "std"],
-        "amt_instalment": ["max", "mean", "sum", "min", "std"],
-        "amt_payment": ["min", "max", "mean", "sum", "std"],
-        "days_entry_payment": ["max", "mean", "sum", "std"],
-    },
-    "instal_",
-)
-PAYMENT_COUNT = {"instal_count": ROW_COUNT}
+STATISTICS = {
+    "dpd": ["max", "mean", "sum", "min", "std"],
+    "dbd": ["max", "mean", "sum", "min", "std"],
+    "payment_perc": ["max", "mean", "var", "min", "std"],
+    "payment_diff": ["max", "mean", "var", "min", "std"],
+    "amt_instalment": ["max", "mean", "sum", "min", "std"],
+    "amt_payment": ["min", "max", "mean", "sum", "std"],
+    "days_entry_payment": ["max", "mean", "sum", "std"],
+}
+
+
+def payment_measures(where: str | None = None) -> dict[str, str]:
+    """Return the ``STATISTICS`` and the number of described payments, of all or of the segment ``where``."""
+    return statistics(STATISTICS, "instal_", where) | {"instal_count": segment_size(where)}
 
 
 def describe_payments(payments: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def build_installment_features(
 ) -> DataFrame:
     """Return one row per applicant with payments. A part payment counts as a row of its own."""
     mix = shares(indicators(categories, with_null=with_null), "instal_", "_mean")
-    return roll_up(describe_payments(payments), [APPLICANT], VERSION_COUNT, PAYMENT_STATISTICS, mix, PAYMENT_COUNT)
+    return roll_up(describe_payments(payments), [APPLICANT], VERSION_COUNT, payment_measures(), mix)
 
 
 def installment_features(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.sql import quote
 from riskloom.operators.columns import columns_except, project, with_columns
 from riskloom.operators.incremental import refresh_rollup
-from riskloom.operators.joins import attach_features
+from riskloom.operators.joins import attach_features, key_prefilter
 from riskloom.operators.rollup import newest_rows, roll_up
 from riskloom.plans.features.bureau import HEADLINE_STATISTICS, applicant_statistics, summarise_months
 from riskloom.session import run_together
@@ -40,7 +40,7 @@ def merge_reports(credits: StoredTable, reports: DataFrame, batch: str = "") ->
     Late and repeated reports lose to the stored one, so neither order nor batching changes the result.
     """
     stored = credits.read()
-    known = project(stored, [CREDIT, *REPORT_ORDER, "outcome"]).alias("stored")
+    known = key_prefilter(reports, [CREDIT])(project(stored, [CREDIT, *REPORT_ORDER, "outcome"])).alias("stored")
     candidates = newest_rows(reports, [CREDIT], REPORT_ORDER).alias("report").join(known, CREDIT, "left")
     offered, standing = (", ".join(f"{side}.{name}" for name in REPORT_ORDER) for side in ("report", "stored"))
     winners = candidates.where(f"stored.update_id IS NULL OR ({offered}) > ({standing})")
@@ -75,7 +75,8 @@ def bureau_features_refresh(spark: SparkSession, source_dir: str, output_dir: st
     )
 
     def summarise(rows: DataFrame, refreshed: bool) -> DataFrame:
-        described = attach_features(rows, [months.read()], CREDIT)
+        needed_months = key_prefilter(rows, [CREDIT])(months.read()) if refreshed else months.read()
+        described = attach_features(rows, [needed_months], CREDIT)
         return roll_up(described, [APPLICANT], {"refreshed": str(refreshed)}, applicant_statistics())
 
     if not features.version:

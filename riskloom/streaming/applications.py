@@ -14,7 +14,7 @@ from riskloom.functions.arithmetic import ratio
 from riskloom.functions.rowwise import row_mean
 from riskloom.model.settings import QUICK, BoostingSettings
 from riskloom.operators.columns import project
-from riskloom.operators.joins import attach_features, narrow_blocks
+from riskloom.operators.joins import attach_features, key_prefilter
 from riskloom.operators.rollup import roll_up
 from riskloom.plans.features.applications import ApplicationEncoding, valid_applications
 from riskloom.plans.features.installments import describe_payments
@@ -50,7 +50,7 @@ def stream_application_features(
 
     def describe(batch: DataFrame) -> DataFrame:
         rows = project(valid_applications(batch), [APPLICANT], own_features)
-        return attach_features(rows, narrow_blocks(summaries, batch, APPLICANT).values(), APPLICANT)
+        return attach_features(rows, map(key_prefilter(batch, [APPLICANT]), summaries.values()), APPLICANT)
 
     arriving = project(sources.stream("application_test", pace.files_per_batch), _FEATURE_INPUTS)
     return keep_appending(arriving, describe, outputs, "live_application_features", pace)
@@ -80,7 +80,8 @@ def stream_application_scoring(
     model, history = RiskModel.load(spark, model_dir), fitted.read_all(HISTORY_BLOCKS)
 
     def score(batch: DataFrame) -> DataFrame:
-        return model.score(batch, narrow_blocks(history, batch, APPLICANT))
+        narrow = key_prefilter(batch, [APPLICANT])
+        return model.score(batch, {name: narrow(block) for name, block in history.items()})
 
     arriving = sources.stream("application_test", pace.files_per_batch)
     return keep_appending(arriving, score, outputs, "live_predictions", pace)

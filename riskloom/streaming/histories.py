@@ -6,13 +6,7 @@ from riskloom.functions.sql import quote
 from riskloom.operators.rollup import aggregate, roll_up
 from riskloom.plans.features.cards import BEHAVIOUR, CARD, CARD_TOTALS
 from riskloom.plans.features.categories import HEADLINE_CATEGORIES, read_vocabulary
-from riskloom.plans.features.installments import (
-    PAYMENT_COUNT,
-    PAYMENT_STATISTICS,
-    SCHEDULE_VERSION,
-    VERSION_COUNT,
-    describe_payments,
-)
+from riskloom.plans.features.installments import SCHEDULE_VERSION, VERSION_COUNT, describe_payments, payment_measures
 from riskloom.plans.features.loans import build_pos_features
 from riskloom.sources.catalog import Sources
 from riskloom.sources.outputs import Outputs
@@ -61,14 +55,14 @@ def stream_installment_features(
     """Keep each applicant's lateness and underpayment features current in ``live_installment_features``.
 
     A stream cannot count distinct values exactly, and a set per applicant could grow without bound. So the
-    state has one entry per applicant and schedule version, and one with a NULL version for all payments.
+    state has an empty entry per applicant and schedule version, and one with a NULL version for the measures.
     """
     payments = Sources(spark, source_dir).stream("installments_payments", pace.files_per_batch)
     versions = f"explode(array_distinct(array(NULL, {SCHEDULE_VERSION} + 0D))) AS version"
-    keys, measures = [APPLICANT, "version"], PAYMENT_STATISTICS | PAYMENT_COUNT
+    keys, measures = [APPLICANT, "version"], payment_measures(where="version IS NULL")
 
     def summarise(entries: DataFrame) -> DataFrame:
-        of_all_payments = {name: f"max({quote(name)}) FILTER (WHERE version IS NULL)" for name in measures}
+        of_all_payments = {name: f"max({quote(name)})" for name in measures}
         return roll_up(entries, [APPLICANT], dict.fromkeys(VERSION_COUNT, "count(version)"), of_all_payments)
 
     outputs, name = Outputs(spark, output_dir), "live_installment_features"

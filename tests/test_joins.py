@@ -7,9 +7,9 @@ from riskloom.operators.joins import (
     attach_features,
     attach_group_stats,
     keep_matching,
+    key_prefilter,
     lookup,
     merge_with_suffixes,
-    narrow_blocks,
 )
 from riskloom.session import small_table
 from tests.building import plan_of, rows_of
@@ -75,9 +75,9 @@ def test_features_of_absent_entities_are_null_and_nothing_is_broadcast(spark):
 
 
 @pytest.mark.parametrize(("broadcast_bytes", "rows_left"), [(1000, 2), (10, 50)])
-def test_blocks_are_narrowed_only_for_few_entities(spark, broadcast_bytes, rows_left):
-    narrowed = narrow_blocks({"block": spark.range(50)}, spark.range(-1, 2), "id", JoinLimits(broadcast_bytes))
-    assert narrowed["block"].count() == rows_left
+def test_a_table_is_prefiltered_only_for_a_small_batch(spark, broadcast_bytes, rows_left):
+    narrow = key_prefilter(spark.range(-1, 2), ["id"], JoinLimits(broadcast_bytes))
+    assert narrow(spark.range(50)).count() == rows_left
 
 
 def test_blocks_that_share_a_name_are_rejected(spark):
