@@ -1,7 +1,7 @@
 """Choosing, deriving and renaming columns. Each call is a single projection, however wide the table."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
@@ -51,7 +51,7 @@ def project(df: DataFrame, *parts: Iterable[str] | Expressions) -> DataFrame:
     """Select columns in the given order. Each part is a list of names or a mapping of named expressions."""
     selected: list[str] = []
     for part in parts:
-        selected += aliased(part) if isinstance(part, dict) else map(quote, part)
+        selected += aliased(part) if isinstance(part, Mapping) else map(quote, part)
     return df.selectExpr(*selected)
 
 

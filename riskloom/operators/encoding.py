@@ -2,6 +2,7 @@
 
 Fitting and applying are separate steps, so later rows get the columns and codes of the rows fitted on.
 Values are compared exactly: case, outer spaces and Unicode form all matter, and "" is a value.
+Windows here run after an aggregate, so they hold one row per category and never the rows themselves.
 """
 
 from collections.abc import Mapping, Sequence

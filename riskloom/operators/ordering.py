@@ -39,6 +39,7 @@ def fit_buckets(df: DataFrame, column: str) -> Bucketizer:
     fractions = [step / count for step in range(1, count)]
     sketch = f"percentile_approx({quote(column)}, {array_of(map(literal, fractions))}, {2 * count})"
     sample = with_columns(project(df, [column]).sample(_BORDER_SAMPLE, seed=0), MERGE_GROUP)
+    # At most one row per merge group comes back, however large the table is.
     parts = aggregate(sample, list(MERGE_GROUP), {"quantiles": sketch, "n_rows": ROW_COUNT}).collect()
 
     borders = {0.0}

@@ -11,7 +11,7 @@ from riskloom.operators.rollup import roll_up
 from riskloom.plans.features.bureau import IS_ACTIVE
 from riskloom.plans.ingest.bureau_lines import IS_ACCEPTED, IS_RECORD, IS_REJECTED, parse_credit_lines, sort_out
 from riskloom.plans.maintenance.credits import merge_reports, open_credits
-from riskloom.session import run_together
+from riskloom.session import run_together, spread
 from riskloom.sources.catalog import Sources
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import APPLICANT, CREDIT
@@ -93,7 +93,7 @@ def stream_csv_ingest(
         return roll_up(parsed, tallies.keys, FILE_TALLY)
 
     def process(rows: DataFrame, batch: str) -> None:
-        parsed = parse_credit_lines(rows).persist()
+        parsed = parse_credit_lines(spread(rows, "line_id")).persist()
         appends = [partial(outputs.table(table).append, part, batch) for table, part in sort_out(parsed).items()]
         try:
             run_together(spark, [*appends, partial(add_totals, tallies, tally(parsed), batch)])

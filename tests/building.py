@@ -30,7 +30,10 @@ def write_tables(folder: Path, tables: Mapping[str, pa.Table]) -> str:
     for name, table in tables.items():
         parts = Path(folder) / f"{name}.parquet"
         parts.mkdir(parents=True, exist_ok=True)
-        pq.write_table(table, parts / f"part-{len(list(parts.iterdir())):03d}.parquet")
+        final = parts / f"part-{len(list(parts.iterdir())):03d}.parquet"
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(table, parts / ".arriving")
+        (parts / ".arriving").rename(final)
     return str(folder)
 
 

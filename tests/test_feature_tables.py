@@ -10,6 +10,7 @@ from riskloom.functions.categories import category_label
 from riskloom.plans.averages.matrix import means_matrix
 from riskloom.plans.features.cards import BEHAVIOUR, card_behaviour
 from riskloom.plans.features.categories import HEADLINE_CATEGORIES, category_vocabulary, read_vocabulary
+from riskloom.plans.features.loans import build_pos_features
 from riskloom.plans.features.matrix import FeatureEncoding, build_feature_matrix, build_history_blocks, feature_matrix
 from riskloom.plans.quality.selection import constant_columns, correlated_columns, matrix_correlation_pruning
 from riskloom.plans.recipes.formulas import credit_indicators
@@ -80,6 +81,13 @@ def test_a_stored_vocabulary_fixes_the_columns_of_later_runs(spark, awkward_dir,
     assert set(matrix) <= set(on_other_data)
 
 
+def test_columns_for_missing_categories_are_optional(spark, awkward_dir):
+    sources = Sources(spark, awkward_dir)
+    states, categories = sources.table("pos_cash_balance"), HEADLINE_CATEGORIES["pos_cash_balance"]
+    with_null, without = (build_pos_features(states, categories, with_null=wanted) for wanted in (True, False))
+    assert set(with_null.columns) - set(without.columns) == {"pos_name_contract_status_nan_mean"}
+
+
 def test_pruning_matches_a_greedy_pass_over_all_correlations(spark, awkward_dir, matrix, tmp_path):
     report = rows_of(matrix_correlation_pruning(spark, awkward_dir, tmp_path))
     features = [row[0] for row in report]

@@ -70,6 +70,13 @@ def test_a_cut_ensemble_scores_like_mllib_with_that_many_trees(table):
     assert ours == approx([row.p[1] for row in short.model.setProbabilityCol("p").transform(rows).collect()])
 
 
+def test_the_training_layout_ignores_how_the_matrix_was_partitioned(spark):
+    matrix = spark.range(200).selectExpr("id", "int(id % 2) AS label", "sin(id) AS x")
+    folds = assign_folds(matrix, "id")
+    first, second = (TrainingTable.build(matrix.repartition(n), folds, ["id"], "label").rows for n in (2, 7))
+    assert first.collect() == second.collect()
+
+
 def test_every_labelled_row_gets_one_good_held_out_prediction(result):
     held_out = result.held_out.toPandas()
     assert sorted(held_out.id) == list(range(LABELLED)) and held_out.prediction.between(0, 1).all()

@@ -1,6 +1,8 @@
 """Streams must give the batch result however their rows are ordered, batched and interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -8,6 +10,8 @@ import pytest
 from riskloom.jobs import find_jobs
 from riskloom.model.settings import BoostingSettings
 from riskloom.plans.check_sql import check_sql
+from riskloom.plans.features.categories import category_vocabulary
+from riskloom.plans.features.loans import pos_features
 from riskloom.plans.modelling.scoring import score_applications
 from riskloom.sources.outputs import Outputs
 from riskloom.streaming.applications import stream_application_scoring
@@ -101,3 +105,35 @@ def test_a_folder_of_csv_files_streams_too_and_may_start_empty(spark, tmp_path):
     result = stream_pos_features(spark, tmp_path / "in", tmp_path / "out", pace=FILE_BY_FILE)
     checked = result.select("pos_count", "pos_sk_dpd_mean", "pos_name_contract_status_active_mean")
     assert rows_of(checked) == [(2, 4, 0.5)]
+
+
+def test_a_stored_vocabulary_gives_a_stream_every_share_column(spark, awkward_dir, tmp_path):
+    category_vocabulary(spark, awkward_dir, tmp_path)
+    pos_features(spark, awkward_dir, tmp_path)
+    streamed = stream_pos_features(spark, awkward_dir, vocabulary_dir=tmp_path)
+    assert_same_rows(streamed.toArrow(), Outputs(spark, tmp_path).table("pos_features").read().toArrow())
+
+
+def test_with_an_interval_a_stream_keeps_watching_for_files(spark, tmp_path):
+    source, outputs = str(tmp_path / "in"), Outputs(spark, tmp_path / "out")
+    deliver = deliveries(source, "pos_cash_balance")
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while outputs.table("live_pos_features").version < number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    deliver()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_pos_features, spark, source, outputs.path, pace=Pace(interval="1 second"))
+        try:
+            wait_for_batch(1)
+            deliver()
+            wait_for_batch(2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    expected = duckdb_over(source).sql(check_sql("stream_pos_features")).to_arrow_table()
+    assert_same_rows(running.result().toArrow(), expected)
