@@ -24,7 +24,7 @@ from riskloom.session import run_together
 from riskloom.sources.catalog import Sources
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import APPLICANT, EXTERNAL_SCORES
-from riskloom.streaming.runner import Pace, keep_appending
+from riskloom.streaming.runner import LiveTable, Pace
 
 _ENCODING = "application_encoding"
 _SUMMARIES = ["bureau_summary", "payment_summary"]
@@ -53,7 +53,7 @@ def stream_application_features(
         return attach_features(rows, map(key_prefilter(batch, [APPLICANT]), summaries.values()), APPLICANT)
 
     arriving = project(sources.stream("application_test", pace.files_per_batch), _FEATURE_INPUTS)
-    return keep_appending(arriving, describe, outputs, "live_application_features", pace)
+    return LiveTable(outputs, "live_application_features", pace).append_from(arriving, describe)
 
 
 def stream_application_scoring(
@@ -84,7 +84,7 @@ def stream_application_scoring(
         return model.score(batch, {name: narrow(block) for name, block in history.items()})
 
     arriving = sources.stream("application_test", pace.files_per_batch)
-    return keep_appending(arriving, score, outputs, "live_predictions", pace)
+    return LiveTable(outputs, "live_predictions", pace).append_from(arriving, score)
 
 
 def _fit_for_features(sources: Sources, fitted: Outputs) -> None:

@@ -15,7 +15,7 @@ from riskloom.session import run_together, spread
 from riskloom.sources.catalog import Sources
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import APPLICANT, CREDIT
-from riskloom.streaming.runner import Pace, keep_rollup_current, no_rows, run_batches
+from riskloom.streaming.runner import LiveTable, Pace
 
 DEBT = {
     "n_credits": ROW_COUNT,
@@ -39,7 +39,7 @@ def stream_bureau_status(
 
     States are counted per credit first. Only those counts are joined to the credits, so the join has no skew.
     """
-    sources, outputs, name = Sources(spark, source_dir), Outputs(spark, output_dir), "live_bureau_status"
+    sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
     owners = project(sources.table("bureau"), [CREDIT, APPLICANT], {"is_active": IS_ACTIVE})
     per_credit = {"n_rows": ROW_COUNT, "first_month": "min(months_balance)", "last_month": "max(months_balance)"}
     per_applicant = {
@@ -48,15 +48,11 @@ def stream_bureau_status(
         "first_month": "min(first_month)",
         "last_month": "max(last_month)",
     }
-    return keep_rollup_current(
+    return LiveTable(outputs, "live_bureau_status", pace, [APPLICANT, "status"]).roll_up_from(
         roll_up(sources.stream("bureau_balance", pace.files_per_batch), [CREDIT, "status"], per_credit),
-        outputs.table("live_credit_status", [APPLICANT, CREDIT, "status"]),
-        outputs.table(name, [APPLICANT, "status"]),
-        lambda credits: roll_up(credits, [APPLICANT, "status"], per_applicant),
-        outputs,
-        name,
-        pace,
         enrich=lambda counts: counts.join(owners, CREDIT),
+        detail=outputs.table("live_credit_status", [APPLICANT, CREDIT, "status"]),
+        summarise=lambda credits: roll_up(credits, [APPLICANT, "status"], per_applicant),
     )
 
 
@@ -68,17 +64,17 @@ def stream_bureau_debt(
     The stored credits are the state. A credit that moves refreshes both owners, and an applicant left without
     credits is removed.
     """
-    sources, outputs, name = Sources(spark, source_dir), Outputs(spark, output_dir), "live_bureau_debt"
-    credits, debts = open_credits(sources, outputs), outputs.table(name, [APPLICANT])
-    refresh = partial(refresh_rollup, credits, debts, lambda rows: roll_up(rows, [APPLICANT], DEBT))
+    sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
+    credits, debts = open_credits(sources, outputs), LiveTable(outputs, "live_bureau_debt", pace, [APPLICANT])
+    refresh = partial(refresh_rollup, credits, debts.table, lambda rows: roll_up(rows, [APPLICANT], DEBT))
 
     def process(reports: DataFrame, batch: str) -> None:
         merge_reports(credits, reports, batch)
         refresh()
 
-    run_batches(sources.stream("bureau_updates", pace.files_per_batch), process, outputs, name, pace)
+    debts.run(sources.stream("bureau_updates", pace.files_per_batch), process)
     refresh()
-    return debts.read()
+    return debts.table.read()
 
 
 def stream_csv_ingest(
@@ -86,19 +82,19 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Append arriving bureau lines to the accepted or the quarantined table, and keep ``file_tallies``."""
     lines = Sources(spark, source_dir).stream("bureau_csv_lines", pace.files_per_batch)
-    outputs, name = Outputs(spark, output_dir), "file_tallies"
-    tallies = outputs.table(name, ["file_name"])
+    outputs = Outputs(spark, output_dir)
+    tallies = LiveTable(outputs, "file_tallies", pace, ["file_name"])
 
     def tally(parsed: DataFrame) -> DataFrame:
-        return roll_up(parsed, tallies.keys, FILE_TALLY)
+        return roll_up(parsed, ["file_name"], FILE_TALLY)
 
     def process(rows: DataFrame, batch: str) -> None:
         parsed = parse_credit_lines(spread(rows, "line_id")).persist()
         appends = [partial(outputs.table(table).append, part, batch) for table, part in sort_out(parsed).items()]
         try:
-            run_together(spark, [*appends, partial(add_totals, tallies, tally(parsed), batch)])
+            run_together(spark, [*appends, partial(add_totals, tallies.table, tally(parsed), batch)])
         finally:
             parsed.unpersist()
 
-    run_batches(lines, process, outputs, name, pace)
-    return tallies.read() if tallies.version else tally(parse_credit_lines(no_rows(lines)))
+    tallies.run(lines, process)
+    return tallies.result(lines, lambda rows: tally(parse_credit_lines(rows)))

@@ -11,7 +11,7 @@ from riskloom.plans.features.loans import build_pos_features
 from riskloom.sources.catalog import Sources
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import APPLICANT
-from riskloom.streaming.runner import Pace, keep_current, keep_rollup_current
+from riskloom.streaming.runner import LiveTable, Pace
 
 
 def stream_pos_features(
@@ -28,8 +28,8 @@ def stream_pos_features(
     """
     vocabulary = read_vocabulary(spark, vocabulary_dir) if vocabulary_dir else HEADLINE_CATEGORIES
     states = Sources(spark, source_dir).stream("pos_cash_balance", pace.files_per_batch)
-    features = build_pos_features(states, vocabulary["pos_cash_balance"])
-    return keep_current(features, [APPLICANT], Outputs(spark, output_dir), "live_pos_features", pace)
+    live = LiveTable(Outputs(spark, output_dir), "live_pos_features", pace, [APPLICANT])
+    return live.upsert_from(build_pos_features(states, vocabulary["pos_cash_balance"]))
 
 
 def stream_card_behaviour(
@@ -37,15 +37,11 @@ def stream_card_behaviour(
 ) -> DataFrame:
     """Keep totals per card in ``live_card_totals``, and each applicant's measures in ``live_card_behaviour``."""
     statements = Sources(spark, source_dir).stream("credit_card_balance", pace.files_per_batch)
-    outputs, name = Outputs(spark, output_dir), "live_card_behaviour"
-    return keep_rollup_current(
+    outputs = Outputs(spark, output_dir)
+    return LiveTable(outputs, "live_card_behaviour", pace, [APPLICANT]).roll_up_from(
         aggregate(statements, CARD, CARD_TOTALS),
-        outputs.table("live_card_totals", CARD),
-        outputs.table(name, [APPLICANT]),
-        lambda cards: roll_up(cards, [APPLICANT], BEHAVIOUR),
-        outputs,
-        name,
-        pace,
+        detail=outputs.table("live_card_totals", CARD),
+        summarise=lambda cards: roll_up(cards, [APPLICANT], BEHAVIOUR),
     )
 
 
@@ -65,13 +61,9 @@ def stream_installment_features(
         of_all_payments = {name: f"max({quote(name)})" for name in measures}
         return roll_up(entries, [APPLICANT], dict.fromkeys(VERSION_COUNT, "count(version)"), of_all_payments)
 
-    outputs, name = Outputs(spark, output_dir), "live_installment_features"
-    return keep_rollup_current(
+    outputs = Outputs(spark, output_dir)
+    return LiveTable(outputs, "live_installment_features", pace, [APPLICANT]).roll_up_from(
         aggregate(describe_payments(payments).selectExpr("*", versions), keys, measures),
-        outputs.table("live_schedule_versions", keys),
-        outputs.table(name, [APPLICANT]),
-        summarise,
-        outputs,
-        name,
-        pace,
+        detail=outputs.table("live_schedule_versions", keys),
+        summarise=summarise,
     )

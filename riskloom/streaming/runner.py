@@ -9,6 +9,8 @@ from riskloom.operators.incremental import refresh_rollup
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.stored_table import StoredTable
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -22,69 +24,66 @@ class Pace:
     interval: str | None = None
 
 
-def run_batches(
-    stream: DataFrame, process: Callable[[DataFrame, str], None], outputs: Outputs, name: str, pace: Pace
-) -> None:
-    """Call ``process`` with the rows and the name of each batch. After a stop the last one may come again."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, number: process(rows, f"{name}-{number}"))
-        .option("checkpointLocation", outputs.child(f"progress/{name}"))
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def keep_appending(
-    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], outputs: Outputs, name: str, pace: Pace
-) -> DataFrame:
-    """Append what ``transform`` makes of each batch to the table ``name``, and return all that it holds."""
-    table = outputs.table(name)
-    run_batches(stream, lambda rows, batch: table.append(transform(rows), batch), outputs, name, pace)
-    return table.read() if table.version else transform(no_rows(stream))
-
-
-def keep_current(
-    aggregated: DataFrame, keys: Sequence[str], outputs: Outputs, name: str, pace: Pace
-) -> DataFrame:
-    """Upsert the rows of a streaming aggregate that each batch changes into the table ``name``."""
-    table = outputs.table(name, keys)
-    run_batches(aggregated, lambda rows, batch: _upsert_once(table, rows, batch), outputs, name, pace)
-    return table.read() if table.version else no_rows(aggregated)
-
-
-def keep_rollup_current(
-    aggregated: DataFrame,
-    detail: StoredTable,
-    rollup: StoredTable,
-    summarise: Callable[[DataFrame], DataFrame],
-    outputs: Outputs,
-    name: str,
-    pace: Pace,
-    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """Keep a streaming aggregate in ``detail`` and a second aggregate of it in ``rollup``.
-
-    Spark allows one updating aggregate per stream. So each batch's changed rows pass through ``enrich`` into
-    ``detail``, and ``summarise`` recomputes just the groups of ``rollup`` that they belong to.
-    """
-
-    def process(rows: DataFrame, batch: str) -> None:
-        _upsert_once(detail, enrich(rows), batch)
-        refresh_rollup(detail, rollup, summarise)
-
-    run_batches(aggregated, process, outputs, name, pace)
-    return rollup.read() if rollup.version else summarise(enrich(no_rows(aggregated)))
-
-
-def no_rows(stream: DataFrame) -> DataFrame:
-    """Return an empty batch table with the columns of ``stream``."""
-    return stream.sparkSession.createDataFrame([], stream.schema)
+class LiveTable:
+    """The stored table ``name`` of a streaming job. The stream's progress is kept under the same name."""
+
+    def __init__(self, outputs: Outputs, name: str, pace: Pace, keys: Sequence[str] = ()):
+        self.table = outputs.table(name, keys)
+        self._name = name
+        self._pace = pace
+        self._progress = outputs.child(f"progress/{name}")
+
+    def run(self, stream: DataFrame, process: Callable[[DataFrame, str], None]) -> None:
+        """Call ``process`` with the rows and the name of each batch. After a stop the last one may come again."""
+        trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
+        query = (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(lambda rows, number: process(rows, f"{self._name}-{number}"))
+            .option("checkpointLocation", self._progress)
+            .trigger(**trigger)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def append_from(self, stream: DataFrame, transform: Transform) -> DataFrame:
+        """Append what ``transform`` makes of each batch, and return all that the table holds."""
+        self.run(stream, lambda rows, batch: self.table.append(transform(rows), batch))
+        return self.result(stream, transform)
+
+    def upsert_from(self, aggregated: DataFrame) -> DataFrame:
+        """Upsert the rows of a streaming aggregate that each batch changes, and return the table."""
+        self.run(aggregated, lambda rows, batch: _upsert_once(self.table, rows, batch))
+        return self.result(aggregated, _unchanged)
+
+    def roll_up_from(
+        self, aggregated: DataFrame, *, detail: StoredTable, summarise: Transform, enrich: Transform | None = None
+    ) -> DataFrame:
+        """Keep a streaming aggregate in ``detail``, and a second aggregate of it here. Returns the table.
+
+        Spark allows one updating aggregate per stream. So each batch's changed rows pass through ``enrich`` into
+        ``detail``, and ``summarise`` recomputes just the groups that they belong to.
+        """
+        enrich = enrich or _unchanged
+
+        def process(rows: DataFrame, batch: str) -> None:
+            _upsert_once(detail, enrich(rows), batch)
+            refresh_rollup(detail, self.table, summarise)
+
+        self.run(aggregated, process)
+        return self.result(aggregated, lambda rows: summarise(enrich(rows)))
+
+    def result(self, stream: DataFrame, transform: Transform) -> DataFrame:
+        """Return the table, or before its first batch what ``transform`` makes of no rows of ``stream``."""
+        if self.table.version:
+            return self.table.read()
+        return transform(stream.sparkSession.createDataFrame([], stream.schema))
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 def _upsert_once(table: StoredTable, rows: DataFrame, batch: str) -> None:
