@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, and make sure that checkpoints have a home.
@@ -29,13 +34,33 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into Parquet. Readers of the copy get column pruning and its true size."""
-    spark = df.sparkSession
-    path = new_folder(spark, "scratch")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _write_and_reread(df, _scope_folder.get())
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Put the tables that the block materializes into a new folder, and remove that folder when the block ends.
+
+    Yields a function like ``materialize`` for the results that have to outlive the block.
+    """
+    outer, own = _scope_folder.get(), new_folder(spark, "scope")
+    token = _scope_folder.set(own)
+    try:
+        yield lambda df: _write_and_reread(df, outer)
+    finally:
+        _scope_folder.reset(token)
+        path = spark._jvm.org.apache.hadoop.fs.Path(own)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint: cheaper than Parquet when whole rows are reread."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def _write_and_reread(df: DataFrame, folder: str | None) -> DataFrame:
+    spark = df.sparkSession
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "scratch")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
