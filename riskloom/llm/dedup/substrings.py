@@ -9,7 +9,7 @@
 Hashes only decide where a window goes. Whether two windows are equal is decided on their bytes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from riskloom.sources.workspace import materialize
 HOT_ANCHOR_RUNS = 1024
 PART_WINDOWS = 1 << 19
 
+_Join = Callable[[Iterable[bytes]], bytes]
 _RUN = "doc_id long, version int, start int, n_windows int"
 _EXCERPT_ROWS = 8192
 _CUT = "struct<kept: binary, spans: array<struct<start: long, end: long>>>"
@@ -41,6 +42,19 @@ def cut_repeated_substrings(docs: DataFrame, *, window: int = 100, result: str =
     maximal and end-exclusive. A NULL text counts as empty. A row without an id keeps its text and makes nothing
     else a copy; a repeated row is not a copy of itself.
     """
+    return _with_cuts(docs, window, result, b"".join)
+
+
+def remove_repeated_substrings(docs: DataFrame, *, window: int = 100) -> DataFrame:
+    """Return ``docs`` with what ``cut_repeated_substrings`` keeps as ``text``, less any characters cut in half."""
+
+    def whole_characters(parts: Iterable[bytes]) -> bytes:
+        return "".join(part.decode(errors="ignore") for part in parts).encode()
+
+    return _with_cuts(docs, window, "text", whole_characters).withColumn("text", F.col("text.kept").cast("string"))
+
+
+def _with_cuts(docs: DataFrame, window: int, result: str, join: _Join) -> DataFrame:
     if window < MIN_WINDOW:
         raise ValueError(f"The window must have at least {MIN_WINDOW} bytes")
     joined, name = attach(docs, _repeated_windows(docs, window), "runs")
@@ -48,7 +62,7 @@ def cut_repeated_substrings(docs: DataFrame, *, window: int = 100, result: str =
     @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         pairs = zip(texts, runs, strict=True)
-        cuts = [_cut(text.as_py(), own.values, window) if own.is_valid else None for text, own in pairs]
+        cuts = [_cut(text.as_py(), own.values, window, join) if own.is_valid else None for text, own in pairs]
         return pa.array(cuts, _CUT_ARROW)
 
     content = F.coalesce("text", F.lit("")).cast("binary")
@@ -57,16 +71,6 @@ def cut_repeated_substrings(docs: DataFrame, *, window: int = 100, result: str =
     return joined.withColumn(result, F.coalesce(edited, untouched)).drop(name)
 
 
-def remove_repeated_substrings(docs: DataFrame, *, window: int = 100) -> DataFrame:
-    """Return ``docs`` with what ``cut_repeated_substrings`` keeps as ``text``, less any characters cut in half."""
-
-    @F.arrow_udf("string")
-    def whole_characters(kept: pa.Array) -> pa.Array:
-        return pa.array([content.decode(errors="ignore") for content in Texts.of(kept)], pa.string())
-
-    return cut_repeated_substrings(docs, window=window, result="text").withColumn("text", whole_characters("text.kept"))
-
-
 def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """Return ``runs`` of ``(start, n_windows, is_earliest)`` per document: the suspects, and those that are cleared."""
     spark = docs.sparkSession
@@ -151,7 +155,7 @@ def _earliest_windows(part: pa.Table, window: int) -> pa.Table:
     return pa.table({name: part[name].take(rows) for name in DOCUMENT} | runs)
 
 
-def _cut(text: bytes, runs: pa.Array, window: int) -> tuple[bytes, list[tuple[int, int]]]:
+def _cut(text: bytes, runs: pa.Array, window: int, join: _Join) -> tuple[bytes, list[tuple[int, int]]]:
     starts, n_windows, is_earliest = runs.flatten().to_numpy().reshape(-1, 3).T
     changes = np.zeros((2, len(text)), np.int32)
     np.add.at(changes, (is_earliest, starts), 1)
@@ -161,5 +165,5 @@ def _cut(text: bytes, runs: pa.Array, window: int) -> tuple[bytes, list[tuple[in
     ends = ends + window - 1
     touching = np.flatnonzero(begins[1:] <= ends[:-1])
     begins, ends = np.delete(begins, touching + 1).tolist(), np.delete(ends, touching).tolist()
-    kept = b"".join(text[start:end] for start, end in zip([0, *ends], [*begins, len(text)], strict=True))
+    kept = join(text[start:end] for start, end in zip([0, *ends], [*begins, len(text)], strict=True))
     return kept, list(zip(begins, ends, strict=True))
