@@ -1,63 +1,80 @@
 """Token ids by any tokenizer that the ``tokenizers`` library can load from a JSON file."""
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import chain
+import json
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from riskloom.llm.arrays import offsets_of
 from riskloom.llm.texts import Texts, map_texts
-from riskloom.llm.tokens.word_cache import ID_TYPE, WordCache
+from riskloom.llm.tokens.word_cache import ID_TYPE, SPLIT_PATTERN, WordCache
 
-_WORDS_PER_CALL = 512
+# A byte-level vocabulary writes visible bytes as themselves, and the others as the characters from 256 on.
+_HIDDEN_BYTES = [value for value in range(256) if value == 0x20 or not chr(value).isprintable()]
+_TO_BYTES = dict(enumerate(_HIDDEN_BYTES, start=256))
 
 
 class JsonTokenizer:
-    """A tokenizer file as a column function. Its truncation and padding are off, so texts are encoded whole."""
+    """A tokenizer file as a column function. Its truncation and padding are off, so texts are encoded whole.
+
+    A plain byte-level BPE is applied by rank and once per distinct word, which gives the same ids several times faster.
+    """
 
     def __init__(self, spark: SparkSession, path: str | Path):
-        self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+        tokenizer = Tokenizer.from_file(str(path))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._definition = spark.sparkContext.broadcast((tokenizer.to_str(), equivalent_ranks(tokenizer)))
 
     def encode(self, text: Column) -> Column:
         """Return the packed ids of a text. NULL is the empty text. No special token is added or recognised."""
-        definition = self._definition
+        shared = self._definition
 
         def process(slices: Iterator[Texts]) -> Iterator[pa.Array]:
-            tokenizer = Tokenizer.from_str(definition.value)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            tokenizer.encode_special_tokens = True
-            encode = partial(_encode_each, tokenizer)
-            cache = WordCache(encode) if _splits_like_the_cache(tokenizer) else None
-            for texts in slices:
-                yield (cache.encode(texts) if cache else encode(list(texts))).to_arrow()
+            encode = batch_encoder(*shared.value)
+            return (encode(texts).to_arrow() for texts in slices)
 
         return map_texts(text, process, "binary")
 
 
-def _splits_like_the_cache(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    return (
-        isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and tokenizer.normalizer is None
-        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    )
-
-
-def _encode_each(tokenizer: Tokenizer, strings: list[bytes]) -> Texts:
-    """Return the packed ids of each string. Many go into one call, as words that the tokenizer keeps apart."""
-    ids, counts = [], []
-    for first in range(0, len(strings), _WORDS_PER_CALL):
-        words = [string.decode(errors="replace") for string in strings[first : first + _WORDS_PER_CALL]]
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids.append(encoding.ids)
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
-    packed = np.fromiter(chain.from_iterable(ids), ID_TYPE).view(np.uint8)
-    return Texts(packed, ID_TYPE.itemsize * offsets_of(np.concatenate(counts)))
+def equivalent_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """Return the tokens' bytes by id if merging by those ranks equals the tokenizer, and else None.
+
+    It does for a byte-level BPE without other steps, whose ids rise with its merges and whose merges reach every token.
+    """
+    definition = json.loads(tokenizer.to_str())
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    if (
+        (model["type"], splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True)
+        or any([splitter["add_prefix_space"], definition["normalizer"], model["dropout"]])
+        or not all(token["special"] for token in definition["added_tokens"])
+    ):
+        return None
+    ids, merged = model["vocab"], ["".join(pair) for pair in model["merges"]]
+    tokens = [token for token in ids if len(token) == 1] + merged
+    are_reached = all([part.id for part in tokenizer.model.tokenize(token)] == [ids[token]] for token in tokens)
+    if len(tokens) != 256 + len(merged) or not are_reached or any(ids[a] >= ids[b] for a, b in pairwise(merged)):
+        return None
+    return {token.translate(_TO_BYTES).encode("latin-1"): ids[token] for token in tokens}
+
+
+def batch_encoder(definition: str, ranks: dict[bytes, int] | None) -> Callable[[Texts], Texts]:
+    """Return a function from texts to their packed ids."""
+    if ranks:
+        by_rank = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return WordCache(lambda words: _packed(by_rank.encode_ordinary, words)).encode
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    return lambda texts: _packed(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, texts)
+
+
+def _packed(encode: Callable[[str], list[int]], strings: Iterable[bytes]) -> Texts:
+    ids = [encode(string.decode(errors="replace")) for string in strings]
+    content = np.fromiter(chain.from_iterable(ids), ID_TYPE).view(np.uint8)
+    return Texts(content, ID_TYPE.itemsize * offsets_of(list(map(len, ids))))
