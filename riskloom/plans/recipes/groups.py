@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.aggregates import ROW_COUNT, count_nonzero, counts, means, percent_below, statistics, total
-from riskloom.functions.categories import indicators
+from riskloom.functions.categories import indicators, merge_categories
 from riskloom.operators.columns import numeric_columns
+from riskloom.operators.encoding import fit_categories
 from riskloom.operators.medians import group_medians
 from riskloom.operators.rollup import roll_up, value_counts
 from riskloom.plans.features import previous
 from riskloom.plans.features.bureau import CREDIT_STATISTICS
 from riskloom.plans.features.cards import CARD, statement_fields
-from riskloom.plans.features.categories import STATUS
+from riskloom.plans.features.categories import HEADLINE_CATEGORIES, STATUS
 from riskloom.sources.catalog import Sources
 from riskloom.sources.schemas import APPLICANT, CREDIT, LOAN
 
-DECISIONS = ["Approved", "Refused", "Withdrawn", "Lapsed offer"]
-
 
 def credit_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Take the model's statistics of the bureau credits per kind of credit, across all applicants."""
@@ -101,9 +100,10 @@ def statuses_per_credit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def decisions_per_applicant(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count each applicant's earlier applications in one column per decision."""
-    cells = indicators({STATUS: DECISIONS}, with_null=False, prefixes={STATUS: "n"})
-    return roll_up(Sources(spark, source_dir).table("previous_application"), [APPLICANT], counts(cells))
+    """Count each applicant's earlier applications in one column for every decision that occurs."""
+    earlier = Sources(spark, source_dir).table("previous_application")
+    decisions = merge_categories(fit_categories(earlier, [STATUS]), HEADLINE_CATEGORIES["previous_application"])
+    return roll_up(earlier, [APPLICANT], counts(indicators(decisions, with_null=False, prefixes={STATUS: "n"})))
 
 
 def months_in_arrears(spark: SparkSession, source_dir: str) -> DataFrame:
