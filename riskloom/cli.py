@@ -64,8 +64,9 @@ def _argument(name: str, default: Any) -> dict[str, Any]:
         return {"required": True}
     if default is None:
         return {"type": datetime.fromisoformat if name.endswith("_time") else str}
-    if default is False:
-        return {"action": "store_true"}
+    if isinstance(default, bool):
+        return {"action": argparse.BooleanOptionalAction, "default": default}
     if isinstance(default, tuple):
-        return {"type": type(default[0]), "nargs": "+", "default": default, "help": "default: %(default)s"}
+        kind = type(default[0]) if default else str
+        return {"type": kind, "nargs": "*", "default": default, "help": "default: %(default)s"}
     return {"type": type(default), "default": default, "help": "default: %(default)s"}

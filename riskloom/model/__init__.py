@@ -1 +1,8 @@
-"""Gradient-boosted classification with MLlib: early stopping by AUC, cross-validation and importances."""
+"""Gradient-boosted classification on Spark: early stopping by AUC, cross-validation and importances."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with the job, so executors need NumPy and PyArrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,113 +1,131 @@
-"""MLlib's boosted trees, with what early stopping needs on top: per-tree scores and a cut ensemble."""
+"""A fitted ensemble of trees: plain arrays that can be cut, saved as JSON and sent to the tasks that score rows."""
 
-import re
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, fields, replace
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from riskloom.functions.sql import array_of, literal
-from riskloom.model.settings import BoostingSettings
-from riskloom.model.training_table import FEATURES
-from riskloom.operators.columns import project
-from riskloom.sources.workspace import shared_folder
+from riskloom.model.training_table import FEATURES, as_matrix
 
-_LEAVES = "_leaves"
+NO_SPLIT = -1
 
-# The lines of a model's description that start a tree, test a feature and give a leaf's value.
-_TREE_LINE = re.compile(r"^\s*Tree \d+ \(weight (\S+)\):$", re.MULTILINE)
-_SPLIT_LINE = re.compile(r"If \(feature (\d+) ")
-_LEAF_LINE = re.compile(r"Predict: (\S+)")
+_TREES_AT_ONCE = 100
 
 
-class Tree(NamedTuple):
-    """What each leaf of a tree adds to the log-odds, in MLlib's leaf order, and the features it splits on."""
+@dataclass(frozen=True)
+class Trees:
+    """Complete binary trees of one depth, a row of each array per tree. Node ``i`` has children ``2i + 1``, ``2i + 2``.
+
+    A row goes right if its value of ``features`` is above ``thresholds``, or is missing and ``missing_right``. At a
+    node with ``NO_SPLIT`` it goes left. ``log_odds`` is what each leaf adds to a row's score.
+    """
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    missing_right: np.ndarray
+    log_odds: np.ndarray
+
+    @classmethod
+    def blank(cls, count: int, depth: int) -> "Trees":
+        """Return trees that split nowhere and add nothing."""
+        inner = (count, 2**depth - 1)
+        return cls(np.full(inner, NO_SPLIT), np.zeros(inner), np.zeros(inner, bool), np.zeros((count, 2**depth)))
+
+    def __len__(self) -> int:
+        return len(self.features)
 
-    log_odds: list[float]
-    splits: list[str]
+    def __getitem__(self, span: slice) -> "Trees":
+        return Trees(*(getattr(self, field.name)[span] for field in fields(self)))
+
+    def descend(self, matrix: np.ndarray, levels: int) -> np.ndarray:
+        """Return which node of a level, from the left, each row reaches in each tree.
+
+        ``matrix`` holds values with NaN for missing, or bin numbers with 0 for missing.
+        """
+        trees, nodes = np.arange(len(self)), np.zeros((len(matrix), len(self)), np.intp)
+        for _ in range(levels):
+            features = self.features[trees, nodes]
+            values = np.take_along_axis(matrix, features, axis=1)
+            is_missing = np.isnan(values) if matrix.dtype.kind == "f" else values == 0
+            goes_right = np.where(is_missing, self.missing_right[trees, nodes], values > self.thresholds[trees, nodes])
+            nodes = 2 * nodes + 1 + (goes_right & (features != NO_SPLIT))
+        return nodes - (2**levels - 1)
+
+    def stages(self, matrix: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Return each row's ``scores``, followed by its score after every one of the trees."""
+        leaves = self.descend(matrix, self.features.shape[1].bit_length())
+        return np.column_stack([scores, self.log_odds[np.arange(len(self)), leaves]]).cumsum(axis=1)
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted ``model``, of which only the leading ``trees`` count."""
+    """The log-odds of label 1 are ``base``, those of the training rows as a whole, plus a leaf of every tree."""
 
-    model: GBTClassificationModel
-    trees: list[Tree]
+    features: list[str]
+    base: float
+    trees: Trees
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, features: Sequence[str], label: str, settings: BoostingSettings
-    ) -> "BoostedTrees":
-        """Fit ``settings.max_rounds`` trees to packed rows whose vectors hold ``features``."""
-        # MLlib cuts its lineage every few trees, but only if the context has a checkpoint folder.
-        shared_folder(rows.sparkSession)
-        classifier = GBTClassifier(
-            featuresCol=FEATURES,
-            labelCol=label,
-            leafCol=_LEAVES,
-            maxIter=settings.max_rounds,
-            stepSize=settings.learning_rate,
-            maxDepth=settings.max_depth,
-            featureSubsetStrategy=str(float(settings.feature_fraction)),
-            subsamplingRate=settings.row_fraction,
-            minInstancesPerNode=settings.min_leaf_rows,
-            minInfoGain=settings.min_split_gain,
-            maxBins=settings.max_bins,
-            seed=settings.seed,
-        )
-        model = classifier.fit(rows).setPredictionCol("").setRawPredictionCol("").setProbabilityCol("")
-        return cls.of(model, features)
+    def from_document(cls, document: dict) -> "BoostedTrees":
+        """Rebuild the model that ``to_document`` described."""
+        trees = Trees(**{name: np.array(values) for name, values in document["trees"].items()})
+        return cls(document["features"], document["base"], trees)
 
-    @classmethod
-    def of(cls, model: GBTClassificationModel, features: Sequence[str]) -> "BoostedTrees":
-        """Wrap a model made by ``fit``, for example after loading it."""
-        _, *parts = _TREE_LINE.split(model.toDebugString)
-        # MLlib boosts half the log-odds.
-        trees = [
-            Tree(
-                [2 * float(weight) * float(value) for value in _LEAF_LINE.findall(description)],
-                [features[int(position)] for position in _SPLIT_LINE.findall(description)],
-            )
-            for weight, description in zip(parts[::2], parts[1::2], strict=True)
-        ]
-        return cls(model, trees)
+    def to_document(self) -> dict:
+        """Return the whole model, with its treatment of missing values, as plain data."""
+        trees = {field.name: getattr(self.trees, field.name).tolist() for field in fields(self.trees)}
+        return {"features": self.features, "base": self.base, "trees": trees}
 
     def cut(self, count: int) -> "BoostedTrees":
         """Return the ensemble of the first ``count`` trees."""
         return replace(self, trees=self.trees[:count])
 
+    def splits(self) -> list[list[str]]:
+        """Return the features that each tree splits on, from its root down."""
+        return [[self.features[index] for index in tree if index != NO_SPLIT] for tree in self.trees.features.tolist()]
+
     def split_counts(self) -> Counter[str]:
         """Return how often each feature is split on."""
-        return Counter(feature for tree in self.trees for feature in tree.splits)
+        return Counter(feature for tree in self.splits() for feature in tree)
 
-    def with_stages(self, rows: DataFrame, output: str, first: int, count: int) -> DataFrame:
-        """Add an array of each packed row's log-odds after ``count`` successive trees, from number ``first``.
+    def probabilities(self, matrix: np.ndarray) -> np.ndarray:
+        """Return the probability of label 1 for each row of feature values."""
+        scores = np.full(len(matrix), self.base)
+        for first in range(0, len(self.trees), _TREES_AT_ONCE):
+            scores = self.trees[first : first + _TREES_AT_ONCE].stages(matrix, scores)[:, -1]
+        return to_probability(scores)
 
-        The array is shorter, or empty, where the ensemble ends.
-        """
-        append_step = "(stages, step) -> concat(stages, array(element_at(stages, -1) + step))"
-        stages = f"aggregate({self._steps(first, count)}, array({self._log_odds(first - 1)}), {append_step})"
-        return project(self._with_leaves(rows), rows.columns, {output: f"slice({stages}, 2, {count})"})
-
-    def with_probability(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the probability of label 1 for each packed row. Works on streams too."""
-        probability = f"1 / (1 + exp(-{self._log_odds(len(self.trees))}))"
-        return project(self._with_leaves(rows), rows.columns, {output: probability})
-
-    def _with_leaves(self, rows: DataFrame) -> DataFrame:
-        return self.model.transform(rows).withColumn(_LEAVES, vector_to_array(_LEAVES))
-
-    def _log_odds(self, count: int) -> str:
-        return f"aggregate({self._steps(1, count)}, 0D, (so_far, step) -> so_far + step)"
-
-    def _steps(self, first: int, count: int) -> str:
-        """Return an array of what up to ``count`` trees, from number ``first``, add to a row's log-odds."""
-        trees = self.trees[first - 1 : first - 1 + count]
-        if not trees:
-            return "CAST(array() AS ARRAY<DOUBLE>)"
-        by_leaf = array_of(array_of(map(literal, tree.log_odds)) for tree in trees)
-        return f"transform(slice({_LEAVES}, {first}, {len(trees)}), (leaf, tree) -> {by_leaf}[tree][int(leaf)])"
+
+def to_probability(log_odds: np.ndarray) -> np.ndarray:
+    """Return the logistic function of ``log_odds``."""
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def probabilities_by(models: Sequence[BoostedTrees]) -> Column:
+    """Return the array of every model's probability for a packed row. Works on streams too."""
+
+    @F.arrow_udf("array<double>")
+    def predict(packed: pa.Array) -> pa.Array:
+        matrix = as_matrix(packed)
+        values = np.column_stack([model.probabilities(matrix) for model in models])
+        return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * len(models), values.ravel())
+
+    return predict(FEATURES)
+
+
+def probability_by_own(models: Mapping[int, BoostedTrees], choice: str) -> Column:
+    """Return a packed row's probability by the one model that its column ``choice`` names."""
+
+    @F.arrow_udf("double")
+    def predict(packed: pa.Array, choices: pa.Array) -> pa.Array:
+        matrix, values = as_matrix(packed), np.zeros(len(packed))
+        for key, model in models.items():
+            own = choices.to_numpy() == key
+            values[own] = model.probabilities(matrix[own])
+        return pa.array(values)
+
+    return predict(FEATURES, choice)

@@ -1,54 +1,50 @@
 """Cross-validation that keeps what MLlib's ``CrossValidator`` discards: predictions, curves and importances."""
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from riskloom.functions.rowwise import strict_sum
-from riskloom.functions.sql import quote, rows_of
-from riskloom.model.boosted_trees import BoostedTrees
+from riskloom.model.boosted_trees import BoostedTrees, probabilities_by, probability_by_own
+from riskloom.model.boosting import ROUNDS_PER_SPAN, Booster
 from riskloom.model.early_stopping import ROUND, best_rounds, staged_auc
 from riskloom.model.settings import BoostingSettings
 from riskloom.model.training_table import TrainingTable
 from riskloom.operators.cleaning import split_labelled
 from riskloom.operators.columns import project, with_columns
-from riskloom.operators.folds import FOLD, split_fold, with_pooled_fold
+from riskloom.operators.folds import FOLD, with_pooled_fold
 from riskloom.operators.ranking import Ranking
-from riskloom.operators.reshaping import union_all
 from riskloom.operators.rollup import aggregate
-from riskloom.session import collect_bounded, run_together, small_table
-from riskloom.sources.workspace import checkpoint, materialize
+from riskloom.session import collect_bounded, small_table
 
 PREDICTION = "prediction"
-ROUNDS_PER_SPAN = 100
 
-_BUDGET_GROWTH = 3
+_CURVE = f"{FOLD} int, held_out boolean, {ROUND} int, auc double"
 
 
 @dataclass(frozen=True)
 class CrossValidation:
-    """Each fold's model cut at its best round (``models``), and as far as it was grown (``grown``)."""
+    """Each fold's model cut at its best round, the round at which it stopped, and the AUCs measured on the way."""
 
     table: TrainingTable
     models: dict[int, BoostedTrees]
-    grown: dict[int, BoostedTrees]
+    stop_rounds: dict[int, int]
+    measured: DataFrame
 
-    @cached_property
+    @property
     def held_out(self) -> DataFrame:
         """Every labelled row with its ``fold`` and the ``prediction`` of the one model that never saw it."""
-        scored = self._with_predictions(self.table.dealt_rows())
-        own = _by_fold({fold: f"{PREDICTION}_{fold}" for fold in self.models})
-        return materialize(project(scored, [*self.table.ids, self.table.label, FOLD], {PREDICTION: own}))
+        scored = self.table.dealt_rows().withColumn(PREDICTION, probability_by_own(self.models, FOLD))
+        return project(scored, [*self.table.ids, self.table.label, FOLD, PREDICTION])
 
     def unlabelled(self) -> DataFrame:
         """Return the unlabelled rows with each model's ``prediction_<fold>`` and their mean, ``prediction``."""
         _, rows = split_labelled(self.table.rows, self.table.label)
-        each = [f"{PREDICTION}_{fold}" for fold in self.models]
-        mean = f"{strict_sum(each)} / {len(each)}"
-        return project(self._with_predictions(rows), [*self.table.ids, *each], {PREDICTION: mean})
+        scored = rows.withColumn("_each", probabilities_by(list(self.models.values())))
+        each = {f"{PREDICTION}_{fold}": f"_each[{position}]" for position, fold in enumerate(self.models)}
+        return project(scored, self.table.ids, each, {PREDICTION: f"{strict_sum(list(each.values()))} / {len(each)}"})
 
     def ranking(self) -> Ranking:
         """Return the held-out predictions ranked per fold and pooled."""
@@ -79,90 +75,57 @@ class CrossValidation:
         return small_table(self.table.rows.sparkSession, rows, schema)
 
     def learning_curves(self) -> DataFrame:
-        """Return ``train_auc``, ``valid_auc`` and ``is_best`` for each fold and ``round_no`` until it stopped."""
+        """Return ``train_auc``, ``valid_auc`` and ``is_best`` for each fold and ``round_no`` until it stopped.
+
+        ``train_auc`` is NULL unless the run was asked to measure it.
+        """
         curves = aggregate(
-            union_all(_curve_spans(self.table, self.grown, with_training_rows=True)),
+            self.measured.where(f"{ROUND} <= {_by_fold(self.stop_rounds)}"),
             [FOLD, ROUND],
-            {
-                "train_auc": "max(auc) FILTER (WHERE NOT _held_out)",
-                "valid_auc": "max(auc) FILTER (WHERE _held_out)",
-            },
+            {"train_auc": "max(auc) FILTER (WHERE NOT held_out)", "valid_auc": "max(auc) FILTER (WHERE held_out)"},
         )
         return with_columns(curves, {"is_best": f"{ROUND} = {self._best_round()}"})
 
     def _best_round(self) -> str:
-        return _by_fold({fold: str(len(model.trees)) for fold, model in self.models.items()})
-
-    def _with_predictions(self, rows: DataFrame) -> DataFrame:
-        for fold, model in self.models.items():
-            rows = model.with_probability(rows, f"{PREDICTION}_{fold}")
-        return rows
+        return _by_fold({fold: len(model.trees) for fold, model in self.models.items()})
 
 
-def run_cross_validation(table: TrainingTable, folds: int, settings: BoostingSettings) -> CrossValidation:
-    """Fit one model per fold on the other folds, and cut it where its held-out AUC is best.
+def run_cross_validation(
+    table: TrainingTable, folds: int, settings: BoostingSettings, *, with_training_auc: bool = False
+) -> CrossValidation:
+    """Grow one model per fold on the other folds until its patience runs out, and cut it at its best held-out AUC.
 
-    MLlib can neither stop on AUC nor add trees to a model. So each fold gets a budget of trees, and a fold
-    that is still improving at the end of it is fitted again with three times as many. The trees thrown away
-    are a bounded multiple of those needed, whatever ``max_rounds`` is.
+    Rounds are grown and ranked a span at a time, each of them once. Ranking shuffles a score per row and round, so
+    the spans also bound how much is on disk. ``with_training_auc`` ranks every model's training rows as well.
 
     The held-out rows both choose the cut and measure it, so their AUC is slightly optimistic.
     """
-
-    def fit(fold: int, trees: int) -> BoostedTrees:
-        training_rows, _ = split_fold(table.rows, fold)
-        return BoostedTrees.fit(training_rows, table.features, table.label, replace(settings, max_rounds=trees))
-
-    # Each fit caches a binned copy of its rows, so folds only overlap as far as it takes to keep cores busy.
-    spark = table.rows.sparkSession
-    folds_at_once = 2 * spark.sparkContext.defaultParallelism // max(table.rows.rdd.getNumPartitions(), 1) or 1
-    models, grown = {}, {}
-    budget = settings.patience
-    while open_folds := [fold for fold in range(1, folds + 1) if fold not in models]:
-        budget = min(budget * _BUDGET_GROWTH, settings.max_rounds)
-        results = run_together(spark, [partial(fit, fold, budget) for fold in open_folds], folds_at_once)
-        fitted = dict(zip(open_folds, results, strict=True))
-        for choice in _choose_rounds(table, fitted, settings.patience):
-            fold, best, stop = choice[FOLD], choice.best_round, choice.stop_round
-            if stop - best >= settings.patience or budget == settings.max_rounds:
-                models[fold], grown[fold] = fitted[fold].cut(best), fitted[fold].cut(stop)
-    return CrossValidation(table, dict(sorted(models.items())), dict(sorted(grown.items())))
-
-
-def _by_fold(values: Mapping[int, str]) -> str:
-    """Return the expression that belongs to a row's fold; NULL for any other fold."""
+    spark, open_folds = table.rows.sparkSession, list(range(1, folds + 1))
+    points, models, stop_rounds = [], {}, {}
+    needed = settings.patience + 1
+    with Booster(table, open_folds, settings) as booster:
+        while open_folds:
+            first = booster.rounds + 1
+            # Enough rounds to exhaust every fold's patience, but not so few that ranking them is mostly overhead.
+            count = min(max(needed - booster.rounds, ROUNDS_PER_SPAN // 4, 1), ROUNDS_PER_SPAN)
+            count = min(count, settings.max_rounds - booster.rounds)
+            staged = booster.grow(count, open_folds, with_training_rows=with_training_auc)
+            span = project(staged_auc(staged, "stages", "label", [FOLD, "held_out"], first), [FOLD, "held_out", ROUND, "auc"])
+            points += collect_bounded(span, 2 * count * len(open_folds), "points of learning curves")
+
+            measured = small_table(spark, points, _CURVE)
+            curves = measured.where(measured.held_out & measured[FOLD].isin(open_folds))
+            choices = collect_bounded(best_rounds(curves, [FOLD], settings.patience), folds, "folds")
+            if len(choices) < len(open_folds):
+                raise ValueError("Every fold needs at least one labelled row")
+            for fold, best, _, stop in choices:
+                if stop - best >= settings.patience or stop == settings.max_rounds:
+                    models[fold], stop_rounds[fold] = booster.model(fold).cut(best), stop
+                    open_folds.remove(fold)
+            needed = max(choice.best_round for choice in choices) + settings.patience
+    return CrossValidation(table, dict(sorted(models.items())), stop_rounds, measured)
+
+
+def _by_fold(values: Mapping[int, int]) -> str:
+    """Return the number that belongs to a row's fold; NULL for any other fold."""
     return f"CASE {FOLD} {' '.join(f'WHEN {fold} THEN {value}' for fold, value in values.items())} END"
-
-
-def _choose_rounds(table: TrainingTable, fitted: Mapping[int, BoostedTrees], patience: int) -> list[Row]:
-    """Return the ``best_round`` and ``stop_round`` of each fitted fold, judged on its held-out rows."""
-    spans = []
-    for span in _curve_spans(table, fitted, with_training_rows=False):
-        spans.append(span)
-        choices = collect_bounded(best_rounds(union_all(spans), [FOLD], patience), len(fitted), "folds")
-        if len(choices) < len(fitted):
-            raise ValueError("Every fold needs at least one labelled row")
-        if all(choice.stop_round - choice.best_round >= patience for choice in choices):
-            break
-    return choices
-
-
-def _curve_spans(
-    table: TrainingTable, models: Mapping[int, BoostedTrees], *, with_training_rows: bool
-) -> Iterator[DataFrame]:
-    """Yield the ``auc`` of each fold's model by ``round_no`` and ``_held_out``, one span of rounds at a time.
-
-    Ranking shuffles a score per row and round, so the spans bound how much is on disk at once.
-    """
-    for first in range(1, max(len(model.trees) for model in models.values()) + 1, ROUNDS_PER_SPAN):
-        rows = table.dealt_rows()
-        stages = {fold: f"_stages_{fold}" for fold in models}
-        for fold, model in models.items():
-            rows = model.with_stages(rows, stages[fold], first, ROUNDS_PER_SPAN)
-        if with_training_rows:
-            uses = [{FOLD: str(fold), "_held_out": f"{FOLD} = {fold}", "_stages": stages[fold]} for fold in models]
-        else:
-            uses = [{FOLD: FOLD, "_held_out": "true", "_stages": "_own_stages"}]
-            rows = project(rows, [table.label, FOLD], {"_own_stages": _by_fold(stages)})
-        scored = checkpoint(rows.selectExpr(quote(table.label), rows_of(uses)))
-        yield checkpoint(staged_auc(scored, "_stages", table.label, [FOLD, "_held_out"], first))

@@ -8,7 +8,8 @@ class BoostingSettings:
     """How boosted trees are grown. The defaults are many shallow trees with a small learning rate.
 
     ``patience`` is how many boosting rounds may pass without a better held-out AUC before training stops.
-    ``feature_fraction`` of the features is tried at each split, and ``row_fraction`` of the rows in each tree.
+    Each tree sees ``feature_fraction`` of the features and ``row_fraction`` of the rows. ``l1`` and ``l2`` penalise
+    leaf values. A feature is cut at ``max_bins`` quantiles of about ``bin_sample_rows`` rows; all rows are trained on.
     """
 
     max_rounds: int = 10_000
@@ -18,17 +19,13 @@ class BoostingSettings:
     feature_fraction: float = 0.9
     row_fraction: float = 1.0
     min_leaf_rows: int = 39
-    min_split_gain: float = 0.0
+    min_split_gain: float = 0.02
+    l1: float = 0.04
+    l2: float = 0.07
     max_bins: int = 32
+    bin_sample_rows: int = 200_000
     seed: int = 123
 
     def __post_init__(self):
-        if self.max_rounds < 1 or self.patience < 1:
-            raise ValueError("max_rounds and patience must be at least 1")
-
-
-QUICK = BoostingSettings(max_rounds=10)
-"""What the jobs use unless told otherwise: enough trees to rank applicants and to compare feature sets.
-
-The probabilities themselves only settle at the true rate after some hundreds of trees.
-"""
+        if min(self.max_rounds, self.patience, self.max_depth, self.min_leaf_rows) < 1:
+            raise ValueError("max_rounds, patience, max_depth and min_leaf_rows must be at least 1")

@@ -1,53 +1,37 @@
-"""The boundary between a wide feature table and MLlib's feature vectors."""
+"""The boundary between a wide feature table and the learner, which takes one array of features per row."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskloom.functions.missing import nan_to_null
-from riskloom.functions.sql import array_of, literal, quote
+from riskloom.functions.sql import array_of, quote
 from riskloom.operators.columns import columns_except, project, with_columns
 from riskloom.operators.folds import FOLD
-from riskloom.session import shuffle_partitions
+from riskloom.operators.reshaping import cast_array
 from riskloom.sources.workspace import checkpoint
 
 FEATURES = "features"
 
-_MIN_VALUES_PER_TASK = 3_000_000
-_MAX_VALUES_PER_TASK = 50_000_000
 
-MISSING_VALUE = -1e300
-"""MLlib's trees take no NaN. A missing value becomes this, below all real ones, so a split can isolate it."""
-
-
-def pack_features(
-    df: DataFrame, features: Sequence[str], keep: Sequence[str], missing_value: float = MISSING_VALUE
-) -> DataFrame:
-    """Return ``keep`` and the vector column ``FEATURES``. No row is dropped; infinities are made finite."""
-    values = array_of(f"double({quote(name)})" for name in features)
-    finite = f"least(greatest({nan_to_null('v')}, {literal(missing_value)}), {literal(-missing_value)})"
-    vector = array_to_vector(F.expr(f"transform({values}, v -> {finite})"))
-    return df.select(*map(quote, keep), vector.alias(FEATURES))
+def pack_features(df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Return ``keep`` and the array column ``FEATURES``. NULL and NaN stay missing, and no row is dropped.
 
+    Single precision also hides the last bits of a sum, which depend on the order in which rows were added.
+    """
+    return project(df, keep, {FEATURES: cast_array(features, "FLOAT")})
 
-def checkpoint_for_training(rows: DataFrame, ids: Sequence[str], n_values: int) -> DataFrame:
-    """Checkpoint packed rows that hold ``n_values`` feature values in all, laid out by their ``ids`` alone.
 
-    MLlib samples partition by partition, so a fixed layout is what makes a fit repeatable. And every level of
-    every tree is a job with one task per partition, so small tables get few partitions.
-    """
-    partitions = min(n_values // _MIN_VALUES_PER_TASK + 1, shuffle_partitions(rows.sparkSession))
-    partitions = max(partitions, n_values // _MAX_VALUES_PER_TASK)
-    return checkpoint(rows.repartition(partitions, *map(quote, ids)).sortWithinPartitions(*map(quote, ids)))
+def as_matrix(packed: pa.Array) -> np.ndarray:
+    """Return a batch of ``FEATURES`` as one row of numbers each, with NaN for what is missing."""
+    return packed.flatten().to_numpy(zero_copy_only=False).reshape(len(packed), -1)
 
 
 @dataclass(frozen=True)
 class TrainingTable:
-    """Checkpointed ``rows`` of ``ids``, ``label``, ``fold`` and a vector of ``features``.
+    """Checkpointed ``rows`` of ``ids``, ``label``, ``fold`` and an array of ``features``.
 
     Unlabelled rows have no fold. Every fit and every score rereads this table, never the feature joins.
     """
@@ -58,18 +42,23 @@ class TrainingTable:
     features: list[str]
 
     @classmethod
-    def build(cls, matrix: DataFrame, folds: DataFrame, ids: Sequence[str], label: str) -> "TrainingTable":
+    def build(cls, matrix: DataFrame, folds: DataFrame | None, ids: Sequence[str], label: str) -> "TrainingTable":
         """Pack all columns of ``matrix`` but ``ids`` and ``label``.
 
-        ``folds`` gives the fold of each labelled row, and is matched on those of ``ids`` that it has.
+        ``folds`` gives the fold of each labelled row, and is matched on those of ``ids`` that it has. Without it
+        no row is ever held out.
         """
         features = columns_except(matrix, [*ids, label])
-        keys = [name for name in ids if name in folds.columns]
+        if not features:
+            raise ValueError("The matrix has no feature to train on")
         rows = pack_features(matrix, features, [*ids, label])
-        rows = rows.join(project(folds, [*keys, FOLD]).hint("merge"), keys, "left")
+        if folds is None:
+            rows = with_columns(rows, {FOLD: "0"})
+        else:
+            keys = [name for name in ids if name in folds.columns]
+            rows = rows.join(project(folds, [*keys, FOLD]).hint("merge"), keys, "left")
         rows = with_columns(rows, {FOLD: f"if({quote(label)} IS NULL, NULL, {FOLD})"})
-        stored = checkpoint_for_training(rows, ids, folds.count() * len(features))
-        return cls(stored, list(ids), label, features)
+        return cls(checkpoint(rows), list(ids), label, features)
 
     def dealt_rows(self) -> DataFrame:
         """Return the rows that are in a fold."""
@@ -77,7 +66,5 @@ class TrainingTable:
 
     def with_features(self, features: Sequence[str]) -> "TrainingTable":
         """Return the same rows and folds with only the given features."""
-        positions = [self.features.index(name) for name in features]
-        sliced = VectorSlicer(inputCol=FEATURES, outputCol="_sliced", indices=positions).transform(self.rows)
-        rows = sliced.drop(FEATURES).withColumnRenamed("_sliced", FEATURES)
-        return replace(self, rows=rows, features=list(features))
+        chosen = array_of(f"{FEATURES}[{self.features.index(name)}]" for name in features)
+        return replace(self, rows=with_columns(self.rows, {FEATURES: chosen}), features=list(features))

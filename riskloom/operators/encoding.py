@@ -7,7 +7,7 @@ Windows here run after an aggregate, so they hold one row per category and never
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.aggregates import ROW_COUNT
 from riskloom.functions.categories import UNKNOWN_CODE, Categories, indicators, map_values
@@ -22,13 +22,18 @@ from riskloom.session import collect_bounded
 
 CELL = [POSITION, "category"]
 
+MAX_CATEGORIES_SETTING = "spark.riskloom.maxCategoryColumns"
 MAX_CATEGORIES = 5_000
-"""The most categories of one table that may each become a column."""
 
 MAX_INLINE_CODES = 500
 """Up to this size a vocabulary is compiled into the plan; beyond it, it is joined."""
 
 
+def max_categories(spark: SparkSession) -> int:
+    """Return the most categories of one table that may each become a column."""
+    return int(spark.conf.get(MAX_CATEGORIES_SETTING, str(MAX_CATEGORIES)))
+
+
 def category_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Return ``keep`` and the ``CELL`` for every input row and category column."""
     return to_long(df, keep, columns, "category", "STRING")
@@ -50,8 +55,9 @@ def count_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def collect_categories(
     vocabulary: DataFrame, columns: Sequence[str], order_by: str = "category"
 ) -> dict[str, list[str]]:
-    """Return each column's non-null values in a vocabulary table. Raises beyond ``MAX_CATEGORIES``."""
-    rows = collect_bounded(vocabulary.where("category IS NOT NULL"), MAX_CATEGORIES, "categories")
+    """Return each column's non-null values in a vocabulary table. Raises beyond ``max_categories``."""
+    limit = max_categories(vocabulary.sparkSession)
+    rows = collect_bounded(vocabulary.where("category IS NOT NULL"), limit, f"categories ({MAX_CATEGORIES_SETTING})")
     rows.sort(key=lambda row: row[order_by])
     return {name: [row.category for row in rows if row.column_name == name] for name in columns}
 

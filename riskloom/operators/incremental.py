@@ -1,6 +1,7 @@
 """Keeping stored aggregates current without recomputing them from all of history."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -8,44 +9,75 @@ from riskloom.functions.aggregates import ROW_COUNT, statistics
 from riskloom.functions.arithmetic import ratio
 from riskloom.functions.sql import quote
 from riskloom.operators.columns import columns_except, project
-from riskloom.operators.joins import keep_matching
+from riskloom.operators.joins import attach_features, keep_matching
+from riskloom.operators.reshaping import union_all
 from riskloom.operators.rollup import roll_up
 from riskloom.sources.stored_table import StoredTable
-from riskloom.sources.workspace import materialize
+from riskloom.sources.workspace import materialize, scratch_scope
 
 MERGEABLE_STATISTICS = ["max", "mean", "sum", "var", "count"]
 
 
-def refresh_rollup(
-    detail: StoredTable, rollup: StoredTable, summarise: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Bring ``rollup`` level with ``detail``, calling ``summarise`` only on the groups that changed.
+def refresh_rollup(detail: StoredTable, rollup: StoredTable, summarise: Callable[[DataFrame], DataFrame]) -> None:
+    """Bring ``rollup`` level with ``detail``, reading and summarising only the groups that changed.
 
-    The groups are the keys of ``rollup``. A detail row that moves refreshes its old and its new group, and a
-    group left without rows is deleted. The roll-up records the detail version that it reflects, so after a
-    stop the next call catches up on exactly what is missing.
+    The groups are the keys of ``rollup``, with which the keys of ``detail`` begin; ``refresh_copy`` keeps a table
+    under such keys. A group left without rows is deleted. The roll-up records the detail version that it reflects,
+    so after a stop the next call catches up on exactly what is missing.
     """
-    reflected = int(rollup.batches[-1]) if rollup.version else 0
-    if reflected == detail.version:
-        return
-    batch, current = str(detail.version), detail.read()
-    changed = detail.changed_keys(since=reflected)
-    if changed is None:
-        rollup.replace(summarise(current), batch)
-        return
-    if not set(rollup.keys) <= set(detail.keys):
-        changed = current.unionByName(detail.read(reflected)).join(changed, detail.keys, "left_semi")
-    groups = materialize(project(changed, rollup.keys).distinct())
-    rollup.upsert(summarise(keep_matching(current, groups, rollup.keys)), batch, scope=groups)
+    if detail.keys[0] not in rollup.keys or not set(rollup.keys) <= set(detail.keys):
+        raise ValueError(f"Rows keyed by {detail.keys} cannot be found by {rollup.keys}")
+    with _changes([detail], rollup, rollup.keys) as (batch, _, groups):
+        if groups is not None:
+            rollup.upsert(summarise(_matching(detail, groups)), batch, scope=groups)
+        elif batch:
+            rollup.replace(summarise(detail.read()), batch)
+
+
+def refresh_copy(originals: Sequence[StoredTable], copy: StoredTable, derive: Callable[..., DataFrame]) -> None:
+    """Bring ``copy`` level with what ``derive`` makes of some tables, key by key. It may have other keys than they.
+
+    The ``originals`` share their keys. Where a change gives a row other keys in the copy, its old entry is deleted.
+    """
+    with _changes(originals, copy, originals[0].keys) as (batch, versions, keys):
+        if keys is not None:
+            before = derive(*(_matching(table, keys, at) for table, at in zip(originals, versions, strict=True)))
+            after = materialize(derive(*(_matching(table, keys) for table in originals)))
+            copy.upsert(after, batch, scope=project(before, copy.keys).union(project(after, copy.keys)).distinct())
+        elif batch:
+            copy.replace(derive(*(table.read() for table in originals)), batch)
+
+
+def refresh_columns(block: StoredTable, wide: StoredTable, columns: Sequence[str]) -> None:
+    """Bring the ``columns`` that a wide table took from ``block`` level with it. Both begin with the block's one key.
 
+    ``wide`` was stored with the block's version as its batch name. A row that the block has lost gets NULLs.
+    """
+
+    def updated(rows: DataFrame, fresh: DataFrame) -> DataFrame:
+        return project(attach_features(rows.drop(*columns), [project(fresh, block.keys, columns)], *block.keys), rows.columns)
 
-def add_totals(table: StoredTable, totals: DataFrame, batch: str) -> None:
-    """Add one batch's counts and sums, one row per key, to those stored. A known batch is skipped."""
-    _merge(table, totals, {name: _added(name) for name in columns_except(totals, table.keys)}, batch)
+    with _changes([block], wide, block.keys) as (batch, _, keys):
+        if keys is not None:
+            wide.upsert(updated(_matching(wide, keys), block.rows_for(keys)), batch)
+        elif batch:
+            wide.replace(updated(wide.read(), block.read()), batch)
+
+
+def add_totals(
+    table: StoredTable, totals: DataFrame, batch: str, *, extremes: Mapping[str, str] | None = None, afresh: bool = False
+) -> None:
+    """Add one batch's counts and sums, one row per key, to those stored. A known batch is skipped.
+
+    ``extremes`` names the columns that are merged by "least" or "greatest" instead. ``afresh`` discards what is stored.
+    """
+    merged = {name: _added(name) for name in columns_except(totals, table.keys)}
+    merged |= {name: f"{pick}(stored.{quote(name)}, fresh.{quote(name)})" for name, pick in (extremes or {}).items()}
+    _merge(table, totals, merged, batch, afresh)
 
 
 def merge_statistics(
-    table: StoredTable, rows: DataFrame, columns: Sequence[str], prefix: str, batch: str
+    table: StoredTable, rows: DataFrame, columns: Sequence[str], prefix: str, batch: str, *, afresh: bool = False
 ) -> None:
     """Merge a batch of detail ``rows`` into stored statistics per key. A known batch is skipped.
 
@@ -58,15 +90,43 @@ def merge_statistics(
     merged: dict[str, str] = {}
     for column in columns:
         merged |= _pooled_statistics(f"{prefix}{column}")
-    _merge(table, summary, {**merged, f"{prefix}count": _added(f"{prefix}count")}, batch)
+    _merge(table, summary, {**merged, f"{prefix}count": _added(f"{prefix}count")}, batch, afresh)
+
+
+@contextmanager
+def _changes(
+    originals: Sequence[StoredTable], follower: StoredTable, columns: Sequence[str]
+) -> Iterator[tuple[str | None, list[int], DataFrame | None]]:
+    """Yield the batch name for catching up, the versions that ``follower`` reflects, and the ``columns`` changed since.
+
+    The name is None if it is level already. The changes are None then too, and if anything may have changed.
+    """
+    batch = "-".join(str(table.version) for table in originals)
+    reflected = [int(version) for version in follower.batches[-1].split("-")] if follower.batches else [0] * len(originals)
+    if batch in follower.batches:
+        yield None, reflected, None
+        return
+    with scratch_scope(follower.spark):
+        changed = [table.changed_keys(since) for table, since in zip(originals, reflected, strict=True)]
+        is_known = all(keys is not None for keys in changed)
+        yield batch, reflected, materialize(project(union_all(changed), columns).distinct()) if is_known else None
+
+
+def _matching(table: StoredTable, keys: DataFrame, version: int | None = None) -> DataFrame:
+    """Return the rows under ``keys``. Where those are only part of the table's own, one of them may be hot."""
+    rows = table.rows_for(keys, version)
+    return rows.join(keys, table.keys, "left_semi") if keys.columns == table.keys else keep_matching(rows, keys, keys.columns)
 
 
-def _merge(table: StoredTable, summary: DataFrame, merged: dict[str, str], batch: str) -> None:
+def _merge(table: StoredTable, summary: DataFrame, merged: dict[str, str], batch: str, afresh: bool) -> None:
     """Upsert ``merged``, whose expressions combine a ``fresh`` row with its ``stored`` one, if any."""
-    if table.version:
-        both = summary.alias("fresh").join(table.read().alias("stored"), table.keys, "left")
-        summary = project(both, table.keys, merged)
-    table.upsert(summary, batch)
+    if afresh or not table.version:
+        table.replace(summary, batch)
+    elif batch not in table.batches:
+        with scratch_scope(table.spark):
+            fresh = materialize(summary)
+            both = fresh.alias("fresh").join(table.rows_for(fresh).alias("stored"), table.keys, "left")
+            table.upsert(project(both, table.keys, merged), batch)
 
 
 def _added(name: str) -> str:

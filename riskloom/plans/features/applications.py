@@ -1,16 +1,17 @@
 """Features of the application form itself."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.arithmetic import ratio, smoothed_ratio
-from riskloom.functions.categories import code_of, indicators, map_values
+from riskloom.functions.categories import Categories, code_of, indicators, map_values
 from riskloom.functions.rowwise import row_mean, row_product, row_sum, strict_sum
 from riskloom.functions.sql import quote
 from riskloom.operators.cleaning import clear_sentinel, exclude_value, fill_missing, fit_means
-from riskloom.operators.columns import names_containing, numeric_columns, string_columns, with_columns
-from riskloom.operators.encoding import MAX_CATEGORIES, collect_categories, fit_codes, one_hot
+from riskloom.operators.columns import names_containing, numeric_columns, project, string_columns, with_columns
+from riskloom.operators.encoding import collect_categories, fit_codes, max_categories, one_hot
 from riskloom.operators.medians import group_medians
 from riskloom.operators.row_moments import with_row_moments
 from riskloom.session import collect_bounded, run_together
@@ -25,6 +26,7 @@ from riskloom.sources.schemas import (
     LABEL,
     ORIGIN,
 )
+from riskloom.sources.workspace import materialize, scratch_scope
 
 # The two-valued categories, which get one code and no indicator columns.
 CODED_CATEGORIES = ["code_gender", "flag_own_car", "flag_own_realty"]
@@ -58,6 +60,12 @@ def contact_flags(applications: DataFrame) -> list[str]:
     return names_containing(numeric_columns(applications), "flag_", but_not="flag_doc")
 
 
+def fit_application_codes(applications: DataFrame, columns: Sequence[str] = CODED_CATEGORIES) -> dict[str, list[str]]:
+    """Return each column's values among the valid applications by first appearance: labelled rows first, then by id."""
+    ordered = with_columns(valid_applications(applications), {"_unlabelled": f"{LABEL} IS NULL"})
+    return collect_categories(fit_codes(ordered, columns, ["_unlabelled", APPLICANT]), columns, "code")
+
+
 @dataclass(frozen=True)
 class ApplicationEncoding:
     """Everything that an application's features take from other applications. It grows with the categories only."""
@@ -68,28 +76,29 @@ class ApplicationEncoding:
     mean_scores_std: float | None
 
     @classmethod
-    def fit(cls, applications: DataFrame) -> "ApplicationEncoding":
-        """Fit on the valid ``applications``. Codes follow first appearance: labelled rows first, then by id."""
-        rows = valid_applications(applications)
-        columns = string_columns(rows, without=[ORIGIN])
-        ordered = with_columns(rows, {"_unlabelled": f"{LABEL} IS NULL"})
+    def fit(cls, applications: DataFrame, categories: Categories | None = None) -> "ApplicationEncoding":
+        """Fit on the valid ``applications``, from one scan of the few columns that matter.
 
-        def fit_first_appearances() -> dict[str, list[str]]:
-            return collect_categories(fit_codes(ordered, columns, ["_unlabelled", APPLICANT]), columns, "code")
+        Given ``categories``, only those get indicators, and the coded columns among them keep their order.
+        """
+        columns = string_columns(applications, without=[ORIGIN]) if categories is None else CODED_CATEGORIES
+        needed = dict.fromkeys([APPLICANT, LABEL, *columns, "organization_type", "amt_income_total", *EXTERNAL_SCORES])
 
         def fit_incomes() -> dict[str, float | None]:
             medians = group_medians(rows, ["organization_type"], {"income": "amt_income_total"})
-            found = collect_bounded(medians, MAX_CATEGORIES, "organization types")
+            found = collect_bounded(medians, max_categories(rows.sparkSession), "organization types")
             return {row.organization_type: row.income for row in sorted(found)}
 
         def fit_scores_std() -> float | None:
             return fit_means(with_row_moments(rows, EXTERNAL_SCORES, std_as="_std"), ["_std"])["_std"]
 
-        codes, incomes, scores_std = run_together(
-            rows.sparkSession, [fit_first_appearances, fit_incomes, fit_scores_std]
-        )
-        categories = {name: sorted(values) for name, values in codes.items() if name not in CODED_CATEGORIES}
-        return cls(codes, categories, incomes, scores_std)
+        with scratch_scope(applications.sparkSession):
+            rows = materialize(project(valid_applications(applications), list(needed)))
+            steps = [lambda: fit_application_codes(rows, columns), fit_incomes, fit_scores_std]
+            found, incomes, scores_std = run_together(rows.sparkSession, steps)
+        found |= categories or {}
+        codes = {name: list(found.pop(name)) for name in CODED_CATEGORIES}
+        return cls(codes, {name: sorted(values) for name, values in found.items()}, incomes, scores_std)
 
     def code(self, column: str) -> str:
         """Return the expression for the code of a category column."""
@@ -142,10 +151,12 @@ def build_application_features(
     return one_hot(rows, encoding.categories, with_null=with_null)
 
 
-def application_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def application_features(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, with_null: bool = False, debug: bool = False
+) -> DataFrame:
     """Deliver the features of all valid applications, with medians, means and codes fitted on all of them."""
-    applications = Sources(spark, source_dir).applications()
+    applications = Sources.for_run(spark, source_dir, debug).applications()
     encoding = ApplicationEncoding.fit(applications)
-    features = build_application_features(applications, encoding)
-    stored = Outputs(spark, output_dir).deliver("application_features", features)
-    return stored.drop(*BUILDING_MEASURES, *indicators(encoding.categories, with_null=False))
+    features = build_application_features(applications, encoding, with_null=with_null)
+    stored = Outputs(spark, output_dir, dry_run=debug).deliver("application_features", features)
+    return stored.drop(*BUILDING_MEASURES, *indicators(encoding.categories, with_null=with_null))

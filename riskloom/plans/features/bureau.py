@@ -14,6 +14,7 @@ from riskloom.sources.schemas import APPLICANT, CREDIT
 
 IS_ACTIVE = "credit_active = 'Active'"
 SEGMENTS = {"active_": IS_ACTIVE, "closed_": "credit_active = 'Closed'"}
+MONTH_SPAN = statistics({"months_balance": ["min", "max", "size"]})
 
 # The statistics taken over an applicant's credits: of the credit itself, and of its monthly history.
 CREDIT_STATISTICS = {
@@ -52,8 +53,7 @@ HEADLINE_STATISTICS = list(applicant_statistics(_HEADLINE_SEGMENT_STATISTICS))
 
 def summarise_months(balance: DataFrame, categories: Categories, *, with_null: bool = True) -> DataFrame:
     """Return each credit's first and last month, its number of monthly rows and its status shares."""
-    span = statistics({"months_balance": ["min", "max", "size"]})
-    return roll_up(balance, [CREDIT], span, _status_shares(categories, with_null))
+    return roll_up(balance, [CREDIT], MONTH_SPAN, _status_shares(categories, with_null))
 
 
 def build_bureau_features(
@@ -62,23 +62,26 @@ def build_bureau_features(
     """Return one row per applicant with credits. In the status shares every credit weighs the same."""
     months = summarise_months(balance, vocabulary["bureau_balance"], with_null=with_null)
     described = attach_features(credits, [months], CREDIT)
-    return roll_up(described, [APPLICANT], applicant_statistics(), _applicant_shares(vocabulary, with_null))
+    return roll_up(described, [APPLICANT], applicant_statistics(), applicant_shares(vocabulary, with_null))
 
 
-def bureau_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def bureau_features(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, with_null: bool = True, debug: bool = False
+) -> DataFrame:
     """Deliver each applicant's bureau statistics (all, active and closed credits) and category shares."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.for_run(spark, source_dir, debug)
     vocabulary = fit_history_categories(sources, ["bureau", "bureau_balance"])
-    features = build_bureau_features(sources.table("bureau"), sources.table("bureau_balance"), vocabulary)
-    stored = Outputs(spark, output_dir).deliver("bureau_features", features)
-    return project(stored, [APPLICANT, *HEADLINE_STATISTICS, *_applicant_shares(HEADLINE_CATEGORIES, True)])
-
-
-def _status_shares(categories: Categories, with_null: bool) -> dict[str, str]:
-    return shares(indicators(categories, with_null=with_null), suffix="_mean")
+    features = build_bureau_features(*sources.tables(vocabulary).values(), vocabulary, with_null=with_null)
+    stored = Outputs(spark, output_dir, dry_run=debug).deliver("bureau_features", features)
+    return project(stored, [APPLICANT, *HEADLINE_STATISTICS, *applicant_shares(HEADLINE_CATEGORIES, with_null)])
 
 
-def _applicant_shares(vocabulary: Vocabulary, with_null: bool) -> dict[str, str]:
+def applicant_shares(vocabulary: Vocabulary, with_null: bool) -> dict[str, str]:
+    """Return the shares of an applicant's credits in each category, and the means of their status shares."""
     of_credits = shares(indicators(vocabulary["bureau"], with_null=with_null), "buro_", "_mean")
     of_months = dict.fromkeys(_status_shares(vocabulary["bureau_balance"], with_null), ["mean"])
     return of_credits | statistics(of_months, "buro_")
+
+
+def _status_shares(categories: Categories, with_null: bool) -> dict[str, str]:
+    return shares(indicators(categories, with_null=with_null), suffix="_mean")

@@ -1,6 +1,7 @@
 """Features of monthly card statements: measures of behaviour, and a plain statistical summary."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,11 +71,14 @@ def build_card_behaviour(statements: DataFrame, categories: Categories, *, with_
     return with_prefix(per_applicant, BEHAVIOUR_PREFIX, without=[APPLICANT])
 
 
-def card_behaviour(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def card_behaviour(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, with_null: bool = False, debug: bool = False
+) -> DataFrame:
     """Deliver each applicant's instalments per card, arrears, missed minimums, cash use and statement means."""
-    statements, categories = read_history(Sources(spark, source_dir), "credit_card_balance")
-    stored = Outputs(spark, output_dir).deliver("card_behaviour", build_card_behaviour(statements, categories))
-    return project(stored, build_card_behaviour(statements, HEADLINE_CATEGORIES["credit_card_balance"]).columns)
+    statements, categories = read_history(Sources.for_run(spark, source_dir, debug), "credit_card_balance")
+    build = partial(build_card_behaviour, statements, with_null=with_null)
+    stored = Outputs(spark, output_dir, dry_run=debug).deliver("card_behaviour", build(categories))
+    return project(stored, build(HEADLINE_CATEGORIES["credit_card_balance"]).columns)
 
 
 def summary_statistics(fields: Iterable[str]) -> dict[str, str]:
@@ -90,9 +94,12 @@ def build_card_summary(statements: DataFrame, categories: Categories, *, with_nu
     return roll_up(encoded, [APPLICANT], summary_statistics(statement_fields(encoded)))
 
 
-def card_summary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def card_summary(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, with_null: bool = True, debug: bool = False
+) -> DataFrame:
     """Deliver the maximum, mean, sum and variance of every statement column: the alternative card features."""
-    statements, categories = read_history(Sources(spark, source_dir), "credit_card_balance")
-    stored = Outputs(spark, output_dir).deliver("card_summary", build_card_summary(statements, categories))
-    statuses = indicators(HEADLINE_CATEGORIES["credit_card_balance"], with_null=True)
+    statements, categories = read_history(Sources.for_run(spark, source_dir, debug), "credit_card_balance")
+    summary = build_card_summary(statements, categories, with_null=with_null)
+    stored = Outputs(spark, output_dir, dry_run=debug).deliver("card_summary", summary)
+    statuses = indicators(HEADLINE_CATEGORIES["credit_card_balance"], with_null=with_null)
     return project(stored, [APPLICANT, *summary_statistics([*statement_fields(statements), *statuses])])

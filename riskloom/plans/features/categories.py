@@ -1,14 +1,15 @@
 """The categories that decide which indicator and share columns the feature tables have."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.categories import merge_categories
 from riskloom.operators.columns import string_columns
-from riskloom.operators.encoding import MAX_CATEGORIES, count_categories, fit_categories
+from riskloom.operators.encoding import count_categories, fit_categories, max_categories
 from riskloom.operators.reshaping import stack
+from riskloom.plans.features.applications import fit_application_codes
 from riskloom.session import collect_bounded, run_together
 from riskloom.sources.catalog import Sources
 from riskloom.sources.outputs import Outputs
@@ -30,7 +31,7 @@ HEADLINE_CATEGORIES: Vocabulary = {
 }
 """Categories whose columns always exist, even if no row holds them."""
 
-_STORED_VOCABULARY = "category_vocabulary"
+_STORED_VOCABULARY, _STORED_ORDER = "category_vocabulary", "category_order"
 
 
 def fit_history_categories(sources: Sources, names: Iterable[str] = HISTORY_TABLES) -> Vocabulary:
@@ -53,20 +54,28 @@ def category_vocabulary(spark: SparkSession, source_dir: str, output_dir: str |
     """
     sources = Sources(spark, source_dir)
     tables = {APPLICATION: sources.applications().drop(ORIGIN), **sources.tables(HISTORY_TABLES)}
-    counts = {
-        name: count_categories(table, columns)
-        for name, table in tables.items()
-        if (columns := string_columns(table))
-    }
-    return Outputs(spark, output_dir).deliver(_STORED_VOCABULARY, stack(counts, "table_name"))
-
-
-def read_vocabulary(spark: SparkSession, vocabulary_dir: str) -> Vocabulary:
-    """Return the headline categories and those that ``category_vocabulary`` stored in ``vocabulary_dir``."""
-    stored = Outputs(spark, vocabulary_dir).table(_STORED_VOCABULARY).read()
-    found: Vocabulary = {name: {} for name in [APPLICATION, *HISTORY_TABLES]}
-    for entry in sorted(collect_bounded(stored, len(found) * MAX_CATEGORIES, "categories")):
-        values = found[entry.table_name].setdefault(entry.column_name, [])
-        if entry.category is not None:
-            values.append(entry.category)
-    return {name: merge_categories(found[name], HEADLINE_CATEGORIES.get(name, {})) for name in found}
+    return store_vocabulary(tables, Outputs(spark, output_dir))
+
+
+def store_vocabulary(tables: Mapping[str, DataFrame], outputs: Outputs) -> DataFrame:
+    """Store the categories of these tables, and beside them the order of the columns and of the applications' codes."""
+    columns = {name: string_columns(table) for name, table in tables.items()}
+    outputs.deliver_document(_STORED_ORDER, {"columns": columns, "codes": fit_application_codes(tables[APPLICATION])})
+    counts = {name: count_categories(table, columns[name]) for name, table in tables.items() if columns[name]}
+    return outputs.deliver(_STORED_VOCABULARY, stack(counts, "table_name"))
+
+
+def read_vocabulary(spark: SparkSession, vocabulary_dir: str, *, with_headline: bool = True) -> Vocabulary:
+    """Return the categories that are stored in ``vocabulary_dir``, by default together with the headline ones.
+
+    The values of a coded column are in the order of their codes, and all others in code point order.
+    """
+    folder, names = Outputs(spark, vocabulary_dir), [APPLICATION, *HISTORY_TABLES]
+    order, stored = folder.read_document(_STORED_ORDER), folder.table(_STORED_VOCABULARY).read()
+    found: Vocabulary = {name: {column: [] for column in order["columns"].get(name, [])} for name in names}
+    for entry in collect_bounded(stored.where("category IS NOT NULL"), len(names) * max_categories(spark), "categories"):
+        found[entry.table_name][entry.column_name].append(entry.category)
+    standing = HEADLINE_CATEGORIES if with_headline else {}
+    vocabulary = {name: merge_categories(found[name], standing.get(name, {})) for name in names}
+    vocabulary[APPLICATION] |= order["codes"]
+    return vocabulary

@@ -54,6 +54,9 @@ def build_installment_features(
     return roll_up(describe_payments(payments), [APPLICANT], VERSION_COUNT, payment_measures(), mix)
 
 
-def installment_features(spark: SparkSession, source_dir: str) -> DataFrame:
+def installment_features(
+    spark: SparkSession, source_dir: str, *, with_null: bool = True, debug: bool = False
+) -> DataFrame:
     """Measure each applicant's lateness and underpayment over all instalment payments."""
-    return build_installment_features(*read_history(Sources(spark, source_dir), "installments_payments"))
+    history = read_history(Sources.for_run(spark, source_dir, debug), "installments_payments")
+    return build_installment_features(*history, with_null=with_null)

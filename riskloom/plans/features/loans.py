@@ -24,11 +24,14 @@ def build_pos_features(states: DataFrame, categories: Categories, *, with_null:
     return roll_up(states, [APPLICANT], _measures(categories, with_null))
 
 
-def pos_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def pos_features(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, with_null: bool = True, debug: bool = False
+) -> DataFrame:
     """Deliver each applicant's arrears and status mix over the monthly loan states."""
-    features = build_pos_features(*read_history(Sources(spark, source_dir), "pos_cash_balance"))
-    stored = Outputs(spark, output_dir).deliver("pos_features", features)
-    return project(stored, [APPLICANT, *_measures(HEADLINE_CATEGORIES["pos_cash_balance"], True)])
+    history = read_history(Sources.for_run(spark, source_dir, debug), "pos_cash_balance")
+    features = build_pos_features(*history, with_null=with_null)
+    stored = Outputs(spark, output_dir, dry_run=debug).deliver("pos_features", features)
+    return project(stored, [APPLICANT, *_measures(HEADLINE_CATEGORIES["pos_cash_balance"], with_null)])
 
 
 def _measures(categories: Categories, with_null: bool) -> dict[str, str]:

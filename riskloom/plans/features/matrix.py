@@ -6,11 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.columns import project
+from riskloom.operators.columns import project, string_columns
 from riskloom.operators.joins import attach_features
 from riskloom.plans.features.applications import ApplicationEncoding, build_application_features
 from riskloom.plans.features.bureau import build_bureau_features
-from riskloom.plans.features.cards import build_card_behaviour
+from riskloom.plans.features.cards import build_card_behaviour, build_card_summary
 from riskloom.plans.features.categories import (
     APPLICATION,
     HEADLINE_CATEGORIES,
@@ -25,6 +25,7 @@ from riskloom.session import run_together
 from riskloom.sources.catalog import Sources
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import APPLICANT, HISTORY_TABLES, LABEL, ORIGIN
+from riskloom.sources.workspace import materialize
 
 ROW_IDS = [ORIGIN, APPLICANT]
 
@@ -32,9 +33,10 @@ _SINGLE_TABLE_BUILDERS = {
     "previous_application": build_previous_features,
     "pos_cash_balance": build_pos_features,
     "installments_payments": build_installment_features,
-    "credit_card_balance": build_card_behaviour,
 }
-HISTORY_BLOCKS = ["bureau", *_SINGLE_TABLE_BUILDERS]
+_CARD_BUILDERS = {"card_behaviour": build_card_behaviour, "card_summary": build_card_summary}
+_CARDS = "credit_card_balance"
+HISTORY_BLOCKS = ["bureau", *_SINGLE_TABLE_BUILDERS, _CARDS]
 
 HEADLINE_FEATURES = """
     code_gender flag_own_car amt_income_total amt_credit days_employed ext_source_2 apartments_avg
@@ -60,6 +62,24 @@ HEADLINE_FEATURES = """
 """A few features of each block, for a look at the matrix."""
 
 
+@dataclass(frozen=True)
+class MatrixOptions:
+    """Which columns the matrix has.
+
+    ``card_block`` is "card_behaviour" or "card_summary". ``null_columns`` lists the blocks in which a missing category
+    gets a column of its own; "application" and "card_behaviour" can be added. ``drop_columns`` are left out.
+    """
+
+    card_block: str = "card_behaviour"
+    null_columns: tuple[str, ...] = ("bureau", *_SINGLE_TABLE_BUILDERS, "card_summary")
+    drop_columns: tuple[str, ...] = ()
+
+    def __post_init__(self):
+        blocks = [APPLICATION, "bureau", *_SINGLE_TABLE_BUILDERS, *_CARD_BUILDERS]
+        if self.card_block not in _CARD_BUILDERS or not set(self.null_columns) <= set(blocks):
+            raise ValueError(f"The blocks are {', '.join(blocks)}")
+
+
 @dataclass(frozen=True)
 class FeatureEncoding:
     """Everything fitted that the matrix depends on. The same encoding always gives the same columns."""
@@ -75,55 +95,84 @@ class FeatureEncoding:
 
         A stored ``vocabulary`` takes the place of the categories found in the data.
         """
-
-        def fit_applications() -> ApplicationEncoding:
-            return ApplicationEncoding.fit(sources.applications() if applications is None else applications)
-
+        rows = sources.applications() if applications is None else applications
         if vocabulary is not None:
-            fitted = fit_applications()
-            categories = {name: vocabulary[APPLICATION][name] for name in fitted.categories}
-            return cls(replace(fitted, categories=categories), vocabulary)
-        return cls(*run_together(sources.spark, [fit_applications, lambda: fit_history_categories(sources)]))
+            return cls(ApplicationEncoding.fit(rows, vocabulary[APPLICATION]), vocabulary)
+        steps = [partial(ApplicationEncoding.fit, rows), partial(fit_history_categories, sources)]
+        return cls(*run_together(sources.spark, steps))
+
+    @classmethod
+    def from_document(cls, document: dict) -> "FeatureEncoding":
+        """Rebuild an encoding from its fields as plain data."""
+        return cls(ApplicationEncoding(**document["applications"]), document["histories"])
 
     def without_minor_categories(self) -> "FeatureEncoding":
         """Return the encoding that gives only the columns which exist whatever the data holds."""
         return FeatureEncoding(replace(self.applications, categories={}), HEADLINE_CATEGORIES)
 
 
-def build_history_blocks(sources: Sources, vocabulary: Vocabulary) -> dict[str, DataFrame]:
+def build_history_blocks(
+    sources: Sources, vocabulary: Vocabulary, options: MatrixOptions = MatrixOptions()
+) -> dict[str, DataFrame]:
     """Return the ``HISTORY_BLOCKS``, each with one row per applicant."""
     tables = sources.tables(HISTORY_TABLES)
-    builds = [
-        partial(build_bureau_features, tables["bureau"], tables["bureau_balance"], vocabulary),
-        *(partial(build, tables[name], vocabulary[name]) for name, build in _SINGLE_TABLE_BUILDERS.items()),
-    ]
-    return dict(zip(HISTORY_BLOCKS, run_together(sources.spark, builds), strict=True))
+    builds = {
+        "bureau": partial(build_bureau_features, tables["bureau"], tables["bureau_balance"], vocabulary),
+        **{name: partial(build, tables[name], vocabulary[name]) for name, build in _SINGLE_TABLE_BUILDERS.items()},
+        options.card_block: partial(_CARD_BUILDERS[options.card_block], tables[_CARDS], vocabulary[_CARDS]),
+    }
+    steps = [partial(build, with_null=block in options.null_columns) for block, build in builds.items()]
+    return dict(zip(HISTORY_BLOCKS, run_together(sources.spark, steps), strict=True))
 
 
 def assemble_matrix(
-    applications: DataFrame, history_blocks: Mapping[str, DataFrame], encoding: FeatureEncoding
+    applications: DataFrame,
+    history_blocks: Mapping[str, DataFrame],
+    encoding: FeatureEncoding,
+    options: MatrixOptions = MatrixOptions(),
 ) -> DataFrame:
     """Return the matrix rows of ``applications``, which may be a stream. History adds and removes no row."""
     # The joins need this shuffle anyway; doing it first moves the rows before they are widened.
-    features = build_application_features(applications.repartition(APPLICANT), encoding.applications)
-    return attach_features(features, history_blocks.values(), APPLICANT)
+    features = build_application_features(
+        applications.repartition(APPLICANT), encoding.applications, with_null=APPLICATION in options.null_columns
+    )
+    matrix = attach_features(features, history_blocks.values(), APPLICANT)
+    if unknown := set(options.drop_columns) - set(matrix.columns):
+        raise ValueError(f"The matrix has no columns {', '.join(sorted(unknown))}")
+    return matrix.drop(*options.drop_columns) if options.drop_columns else matrix
 
 
-def build_feature_matrix(sources: Sources, encoding: FeatureEncoding | None = None) -> DataFrame:
+def build_feature_matrix(
+    sources: Sources, encoding: FeatureEncoding | None = None, options: MatrixOptions = MatrixOptions()
+) -> DataFrame:
     """Return the whole matrix of both application tables.
 
     Every block leaves its aggregate partitioned by applicant, so the five joins shuffle only the applications.
     """
     encoding = encoding or FeatureEncoding.fit(sources)
-    return assemble_matrix(sources.applications(), build_history_blocks(sources, encoding.histories), encoding)
+    blocks = build_history_blocks(sources, encoding.histories, options)
+    return assemble_matrix(sources.applications(), blocks, encoding, options)
+
+
+def standing_matrix(sources: Sources) -> DataFrame:
+    """Compute the matrix of the features that exist whatever categories the data holds."""
+    applications = ApplicationEncoding.fit(sources.applications(), categories={})
+    matrix = build_feature_matrix(sources, FeatureEncoding(applications, HEADLINE_CATEGORIES))
+    return materialize(matrix.drop(*string_columns(matrix, without=[ORIGIN])))
 
 
 def feature_matrix(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, vocabulary_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    vocabulary_dir: str | None = None,
+    options: MatrixOptions = MatrixOptions(),
+    debug: bool = False,
 ) -> DataFrame:
     """Deliver the whole feature matrix. ``vocabulary_dir`` fixes its category columns to a stored vocabulary."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.for_run(spark, source_dir, debug)
     vocabulary = read_vocabulary(spark, vocabulary_dir) if vocabulary_dir else None
-    matrix = build_feature_matrix(sources, FeatureEncoding.fit(sources, vocabulary=vocabulary))
-    stored = Outputs(spark, output_dir).deliver("feature_matrix", matrix)
-    return project(stored, [*ROW_IDS, LABEL, *HEADLINE_FEATURES])
+    matrix = build_feature_matrix(sources, FeatureEncoding.fit(sources, vocabulary=vocabulary), options)
+    stored = Outputs(spark, output_dir, dry_run=debug).deliver("feature_matrix", matrix)
+    return project(stored, [*ROW_IDS, LABEL], [name for name in HEADLINE_FEATURES if name in stored.columns])

@@ -39,12 +39,15 @@ def build_previous_features(previous: DataFrame, categories: Categories, *, with
     return roll_up(rows, [APPLICANT], _measures(STATISTICS, categories, with_null))
 
 
-def previous_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def previous_features(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, with_null: bool = True, debug: bool = False
+) -> DataFrame:
     """Deliver statistics of each applicant's earlier applications (all, approved, refused) and their shares."""
-    features = build_previous_features(*read_history(Sources(spark, source_dir), "previous_application"))
-    stored = Outputs(spark, output_dir).deliver("previous_features", features)
+    history = read_history(Sources.for_run(spark, source_dir, debug), "previous_application")
+    features = build_previous_features(*history, with_null=with_null)
+    stored = Outputs(spark, output_dir, dry_run=debug).deliver("previous_features", features)
     major = {field: names for field, names in STATISTICS.items() if field not in _MINOR_IN_SEGMENTS}
-    return project(stored, [APPLICANT, *_measures(major, HEADLINE_CATEGORIES["previous_application"], True)])
+    return project(stored, [APPLICANT, *_measures(major, HEADLINE_CATEGORIES["previous_application"], with_null)])
 
 
 def _measures(per_segment: StatisticsSpec, categories: Categories, with_null: bool) -> dict[str, str]:

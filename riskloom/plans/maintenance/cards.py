@@ -6,9 +6,9 @@ from riskloom.operators.columns import project
 from riskloom.operators.incremental import merge_statistics
 from riskloom.plans.features.cards import SUMMARY_PREFIX, statement_fields, summary_statistics
 from riskloom.sources.catalog import Sources
+from riskloom.sources.deliveries import Delivery, new_deliveries
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import APPLICANT
-from riskloom.sources.stored_table import StoredTable
 
 MONTHLY_BATCHES = {
     "opening-history": "months_balance IS NULL OR months_balance < -3",
@@ -17,18 +17,25 @@ MONTHLY_BATCHES = {
     "last-month": "months_balance > -2",
 }
 
-
-def merge_statements(summary: StoredTable, statements: DataFrame, batch: str) -> None:
-    """Merge one named batch of statements into the summary. Earlier statements are not read again."""
-    merge_statistics(summary, statements, statement_fields(statements), SUMMARY_PREFIX, batch)
+_SOURCE, _SUMMARY = "credit_card_balance", "running_card_summary"
 
 
 def card_summary_monthly_merge(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, delivery_id: str | None = None
 ) -> DataFrame:
-    """Merge the old history and then each recent month into ``running_card_summary``, each at most once."""
-    statements = Sources(spark, source_dir).table("credit_card_balance")
-    summary = Outputs(spark, output_dir).table("running_card_summary", [APPLICANT])
-    for batch, condition in MONTHLY_BATCHES.items():
-        merge_statements(summary, statements.where(condition), batch)
-    return project(summary.read(), [APPLICANT, *summary_statistics(statement_fields(statements))])
+    """Merge the statements that are new into ``running_card_summary``: old history first, then each recent month.
+
+    The source is the whole table, and only its new files are read. If it was rewritten, the summary starts afresh.
+    With a ``delivery_id`` the source holds new statements only, which are merged once under that name.
+    """
+    sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
+    summary, fields = outputs.table(_SUMMARY, [APPLICANT]), statement_fields(sources.table(_SOURCE))
+    if delivery_id:
+        deliveries = [Delivery(f"named-{delivery_id}", sources.table(_SOURCE), is_whole=False)]
+    else:
+        deliveries = new_deliveries(sources, _SOURCE, outputs, _SUMMARY)
+    for delivery in deliveries:
+        for position, (months, condition) in enumerate(MONTHLY_BATCHES.items()):
+            statements, afresh = delivery.rows.where(condition), delivery.is_whole and position == 0
+            merge_statistics(summary, statements, fields, SUMMARY_PREFIX, f"{delivery.name}-{months}", afresh=afresh)
+    return project(summary.read(), [APPLICANT, *summary_statistics(fields)])

@@ -1,17 +1,19 @@
 """The stored bureau credits under later reports, and the stored features that follow them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.aggregates import counts
+from riskloom.functions.categories import indicators
 from riskloom.functions.sql import quote
 from riskloom.operators.columns import columns_except, project, with_columns
-from riskloom.operators.incremental import refresh_rollup
-from riskloom.operators.joins import attach_features, key_prefilter
+from riskloom.operators.incremental import add_totals, refresh_copy, refresh_rollup
+from riskloom.operators.joins import attach_features
 from riskloom.operators.rollup import newest_rows, roll_up
-from riskloom.plans.features.bureau import HEADLINE_STATISTICS, applicant_statistics, summarise_months
+from riskloom.plans.features.bureau import HEADLINE_STATISTICS, MONTH_SPAN, applicant_shares, applicant_statistics
+from riskloom.plans.features.categories import Vocabulary
 from riskloom.session import run_together
 from riskloom.sources.catalog import Sources
+from riskloom.sources.deliveries import new_deliveries
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import APPLICANT, CREDIT
 from riskloom.sources.stored_table import StoredTable
@@ -19,18 +21,34 @@ from riskloom.sources.stored_table import StoredTable
 REPORT_ORDER = ["reported_at", "update_id"]
 """The later report wins, and of two at the same instant the one with the greater id."""
 
-_OPENING_BATCH = "opening"
+REFRESHED = "refreshed"
+
+_IS_REFRESHED = {REFRESHED: "any(outcome <> 'kept')"}
+_FIRST_OWNER = "first_owner"
+_UNREPORTED = {
+    "reported_at": "CAST(NULL AS TIMESTAMP_NTZ)",
+    "update_id": "bigint(NULL)",
+    "outcome": "'kept'",
+    _FIRST_OWNER: APPLICANT,
+}
+_NO_CATEGORIES: Vocabulary = {"bureau": {}, "bureau_balance": {}}
 
 
 def open_credits(sources: Sources, outputs: Outputs) -> StoredTable:
-    """Return the stored credits, loading them from the ``bureau`` source on first use.
+    """Return the stored credits, after taking in the files of the ``bureau`` source that are new or changed.
 
-    Beside its own columns a credit has those of ``REPORT_ORDER``, from the report that it stands at, and an
-    ``outcome``: 'kept', 'updated' or 'inserted', compared with the source.
+    Beside its own columns a credit has those of ``REPORT_ORDER``, from the report that it stands at, its
+    ``first_owner`` in the source, and an ``outcome``: 'kept', 'updated' or 'inserted', compared with the source.
+    A row of the source never overrides a report, and a stored credit is never removed.
     """
     credits = outputs.table("credits", [CREDIT])
-    unreported = {"reported_at": "CAST(NULL AS TIMESTAMP_NTZ)", "update_id": "bigint(NULL)", "outcome": "'kept'"}
-    credits.replace(with_columns(sources.table("bureau"), unreported), _OPENING_BATCH)
+    for delivery in new_deliveries(sources, "bureau", outputs, "credits"):
+        rows = with_columns(delivery.rows, _UNREPORTED)
+        if credits.version:
+            reported = credits.rows_for(rows).where("update_id IS NOT NULL")
+            standing = reported.drop(_FIRST_OWNER).join(project(rows, [CREDIT, _FIRST_OWNER]), CREDIT)
+            rows = rows.join(reported, CREDIT, "left_anti").unionByName(with_columns(standing, {"outcome": "'updated'"}))
+        credits.upsert(rows, delivery.name)
     return credits
 
 
@@ -39,48 +57,82 @@ def merge_reports(credits: StoredTable, reports: DataFrame, batch: str = "") ->
 
     Late and repeated reports lose to the stored one, so neither order nor batching changes the result.
     """
-    stored = credits.read()
-    known = key_prefilter(reports, [CREDIT])(project(stored, [CREDIT, *REPORT_ORDER, "outcome"])).alias("stored")
+    stored = credits.rows_for(reports)
+    known = project(stored, [CREDIT, *REPORT_ORDER, _FIRST_OWNER]).alias("stored")
     candidates = newest_rows(reports, [CREDIT], REPORT_ORDER).alias("report").join(known, CREDIT, "left")
     offered, standing = (", ".join(f"{side}.{name}" for name in REPORT_ORDER) for side in ("report", "stored"))
     winners = candidates.where(f"stored.update_id IS NULL OR ({offered}) > ({standing})")
-    columns = {name: f"report.{quote(name)}" for name in columns_except(stored, ["outcome"])}
-    columns["reported_at"] = "CAST(report.reported_at AS TIMESTAMP_NTZ)"
-    columns["outcome"] = "if(stored.outcome IN ('kept', 'updated'), 'updated', 'inserted')"
+    columns = {name: f"report.{quote(name)}" for name in stored.columns} | {
+        "reported_at": "CAST(report.reported_at AS TIMESTAMP_NTZ)",
+        "outcome": f"if(stored.{_FIRST_OWNER} IS NULL, 'inserted', 'updated')",
+        _FIRST_OWNER: f"stored.{_FIRST_OWNER}",
+    }
     credits.upsert(project(winners, columns), batch)
 
 
+class StoredBureauFeatures:
+    """The stored ``table`` of bureau features per applicant, with the tables that let it follow its sources.
+
+    ``credit_months`` sums up each credit's monthly rows, so that none is read twice. ``credits_by_applicant`` holds
+    credits and months under their applicant, so that recomputing one reads no other. ``refreshed`` marks the
+    applicants who own a credit with a report, or owned it in the source.
+    """
+
+    def __init__(self, sources: Sources, outputs: Outputs, vocabulary: Vocabulary = _NO_CATEGORIES):
+        self.table = outputs.table("bureau_statistics", [APPLICANT])
+        self._sources, self._outputs, self._vocabulary = sources, outputs, vocabulary
+        self._statuses = indicators(vocabulary["bureau_balance"], with_null=True)
+        self._months = outputs.table("credit_months", [CREDIT])
+        self._by_applicant = outputs.table("credits_by_applicant", [APPLICANT, CREDIT])
+        self._credits, _ = run_together(sources.spark, [lambda: open_credits(sources, outputs), self._take_in_months])
+        if not self.table.version:
+            self._refresh()
+
+    def apply_reports(self) -> None:
+        """Merge ``bureau_updates``, and recompute the applicants whose credits or months have changed."""
+        merge_reports(self._credits, self._sources.table("bureau_updates"))
+        self._refresh()
+
+    def marks(self) -> DataFrame:
+        """Return ``refreshed`` for every applicant who has or had a credit, also those who have left ``table``."""
+        return roll_up(self._by_applicant.read(), [APPLICANT], _IS_REFRESHED)
+
+    def _take_in_months(self) -> None:
+        extremes = {"months_balance_min": "least", "months_balance_max": "greatest"}
+        for delivery in new_deliveries(self._sources, "bureau_balance", self._outputs, "credit_months"):
+            totals = roll_up(delivery.rows, [CREDIT], MONTH_SPAN, counts(self._statuses))
+            add_totals(self._months, totals, delivery.name, extremes=extremes, afresh=delivery.is_whole)
+
+    def _refresh(self) -> None:
+        refresh_copy([self._credits, self._months], self._by_applicant, self._under_applicants)
+        refresh_rollup(self._by_applicant, self.table, self._summarise)
+
+    def _under_applicants(self, credits: DataFrame, months: DataFrame) -> DataFrame:
+        """List each credit under its owner, and under its first owner too, who needs to know that it has left."""
+        shares = {f"{name}_mean": f"{quote(name)} / months_balance_size" for name in self._statuses}
+        described = attach_features(credits, [project(months, [CREDIT, *MONTH_SPAN], shares)], CREDIT)
+        owners = f"explode(array_distinct(array({APPLICANT}, coalesce({_FIRST_OWNER}, {APPLICANT}))))"
+        return project(described, {APPLICANT: owners, "owner": APPLICANT}, columns_except(described, [APPLICANT]))
+
+    def _summarise(self, rows: DataFrame) -> DataFrame:
+        owned = rows.where(f"owner = {APPLICANT}")
+        features = roll_up(owned, [APPLICANT], applicant_statistics(), applicant_shares(self._vocabulary, with_null=True))
+        return attach_features(features, [roll_up(rows, [APPLICANT], _IS_REFRESHED)], APPLICANT)
+
+
 def bureau_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the later bureau reports into the stored ``credits``, writing only the credits that change."""
     sources = Sources(spark, source_dir)
     credits = open_credits(sources, Outputs(spark, output_dir))
     merge_reports(credits, sources.table("bureau_updates"))
-    return credits.read().drop("reported_at")
+    return credits.read().drop("reported_at", _FIRST_OWNER)
 
 
 def bureau_features_refresh(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored ``bureau_statistics`` up to date with new reports, recomputing only the applicants hit.
+    """Bring the stored ``bureau_statistics`` up to date with new reports and months, recomputing only those hit.
 
-    The first run stores the statistics of the original credits, and a summary of every credit's months so
-    that no refresh reads the monthly rows again. ``refreshed`` marks the applicants recomputed since then.
+    The first run stores the statistics of the original credits before it merges any report.
     """
-    sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
-    months, features = outputs.table("credit_months"), outputs.table("bureau_statistics", [APPLICANT])
-    credits, _ = run_together(
-        spark,
-        [
-            lambda: open_credits(sources, outputs),
-            lambda: months.replace(summarise_months(sources.table("bureau_balance"), {}), _OPENING_BATCH),
-        ],
-    )
-
-    def summarise(rows: DataFrame, refreshed: bool) -> DataFrame:
-        needed_months = key_prefilter(rows, [CREDIT])(months.read()) if refreshed else months.read()
-        described = attach_features(rows, [needed_months], CREDIT)
-        return roll_up(described, [APPLICANT], {"refreshed": str(refreshed)}, applicant_statistics())
-
-    if not features.version:
-        refresh_rollup(credits, features, partial(summarise, refreshed=False))
-    merge_reports(credits, sources.table("bureau_updates"))
-    refresh_rollup(credits, features, partial(summarise, refreshed=True))
-    return project(features.read(), [APPLICANT, "refreshed", *HEADLINE_STATISTICS])
+    features = StoredBureauFeatures(Sources(spark, source_dir), Outputs(spark, output_dir))
+    features.apply_reports()
+    return project(features.table.read(), [APPLICANT, REFRESHED, *HEADLINE_STATISTICS])

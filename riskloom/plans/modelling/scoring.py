@@ -1,30 +1,21 @@
 """One model for production: fitted on all labelled applications and saved with all that scoring needs."""
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.model.boosted_trees import BoostedTrees
+from riskloom.model.boosted_trees import BoostedTrees, probabilities_by
+from riskloom.model.boosting import fit_boosted_trees
 from riskloom.model.cross_validation import PREDICTION
-from riskloom.model.settings import QUICK, BoostingSettings
-from riskloom.model.training_table import MISSING_VALUE, checkpoint_for_training, pack_features
+from riskloom.model.settings import BoostingSettings
+from riskloom.model.training_table import TrainingTable, pack_features
 from riskloom.operators.cleaning import split_labelled
-from riskloom.operators.columns import columns_except, project
-from riskloom.plans.features.applications import ApplicationEncoding
-from riskloom.plans.features.matrix import (
-    ROW_IDS,
-    FeatureEncoding,
-    assemble_matrix,
-    build_feature_matrix,
-    build_history_blocks,
-)
+from riskloom.plans.features.matrix import FeatureEncoding, assemble_matrix, build_feature_matrix, build_history_blocks
 from riskloom.session import small_table
 from riskloom.sources.catalog import Sources
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.schemas import APPLICANT, LABEL
+from riskloom.sources.schemas import APPLICANT, LABEL, ORIGIN
 from riskloom.sources.workspace import checkpoint
 
 MODEL_FOLDER = "model"
@@ -34,20 +25,16 @@ _MANIFEST = "manifest"
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A fitted ``ensemble`` with its ``features``, the ``encoding`` behind those, and what stands in for a gap."""
+    """A fitted ``ensemble``, and the ``encoding`` behind its features."""
 
     ensemble: BoostedTrees
-    features: list[str]
     encoding: FeatureEncoding
-    missing_value: float = MISSING_VALUE
 
     @classmethod
     def fit(cls, labelled: DataFrame, encoding: FeatureEncoding, settings: BoostingSettings) -> "RiskModel":
         """Fit ``settings.max_rounds`` trees to the labelled rows of a matrix that was built with ``encoding``."""
-        features = columns_except(labelled, [*ROW_IDS, LABEL])
-        packed = pack_features(labelled, features, [APPLICANT, LABEL])
-        rows = checkpoint_for_training(packed, [APPLICANT], labelled.count() * len(features))
-        return cls(BoostedTrees.fit(rows, features, LABEL, settings), features, encoding)
+        table = TrainingTable.build(labelled.drop(ORIGIN), None, [APPLICANT], LABEL)
+        return cls(fit_boosted_trees(table, settings), encoding)
 
     @staticmethod
     def is_saved(spark: SparkSession, model_dir: str) -> bool:
@@ -57,29 +44,18 @@ class RiskModel:
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "RiskModel":
         """Load the model that was last saved to ``model_dir``."""
-        folder = Outputs(spark, model_dir)
-        manifest = folder.read_document(_MANIFEST)
-        model = GBTClassificationModel.load(folder.child(manifest["trees"]))
-        features, fitted = manifest["features"], manifest["encoding"]
-        encoding = FeatureEncoding(ApplicationEncoding(**fitted["applications"]), fitted["histories"])
-        return cls(BoostedTrees.of(model, features), features, encoding, manifest["missing_value"])
+        saved = Outputs(spark, model_dir).read_document(_MANIFEST)
+        return cls(BoostedTrees.from_document(saved["ensemble"]), FeatureEncoding.from_document(saved["encoding"]))
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
-        """Save the model. The manifest is written last, so a stopped save leaves the earlier model in place."""
-        folder = Outputs(spark, model_dir)
-        manifest = {
-            "trees": f"trees-{uuid.uuid4().hex}",
-            "features": self.features,
-            "encoding": asdict(self.encoding),
-            "missing_value": self.missing_value,
-        }
-        self.ensemble.model.save(folder.child(manifest["trees"]))
-        folder.deliver_document(_MANIFEST, manifest)
+        """Save the model as one document, so that a stopped save leaves the earlier model in place."""
+        document = {"ensemble": self.ensemble.to_document(), "encoding": asdict(self.encoding)}
+        Outputs(spark, model_dir).deliver_document(_MANIFEST, document)
 
     def score_matrix(self, matrix: DataFrame) -> DataFrame:
         """Return the applicant and ``prediction`` of every row of a matrix built with this model's encoding."""
-        rows = pack_features(matrix, self.features, [APPLICANT], self.missing_value)
-        return project(self.ensemble.with_probability(rows, PREDICTION), [APPLICANT, PREDICTION])
+        rows = pack_features(matrix, self.ensemble.features, [APPLICANT])
+        return rows.select(APPLICANT, probabilities_by([self.ensemble])[0].alias(PREDICTION))
 
     def score(self, applications: DataFrame, history_blocks: Mapping[str, DataFrame]) -> DataFrame:
         """Score the valid ones of raw ``applications``, which may be a stream. Rows do not affect each other."""
@@ -87,7 +63,7 @@ class RiskModel:
 
 
 def saved_model_scoring(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, settings: BoostingSettings = QUICK
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
     """Fit on all labelled applications, save the model under ``model``, and score the rest from that copy."""
     sources = Sources(spark, source_dir)
@@ -98,17 +74,18 @@ def saved_model_scoring(
     return RiskModel.load(spark, model_dir).score_matrix(unlabelled)
 
 
-def fitted_trees(spark: SparkSession, source_dir: str, *, settings: BoostingSettings = QUICK) -> DataFrame:
+def fitted_trees(spark: SparkSession, source_dir: str, *, settings: BoostingSettings = BoostingSettings()) -> DataFrame:
     """Fit on all labelled applications and list the trees: what each splits on and how far it moves a score."""
     sources = Sources(spark, source_dir)
     encoding = FeatureEncoding.fit(sources)
     labelled, _ = split_labelled(build_feature_matrix(sources, encoding), LABEL)
-    trees = RiskModel.fit(labelled, encoding, settings).ensemble.trees
+    ensemble = RiskModel.fit(labelled, encoding, settings).ensemble
+    trees = zip(ensemble.splits(), ensemble.trees.log_odds.tolist(), strict=True)
     return small_table(
         spark,
         [
-            (number, ", ".join(tree.splits), len(tree.log_odds), min(tree.log_odds), max(tree.log_odds))
-            for number, tree in enumerate(trees, start=1)
+            (number, ", ".join(splits), len(splits) + 1, min(log_odds), max(log_odds))
+            for number, (splits, log_odds) in enumerate(trees, start=1)
         ],
         "round_no int, split_features string, n_leaves int, min_log_odds double, max_log_odds double",
     )

@@ -11,7 +11,7 @@ from riskloom.operators.top_rows import first_rows
 from riskloom.session import run_together
 from riskloom.sources import csv_files
 from riskloom.sources.files import Folder
-from riskloom.sources.schemas import APPLICATION_TABLES, ORIGIN, SCHEMAS, Schema, ddl, require_columns
+from riskloom.sources.schemas import APPLICATION_TABLES, DEBUG_ROWS, ORIGIN, SCHEMAS, Schema, ddl, require_columns
 from riskloom.sources.stored_table import COMMITS, StoredTable
 from riskloom.sources.workspace import checkpoint
 
@@ -36,6 +36,11 @@ class Sources:
         self._row_limit = row_limit
         self._opened: dict[str, DataFrame] = {}
 
+    @classmethod
+    def for_run(cls, spark: SparkSession, path: str, debug: bool) -> "Sources":
+        """Return the whole tables, or for a ``debug`` run the first ``DEBUG_ROWS`` of each."""
+        return cls(spark, path, row_limit=DEBUG_ROWS if debug else None)
+
     def table(self, name: str) -> DataFrame:
         """Return the table ``name``."""
         if name not in self._opened:
@@ -72,9 +77,21 @@ class Sources:
         # A file source takes a folder or a pattern, so a single file is named by a pattern of one choice.
         path = self._folder.child(f"{{{entry}}}" if self._folder.has_file(entry) else entry)
         if entry.lower().endswith(".csv"):
-            return clear_nans(reader.options(**csv_files.READ_OPTIONS).csv(path))
+            return clear_nans(reader.options(**csv_files.read_options(self.spark)).csv(path))
         return clear_nans(reader.parquet(path))
 
+    def files(self, name: str) -> DataFrame:
+        """Return the ``path``, ``length`` and ``modificationTime`` of the table's files, without reading them."""
+        entry = self._find(name)
+        paths = [self._folder.child(entry)]
+        if self._is_stored_table(entry):
+            paths = StoredTable(self.spark, *paths).live_folders()
+        return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).drop("content")
+
+    def rows_in(self, name: str, files: list[str]) -> DataFrame:
+        """Return the rows of the table ``name`` that lie in some of its ``files``."""
+        return clear_nans(self._read(name, files)) if files else self.table(name).limit(0)
+
     def _find(self, name: str) -> str:
         for candidate in (f"{name}.parquet", f"{name}.csv", name):
             if candidate in self._entries:
@@ -84,13 +101,16 @@ class Sources:
     def _is_stored_table(self, entry: str) -> bool:
         return "." not in entry and self._folder.has(f"{entry}/{COMMITS}")
 
-    def _read(self, name: str) -> DataFrame:
+    def _read(self, name: str, files: list[str] | None = None) -> DataFrame:
         entry = self._find(name)
         path, declared = self._folder.child(entry), self._schemas.get(name, {})
         if entry.lower().endswith(".csv"):
-            return csv_files.read_csv(self.spark, path, declared)
+            return csv_files.read_csv(self.spark, files or path, declared)
         if self._is_stored_table(entry):
             rows = StoredTable(self.spark, path).read()
+            rows = self.spark.read.schema(rows.schema).parquet(*files) if files else rows
+        elif files and not self._folder.has_file(entry):
+            rows = self.spark.read.option("basePath", path).parquet(*files)
         else:
             rows = self.spark.read.parquet(path)
         columns = [column.lower() for column in rows.columns]

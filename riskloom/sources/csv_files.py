@@ -6,23 +6,29 @@ from riskloom.sources.schemas import Schema, ddl, require_columns
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-READ_OPTIONS = _DIALECT | {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-"""Allow line breaks inside quotes, check every file's header, and stop at a malformed row."""
+MULTI_LINE_SETTING = "spark.riskloom.csv.multiLine"
+"""Whether records may span lines. If the session says "false", files are split among tasks without a look at them."""
 
-MAX_BYTES_PER_TASK = 128 * 1024 * 1024
 
+def read_options(spark: SparkSession) -> dict:
+    """Return options that check every file's header and stop at a malformed row."""
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
+    return _DIALECT | {"multiLine": multi_line, "enforceSchema": False, "mode": "FAILFAST"}
 
-def read_csv(spark: SparkSession, path: str, declared: Schema | None = None) -> DataFrame:
-    """Read a headed CSV file, or a folder of them. Blank fields are missing; nothing is trimmed.
 
-    Columns are matched by name and get their ``declared`` type. Any others cost one pass to infer theirs.
+def read_csv(spark: SparkSession, path: str | list[str], declared: Schema | None = None) -> DataFrame:
+    """Read headed CSV files, or a folder of them. Blank fields are missing; nothing is trimmed.
+
+    Columns are matched by name and get their ``declared`` type. Any others cost one pass to infer theirs, and so
+    does finding out whether records span lines, unless ``MULTI_LINE_SETTING`` says. A file's size never matters.
     """
     declared = declared or {}
-    reader = spark.read.options(**READ_OPTIONS)
+    reader = spark.read.options(**read_options(spark))
+    if spark.conf.get(MULTI_LINE_SETTING, None) is None:
+        reader = reader.option("multiLine", _has_record_spanning_lines(spark, path))
     header = [name.lower() for name in reader.csv(path).columns]
-    require_columns(path, header, declared)
+    require_columns(str(path), header, declared)
 
-    reader = reader.option("multiLine", not _should_split(spark, path))
     types = dict(declared)
     if len(header) > len(declared):
         types = {name.lower(): kind for name, kind in reader.csv(path, inferSchema=True).dtypes} | types
@@ -34,13 +40,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.toDF(*(name.upper() for name in df.columns)).write.options(**_DIALECT).csv(path)
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Return whether a file is too large for one task, and cutting at any line end is safe.
-
-    Spark splits a file only if told that no record spans lines. One that does leaves a line with an odd number
-    of quotes, which a plain text scan finds in parallel.
-    """
-    lines = spark.read.text(path)
-    if lines.where(f"_metadata.file_size > {MAX_BYTES_PER_TASK}").isEmpty():
-        return False
-    return lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""").isEmpty()
+def _has_record_spanning_lines(spark: SparkSession, path: str | list[str]) -> bool:
+    """Such a record leaves a line with an odd number of quotes, which a plain text scan finds in parallel."""
+    quotes = """(octet_length(value) - octet_length(replace(value, '"')))"""
+    return not spark.read.text(path).where(f"{quotes} % 2 = 1").isEmpty()

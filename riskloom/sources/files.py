@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, through Hadoop's file system layer."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -18,10 +20,18 @@ class Folder:
 
     def names(self) -> list[str]:
         """Return the names of all entries, sorted; none if the folder does not exist."""
-        if not self._file_system.exists(self._root):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._root))
 
+    def exists(self) -> bool:
+        """Return whether the folder itself exists."""
+        return self._file_system.exists(self._root)
+
+    def size(self) -> int:
+        """Return the bytes of all files below the folder."""
+        return self._file_system.getContentSummary(self._root).getLength()
+
     def is_empty(self) -> bool:
         """Return whether the folder has no entries."""
         return not self._file_system.listStatusIterator(self._root).hasNext()
@@ -37,3 +47,19 @@ class Folder:
     def mark(self, name: str) -> None:
         """Create the empty file ``name``. Raises if it exists."""
         self._file_system.create(self._new_path(self.child(name)), False).close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create the small file ``name``. Raises if it exists."""
+        with closing(self._file_system.create(self._new_path(self.child(name)), False)) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """Return the content of the small file ``name``."""
+        with closing(self._file_system.open(self._new_path(self.child(name)))) as file:
+            return file.readAllBytes().decode()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not yet in use."""
+        source, target = (self._new_path(self.child(own)) for own in (name, new_name))
+        if self.has(new_name) or not self._file_system.rename(source, target):
+            raise OSError(f"Cannot rename {self.child(name)} to {new_name}")

@@ -1,27 +1,39 @@
 """The folder that a job delivers its tables to."""
 
 import json
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.session import run_together, small_table
+from riskloom.sources.files import Folder
 from riskloom.sources.stored_table import StoredTable
 from riskloom.sources.workspace import new_folder
 
+logger = logging.getLogger(__name__)
+
 
 class Outputs:
-    """The output folder ``path`` of a job; without one, a new folder under ``spark.checkpoint.dir``."""
+    """The output folder ``path`` of a job; without one, a new folder under ``spark.checkpoint.dir``.
+
+    In a ``dry_run`` a delivery writes nothing, so that a debug run cannot replace a real table.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, *, dry_run: bool = False):
         self.spark = spark
+        self._dry_run = dry_run
         self.path = str(path).rstrip("/") if path else new_folder(spark, "output")
 
     def child(self, name: str) -> str:
         """Return the path of the output ``name``."""
         return f"{self.path}/{name}"
 
+    def folder(self, name: str) -> Folder:
+        """Return the plain folder ``name``, which need not exist yet."""
+        return Folder(self.spark, self.child(name))
+
     def table(self, name: str, keys: Sequence[str] = ()) -> StoredTable:
         """Open the stored table ``name``, which need not exist yet."""
         return StoredTable(self.spark, self.child(name), keys)
@@ -30,15 +42,18 @@ class Outputs:
         """Return whether the table or document ``name`` has been delivered."""
         return self.table(name).version > 0
 
-    def deliver(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table ``name`` with ``rows``, and return it as stored."""
-        table = self.table(name)
+    def deliver(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Replace the table ``name`` with ``rows``, log where plain Parquet readers find it, and return it as stored."""
+        if self._dry_run:
+            return rows
+        table = self.table(name, keys)
         table.replace(rows)
+        logger.info("Delivered %s as Parquet in %s", name, *table.live_folders())
         return table.read()
 
-    def deliver_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def deliver_all(self, tables: Mapping[str, DataFrame], keys: Sequence[str] = ()) -> dict[str, DataFrame]:
         """Deliver several tables side by side."""
-        stored = run_together(self.spark, [partial(self.deliver, *entry) for entry in tables.items()])
+        stored = run_together(self.spark, [partial(self.deliver, *entry, keys) for entry in tables.items()])
         return dict(zip(tables, stored, strict=True))
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:

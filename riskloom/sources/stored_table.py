@@ -2,10 +2,11 @@
 
 Every write goes to a new subfolder and becomes visible when an empty marker of the same name appears under
 ``_commits``. A stopped write leaves no marker and is ignored. Nothing is ever overwritten or removed, so
-running readers are not disturbed; expiring old subfolders is left to the owner of the storage. A table has
-one writer at a time.
+running readers are not disturbed; the owner of the storage may expire whatever ``live_folders`` does not list.
+A table has one writer at a time.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
@@ -15,60 +16,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from riskloom.functions.sql import over, quote
+from riskloom.functions.sql import literal, over, quote
+from riskloom.operators.joins import key_prefilter
+from riskloom.session import shuffle_partitions
 from riskloom.sources.files import Folder
 
 COMMITS = "_commits"
 
-_REPLACE, _APPEND, _UPSERT, _SNAPSHOT = "replace", "append", "upsert", "snapshot"
+_REPLACE, _APPEND, _UPSERT, _MERGE, _SNAPSHOT = "replace", "append", "upsert", "merge", "snapshot"
 _CHANGE_FIELDS = [StructField("_deleted", BooleanType()), StructField("_version", IntegerType())]
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_-]*")
+_BUCKET = "_bucket"
+_SCHEMA_FILE = "_schema.json"
+_MAX_LISTED_KEYS = 1000
 
 
 @dataclass(frozen=True)
 class _Commit:
+    """One write. It stands for the versions from ``first`` on, and is split into ``buckets`` if that is not 0."""
+
+    name: str
     version: int
     kind: str
     batch: str
-    attempt: str
+    first: int
+    buckets: int
 
     @classmethod
     def from_name(cls, name: str) -> "_Commit":
-        version, kind, batch, attempt = name.split(".")
-        return cls(int(version), kind, batch, attempt)
-
-    @property
-    def name(self) -> str:
-        return f"{self.version:08d}.{self.kind}.{self.batch}.{self.attempt}"
+        version, kind, batch, _attempt, *layout = name.split(".")
+        return cls(name, int(version), kind, batch, *map(int, layout or [version, 0]))
 
 
 class StoredTable:
     """A table in the folder ``path``. Upserts need ``keys``, the columns that identify a row.
 
     A write may carry a ``batch`` name. A name that the table has seen is skipped, so a batch that is offered
-    again is applied once. An upsert stores only the changed rows; after ``snapshot_every`` of them the whole
-    table is written out, which bounds the work of a read.
+    again is applied once.
+
+    A table with keys is laid out in hash buckets of the first key and sorted by it, so ``rows_for`` reads only what a
+    batch touches. An upsert stores only the changed rows. Beyond ``merge_after`` live writes the recent ones are
+    merged, and an older one joins them only once they have caught up with it in size.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), snapshot_every: int = 16):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), merge_after: int = 16):
         self.spark = spark
         self.keys = list(keys)
         self._path = str(path).rstrip("/")
         self._markers = Folder(spark, f"{self._path}/{COMMITS}")
-        self._snapshot_every = snapshot_every
+        self._merge_after = merge_after
         self._commits = [_Commit.from_name(name) for name in self._markers.names()]
         self._schemas: dict[int, StructType] = {}
 
     @property
     def version(self) -> int:
-        """The number of writes, as of opening the table or writing through this object; 0 for a new one."""
-        return len(self._commits)
+        """The number of the last write, as of opening the table or writing through this object; 0 for a new one."""
+        return self._commits[-1].version if self._commits else 0
 
     @property
     def batches(self) -> list[str]:
         """The names of the batches written so far, oldest first."""
         return [commit.batch for commit in self._commits if commit.batch]
 
+    def live_folders(self) -> list[str]:
+        """Return the folders that the current version consists of. Without upserts they are its rows, as plain Parquet."""
+        return [self._folder(commit).path for commit in self._live_commits(self.version)]
+
+    def export(self, path: str) -> None:
+        """Write the current rows as one new folder of plain Parquet, for readers without this library."""
+        self.read().write.parquet(str(path))
+
     def replace(self, rows: DataFrame, batch: str = "") -> None:
         """Make ``rows`` the whole table."""
         self._commit(rows, _REPLACE, batch)
@@ -94,62 +111,135 @@ class StoredTable:
         if scope is not None:
             changes = scope.join(changes, self.keys, "left").fillna({"_deleted": True})
         self._commit(changes.selectExpr("*", f"{self.version + 1} AS _version"), _UPSERT, batch)
-        if len(self._live_commits(self.version)) > self._snapshot_every:
-            self._commit(self.read(), _SNAPSHOT, "")
+        if len(live := self._live_commits(self.version)) > self._merge_after:
+            self._merge_recent(live)
 
     def read(self, version: int | None = None) -> DataFrame:
         """Return the rows of the table, now or as of an earlier ``version``."""
         base, *later = self._live_commits(self.version if version is None else version)
-        upserts = [commit for commit in later if commit.kind == _UPSERT]
-        if not upserts:
-            return self._load([base, *later], self._schema(base))
-        if not self.keys:
-            raise ValueError(f"{self._path} holds upserts; open it with its keys")
-        changes = self._load_changes(base, upserts)
-        same_key = " AND ".join(f"kept.{quote(key)} <=> changed.{quote(key)}" for key in self.keys)
-        untouched = (
-            self._load([base], self._schema(base))
-            .alias("kept")
-            .join(changes.alias("changed"), F.expr(same_key), "left_anti")
-        )
-        if len(upserts) > 1:
-            changes = changes.selectExpr("*", f"max(_version) {over(self.keys)} AS _newest")
-            changes = changes.where("_version = _newest")
-        return untouched.unionByName(changes.where("NOT _deleted").drop("_deleted", "_version", "_newest"))
+        appends = [commit for commit in later if commit.kind == _APPEND]
+        rows = self._load([self._folder(commit).path for commit in [base, *appends]], self._schema(base))
+        return rows if later == appends else self._patched(rows, self._load_changes(base, later), len(later))
+
+    def rows_for(self, batch: DataFrame, version: int | None = None) -> DataFrame:
+        """Return the rows whose first key occurs in that column of ``batch``, and possibly others, to join it with.
+
+        Only the buckets of those keys are read. A few keys also become a filter that skips most of each file.
+        """
+        base, *later = live = self._live_commits(self.version if version is None else version)
+        schema, key = self._schema(base), quote(self.keys[0])
+        wanted = batch.select(F.col(key).cast(schema[self.keys[0]].dataType)).distinct()
+        listed = wanted.select(key, F.hash(key)).take(_MAX_LISTED_KEYS + 1)
+        sizes = {commit.buckets for commit in live} - {0}
+        if len(listed) <= _MAX_LISTED_KEYS:
+            touched = {size: {hashed % size for _, hashed in listed} for size in sizes}
+            values = ", ".join(literal(value) for value, _ in listed if value is not None) or "NULL"
+            condition = f"{key} IN ({values}) OR {any(value is None for value, _ in listed)} AND {key} IS NULL"
+        else:
+            touched = {size: {row[0] for row in wanted.select(F.pmod(F.hash(key), size)).distinct().collect()} for size in sizes}
+            condition = "true"
+
+        def load(commits: Sequence[_Commit], fields: StructType) -> DataFrame:
+            paths = [path for commit in commits for path in self._bucket_paths(commit, touched.get(commit.buckets))]
+            return self._load(paths, fields).where(condition)
+
+        parts = [load([base], schema), load(later, StructType([*schema, *_CHANGE_FIELDS]))]
+        if len(listed) > _MAX_LISTED_KEYS:
+            parts = list(map(key_prefilter(wanted, self.keys[:1]), parts))
+        return self._patched(*parts, len(later)) if later else parts[0]
 
     def changed_keys(self, since: int) -> DataFrame | None:
-        """Return the keys upserted or deleted after version ``since``; ``None`` if any row may be new."""
-        later = [commit for commit in self._commits[since:] if commit.kind != _SNAPSHOT]
-        if not later or any(commit.kind != _UPSERT for commit in later):
+        """Return the keys upserted or deleted after version ``since``.
+
+        Returns ``None`` if any row may be new, or if that version or a later one has expired.
+        """
+        later = [commit for commit in self._commits if commit.version > since]
+        try:
+            before = self._live_commits(since)
+        except FileNotFoundError:
+            return None
+        is_complete = len(later) == self.version - since and all(self._folder(c).exists() for c in before + later)
+        if not is_complete or any(commit.kind in (_REPLACE, _APPEND) for commit in later):
             return None
-        return self._load_changes(self._live_commits(since)[0], later).selectExpr(*map(quote, self.keys))
+        upserts = [commit for commit in later if commit.kind == _UPSERT]
+        return self._load_changes(before[0], upserts).selectExpr(*map(quote, self.keys))
 
-    def _commit(self, rows: DataFrame, kind: str, batch: str) -> None:
+    def _commit(self, rows: DataFrame, kind: str, batch: str, first: int | None = None) -> None:
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"A batch name holds only letters, digits, '_' and '-', unlike {batch!r}")
         if batch in self.batches:
             return
-        commit = _Commit(self.version + 1, kind, batch, uuid.uuid4().hex[:8])
-        rows.write.parquet(f"{self._path}/{commit.name}")
+        version, buckets = self.version + 1, shuffle_partitions(self.spark) if self.keys else 0
+        commit = _Commit.from_name(f"{version:08d}.{kind}.{batch}.{uuid.uuid4().hex[:8]}.{first or version}.{buckets}")
+        folder = self._folder(commit)
+        if buckets:
+            key = quote(self.keys[0])
+            dealt = rows.repartition(key).withColumn(_BUCKET, F.pmod(F.hash(key), buckets))
+            dealt.sortWithinPartitions(_BUCKET, key).write.partitionBy(_BUCKET).parquet(folder.path)
+            # Without rows there is no bucket, and so no file to learn the columns from.
+            folder.write_text(_SCHEMA_FILE, rows.schema.json())
+        else:
+            rows.write.parquet(folder.path)
         self._markers.mark(commit.name)
         self._commits.append(commit)
         if kind in (_REPLACE, _SNAPSHOT):
-            self._schemas = {commit.version: rows.schema}
+            self._schemas = {version: rows.schema}
+
+    def _merge_recent(self, live: list[_Commit]) -> None:
+        """Rewrite the last writes as one. A row is thus rewritten about once for every doubling of the table."""
+        sizes, start = [self._folder(commit).size() for commit in live], len(live) - 2
+        while start and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        if start:
+            self._commit(self._newest(self._load_changes(live[0], live[start:])), _MERGE, "", live[start].first)
+        else:
+            self._commit(self.read(), _SNAPSHOT, "")
 
     def _live_commits(self, version: int) -> list[_Commit]:
-        """Return the last whole copy up to ``version``, and the writes that followed it."""
-        for start in reversed(range(version)):
-            if self._commits[start].kind in (_REPLACE, _SNAPSHOT):
-                return self._commits[start:version]
-        raise FileNotFoundError(f"Nothing has been stored in {self._path}")
+        """Return the last whole copy up to ``version``, and the writes that lead from it to that version."""
+        by_version, live = {commit.version: commit for commit in self._commits}, []
+        while commit := by_version.get(version):
+            live.insert(0, commit)
+            if commit.kind in (_REPLACE, _SNAPSHOT):
+                return live
+            version = commit.first - 1
+        raise FileNotFoundError(
+            f"Version {version} of {self._path} has expired" if version else f"Nothing has been stored in {self._path}"
+        )
+
+    def _patched(self, rows: DataFrame, changes: DataFrame, n_writes: int) -> DataFrame:
+        if not self.keys:
+            raise ValueError(f"{self._path} holds upserts; open it with its keys")
+        same_key = " AND ".join(f"kept.{quote(key)} <=> changed.{quote(key)}" for key in self.keys)
+        untouched = rows.alias("kept").join(changes.alias("changed"), F.expr(same_key), "left_anti")
+        newest = self._newest(changes) if n_writes > 1 else changes
+        return untouched.unionByName(newest.where("NOT _deleted").drop("_deleted", "_version"))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        ranked = changes.selectExpr("*", f"max(_version) {over(self.keys)} AS _newest")
+        return ranked.where("_version = _newest").drop("_newest")
+
+    def _folder(self, commit: _Commit) -> Folder:
+        return Folder(self.spark, f"{self._path}/{commit.name}")
+
+    def _bucket_paths(self, commit: _Commit, buckets: set[int] | None) -> list[str]:
+        folder = self._folder(commit)
+        if buckets is None or not folder.exists():
+            return [folder.path]
+        return [folder.child(name) for bucket in sorted(buckets) if folder.has(name := f"{_BUCKET}={bucket}")]
 
     def _schema(self, base: _Commit) -> StructType:
         if base.version not in self._schemas:
-            self._schemas[base.version] = self.spark.read.parquet(f"{self._path}/{base.name}").schema
+            folder = self._folder(base)
+            if base.buckets:
+                self._schemas[base.version] = StructType.fromJson(json.loads(folder.read_text(_SCHEMA_FILE)))
+            else:
+                self._schemas[base.version] = self.spark.read.parquet(folder.path).schema
         return self._schemas[base.version]
 
-    def _load(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self._path}/{commit.name}" for commit in commits))
+    def _load(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _load_changes(self, base: _Commit, upserts: Sequence[_Commit]) -> DataFrame:
-        return self._load(upserts, StructType([*self._schema(base), *_CHANGE_FIELDS]))
+    def _load_changes(self, base: _Commit, commits: Sequence[_Commit]) -> DataFrame:
+        paths = [self._folder(commit).path for commit in commits]
+        return self._load(paths, StructType([*self._schema(base), *_CHANGE_FIELDS]))

@@ -4,31 +4,30 @@ Whatever is fitted, and every history roll-up, is stored on the first run. A res
 copies, so an application gets the same result whenever it arrives.
 """
 
-from dataclasses import asdict
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.aggregates import ROW_COUNT, total
 from riskloom.functions.arithmetic import ratio
+from riskloom.functions.categories import UNKNOWN_CODE
 from riskloom.functions.rowwise import row_mean
-from riskloom.model.settings import QUICK, BoostingSettings
+from riskloom.model.settings import BoostingSettings
 from riskloom.operators.columns import project
-from riskloom.operators.joins import attach_features, key_prefilter
+from riskloom.operators.encoding import fit_codes
+from riskloom.operators.joins import attach_features, lookup
+from riskloom.operators.medians import group_medians
 from riskloom.operators.rollup import roll_up
-from riskloom.plans.features.applications import ApplicationEncoding, valid_applications
+from riskloom.plans.features.applications import valid_applications
 from riskloom.plans.features.installments import describe_payments
 from riskloom.plans.features.matrix import HISTORY_BLOCKS, FeatureEncoding, assemble_matrix, build_history_blocks
 from riskloom.plans.modelling.scoring import MODEL_FOLDER, RiskModel
-from riskloom.session import run_together
 from riskloom.sources.catalog import Sources
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import APPLICANT, EXTERNAL_SCORES
 from riskloom.streaming.runner import LiveTable, Pace
 
-_ENCODING = "application_encoding"
+_EMPLOYER, _EMPLOYERS = "organization_type", "organization_types"
 _SUMMARIES = ["bureau_summary", "payment_summary"]
-_FEATURE_INPUTS = [APPLICANT, "code_gender", "organization_type", "amt_credit", "amt_annuity", *EXTERNAL_SCORES]
+_FEATURE_INPUTS = [APPLICANT, "code_gender", _EMPLOYER, "amt_credit", "amt_annuity", *EXTERNAL_SCORES]
 
 
 def stream_application_features(
@@ -37,20 +36,19 @@ def stream_application_features(
     """Append a compact feature row for every arriving valid application to ``live_application_features``."""
     sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
     fitted = Outputs(spark, outputs.child("fitted_for_features"))
-    if not fitted.has(_ENCODING):
+    if not fitted.has(_EMPLOYERS):
         _fit_for_features(sources, fitted)
-    encoding = ApplicationEncoding(**fitted.read_document(_ENCODING))
-    summaries = fitted.read_all(_SUMMARIES)
+    employers, summaries = fitted.table(_EMPLOYERS, [_EMPLOYER]), [fitted.table(name, [APPLICANT]) for name in _SUMMARIES]
     own_features = {
-        "organization_code": encoding.code("organization_type"),
-        "inc_by_org": encoding.organization_income(),
+        "organization_code": f"coalesce(code, {UNKNOWN_CODE})",
+        "inc_by_org": "income",
         "credit_to_annuity": ratio("amt_credit", "amt_annuity"),
         "ext_sources_mean": row_mean(EXTERNAL_SCORES),
     }
 
     def describe(batch: DataFrame) -> DataFrame:
-        rows = project(valid_applications(batch), [APPLICANT], own_features)
-        return attach_features(rows, map(key_prefilter(batch, [APPLICANT]), summaries.values()), APPLICANT)
+        rows = project(lookup(valid_applications(batch), employers.rows_for(batch), [_EMPLOYER]), [APPLICANT], own_features)
+        return attach_features(rows, [summary.rows_for(batch) for summary in summaries], APPLICANT)
 
     arriving = project(sources.stream("application_test", pace.files_per_batch), _FEATURE_INPUTS)
     return LiveTable(outputs, "live_application_features", pace).append_from(arriving, describe)
@@ -61,7 +59,7 @@ def stream_application_scoring(
     source_dir: str,
     output_dir: str | None = None,
     *,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = BoostingSettings(),
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Append a risk probability for every arriving valid application to ``live_predictions``.
@@ -74,31 +72,27 @@ def stream_application_scoring(
     if not RiskModel.is_saved(spark, model_dir):
         train = sources.table("application_train")
         encoding = FeatureEncoding.fit(sources, train)
-        blocks = fitted.deliver_all(build_history_blocks(sources, encoding.histories))
+        blocks = fitted.deliver_all(build_history_blocks(sources, encoding.histories), [APPLICANT])
         RiskModel.fit(assemble_matrix(train, blocks, encoding), encoding, settings).save(spark, model_dir)
 
-    model, history = RiskModel.load(spark, model_dir), fitted.read_all(HISTORY_BLOCKS)
+    model, history = RiskModel.load(spark, model_dir), {name: fitted.table(name, [APPLICANT]) for name in HISTORY_BLOCKS}
 
     def score(batch: DataFrame) -> DataFrame:
-        narrow = key_prefilter(batch, [APPLICANT])
-        return model.score(batch, {name: narrow(block) for name, block in history.items()})
+        return model.score(batch, {name: block.rows_for(batch) for name, block in history.items()})
 
     arriving = sources.stream("application_test", pace.files_per_batch)
     return LiveTable(outputs, "live_predictions", pace).append_from(arriving, score)
 
 
 def _fit_for_features(sources: Sources, fitted: Outputs) -> None:
-    """Store the history summaries and then the encoding, whose presence marks the set as complete."""
+    """Store the history summaries and then the employers' codes and incomes, which mark the set as complete."""
     credits, payments = sources.tables(["bureau", "installments_payments"]).values()
     summaries = [
         roll_up(credits, [APPLICANT], {"buro_count": ROW_COUNT, "buro_debt_sum": total("amt_credit_sum_debt")}),
         roll_up(describe_payments(payments), [APPLICANT], {"instal_count": ROW_COUNT, "instal_dpd_mean": "avg(dpd)"}),
     ]
-    encoding, _ = run_together(
-        sources.spark,
-        [
-            lambda: ApplicationEncoding.fit(sources.table("application_train")),
-            partial(fitted.deliver_all, dict(zip(_SUMMARIES, summaries, strict=True))),
-        ],
-    )
-    fitted.deliver_document(_ENCODING, asdict(encoding))
+    fitted.deliver_all(dict(zip(_SUMMARIES, summaries, strict=True)), [APPLICANT])
+    train = valid_applications(sources.table("application_train"))
+    codes = project(fit_codes(train, [_EMPLOYER], [APPLICANT]), {_EMPLOYER: "category"}, ["code"])
+    incomes = group_medians(train, [_EMPLOYER], {"income": "amt_income_total"}).drop("n_rows")
+    fitted.deliver(_EMPLOYERS, codes.join(incomes, _EMPLOYER), [_EMPLOYER])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.aggregates import ROW_COUNT, count_where, total
 from riskloom.operators.columns import project
-from riskloom.operators.incremental import add_totals, refresh_rollup
+from riskloom.operators.incremental import add_totals, refresh_copy, refresh_rollup
 from riskloom.operators.rollup import roll_up
 from riskloom.plans.features.bureau import IS_ACTIVE
 from riskloom.plans.ingest.bureau_lines import IS_ACCEPTED, IS_RECORD, IS_REJECTED, parse_credit_lines, sort_out
@@ -15,6 +15,7 @@ from riskloom.session import run_together, spread
 from riskloom.sources.catalog import Sources
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import APPLICANT, CREDIT
+from riskloom.sources.workspace import materialize
 from riskloom.streaming.runner import LiveTable, Pace
 
 DEBT = {
@@ -23,6 +24,7 @@ DEBT = {
     "active_debt": total("amt_credit_sum_debt", IS_ACTIVE),
     "active_overdue": total("amt_credit_sum_overdue", IS_ACTIVE),
 }
+_DEBT_INPUTS = ["credit_active", "amt_credit_sum_debt", "amt_credit_sum_overdue"]
 
 FILE_TALLY = {
     "n_skipped": count_where(f"NOT {IS_RECORD}"),
@@ -38,9 +40,11 @@ def stream_bureau_status(
     """Keep each applicant's count and span of every monthly status current in ``live_bureau_status``.
 
     States are counted per credit first. Only those counts are joined to the credits, so the join has no skew.
+    The credits' owners are stored by credit when the job starts, and a batch reads only those that it needs.
     """
     sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
-    owners = project(sources.table("bureau"), [CREDIT, APPLICANT], {"is_active": IS_ACTIVE})
+    owners = outputs.table("credit_owners", [CREDIT])
+    owners.replace(project(sources.table("bureau"), [CREDIT, APPLICANT], {"is_active": IS_ACTIVE}))
     per_credit = {"n_rows": ROW_COUNT, "first_month": "min(months_balance)", "last_month": "max(months_balance)"}
     per_applicant = {
         "n_rows": "sum(n_rows)",
@@ -48,9 +52,14 @@ def stream_bureau_status(
         "first_month": "min(first_month)",
         "last_month": "max(last_month)",
     }
+
+    def with_owners(counts: DataFrame) -> DataFrame:
+        counts = materialize(counts)
+        return counts.join(owners.rows_for(counts), CREDIT)
+
     return LiveTable(outputs, "live_bureau_status", pace, [APPLICANT, "status"]).roll_up_from(
         roll_up(sources.stream("bureau_balance", pace.files_per_batch), [CREDIT, "status"], per_credit),
-        enrich=lambda counts: counts.join(owners, CREDIT),
+        enrich=with_owners,
         detail=outputs.table("live_credit_status", [APPLICANT, CREDIT, "status"]),
         summarise=lambda credits: roll_up(credits, [APPLICANT, "status"], per_applicant),
     )
@@ -66,7 +75,11 @@ def stream_bureau_debt(
     """
     sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
     credits, debts = open_credits(sources, outputs), LiveTable(outputs, "live_bureau_debt", pace, [APPLICANT])
-    refresh = partial(refresh_rollup, credits, debts.table, lambda rows: roll_up(rows, [APPLICANT], DEBT))
+    by_applicant = outputs.table("debts_by_applicant", [APPLICANT, CREDIT])
+
+    def refresh() -> None:
+        refresh_copy([credits], by_applicant, lambda rows: project(rows, by_applicant.keys, _DEBT_INPUTS))
+        refresh_rollup(by_applicant, debts.table, lambda rows: roll_up(rows, [APPLICANT], DEBT))
 
     def process(reports: DataFrame, batch: str) -> None:
         merge_reports(credits, reports, batch)

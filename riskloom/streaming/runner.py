@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from riskloom.operators.incremental import refresh_rollup
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.stored_table import StoredTable
+from riskloom.sources.workspace import scratch_scope
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -35,10 +36,15 @@ class LiveTable:
 
     def run(self, stream: DataFrame, process: Callable[[DataFrame, str], None]) -> None:
         """Call ``process`` with the rows and the name of each batch. After a stop the last one may come again."""
+
+        def process_batch(rows: DataFrame, number: int) -> None:
+            with scratch_scope(self.table.spark):
+                process(rows, f"{self._name}-{number}")
+
         trigger = {"processingTime": self._pace.interval} if self._pace.interval else {"availableNow": True}
         query = (
             stream.writeStream.outputMode("update")
-            .foreachBatch(lambda rows, number: process(rows, f"{self._name}-{number}"))
+            .foreachBatch(process_batch)
             .option("checkpointLocation", self._progress)
             .trigger(**trigger)
             .start()

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 def data_folder(name: str) -> str:
     """Return the path of one of the sets of test tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

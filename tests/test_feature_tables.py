@@ -8,15 +8,26 @@ from pytest import approx
 
 from riskloom.functions.categories import category_label
 from riskloom.plans.averages.matrix import means_matrix
-from riskloom.plans.features.cards import BEHAVIOUR, card_behaviour
+from riskloom.plans.features.cards import BEHAVIOUR, card_behaviour, card_summary
 from riskloom.plans.features.categories import HEADLINE_CATEGORIES, category_vocabulary, read_vocabulary
-from riskloom.plans.features.loans import build_pos_features
-from riskloom.plans.features.matrix import FeatureEncoding, build_feature_matrix, build_history_blocks, feature_matrix
+from riskloom.plans.features.fixed_columns import feature_matrix_from_vocabulary
+from riskloom.plans.features.loans import build_pos_features, pos_features
+from riskloom.plans.features.matrix import (
+    FeatureEncoding,
+    MatrixOptions,
+    build_feature_matrix,
+    build_history_blocks,
+    feature_matrix,
+)
+from riskloom.plans.quality.drift import feature_drift_report
 from riskloom.plans.quality.selection import constant_columns, correlated_columns, matrix_correlation_pruning
 from riskloom.plans.recipes.formulas import credit_indicators
+from riskloom.plans.recipes.groups import decisions_per_applicant
 from riskloom.plans.recipes.subsets import active_credits, credits_by_debt
 from riskloom.sources.catalog import Sources
 from riskloom.sources.outputs import Outputs
+from riskloom.sources.schemas import HISTORY_TABLES
+from tests.awkward_tables import awkward_tables
 from tests.building import plan_of, rows_of, source_table, write_tables
 from tests.comparing import data_folder
 
@@ -50,6 +61,74 @@ def test_matrix_has_the_share_of_every_category(matrix, awkward_dir, name, colum
     assert matrix[[pattern.format(label) for label in shares]].to_numpy() == approx(shares.to_numpy(), nan_ok=True)
 
 
+def test_the_pivot_counts_every_decision(spark, awkward_dir):
+    earlier = pd.read_parquet(f"{awkward_dir}/previous_application.parquet")
+    expected = dummies(earlier, "name_contract_status").groupby(earlier.sk_id_curr).sum()
+    expected = expected.drop(columns="nan", errors="ignore").add_prefix("n_")
+    cells = decisions_per_applicant(spark, awkward_dir).toPandas().set_index("sk_id_curr")
+    pd.testing.assert_frame_equal(cells, expected, check_like=True, check_dtype=False)
+    assert cells.to_numpy().sum() == earlier.name_contract_status.count()
+
+
+def test_the_card_summary_covers_every_status(spark, awkward_dir, tmp_path):
+    card_summary(spark, awkward_dir, tmp_path)
+    stored = Outputs(spark, tmp_path).table("card_summary").read().toPandas().sort_values("sk_id_curr")
+    statements = pd.read_parquet(f"{awkward_dir}/credit_card_balance.parquet")
+    expected = dummies(statements, "name_contract_status").groupby(statements.sk_id_curr).agg(["max", "mean", "sum", "var"])
+    columns = [f"cc_name_contract_status_{label}_{statistic}" for label, statistic in expected]
+    assert stored[columns].to_numpy() == approx(expected.to_numpy(), nan_ok=True)
+
+
+def test_null_columns_can_be_switched_and_a_debug_run_delivers_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("riskloom.sources.catalog.DEBUG_ROWS", 25)
+    cut = pos_features(spark, awkward_dir, tmp_path, with_null=False, debug=True)
+    assert cut.groupBy().sum("pos_count").first()[0] == 25 and not any("_nan" in name for name in cut.columns)
+    assert not list(tmp_path.iterdir())
+
+    swapped = build_feature_matrix(Sources(spark, awkward_dir), options=MatrixOptions(null_columns=("application", "card_behaviour")))
+    fields = ["name_contract_type", "income_type", "occupation_type", "organization_type", "cc_bal_name_contract_status"]
+    assert [name for name in swapped.columns if re.search("_nan(_mean)*$", name)] == [f"{name}_nan" for name in fields]
+
+
+def test_drift_equals_a_comparison_of_both_distributions_at_every_value(spark, awkward_dir, matrix):
+    report = feature_drift_report(spark, awkward_dir).collect()
+    assert len(report) == 290
+    for feature, *figures in report:
+        train, test = (matrix[feature][matrix.origin == origin].astype(float) for origin in ("train", "test"))
+        expected = [figure for own in (train, test) for figure in (own.count(), own.isna().sum(), own.mean())]
+        train, test = train.dropna().round(6), test.dropna().round(6)
+        gaps = pd.Series([abs((train <= value).mean() - (test <= value).mean()) for value in {*train, *test}], dtype=float)
+        assert list(pd.Series(figures, dtype=float)) == approx([*expected, gaps.max()], nan_ok=True, abs=1e-9), feature
+
+
+def test_a_training_vocabulary_gives_unseen_categories_no_column(spark, tmp_path, matrix):
+    tables = awkward_tables()
+    train = tables["application_train"].to_pandas().query("code_gender != 'XNA'")
+    for name, field in [("application_test", "income_type"), ("application_test", "flag_own_car"), ("bureau", "credit_type")]:
+        rows = [row | {field: "Unseen"} if row["sk_id_curr"] > 90 else row for row in tables[name].to_pylist()]
+        tables[name] = source_table(name, rows)
+    result = feature_matrix_from_vocabulary(spark, write_tables(tmp_path, tables)).toPandas()
+    result, whole = (own.set_index(["origin", "sk_id_curr"]).sort_index() for own in (result, matrix))
+    applicants = result.index.get_level_values("sk_id_curr")
+
+    frames = {name: tables[name].to_pandas() for name in HISTORY_TABLES}
+    known = {name: own[own.sk_id_curr.isin(train.sk_id_curr)] for name, own in frames.items() if "sk_id_curr" in own}
+    months = frames["bureau_balance"]
+    known["bureau_balance"] = months[months.sk_id_bureau.isin(known["bureau"].sk_id_bureau)]
+    known["application"] = train.drop(columns=["code_gender", "flag_own_car", "flag_own_realty"])
+    widths = [own.select_dtypes(object).nunique() + (name not in ("application", "credit_card_balance")) for name, own in known.items()]
+    assert set(result.n_category_columns) == {sum(map(sum, widths))}
+
+    credits = frames["bureau"]
+    covered = credits.credit_type.isin(known["bureau"].credit_type) | credits.credit_type.isna()
+    assert list(result.buro_credit_type_total) == approx(list(covered.groupby(credits.sk_id_curr).mean().reindex(applicants)), nan_ok=True)
+    assert list(result.buro_status_total.isna()) == list(whole.buro_status_nan_mean_mean.isna())
+    assert set(result.app_income_type_total[applicants > 90]) == {0} and set(result.flag_own_car[applicants > 90]) == {-1}
+    same = [name for name in result if name in whole]
+    pd.testing.assert_frame_equal(result.loc["train", same], whole.loc["train", same])
+    assert len(result.columns) == 43 and len(same) == 28
+
+
 def test_monthly_status_shares_weigh_credits_equally(matrix, awkward_dir):
     credits, months = (pd.read_parquet(f"{awkward_dir}/{name}.parquet") for name in ("bureau", "bureau_balance"))
     per_credit = dummies(months, "status").groupby(months.sk_id_bureau).mean().reindex(credits.sk_id_bureau)

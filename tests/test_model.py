@@ -9,11 +9,11 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from riskloom.model.boosted_trees import BoostedTrees
+from riskloom.model.boosting import Booster, fit_boosted_trees
 from riskloom.model.cross_validation import run_cross_validation
 from riskloom.model.early_stopping import best_rounds
 from riskloom.model.settings import BoostingSettings
-from riskloom.model.training_table import TrainingTable, pack_features
+from riskloom.model.training_table import TrainingTable
 from riskloom.operators.folds import assign_folds
 from riskloom.session import small_table
 from tests.brute_force import pairwise_auc
@@ -39,7 +39,7 @@ def table(spark):
 @pytest.fixture(scope="module")
 def result(table):
     with patch("riskloom.model.cross_validation.ROUNDS_PER_SPAN", 5):
-        yield run_cross_validation(table, 3, SETTINGS)
+        yield run_cross_validation(table, 3, SETTINGS, with_training_auc=True)
 
 
 @pytest.mark.parametrize(
@@ -57,24 +57,53 @@ def test_stopping_rule(spark, curve, patience, expected):
     assert rows_of(best_rounds(curves, ["fold"], patience)) == [(1, *expected)]
 
 
-def test_packed_values_are_finite_and_gaps_are_lowest(spark):
-    values = small_table(spark, [(None, math.nan, -1e200, math.inf)], "a int, b double, c double, d double")
-    null, nan, lowest, infinite = pack_features(values, values.columns, []).first().features
-    assert -math.inf < null == nan < lowest < infinite < math.inf
+def newton_stumps(values, labels, rounds, rate):
+    """Boost single splits of one feature by trying every border, with gaps on either side. Returns the risks."""
+    scores = np.full(len(labels), math.log(labels.mean() / (1 - labels.mean())))
+    sides = [(values <= border) | gaps for border in np.unique(values) for gaps in (np.isnan(values), False)]
+    for _ in range(rounds):
+        risk = 1 / (1 + np.exp(-scores))
+        slope, curvature = risk - labels, risk * (1 - risk)
+        parts = [(left, ~left) for left in sides if 0 < left.sum() < len(left)]
+        for part in max(parts, key=lambda pair: sum(slope[own].sum() ** 2 / curvature[own].sum() for own in pair)):
+            scores[part] -= rate * slope[part].sum() / curvature[part].sum()
+    return 1 / (1 + np.exp(-scores))
 
 
-def test_a_cut_ensemble_scores_like_mllib_with_that_many_trees(table):
-    rows = table.rows.where("label IS NOT NULL")
-    long, short = (BoostedTrees.fit(rows, table.features, "label", replace(SETTINGS, max_rounds=n)) for n in (6, 3))
-    ours = [row.p for row in long.cut(3).with_probability(rows, "p").collect()]
-    assert ours == approx([row.p[1] for row in short.model.setProbabilityCol("p").transform(rows).collect()])
+def test_the_learner_equals_boosting_by_exhaustive_search(spark):
+    generator = np.random.default_rng(0)
+    values = generator.choice([-math.inf, -3, 0, 0.5, 2, 9, math.inf, math.nan], 400)
+    labels = (generator.random(400) < np.where(np.isnan(values), 0.7, 0.2 + 0.3 * (values > 0))).astype(int)
+    rows = zip(range(400), labels.tolist(), values.tolist(), strict=True)
+    table = TrainingTable.build(small_table(spark, rows, "id int, label int, x double"), None, ["id"], "label")
+    plain = BoostingSettings(23, learning_rate=0.1, max_depth=1, min_leaf_rows=1, min_split_gain=0, l1=0, l2=0)
+    model = fit_boosted_trees(table, plain)
+    for rounds in (2, 23):
+        expected = newton_stumps(values, labels, rounds, 0.1)
+        assert model.cut(rounds).probabilities(values[:, None]) == approx(expected, abs=1e-5)
 
 
-def test_the_training_layout_ignores_how_the_matrix_was_partitioned(spark):
-    matrix = spark.range(200).selectExpr("id", "int(id % 2) AS label", "sin(id) AS x")
-    folds = assign_folds(matrix, "id")
-    first, second = (TrainingTable.build(matrix.repartition(n), folds, ["id"], "label").rows for n in (2, 7))
-    assert first.collect() == second.collect()
+def test_rare_gaps_are_separated_from_the_lowest_values(spark):
+    matrix = spark.range(5000).selectExpr("id", "int(id % 100 = 7) AS label", "if(id % 100 = 7, NULL, sin(id)) AS x")
+    model = fit_boosted_trees(TrainingTable.build(matrix, None, ["id"], "label"), BoostingSettings(1, max_depth=1))
+    gap, *present = model.probabilities(np.array([[math.nan], [-math.inf], [-1.0], [0.0], [1.0], [math.inf]]))
+    assert len(set(present)) == 1 and gap > present[0] and model.split_counts() == {"x": 1}
+
+
+def test_the_trees_ignore_how_the_rows_are_partitioned(spark, monkeypatch):
+    monkeypatch.setattr("riskloom.model.boosting._MIN_VALUES_PER_TASK", 10)
+    monkeypatch.setattr("riskloom.model.boosting._MERGE_FAN_IN", 3)
+    sampled = BoostingSettings(3, learning_rate=0.5, max_depth=3, row_fraction=0.7, min_leaf_rows=5, bin_sample_rows=200)
+
+    def models(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        matrix = session.range(600).selectExpr("id", "int(sin(id) > cos(7 * id)) AS label", "sin(id) x", "cos(7 * id) y")
+        table = TrainingTable.build(matrix, assign_folds(matrix, "id", 2), ["id"], "label")
+        return [model.to_document() for model in run_cross_validation(table, 2, sampled).models.values()]
+
+    assert models(2) == models(7)
 
 
 def test_every_labelled_row_gets_one_good_held_out_prediction(result):
@@ -96,11 +125,14 @@ def test_a_model_never_sees_its_held_out_rows(table):
 def test_folds_grow_until_their_patience_runs_out(table, result):
     curves = result.learning_curves().toPandas().sort_values("round_no")
     assert curves.round_no.max() > 3 * SETTINGS.patience
+    assert result.measured.groupBy("fold", "held_out", "round_no").count().where("count > 1").isEmpty()
+    with Booster(table, [1, 2, 3], SETTINGS) as without_pauses:
+        without_pauses.grow(int(curves.round_no.max()), [1, 2, 3])
+    rows = table.dealt_rows().toPandas()
+    matrix = np.array(list(rows.features), np.float32)
     for fold, curve in curves.groupby("fold"):
-        grown = result.grown[fold]
-        rows = grown.model.transform(table.dealt_rows()).toPandas()
-        leaves = np.stack(rows[grown.model.getLeafCol()]).astype(int)
-        scores = np.cumsum([np.take(tree.log_odds, leaves[:, number]) for number, tree in enumerate(grown.trees)], 0)
+        grown = without_pauses.model(fold)
+        scores = [grown.cut(rounds).probabilities(matrix) for rounds in curve.round_no]
         is_held_out = (rows.fold == fold).to_numpy()
         for column, used in (("valid_auc", is_held_out), ("train_auc", ~is_held_out)):
             assert list(curve[column]) == approx([pairwise_auc(rows.label[used], stage[used]) for stage in scores])
@@ -115,7 +147,7 @@ def test_importances_count_the_splits_that_are_kept(result):
     totals = importances.groupby("feature").importance.sum()
     assert len(importances) == 12 and totals.idxmax() == "strong" and totals["gappy"] > 0 == totals["empty"]
     for fold, rows in importances.groupby("fold"):
-        assert rows.importance.sum() == sum(len(tree.log_odds) - 1 for tree in result.models[fold].trees)
+        assert rows.importance.sum() == sum(len(set(leaves)) - 1 for leaves in result.models[fold].trees.log_odds)
 
 
 def test_unlabelled_rows_get_the_mean_of_all_models(result):

@@ -1,26 +1,36 @@
 """The modelling jobs end to end on the sample tables, with few trees."""
 
+import inspect
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pandas as pd
 import pytest
 from pytest import approx
 
+from riskloom.jobs import find_jobs
 from riskloom.model.settings import BoostingSettings
+from riskloom.plans.check_sql import check_sql
 from riskloom.plans.features.applications import EXTERNAL_SCORE_FEATURES
 from riskloom.plans.features.matrix import FeatureEncoding, build_feature_matrix
+from riskloom.plans.maintenance.scores import rescore_after_updates
 from riskloom.plans.modelling import experiments, scoring, validation
-from riskloom.plans.modelling.full_run import full_model_run
-from riskloom.plans.modelling.publishing import score_tag
+from riskloom.plans.modelling.full_run import converged_model_run, full_model_run
+from riskloom.plans.modelling.publishing import PredictionFiles, score_tag
+from riskloom.plans.modelling.stored_matrix import stored_matrix_training, train_on_matrix
+from riskloom.plans.quality.selection import matrix_correlation_pruning
 from riskloom.sources.catalog import Sources
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.workspace import checkpoint
+from riskloom.sources.workspace import checkpoint, shared_folder
+from tests.awkward_tables import awkward_tables
 from tests.brute_force import pairwise_auc
-from tests.building import rows_of
-from tests.comparing import data_folder
+from tests.building import rows_of, write_tables
+from tests.comparing import assert_same_rows, data_folder, duckdb_over
+from tests.stopping import stopped_before_commit
 
 FEW_TREES = BoostingSettings(max_rounds=2)
+RUN_TIME = datetime(2030, 1, 2, 3, 4)
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +65,7 @@ def test_auc_in_file_names(auc, tag):
 
 
 def test_full_run_writes_predictions_and_reports(spark, folder, tmp_path):
-    result = full_model_run(spark, folder, tmp_path, run_time=datetime(2030, 1, 2, 3, 4)).toPandas()
+    result = full_model_run(spark, folder, tmp_path, settings=BoostingSettings(10), run_time=RUN_TIME).toPandas()
     train, test = (result[result.origin == origin].sort_values("sk_id_curr") for origin in ("train", "test"))
     assert (list(train.sk_id_curr), list(test.sk_id_curr)) == (valid_ids(folder, "train"), valid_ids(folder, "test"))
     assert result.prediction.between(0, 1).all() and test[["target", "fold"]].isna().all(axis=None)
@@ -78,11 +88,83 @@ def test_full_run_writes_predictions_and_reports(spark, folder, tmp_path):
 
 def test_debug_run_cuts_the_sources_and_writes_nothing(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("riskloom.plans.modelling.full_run.DEBUG_ROWS", 60)
-    result = full_model_run(spark, awkward_dir, tmp_path, folds=3, stratified=True, debug=True, settings=FEW_TREES)
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    tables_before = set(scratch.glob("riskloom/*/*"))
+    options = {"folds": 3, "stratified": True, "debug": True, "infer_schemas": True, "settings": FEW_TREES}
+    result = full_model_run(spark, awkward_dir, tmp_path, **options)
     train = result.where("origin = 'train'").collect()
     assert sorted(row.sk_id_curr for row in train) == [key for key in valid_ids(awkward_dir, "train") if key < 52]
     assert {row.fold for row in train} == {1, 2, 3}
-    assert not list(tmp_path.iterdir())
+    assert not list(tmp_path.iterdir()) and set(scratch.glob("riskloom/*/*")) == tables_before
+
+
+def test_jobs_train_to_convergence_unless_told_otherwise():
+    defaults = {inspect.signature(job).parameters.get("settings") for job in find_jobs().values()} - {None}
+    assert {(own.default.max_rounds, own.default.patience) for own in defaults} == {(10_000, 100)}
+
+
+def test_patience_ends_a_run_on_chosen_inputs(spark, folder, tmp_path):
+    hasty = BoostingSettings(learning_rate=0.5, patience=3)
+    pooled, *folds = rows_of(converged_model_run(spark, folder, tmp_path, settings=hasty))
+    curves, importances = Outputs(spark, next(tmp_path.glob("*_reports"))).read_all(["learning_curves", "importances"]).values()
+    curves, features = curves.toPandas(), set(importances.toPandas().feature)
+    assert pooled[:6] == (0, len(valid_ids(folder, "train")), len(features), None, None, None) and pooled[6] > 0.6
+    for fold, _, _, best, stop, train_auc, valid_auc in folds:
+        curve = curves[curves.fold == fold].set_index("round_no").sort_index()
+        assert (best, stop) == (curve.valid_auc.idxmax(), len(curve)) and stop == best + 3
+        assert [train_auc, valid_auc] == approx(list(curve.loc[best, ["train_auc", "valid_auc"]]))
+    assert {"cc_sk_dpd_var", "apartments_avg"} <= features
+    assert features.isdisjoint(["cc_bal_avg_dpd", "apartments_mode", "totalarea_mode", "amt_goods_price"])
+
+
+def test_a_retry_writes_only_the_missing_file(spark, tmp_path):
+    rows = spark.range(3).selectExpr("id AS sk_id_curr", "1 AS target", "0.5D AS prediction")
+    files = PredictionFiles(str(tmp_path), RUN_TIME, 0.5, 5)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        files.write(rows, rows.selectExpr("sk_id_curr", "double(raise_error('stopped on purpose')) AS prediction"))
+    files.write(rows, rows)
+    assert files.read_back(spark).count() == 6
+
+
+def test_any_stored_table_can_be_trained_on(spark, tmp_path):
+    columns = ["id AS sk_id_curr", "if(id < 300, int(sin(id) > 0.5), NULL) AS target", "sin(id) AS x", "int(NULL) AS gap"]
+    spark.range(320).selectExpr(*columns, "'text' AS note", "id AS index", "id AS sk_id_prev").write.parquet(f"{tmp_path}/own")
+    rows = train_on_matrix(spark, tmp_path, matrix_name="own", folds=3, settings=FEW_TREES).toPandas()
+    labelled = rows.dropna()
+    assert (len(rows), set(rows.n_features), Counter(labelled.fold)) == (320, {2}, {1: 100, 2: 100, 3: 100})
+    assert rows.prediction.notna().all() and pairwise_auc(*labelled[labelled.fold == 1][["target", "prediction"]].T.values) > 0.9
+
+
+def test_the_stored_matrix_has_exactly_the_features_that_pruning_keeps(spark, awkward_dir, tmp_path):
+    rows = stored_matrix_training(spark, awkward_dir, tmp_path, settings=FEW_TREES).toPandas()
+    kept = sorted(row.feature for row in matrix_correlation_pruning(spark, awkward_dir).where("kept").collect())
+    assert Outputs(spark, tmp_path).table("training_matrix").read().columns == ["origin", "sk_id_curr", "target", *kept]
+    assert list(rows) == ["origin", "sk_id_curr", "target", "fold", "n_features", "prediction"]
+    assert set(rows.n_features) == {len(kept)} and list(rows.fold.isna()) == list(rows.origin == "test")
+
+
+def test_rescoring_survives_a_stop_and_equals_a_matrix_of_the_merged_credits(spark, tmp_path):
+    tables, settings = awkward_tables(), BoostingSettings(8, learning_rate=0.3, max_depth=3, min_leaf_rows=3)
+    reports, output = tables["bureau_updates"], tmp_path / "out"
+    source = write_tables(tmp_path / "in", tables | {"bureau_updates": reports[:20]})
+    with stopped_before_commit("current_predictions", 1):
+        rescore_after_updates(spark, source, output, settings=settings)
+    write_tables(source, {"bureau_updates": reports[20:45]})
+    result = rescore_after_updates(spark, source, output).toPandas().set_index("sk_id_curr")
+
+    database = duckdb_over(source)
+    merged = database.sql(check_sql("bureau_upsert")).to_arrow_table().select(tables["bureau"].column_names)
+    model = scoring.RiskModel.load(spark, f"{output}/rescoring/model")
+    rebuilt = build_feature_matrix(Sources(spark, write_tables(tmp_path / "merged", tables | {"bureau": merged})), model.encoding)
+    rebuilt, stored = checkpoint(rebuilt), Outputs(spark, output).table("current_matrix", ["sk_id_curr", "origin"])
+    assert_same_rows(stored.read().toArrow(), rebuilt.toArrow())
+    for column, matrix in (("prediction", rebuilt), ("prediction_before", stored.read(1))):
+        assert result[column].to_dict() == approx(dict(model.score_matrix(matrix.where("origin = 'test'")).collect()))
+
+    reported = set(reports[:45]["sk_id_bureau"].to_pylist())
+    hit = {row["sk_id_curr"] for row in tables["bureau"].to_pylist() + merged.to_pylist() if row["sk_id_bureau"] in reported}
+    assert result.refreshed.to_dict() == {key: key in hit for key in valid_ids(source, "test")}
+    assert {row.sk_id_curr for row in stored.changed_keys(1).collect()} < set(stored.read().toPandas().sk_id_curr)
 
 
 def test_stratified_predictions_come_from_balanced_folds(spark, folder):
@@ -151,7 +233,7 @@ def test_a_loaded_model_equals_the_one_saved(spark, awkward_dir, tmp_path):
     model = scoring.RiskModel.fit(matrix.where("target IS NOT NULL"), encoding, BoostingSettings(3, min_leaf_rows=5))
     model.save(spark, tmp_path)
     loaded = scoring.RiskModel.load(spark, tmp_path)
-    assert (loaded.encoding, loaded.features) == (model.encoding, model.features)
+    assert (loaded.encoding, loaded.ensemble.to_document()) == (model.encoding, model.ensemble.to_document())
     assert rows_of(loaded.score_matrix(matrix)) == rows_of(model.score_matrix(matrix))
 
 

@@ -9,12 +9,12 @@ from pytest import approx
 
 from riskloom.plans.ingest.bureau_lines import csv_ingest
 from riskloom.plans.ingest.deliveries import load_source_files, scan_limit
-from riskloom.session import small_table
+from riskloom.session import run_together, small_table
 from riskloom.sources.catalog import Sources
-from riskloom.sources.csv_files import read_csv, write_csv
+from riskloom.sources.csv_files import MULTI_LINE_SETTING, read_csv, write_csv
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import SOURCE_SCHEMAS
-from riskloom.sources.workspace import materialize, shared_folder
+from riskloom.sources.workspace import materialize, scratch_scope, shared_folder
 from tests.awkward_tables import CSV_LINES, ODD_TEXT
 from tests.building import rows_of, write_tables
 from tests.comparing import assert_same_rows
@@ -37,8 +37,7 @@ def test_csv_columns_are_matched_by_name_and_extra_ones_inferred(spark, tmp_path
 
 
 @pytest.mark.parametrize("text", ['a "b", c', "a\nb"], ids=["one line", "two lines"])
-def test_a_large_csv_file_is_split_unless_a_record_spans_lines(spark, tmp_path, monkeypatch, text):
-    monkeypatch.setattr("riskloom.sources.csv_files.MAX_BYTES_PER_TASK", 2000)
+def test_a_csv_file_is_split_unless_a_record_spans_lines(spark, tmp_path, text):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     rows = [(number, text) for number in range(1000)]
@@ -49,6 +48,17 @@ def test_a_large_csv_file_is_split_unless_a_record_spans_lines(spark, tmp_path,
     assert (loaded.rdd.getNumPartitions() > 1) == ("\n" not in text)
 
 
+@pytest.mark.parametrize("stated", [False, True])
+def test_a_csv_file_parses_alike_at_every_size(spark, tmp_path, stated):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    if stated:
+        session.conf.set(MULTI_LINE_SETTING, "false")
+    for copies in (1, 500):
+        (tmp_path / f"{copies}.csv").write_bytes(b"A,B\n" + b"1,x\r\n   \n2,y\n" * copies)
+        assert rows_of(read_csv(session, f"{tmp_path}/{copies}.csv")) == [(1, "x")] * copies + [(2, "y")] * copies
+
+
 def test_a_missing_column_or_table_is_named(spark, tmp_path):
     (tmp_path / "bureau_balance.csv").write_text("SK_ID_BUREAU,STATUS\n7,0\n")
     sources = Sources(spark, write_tables(tmp_path, {"bureau": pa.table({"sk_id_bureau": [1]})}))
@@ -104,6 +114,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(str(folder) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_what_was_made_inside_it(spark):
+    before = materialize(spark.range(1))
+    with scratch_scope(spark) as keep:
+        (inside,) = run_together(spark, [lambda: materialize(spark.range(2))])
+        kept = keep(inside)
+    assert (before.count(), kept.count()) == (1, 2)
+    assert not any(Path(path.removeprefix("file:")).exists() for path in inside.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

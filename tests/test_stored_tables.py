@@ -1,17 +1,21 @@
+import shutil
 import statistics
+from pathlib import Path
 
 import pytest
 from pytest import approx
 
-from riskloom.operators.incremental import merge_statistics, refresh_rollup
+from riskloom.operators.incremental import add_totals, merge_statistics, refresh_copy, refresh_rollup
 from riskloom.operators.rollup import roll_up
 from riskloom.plans.check_sql import check_sql
 from riskloom.plans.maintenance.cards import card_summary_monthly_merge
 from riskloom.plans.maintenance.credits import bureau_features_refresh, bureau_upsert
 from riskloom.session import small_table
 from riskloom.sources.stored_table import StoredTable
-from tests.building import rows_of
+from tests.awkward_tables import awkward_tables
+from tests.building import rows_of, write_tables
 from tests.comparing import assert_same_rows, duckdb_over
+from tests.measuring import measured_work
 from tests.stopping import stopped_before_commit
 
 
@@ -34,9 +38,9 @@ def test_replacing_leaves_earlier_readers_and_files_alone(spark, pairs, tmp_path
     assert (rows_of(reader), rows_of(StoredTable(spark, tmp_path).read())) == ([(1, "old")], [])
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 16])
-def test_upserts_overwrite_insert_and_delete(spark, pairs, tmp_path, snapshot_every):
-    table = StoredTable(spark, tmp_path, ["key"], snapshot_every)
+@pytest.mark.parametrize("merge_after", [2, 16])
+def test_upserts_overwrite_insert_and_delete(spark, pairs, tmp_path, merge_after):
+    table = StoredTable(spark, tmp_path, ["key"], merge_after)
     table.upsert(pairs((1, "a"), (2, "b"), (3, "c"), (None, "d")))
     table.upsert(pairs((1, None), (None, "e"), (4, "f")))
     table.upsert(pairs((4, "g")), scope=small_table(spark, [(2,), (3,), (4,)], "key int"))
@@ -46,6 +50,48 @@ def test_upserts_overwrite_insert_and_delete(spark, pairs, tmp_path, snapshot_ev
     assert set(rows_of(table.changed_keys(since=2))) == {(2,), (3,), (4,)}
 
 
+def test_a_write_after_expiry_is_read_back(spark, pairs, tmp_path):
+    table = StoredTable(spark, tmp_path, ["key"])
+    for value in "abc":
+        table.replace(pairs((1, value), (2, value)))
+    for folder in set(tmp_path.glob("0*")) - set(map(Path, table.live_folders())):
+        shutil.rmtree(folder)
+        (tmp_path / "_commits" / folder.name).unlink()
+    StoredTable(spark, tmp_path, ["key"]).upsert(pairs((2, "d")))
+    reopened = StoredTable(spark, tmp_path, ["key"])
+    assert (reopened.version, rows_of(reopened.read())) == (4, [(1, "c"), (2, "d")])
+    assert reopened.changed_keys(since=1) is None
+
+
+def test_plain_spark_reads_a_delivery_and_an_export(spark, pairs, tmp_path):
+    plain, keyed = StoredTable(spark, tmp_path / "plain"), StoredTable(spark, tmp_path / "keyed", ["key"])
+    for value in "ab":
+        plain.replace(pairs((1, value)))
+        keyed.upsert(pairs((1, value)))
+    keyed.export(tmp_path / "copy")
+    for path in (*plain.live_folders(), f"{tmp_path}/copy"):
+        assert rows_of(spark.read.parquet(path)) == [(1, "b")]
+
+
+def test_small_batches_neither_read_nor_shuffle_nor_rewrite_the_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = StoredTable(session, tmp_path / "totals", ["id"], merge_after=3)
+    doubled = StoredTable(session, tmp_path / "doubled", ["id"])
+
+    def add(first, end, batch):
+        add_totals(table, session.range(first, end).selectExpr("id", "1L AS n"), batch)
+        refresh_rollup(table, doubled, lambda rows: rows.selectExpr("id", "2 * n AS n"))
+
+    add(0, 1_000_000, "opening")
+    for number in range(3):
+        with measured_work(session) as work:
+            add(7, 8, f"small-{number}")
+        assert work["read"] < 100_000 and work["shuffled"] < 100 and work["written"] < 100
+    add(5, 2005, "large")
+    assert rows_of(doubled.read().groupBy("n").count()) == [(2, 998_000), (4, 1999), (10, 1)]
+
+
 def test_a_stopped_write_is_invisible(spark, pairs, tmp_path):
     with stopped_before_commit("table"):
         StoredTable(spark, tmp_path / "table").replace(pairs((1, "a")))
@@ -55,9 +101,11 @@ def test_a_stopped_write_is_invisible(spark, pairs, tmp_path):
 
 def test_a_refresh_recomputes_only_the_groups_that_changed(spark, pairs, tmp_path):
     detail, rollup = StoredTable(spark, tmp_path / "detail", ["key"]), StoredTable(spark, tmp_path / "sum", ["value"])
+    by_value = StoredTable(spark, tmp_path / "by_value", ["value", "key"])
 
     def refresh(run):
-        refresh_rollup(detail, rollup, lambda rows: roll_up(rows, ["value"], {"n": "count(1)", "run": str(run)}))
+        refresh_copy([detail], by_value, lambda rows: rows)
+        refresh_rollup(by_value, rollup, lambda rows: roll_up(rows, ["value"], {"n": "count(1)", "run": str(run)}))
         return rows_of(rollup.read())
 
     detail.upsert(pairs((1, "left"), (2, "joined"), (3, "untouched")))
@@ -93,3 +141,28 @@ def test_maintenance_survives_a_stop_and_a_rerun(spark, awkward_dir, tmp_path, j
         job(spark, awkward_dir, tmp_path)
     for _ in range(2):
         assert_same_rows(job(spark, awkward_dir, tmp_path).toArrow(), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "names"),
+    [
+        (card_summary_monthly_merge, ["credit_card_balance"]),
+        (bureau_features_refresh, ["bureau", "bureau_balance", "bureau_updates"]),
+    ],
+)
+def test_maintenance_follows_new_files_and_a_rewritten_source(spark, tmp_path, job, names):
+    def run_and_check(folder):
+        expected = duckdb_over(folder).sql(check_sql(job.__name__)).to_arrow_table()
+        assert_same_rows(job(spark, folder, tmp_path / "out").toArrow(), expected)
+
+    tables = {name: awkward_tables()[name] for name in names}
+    run_and_check(write_tables(tmp_path / "in", {name: table[:120] for name, table in tables.items()}))
+    run_and_check(write_tables(tmp_path / "in", {name: table[120:] for name, table in tables.items()}))
+    shortened = {name: table[50:] if name.endswith("balance") else table for name, table in tables.items()}
+    run_and_check(write_tables(tmp_path / "rewritten", shortened))
+
+
+def test_a_named_delivery_is_merged_once(spark, awkward_dir, tmp_path):
+    for name in ("march", "april", "march"):
+        summary = card_summary_monthly_merge(spark, awkward_dir, tmp_path, delivery_id=name)
+    assert summary.groupBy().sum("cc_count").first()[0] == 2 * awkward_tables()["credit_card_balance"].num_rows

@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -14,12 +15,13 @@ from riskloom.plans.features.categories import category_vocabulary
 from riskloom.plans.features.loans import pos_features
 from riskloom.plans.modelling.scoring import score_applications
 from riskloom.sources.outputs import Outputs
+from riskloom.sources.workspace import shared_folder
 from riskloom.streaming.applications import stream_application_scoring
 from riskloom.streaming.bureau import stream_csv_ingest
 from riskloom.streaming.histories import stream_pos_features
 from riskloom.streaming.runner import Pace
 from tests.awkward_tables import awkward_tables
-from tests.building import rows_of, write_tables
+from tests.building import rows_of, source_table, write_tables
 from tests.comparing import assert_same_rows, duckdb_over
 from tests.stopping import stopped_before_commit
 
@@ -80,6 +82,23 @@ def test_application_features_resume_without_doubling(spark, tmp_path):
     assert_same_rows(result.toArrow(), duckdb_over(source).sql(check_sql(name)).to_arrow_table())
 
 
+def test_a_stream_takes_thousands_of_categories_and_leaves_no_scratch_per_batch(spark, tmp_path):
+    def applications(name, ids):
+        fields = ({"sk_id_curr": i, "organization_type": f"o{i % 6000}", "occupation_type": f"j{i}"} for i in ids)
+        return {name: source_table(name, ({**own, "amt_income_total": 2.0 * own["sk_id_curr"]} for own in fields))}
+
+    def run(ids):
+        write_tables(source, applications("application_test", ids))
+        result = find_jobs()["stream_application_features"](spark, source, tmp_path / "out")
+        scratch = Path(shared_folder(spark).removeprefix("file:"), "riskloom")
+        return rows_of(result.select("organization_code", "inc_by_org")), set(scratch.glob("*/*"))
+
+    histories = {name: awkward_tables()[name] for name in ("bureau", "installments_payments")}
+    source = write_tables(tmp_path / "in", histories | applications("application_train", range(6000)))
+    _, scratch_before = run([6001])
+    assert run([11_999]) == ([(1, 2.0), (5999, 11_998.0)], scratch_before)
+
+
 def test_scoring_resumes_with_the_first_model_and_matches_batch_scores(spark, tmp_path):
     source, output = str(tmp_path / "in"), tmp_path / "out"
     deliver = deliveries(source, "application_test")
