@@ -113,7 +113,8 @@ class Booster:
 
     def model(self, fold: int) -> BoostedTrees:
         """Return one fold's model with all rounds so far."""
-        return BoostedTrees(self._table.features, self._bases[fold], self._bins.in_values(self._trees[fold][: self.rounds]))
+        trees = self._bins.in_values(self._trees[fold][: self.rounds])
+        return BoostedTrees(self._table.features, self._bases[fold], trees)
 
     def _since(self, first: int, folds: Iterable[int]) -> dict[int, Trees]:
         return {fold: self._trees[fold][first : self.rounds] for fold in folds}

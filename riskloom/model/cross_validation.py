@@ -110,7 +110,7 @@ def run_cross_validation(
             count = min(max(needed - booster.rounds, ROUNDS_PER_SPAN // 4, 1), ROUNDS_PER_SPAN)
             count = min(count, settings.max_rounds - booster.rounds)
             staged = booster.grow(count, open_folds, with_training_rows=with_training_auc)
-            span = project(staged_auc(staged, "stages", "label", [FOLD, "held_out"], first), [FOLD, "held_out", ROUND, "auc"])
+            span = staged_auc(staged, "stages", "label", [FOLD, "held_out"], first).drop("n_positive", "n_negative")
             points += collect_bounded(span, 2 * count * len(open_folds), "points of learning curves")
 
             measured = small_table(spark, points, _CURVE)

@@ -30,7 +30,9 @@ def leaf_value(sums: np.ndarray, settings: BoostingSettings) -> float:
     return -settings.learning_rate * _pull(sums, settings) / _resistance(sums, settings)
 
 
-def best_split(histogram: np.ndarray, starts: np.ndarray, allowed: np.ndarray, settings: BoostingSettings) -> Split | None:
+def best_split(
+    histogram: np.ndarray, starts: np.ndarray, allowed: np.ndarray, settings: BoostingSettings
+) -> Split | None:
     """Return the best split on an ``allowed`` feature, or None if none gains enough. The first of equals wins.
 
     Missing values are tried on either side of every border, and on their own against all others.

@@ -55,7 +55,8 @@ def refresh_columns(block: StoredTable, wide: StoredTable, columns: Sequence[str
     """
 
     def updated(rows: DataFrame, fresh: DataFrame) -> DataFrame:
-        return project(attach_features(rows.drop(*columns), [project(fresh, block.keys, columns)], *block.keys), rows.columns)
+        joined = attach_features(rows.drop(*columns), [project(fresh, block.keys, columns)], *block.keys)
+        return project(joined, rows.columns)
 
     with _changes([block], wide, block.keys) as (batch, _, keys):
         if keys is not None:
@@ -65,7 +66,12 @@ def refresh_columns(block: StoredTable, wide: StoredTable, columns: Sequence[str
 
 
 def add_totals(
-    table: StoredTable, totals: DataFrame, batch: str, *, extremes: Mapping[str, str] | None = None, afresh: bool = False
+    table: StoredTable,
+    totals: DataFrame,
+    batch: str,
+    *,
+    extremes: Mapping[str, str] | None = None,
+    afresh: bool = False,
 ) -> None:
     """Add one batch's counts and sums, one row per key, to those stored. A known batch is skipped.
 
@@ -102,7 +108,7 @@ def _changes(
     The name is None if it is level already. The changes are None then too, and if anything may have changed.
     """
     batch = "-".join(str(table.version) for table in originals)
-    reflected = [int(version) for version in follower.batches[-1].split("-")] if follower.batches else [0] * len(originals)
+    reflected = list(map(int, follower.batches[-1].split("-"))) if follower.batches else [0] * len(originals)
     if batch in follower.batches:
         yield None, reflected, None
         return
@@ -115,7 +121,9 @@ def _changes(
 def _matching(table: StoredTable, keys: DataFrame, version: int | None = None) -> DataFrame:
     """Return the rows under ``keys``. Where those are only part of the table's own, one of them may be hot."""
     rows = table.rows_for(keys, version)
-    return rows.join(keys, table.keys, "left_semi") if keys.columns == table.keys else keep_matching(rows, keys, keys.columns)
+    if keys.columns == table.keys:
+        return rows.join(keys, table.keys, "left_semi")
+    return keep_matching(rows, keys, keys.columns)
 
 
 def _merge(table: StoredTable, summary: DataFrame, merged: dict[str, str], batch: str, afresh: bool) -> None:

@@ -73,7 +73,8 @@ def read_vocabulary(spark: SparkSession, vocabulary_dir: str, *, with_headline:
     folder, names = Outputs(spark, vocabulary_dir), [APPLICATION, *HISTORY_TABLES]
     order, stored = folder.read_document(_STORED_ORDER), folder.table(_STORED_VOCABULARY).read()
     found: Vocabulary = {name: {column: [] for column in order["columns"].get(name, [])} for name in names}
-    for entry in collect_bounded(stored.where("category IS NOT NULL"), len(names) * max_categories(spark), "categories"):
+    limit = len(names) * max_categories(spark)
+    for entry in collect_bounded(stored.where("category IS NOT NULL"), limit, "categories"):
         found[entry.table_name][entry.column_name].append(entry.category)
     standing = HEADLINE_CATEGORIES if with_headline else {}
     vocabulary = {name: merge_categories(found[name], standing.get(name, {})) for name in names}

@@ -1,5 +1,7 @@
 """The feature matrix with the columns that a model was trained on, whatever categories arrive later."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.categories import indicators
@@ -38,9 +40,10 @@ def store_training_vocabulary(sources: Sources, outputs: Outputs) -> DataFrame:
     """Store the categories of the valid labelled applications and of those applicants' histories."""
     train, histories = valid_applications(sources.table("application_train")), sources.tables(HISTORY_TABLES)
     owners = dict.fromkeys(histories, (train, [APPLICANT]))
-    owners["bureau_balance"] = (keep_matching(project(histories["bureau"], [CREDIT, APPLICANT]), train, [APPLICANT]), [CREDIT])
+    credits = keep_matching(project(histories["bureau"], [CREDIT, APPLICANT]), train, [APPLICANT])
+    owners["bureau_balance"] = (credits, [CREDIT])
     names = [name for name, table in histories.items() if string_columns(table)]
-    own = run_together(sources.spark, [lambda name=name: keep_matching(histories[name], *owners[name]) for name in names])
+    own = run_together(sources.spark, [partial(keep_matching, histories[name], *owners[name]) for name in names])
     return store_vocabulary({APPLICATION: train, **dict(zip(names, own, strict=True))}, outputs)
 
 

@@ -47,7 +47,8 @@ def open_credits(sources: Sources, outputs: Outputs) -> StoredTable:
         if credits.version:
             reported = credits.rows_for(rows).where("update_id IS NOT NULL")
             standing = reported.drop(_FIRST_OWNER).join(project(rows, [CREDIT, _FIRST_OWNER]), CREDIT)
-            rows = rows.join(reported, CREDIT, "left_anti").unionByName(with_columns(standing, {"outcome": "'updated'"}))
+            standing = with_columns(standing, {"outcome": "'updated'"})
+            rows = rows.join(reported, CREDIT, "left_anti").unionByName(standing)
         credits.upsert(rows, delivery.name)
     return credits
 
@@ -116,7 +117,8 @@ class StoredBureauFeatures:
 
     def _summarise(self, rows: DataFrame) -> DataFrame:
         owned = rows.where(f"owner = {APPLICANT}")
-        features = roll_up(owned, [APPLICANT], applicant_statistics(), applicant_shares(self._vocabulary, with_null=True))
+        shares = applicant_shares(self._vocabulary, with_null=True)
+        features = roll_up(owned, [APPLICANT], applicant_statistics(), shares)
         return attach_features(features, [roll_up(rows, [APPLICANT], _IS_REFRESHED)], APPLICANT)
 
 

@@ -1,4 +1,4 @@
 """Training, comparing, saving and applying the risk model.
 
-Every job takes ``settings``. By default a fold trains until 100 rounds bring no better held-out AUC, or to round 10,000.
+Every job takes ``settings``. By default a fold trains until 100 rounds bring no better held-out AUC, 10,000 at most.
 """

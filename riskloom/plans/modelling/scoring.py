@@ -63,7 +63,11 @@ class RiskModel:
 
 
 def saved_model_scoring(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, settings: BoostingSettings = BoostingSettings()
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Fit on all labelled applications, save the model under ``model``, and score the rest from that copy."""
     sources = Sources(spark, source_dir)

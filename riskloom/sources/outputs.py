@@ -43,7 +43,7 @@ class Outputs:
         return self.table(name).version > 0
 
     def deliver(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        """Replace the table ``name`` with ``rows``, log where plain Parquet readers find it, and return it as stored."""
+        """Replace the table ``name`` with ``rows``, log where its plain Parquet lies, and return it as stored."""
         if self._dry_run:
             return rows
         table = self.table(name, keys)

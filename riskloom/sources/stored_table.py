@@ -79,7 +79,7 @@ class StoredTable:
         return [commit.batch for commit in self._commits if commit.batch]
 
     def live_folders(self) -> list[str]:
-        """Return the folders that the current version consists of. Without upserts they are its rows, as plain Parquet."""
+        """Return the folders of the current version. Without upserts they hold just its rows, as plain Parquet."""
         return [self._folder(commit).path for commit in self._live_commits(self.version)]
 
     def export(self, path: str) -> None:
@@ -136,7 +136,8 @@ class StoredTable:
             values = ", ".join(literal(value) for value, _ in listed if value is not None) or "NULL"
             condition = f"{key} IN ({values}) OR {any(value is None for value, _ in listed)} AND {key} IS NULL"
         else:
-            touched = {size: {row[0] for row in wanted.select(F.pmod(F.hash(key), size)).distinct().collect()} for size in sizes}
+            buckets = {size: wanted.select(F.pmod(F.hash(key), size)).distinct().collect() for size in sizes}
+            touched = {size: {bucket for (bucket,) in rows} for size, rows in buckets.items()}
             condition = "true"
 
         def load(commits: Sequence[_Commit], fields: StructType) -> DataFrame:

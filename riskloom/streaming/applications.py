@@ -38,7 +38,8 @@ def stream_application_features(
     fitted = Outputs(spark, outputs.child("fitted_for_features"))
     if not fitted.has(_EMPLOYERS):
         _fit_for_features(sources, fitted)
-    employers, summaries = fitted.table(_EMPLOYERS, [_EMPLOYER]), [fitted.table(name, [APPLICANT]) for name in _SUMMARIES]
+    employers = fitted.table(_EMPLOYERS, [_EMPLOYER])
+    summaries = [fitted.table(name, [APPLICANT]) for name in _SUMMARIES]
     own_features = {
         "organization_code": f"coalesce(code, {UNKNOWN_CODE})",
         "inc_by_org": "income",
@@ -47,7 +48,8 @@ def stream_application_features(
     }
 
     def describe(batch: DataFrame) -> DataFrame:
-        rows = project(lookup(valid_applications(batch), employers.rows_for(batch), [_EMPLOYER]), [APPLICANT], own_features)
+        rows = lookup(valid_applications(batch), employers.rows_for(batch), [_EMPLOYER])
+        rows = project(rows, [APPLICANT], own_features)
         return attach_features(rows, [summary.rows_for(batch) for summary in summaries], APPLICANT)
 
     arriving = project(sources.stream("application_test", pace.files_per_batch), _FEATURE_INPUTS)
@@ -75,7 +77,8 @@ def stream_application_scoring(
         blocks = fitted.deliver_all(build_history_blocks(sources, encoding.histories), [APPLICANT])
         RiskModel.fit(assemble_matrix(train, blocks, encoding), encoding, settings).save(spark, model_dir)
 
-    model, history = RiskModel.load(spark, model_dir), {name: fitted.table(name, [APPLICANT]) for name in HISTORY_BLOCKS}
+    model = RiskModel.load(spark, model_dir)
+    history = {name: fitted.table(name, [APPLICANT]) for name in HISTORY_BLOCKS}
 
     def score(batch: DataFrame) -> DataFrame:
         return model.score(batch, {name: block.rows_for(batch) for name, block in history.items()})

@@ -74,7 +74,8 @@ def test_the_card_summary_covers_every_status(spark, awkward_dir, tmp_path):
     card_summary(spark, awkward_dir, tmp_path)
     stored = Outputs(spark, tmp_path).table("card_summary").read().toPandas().sort_values("sk_id_curr")
     statements = pd.read_parquet(f"{awkward_dir}/credit_card_balance.parquet")
-    expected = dummies(statements, "name_contract_status").groupby(statements.sk_id_curr).agg(["max", "mean", "sum", "var"])
+    per_applicant = dummies(statements, "name_contract_status").groupby(statements.sk_id_curr)
+    expected = per_applicant.agg(["max", "mean", "sum", "var"])
     columns = [f"cc_name_contract_status_{label}_{statistic}" for label, statistic in expected]
     assert stored[columns].to_numpy() == approx(expected.to_numpy(), nan_ok=True)
 
@@ -85,8 +86,9 @@ def test_null_columns_can_be_switched_and_a_debug_run_delivers_nothing(spark, aw
     assert cut.groupBy().sum("pos_count").first()[0] == 25 and not any("_nan" in name for name in cut.columns)
     assert not list(tmp_path.iterdir())
 
-    swapped = build_feature_matrix(Sources(spark, awkward_dir), options=MatrixOptions(null_columns=("application", "card_behaviour")))
-    fields = ["name_contract_type", "income_type", "occupation_type", "organization_type", "cc_bal_name_contract_status"]
+    options = MatrixOptions(null_columns=("application", "card_behaviour"))
+    swapped = build_feature_matrix(Sources(spark, awkward_dir), options=options)
+    fields = "name_contract_type income_type occupation_type organization_type cc_bal_name_contract_status".split()
     assert [name for name in swapped.columns if re.search("_nan(_mean)*$", name)] == [f"{name}_nan" for name in fields]
 
 
@@ -97,14 +99,15 @@ def test_drift_equals_a_comparison_of_both_distributions_at_every_value(spark, a
         train, test = (matrix[feature][matrix.origin == origin].astype(float) for origin in ("train", "test"))
         expected = [figure for own in (train, test) for figure in (own.count(), own.isna().sum(), own.mean())]
         train, test = train.dropna().round(6), test.dropna().round(6)
-        gaps = pd.Series([abs((train <= value).mean() - (test <= value).mean()) for value in {*train, *test}], dtype=float)
+        gaps = pd.Series([abs((train <= at).mean() - (test <= at).mean()) for at in {*train, *test}], dtype=float)
         assert list(pd.Series(figures, dtype=float)) == approx([*expected, gaps.max()], nan_ok=True, abs=1e-9), feature
 
 
 def test_a_training_vocabulary_gives_unseen_categories_no_column(spark, tmp_path, matrix):
     tables = awkward_tables()
     train = tables["application_train"].to_pandas().query("code_gender != 'XNA'")
-    for name, field in [("application_test", "income_type"), ("application_test", "flag_own_car"), ("bureau", "credit_type")]:
+    changed = [("application_test", "income_type"), ("application_test", "flag_own_car"), ("bureau", "credit_type")]
+    for name, field in changed:
         rows = [row | {field: "Unseen"} if row["sk_id_curr"] > 90 else row for row in tables[name].to_pylist()]
         tables[name] = source_table(name, rows)
     result = feature_matrix_from_vocabulary(spark, write_tables(tmp_path, tables)).toPandas()
@@ -116,14 +119,17 @@ def test_a_training_vocabulary_gives_unseen_categories_no_column(spark, tmp_path
     months = frames["bureau_balance"]
     known["bureau_balance"] = months[months.sk_id_bureau.isin(known["bureau"].sk_id_bureau)]
     known["application"] = train.drop(columns=["code_gender", "flag_own_car", "flag_own_realty"])
-    widths = [own.select_dtypes(object).nunique() + (name not in ("application", "credit_card_balance")) for name, own in known.items()]
+    without_null = ("application", "credit_card_balance")
+    widths = [own.select_dtypes(object).nunique() + (name not in without_null) for name, own in known.items()]
     assert set(result.n_category_columns) == {sum(map(sum, widths))}
 
     credits = frames["bureau"]
     covered = credits.credit_type.isin(known["bureau"].credit_type) | credits.credit_type.isna()
-    assert list(result.buro_credit_type_total) == approx(list(covered.groupby(credits.sk_id_curr).mean().reindex(applicants)), nan_ok=True)
+    coverage = covered.groupby(credits.sk_id_curr).mean().reindex(applicants)
+    assert list(result.buro_credit_type_total) == approx(list(coverage), nan_ok=True)
     assert list(result.buro_status_total.isna()) == list(whole.buro_status_nan_mean_mean.isna())
-    assert set(result.app_income_type_total[applicants > 90]) == {0} and set(result.flag_own_car[applicants > 90]) == {-1}
+    unseen = result[applicants > 90]
+    assert set(unseen.app_income_type_total) == {0} and set(unseen.flag_own_car) == {-1}
     same = [name for name in result if name in whole]
     pd.testing.assert_frame_equal(result.loc["train", same], whole.loc["train", same])
     assert len(result.columns) == 43 and len(same) == 28

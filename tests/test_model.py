@@ -93,13 +93,13 @@ def test_rare_gaps_are_separated_from_the_lowest_values(spark):
 def test_the_trees_ignore_how_the_rows_are_partitioned(spark, monkeypatch):
     monkeypatch.setattr("riskloom.model.boosting._MIN_VALUES_PER_TASK", 10)
     monkeypatch.setattr("riskloom.model.boosting._MERGE_FAN_IN", 3)
-    sampled = BoostingSettings(3, learning_rate=0.5, max_depth=3, row_fraction=0.7, min_leaf_rows=5, bin_sample_rows=200)
+    sampled = replace(SETTINGS, max_rounds=3, max_depth=3, row_fraction=0.7, min_leaf_rows=5, bin_sample_rows=200)
 
     def models(partitions):
         session = spark.newSession()
         session.conf.set("spark.sql.shuffle.partitions", partitions)
         session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-        matrix = session.range(600).selectExpr("id", "int(sin(id) > cos(7 * id)) AS label", "sin(id) x", "cos(7 * id) y")
+        matrix = session.range(600).selectExpr("id", "sin(id) AS x", "cos(7 * id) AS y", "int(x > y) AS label")
         table = TrainingTable.build(matrix, assign_folds(matrix, "id", 2), ["id"], "label")
         return [model.to_document() for model in run_cross_validation(table, 2, sampled).models.values()]
 

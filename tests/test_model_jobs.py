@@ -106,7 +106,8 @@ def test_jobs_train_to_convergence_unless_told_otherwise():
 def test_patience_ends_a_run_on_chosen_inputs(spark, folder, tmp_path):
     hasty = BoostingSettings(learning_rate=0.5, patience=3)
     pooled, *folds = rows_of(converged_model_run(spark, folder, tmp_path, settings=hasty))
-    curves, importances = Outputs(spark, next(tmp_path.glob("*_reports"))).read_all(["learning_curves", "importances"]).values()
+    reports = Outputs(spark, next(tmp_path.glob("*_reports")))
+    curves, importances = reports.read_all(["learning_curves", "importances"]).values()
     curves, features = curves.toPandas(), set(importances.toPandas().feature)
     assert pooled[:6] == (0, len(valid_ids(folder, "train")), len(features), None, None, None) and pooled[6] > 0.6
     for fold, _, _, best, stop, train_auc, valid_auc in folds:
@@ -127,12 +128,14 @@ def test_a_retry_writes_only_the_missing_file(spark, tmp_path):
 
 
 def test_any_stored_table_can_be_trained_on(spark, tmp_path):
-    columns = ["id AS sk_id_curr", "if(id < 300, int(sin(id) > 0.5), NULL) AS target", "sin(id) AS x", "int(NULL) AS gap"]
-    spark.range(320).selectExpr(*columns, "'text' AS note", "id AS index", "id AS sk_id_prev").write.parquet(f"{tmp_path}/own")
+    columns = ["id AS sk_id_curr", "sin(id) AS x", "if(id < 300, int(x > 0.5), NULL) AS target", "int(NULL) AS gap"]
+    not_features = ["'text' AS note", "id AS index", "id AS sk_id_prev"]
+    spark.range(320).selectExpr(*columns, *not_features).write.parquet(f"{tmp_path}/own")
     rows = train_on_matrix(spark, tmp_path, matrix_name="own", folds=3, settings=FEW_TREES).toPandas()
     labelled = rows.dropna()
     assert (len(rows), set(rows.n_features), Counter(labelled.fold)) == (320, {2}, {1: 100, 2: 100, 3: 100})
-    assert rows.prediction.notna().all() and pairwise_auc(*labelled[labelled.fold == 1][["target", "prediction"]].T.values) > 0.9
+    first = labelled[labelled.fold == 1]
+    assert rows.prediction.notna().all() and pairwise_auc(first.target, first.prediction) > 0.9
 
 
 def test_the_stored_matrix_has_exactly_the_features_that_pruning_keeps(spark, awkward_dir, tmp_path):
@@ -155,14 +158,16 @@ def test_rescoring_survives_a_stop_and_equals_a_matrix_of_the_merged_credits(spa
     database = duckdb_over(source)
     merged = database.sql(check_sql("bureau_upsert")).to_arrow_table().select(tables["bureau"].column_names)
     model = scoring.RiskModel.load(spark, f"{output}/rescoring/model")
-    rebuilt = build_feature_matrix(Sources(spark, write_tables(tmp_path / "merged", tables | {"bureau": merged})), model.encoding)
+    merged_sources = Sources(spark, write_tables(tmp_path / "merged", tables | {"bureau": merged}))
+    rebuilt = build_feature_matrix(merged_sources, model.encoding)
     rebuilt, stored = checkpoint(rebuilt), Outputs(spark, output).table("current_matrix", ["sk_id_curr", "origin"])
     assert_same_rows(stored.read().toArrow(), rebuilt.toArrow())
     for column, matrix in (("prediction", rebuilt), ("prediction_before", stored.read(1))):
         assert result[column].to_dict() == approx(dict(model.score_matrix(matrix.where("origin = 'test'")).collect()))
 
     reported = set(reports[:45]["sk_id_bureau"].to_pylist())
-    hit = {row["sk_id_curr"] for row in tables["bureau"].to_pylist() + merged.to_pylist() if row["sk_id_bureau"] in reported}
+    states = tables["bureau"].to_pylist() + merged.to_pylist()
+    hit = {row["sk_id_curr"] for row in states if row["sk_id_bureau"] in reported}
     assert result.refreshed.to_dict() == {key: key in hit for key in valid_ids(source, "test")}
     assert {row.sk_id_curr for row in stored.changed_keys(1).collect()} < set(stored.read().toPandas().sk_id_curr)
 
