@@ -43,5 +43,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Return whether every node that has a root has no other edge."""
-    ends = links.selectExpr("node", "true AS has_root").unionByName(links.selectExpr("root AS node", "false AS has_root"))
+    ends = links.selectExpr("inline(array(struct(node, true AS has_root), struct(root AS node, false AS has_root)))")
     return ends.groupBy("node").agg(F.expr("any(has_root) AND count(*) > 1").alias("open")).where("open").isEmpty()

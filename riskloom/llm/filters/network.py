@@ -68,7 +68,8 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 
 def _fit_weights(inputs: np.ndarray, labels: np.ndarray, training: Training) -> Network:
     random, (n_rows, n_inputs), units = np.random.default_rng(training.seed), inputs.shape, training.hidden_units
-    weights = [random.normal(0, (2 / n_inputs) ** 0.5, (n_inputs, units)), np.zeros(units), np.zeros(units), np.zeros(())]
+    hidden_weights = random.normal(0, (2 / n_inputs) ** 0.5, (n_inputs, units))
+    weights = [hidden_weights, np.zeros(units), np.zeros(units), np.zeros(())]
     if not n_rows:
         return Network(np.zeros(n_inputs), np.ones(n_inputs), *weights)
 
@@ -78,7 +79,8 @@ def _fit_weights(inputs: np.ndarray, labels: np.ndarray, training: Training) ->
         rows = random.integers(n_rows, size=training.batch_rows)
         batch = (inputs[rows] - centre) / scale + training.input_noise * random.standard_normal((len(rows), n_inputs))
         rate = training.learning_rate * (1 - step / training.steps)
-        for own, slope, mean, square in zip(weights, _slopes(weights, batch, labels[rows]), means, squares, strict=True):
+        slopes = _slopes(weights, batch, labels[rows])
+        for own, slope, mean, square in zip(weights, slopes, means, squares, strict=True):
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)

@@ -52,7 +52,7 @@ def fit_quality_model(
     label, every text scores 0.5.
     """
     word_vectors = indexing.fit(docs)
-    usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", F.col("label").cast("int")).distinct()
+    usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").selectExpr("doc_id", "int(label) label").distinct()
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_training_rows)
 
     vectors = docs.sparkSession.sparkContext.broadcast(word_vectors)

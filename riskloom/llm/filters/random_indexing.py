@@ -36,13 +36,15 @@ class RandomIndexing:
 
     def fit(self, docs: DataFrame) -> np.ndarray:
         """Return the word vectors of all texts in ``docs``: of unit length, less the direction that all share."""
-        partial_sums = docs.select(F.col("text").cast("binary")).mapInArrow(self._sum_contexts, "block long, sums binary")
+        texts = docs.select(F.col("text").cast("binary"))
+        partial_sums = texts.mapInArrow(self._sum_contexts, "block long, sums binary")
         # Two levels of merging, so that a merge reads few tasks' blocks however many tasks there are.
         by_lane = _add_blocks(partial_sums, (F.spark_partition_id() / _MERGE_TASKS).cast("int"))
         blocks = _add_blocks(by_lane, F.lit(0)).toArrow()
 
         contexts = np.zeros(((1 << self.row_bits) // _BLOCK_ROWS, _BLOCK_ROWS * self.dimensions), np.float32)
-        contexts[blocks["block"].to_numpy()] = Texts.of(blocks["sums"]).data.view(np.int64).reshape(-1, contexts.shape[1])
+        sums = Texts.of(blocks["sums"]).data.view(np.int64)
+        contexts[blocks["block"].to_numpy()] = sums.reshape(-1, contexts.shape[1])
         contexts = contexts.reshape(-1, self.dimensions)
         common = _unit(contexts.sum(axis=0))
         return _unit(contexts - np.outer(contexts @ common, common))

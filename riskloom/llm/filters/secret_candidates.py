@@ -47,7 +47,7 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SHORTEST_WORD, _LONGEST_WORD = 3, 20
 _NEIGHBOURS, _WORD_BUCKETS, _PATH_BUCKETS = 3, 32, 16
 _KINDS = str.maketrans(
-    {chr(c): "l" if chr(c).islower() else "u" if chr(c).isupper() else "d" if chr(c).isdigit() else "s" for c in range(128)}
+    {c: "l" if c.islower() else "u" if c.isupper() else "d" if c.isdigit() else "s" for c in map(chr, range(128))}
 )
 
 

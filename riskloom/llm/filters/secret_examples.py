@@ -16,14 +16,18 @@ _CREDENTIAL_NAMES = (
     "token secret password passwd pwd api_key apiKey access_token accessKey auth_token client_secret secret_key "
     "private_key db_password signing_key credentials"
 ).split()
-_HARMLESS_NAMES = "commit checksum sha256 sha1 md5 hash digest etag revision request_id trace_id uuid public_key".split()
+_HARMLESS_NAMES = (
+    "commit checksum sha256 sha1 md5 hash digest etag revision request_id trace_id uuid public_key"
+).split()
 # Common words of source code, which also complete the dictionary of a corpus of prose.
 CODE_WORDS = (
     "account client config context create data default environ error file format get handler header index item list "
     "load manager message name number object options path read request response result server service session set "
     "settings string type update user value write"
 ).split()
-_STAND_INS = "changeme your_api_key_here <your-token> ${SECRET_KEY} {{password}} REDACTED example-secret undefined".split()
+_STAND_INS = (
+    "changeme your_api_key_here <your-token> ${SECRET_KEY} {{password}} REDACTED example-secret undefined"
+).split()
 _PATHS = (
     "src/app.py config/prod.env deploy/settings.yaml tests/test_client.py docs/guide.md lib/index.js package.lock "
     "examples/demo.sh web forum crawl notes.txt"
@@ -68,7 +72,8 @@ class _Writer:
         pick = self.random.choice
         prefix, alphabet, length = pick(_SERVICE_TOKENS)
         service_token = prefix + self._drawn(alphabet, length)
-        web_token = ".".join(start + self._drawn(_ALPHANUMERIC + "-_", pick([33, 43, 70])) for start in ("eyJ", "eyJ", ""))
+        web_parts = [start + self._drawn(_ALPHANUMERIC + "-_", pick([33, 43, 70])) for start in ("eyJ", "eyJ", "")]
+        web_token = ".".join(web_parts)
         password = self._drawn(_ALPHANUMERIC + string.digits + "!#$%*", self.random.randint(8, 20))
         chosen_password = self._word().capitalize() + self._drawn(string.digits, pick([1, 2, 4])) + pick(["", "!", "#"])
         key_body = "\n".join(self._drawn(_ALPHANUMERIC + "+/", 64) for _ in range(self.random.randint(1, 25)))
@@ -102,7 +107,8 @@ class _Writer:
         stand_in = pick([*_STAND_INS, pick("xX*0") * pick([8, 16, 32, 40]), string.ascii_lowercase, string.digits * 2])
         identifier = str(uuid.UUID(int=self.random.getrandbits(128), version=4))
         digits = pick("-./").join(self._drawn(string.digits, pick([2, 3, 4, 4, 16])) for _ in range(pick([1, 3, 4])))
-        address = pick([f"{words[0]}.{number}@{words[1]}.example", f"https://{words[0]}.example/{'/'.join(words)}/{number}"])
+        link = f"https://{words[0]}.example/{'/'.join(words)}/{number}"
+        address = pick([f"{words[0]}.{number}@{words[1]}.example", link])
         return pick(
             [
                 *[self._assigned(_HARMLESS_NAMES, self._random_string())] * 3,
@@ -123,7 +129,8 @@ class _Writer:
         return lead.format(self.random.choice([name, name, name.upper()])), value, tail
 
     def _random_string(self) -> str:
-        alphabet = self.random.choice([_HEX, _HEX, _HEX.upper(), _ALPHANUMERIC, _ALPHANUMERIC + "+/", _ALPHANUMERIC + "-_"])
+        wide = [_ALPHANUMERIC + extra for extra in ("", "+/", "-_")]
+        alphabet = self.random.choice([_HEX, _HEX, _HEX.upper(), *wide])
         return self._drawn(alphabet, self.random.choice([16, 20, 24, 32, 40, 48, 64, 88]))
 
     def _word(self) -> str:

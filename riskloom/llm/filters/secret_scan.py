@@ -64,7 +64,8 @@ def find_candidates(docs: DataFrame, path: Column | None = None) -> DataFrame:
                 if found:
                     rows, *details = map(pa.array, zip(*found, strict=True))
                     owners = batch.drop_columns("text").take(rows)
-                    yield pa.record_batch([*owners.columns, *details], [*owners.schema.names, "start", "end", *FINDING[1:]])
+                    names = [*owners.schema.names, "start", "end", *FINDING[1:]]
+                    yield pa.record_batch([*owners.columns, *details], names)
 
     source = F.lit("") if path is None else F.coalesce(path.cast("string"), F.lit(""))
     return docs.select(*document_key(), source.alias("path"), F.col("text").cast("binary")).mapInArrow(
@@ -109,7 +110,7 @@ def fit_secret_filter(
         schema = ", ".join([*(f"{name} string" for name in FINDING), "is_secret boolean"])
         labelled = small_table(docs.sparkSession, starter_findings(words, STARTER_FINDINGS), schema)
 
-    usable = labelled.select(*FINDING, F.col("is_secret").cast("double").alias("label")).dropna(subset="label").distinct()
+    usable = labelled.where("is_secret IS NOT NULL").selectExpr(*FINDING, "double(is_secret) AS label").distinct()
     order = [F.xxhash64(*usable.columns), *usable.columns]
     # A fixed layout, so that the same findings give the same forest on any cluster.
     sample = usable.orderBy(*order).limit(max_training_rows).repartition(_TRAINING_TASKS).sortWithinPartitions(*order)

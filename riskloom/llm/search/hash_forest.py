@@ -66,7 +66,8 @@ class HashForest:
 
     def _hash(self, units: np.ndarray) -> np.ndarray:
         units, values = units.astype(np.float32), 1 << np.arange(_HASH_BITS)[::-1]
-        return np.stack([(units @ planes > 0) @ values | tree << _HASH_BITS for tree, planes in enumerate(self._planes)])
+        strings = np.stack([(units @ planes > 0) @ values for planes in self._planes])
+        return strings | np.arange(len(strings))[:, None] << _HASH_BITS
 
     def _descend(self, strings: np.ndarray) -> np.ndarray:
         """Return the longest prefix that each string shares with a row: one of its two neighbours in the array."""
@@ -96,7 +97,9 @@ def nearest_by_cosine(
     return merge_finds(grid.search(rows, asked, grid.all_shards(), partial(_search, k=k, settings=settings)), k)
 
 
-def _search(shard: Vectors, block: Vectors, k: int, settings: ForestSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _search(
+    shard: Vectors, block: Vectors, k: int, settings: ForestSettings
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     (points, norms), (queries, query_norms) = _scaled(shard.matrix), _scaled(block.matrix)
     forest = HashForest(points / norms[:, None], settings)
     offers = forest.candidates(queries / query_norms[:, None], max(settings.hits_per_tree, k + 1))

@@ -46,11 +46,12 @@ class KdTree:
 
     def best(self, query: np.ndarray, k: int, without_id: int, bar: float = -math.inf) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids and scores of the ``k`` best rows that score ``bar`` or more, with ties to the smaller id."""
-        may_overflow = query.dtype.kind == "i" and self._extent * np.abs(query.astype(np.float64)).sum() >= _LONG.max / 2
+        largest_sum = self._extent * np.abs(query.astype(np.float64)).sum()
+        may_overflow = query.dtype.kind == "i" and largest_sum >= _LONG.max / 2
         products = _saturating_products if may_overflow else _products
         best_corner = np.concatenate([np.minimum(query, 0), np.maximum(query, 0)])
         # A bound and a score add up their terms in another order, which matters for doubles only.
-        rounding = 1e-12 * self._extent * np.abs(query).sum() if query.dtype.kind == "f" else 0
+        rounding = 1e-12 * largest_sum if query.dtype.kind == "f" else 0
 
         ids, scores = self._ids[:0], self._points[:0, 0]
         frontier = [(-math.inf, 1)]
@@ -85,7 +86,8 @@ def top_by_inner_product(
     Ties go to the smaller id. A query never finds the row with its own id, and finds all others if there are fewer
     than ``k``. ``tiles`` states the rules for odd rows.
     """
-    are_integers = all(isinstance(table.schema["embedding"].dataType.elementType, IntegralType) for table in (vectors, queries))
+    given_types = [table.schema["embedding"].dataType.elementType for table in (vectors, queries)]
+    are_integers = all(isinstance(given, IntegralType) for given in given_types)
     component_type = "long" if are_integers else "double"
     grid = Grid.of(vectors, queries, shard_rows, block_queries)
     rows, asked = (usable_vectors(table, component_type) for table in (vectors, queries))

@@ -46,7 +46,8 @@ Searcher = Callable[[Vectors, Vectors], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 def is_finite(vector: Column) -> Column:
     """Return whether a vector has components and all of them are finite numbers."""
-    return (F.size(vector) > 0) & F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < math.inf, F.lit(False)))
+    all_finite = F.forall(vector, lambda component: F.abs(component.cast("double")) < math.inf)
+    return F.coalesce((F.size(vector) > 0) & all_finite, F.lit(False))
 
 
 def usable_vectors(table: DataFrame, component_type: str) -> DataFrame:
@@ -76,7 +77,7 @@ class Grid:
         return F.sequence(F.lit(0), F.lit(self.n_shards - 1))
 
     def search(self, rows: DataFrame, queries: DataFrame, shards: Column, searcher: Searcher) -> DataFrame:
-        """Send each query to its array of ``shards``, and return ``query_id``, ``vec_id`` and ``score`` of all finds."""
+        """Send each query to its array of ``shards``. Return ``query_id``, ``vec_id`` and ``score`` of all finds."""
         score_type = rows.schema["embedding"].dataType.elementType.simpleString()
 
         def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:

@@ -37,7 +37,8 @@ class _MinTrees:
         self._levels = np.arange(self._width.bit_length())[:, None]
         nodes = np.concatenate([np.empty_like(leaves), leaves], axis=1)
         for size in self._width >> self._levels[1:, 0]:
-            nodes[:, size : 2 * size] = np.minimum(nodes[:, 2 * size : 4 * size : 2], nodes[:, 2 * size + 1 : 4 * size : 2])
+            children = nodes[:, 2 * size : 4 * size]
+            nodes[:, size : 2 * size] = np.minimum(children[:, ::2], children[:, 1::2])
         self._nodes = nodes.ravel()
 
     def minima(self, rows: np.ndarray) -> np.ndarray:

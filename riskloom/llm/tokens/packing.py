@@ -55,7 +55,7 @@ def place_pieces(
     """Add each piece's ``sequence_id`` and its ``offset`` there. Sequences are gapless and within ``capacity``.
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length``; its other columns are carried along. Equal lengths are
-    placed in the order of their ids. ``max_dead_ends`` bounds the search for a tighter packing, never the pieces placed.
+    placed in the order of their ids. ``max_dead_ends`` bounds the search for a tighter packing, not the pieces placed.
     """
     numbered = materialize(pieces.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("given")))
     n_shards = max(math.ceil(numbered.count() / shard_pieces), 1)

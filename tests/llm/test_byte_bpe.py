@@ -31,7 +31,12 @@ def library_encoder(ranks):
 def own_encoder(ranks):
     merger = PairMerger(ranks, *merge_table(ranks))
     cache = WordCache(lambda words: encode_words(words, ranks, merger))
-    return lambda texts: [np.frombuffer(ids, "<u4").tolist() for ids in cache.encode(Texts.join([t.encode() for t in texts]))]
+
+    def encode(texts):
+        packed = cache.encode(Texts.join([text.encode() for text in texts]))
+        return [np.frombuffer(ids, "<u4").tolist() for ids in packed]
+
+    return encode
 
 
 @pytest.fixture(scope="module")

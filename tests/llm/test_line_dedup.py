@@ -38,7 +38,8 @@ def test_suffix_and_lcp_arrays_equal_a_plain_sort(spark):
 
     ordered = sorted((own[pos:], doc_id, pos) for doc_id, own in enumerate(sequences) for pos in range(len(own)))
     suffixes = [suffix for suffix, _, _ in ordered]
-    assert rows_of(index.suffixes().select("rank", "doc_id", "pos")) == [(suffixes.index(s), d, p) for s, d, p in ordered]
+    ranked = [(suffixes.index(suffix), doc_id, pos) for suffix, doc_id, pos in ordered]
+    assert rows_of(index.suffixes().select("rank", "doc_id", "pos")) == ranked
     assert rows_of(index.lcp_array().drop("version")) == [
         (rank, len(commonprefix([suffix, suffixes[rank - 1]])) if rank else 0, doc_id, pos)
         for rank, (suffix, doc_id, pos) in enumerate(ordered)
@@ -48,7 +49,10 @@ def test_suffix_and_lcp_arrays_equal_a_plain_sort(spark):
 
 def test_maximal_runs_are_exact_when_intervals_span_many_blocks(spark):
     generator = random.Random(2)
-    noisy = [[generator.choice([item] * 12 + ["", prose(generator.random(), 1)]) for item in own] for own in repetitive_sequences(2)]
+    noisy = [
+        [generator.choice([item] * 12 + ["", prose(generator.random(), 1)]) for item in own]
+        for own in repetitive_sequences(2)
+    ]
     rows = list(enumerate(map("\n".join, noisy + noisy[:3])))
     found = repeated_line_runs(documents(spark, rows), block_slots=7)
     assert rows_of(found.select("doc_id", "start", "end")) == runs_by_comparing_all_starts(rows)

@@ -114,5 +114,5 @@ def test_empty_table(spark):
 def test_sample_documents(spark):
     expected = groups_by_comparing_all_pairs(stored_rows("documents", "doc_id", "text"), 4)
     result = near_dedup(spark, data_folder("sf0.01"))
-    assert result.dtypes == [("doc_id", "bigint"), ("n_shingles", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert result.schema.simpleString() == "struct<doc_id:bigint,n_shingles:bigint,component_id:bigint,kept:boolean>"
     assert rows_of(result) == expected

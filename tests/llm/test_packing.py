@@ -76,7 +76,7 @@ def test_cuts_places_and_sequences_over_several_shards(spark):
     tokens += [tokens[4], (None, [7, 7]), (-1, None)]
     rows = [(doc_id, None if ids is None else np.array(ids, "<u4").tobytes()) for doc_id, ids in tokens]
     docs = with_clashes(small_table(spark, rows, "doc_id long, packed binary"))
-    pieces = cut_into_pieces(docs, F.col("packed"), capacity=16, end_id=2).withColumns({"row": F.lit(5), "given": F.lit(6)})
+    pieces = cut_into_pieces(docs, F.col("packed"), capacity=16, end_id=2).selectExpr("*", "5 AS row", "6 AS given")
     placed = place_pieces(pieces, capacity=16, shard_pieces=100)
 
     expected = []

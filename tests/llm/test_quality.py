@@ -18,7 +18,8 @@ SMALL = RandomIndexing(row_bits=12)
 
 
 def scores(spark, model, texts):
-    return [score for _, score in rows_of(documents(spark, enumerate(texts)).select("doc_id", model.score(F.col("text"))))]
+    scored = documents(spark, enumerate(texts)).select("doc_id", model.score(F.col("text")))
+    return [score for _, score in rows_of(scored)]
 
 
 def test_words_in_like_contexts_get_like_vectors_however_the_rows_are_dealt(spark):
@@ -52,7 +53,8 @@ def test_odd_rows_and_a_bounded_sample(spark):
         return (" " if good else " ### ").join(generator.choices(vocabulary, k=count))
 
     rows = [(doc_id, text(doc_id % 2)) for doc_id in range(100)] + [(100, None), (101, ""), (None, text(True))]
-    marks = [(doc_id, doc_id % 2) for doc_id in range(100)] + [(0, 0), (100, 0), (101, None), (None, 1), (500, 1), (3, 7)]
+    marks = [(doc_id, doc_id % 2) for doc_id in range(100)]
+    marks += [(0, 0), (100, 0), (101, None), (None, 1), (500, 1), (3, 7)]
     labels = small_table(spark, marks, "doc_id long, label int")
     model = fit_quality_model(documents(spark, rows + rows[:5]), labels, SMALL, max_training_rows=70)
 

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.filters.secret_candidates import candidate_spans, dictionary_coverage
 from riskloom.llm.filters.secret_examples import starter_findings
-from riskloom.llm.filters.secret_scan import find_candidates, find_secrets, fit_secret_filter, frequent_words, mask_secrets
+from riskloom.llm.filters.secret_scan import (
+    find_candidates,
+    find_secrets,
+    fit_secret_filter,
+    frequent_words,
+    mask_secrets,
+)
 from riskloom.llm.queries import secret_scan
 from riskloom.session import small_table
 from tests.building import rows_of
@@ -44,10 +50,12 @@ def test_the_dictionary_counts_all_texts(spark):
 
 def test_the_forest_drops_what_the_patterns_cannot_tell_apart(spark, model):
     secrets = [f'api_key = "{HEX}"', f"see ghp_{MIXED} for access", f"mysql://app:{MIXED[:12]}@db.example/x"]
-    harmless = [f'commit = "{HEX}"', 'password = "xxxxxxxxxxxx"', "token = get_session_value()", "call createUserSessionManager2"]
+    harmless = [f'commit = "{HEX}"', 'password = "xxxxxxxxxxxx"']
+    harmless += ["token = get_session_value()", "call createUserSessionManager2"]
     docs = documents(spark, enumerate(secrets + harmless))
     assert find_candidates(docs).select("doc_id").distinct().count() == len(secrets + harmless)
-    assert rows_of(find_secrets(docs, model).select("doc_id", "value")) == [(0, HEX), (1, f"ghp_{MIXED}"), (2, MIXED[:12])]
+    found = rows_of(find_secrets(docs, model).select("doc_id", "value"))
+    assert found == [(0, HEX), (1, f"ghp_{MIXED}"), (2, MIXED[:12])]
 
 
 def test_accuracy_on_findings_that_the_forest_has_not_seen(spark, model):
@@ -65,7 +73,8 @@ def test_reviewed_findings_teach_paths_and_neighbours(spark):
     ]
     reviewed = small_table(spark, [*rows, rows[0], (None, None, None, None, None)], LABELLED)
     taught = fit_secret_filter(documents(spark, []), reviewed, max_training_rows=300)
-    texts = [(1, f"zork = {HEX[:32]}", "live/app"), (2, f"zork = {HEX[:32]}", "vendor/lib"), (3, f"quux = {HEX[:32]}", "live/app")]
+    places = [("zork", "live/app"), ("zork", "vendor/lib"), ("quux", "live/app")]
+    texts = [(doc_id, f"{name} = {HEX[:32]}", path) for doc_id, (name, path) in enumerate(places, start=1)]
     docs = small_table(spark, texts, "doc_id long, text string, source string")
     assert rows_of(find_secrets(docs, taught, F.col("source")).select("doc_id")) == [(1,)]
 

@@ -52,7 +52,8 @@ def test_exact_search_with_ties_over_many_tiles(spark, component):
     matrix = np.random.default_rng(1).integers(-3, 4, (600, 4))
     matrix[::3] = matrix[0]
     table = vectors(spark, enumerate(matrix.tolist()), component)
-    found = top_by_inner_product(table, table.where("vec_id % 7 = 0"), 10, leaf_rows=4, shard_rows=100, block_queries=30)
+    queries = table.where("vec_id % 7 = 0")
+    found = top_by_inner_product(table, queries, 10, leaf_rows=4, shard_rows=100, block_queries=30)
     assert rows_of(found) == best_by_scoring_all(matrix, range(0, 600, 7), 10)
     assert not any(name in plan_of(found) for name in ("Cartesian", "NestedLoop"))
 
@@ -87,7 +88,8 @@ def test_a_small_forest_finds_clustered_neighbours_over_many_tiles(spark):
 
 
 def test_approximate_search_on_odd_rows(spark):
-    rows = [(1, [3.0, 4.0]), (1, [3.0, 4.0]), (2, [0.0, 0.0]), (3, [2.0**600, 0.0]), (4, [2.0**-600, 0.0]), (5, [-3.0, -4.0])]
+    rows = [(1, [3.0, 4.0]), (1, [3.0, 4.0]), (2, [0.0, 0.0])]
+    rows += [(3, [2.0**600, 0.0]), (4, [2.0**-600, 0.0]), (5, [-3.0, -4.0])]
     table = vectors(spark, [*rows, (6, [1.0]), *UNUSABLE])
     found = nearest_by_cosine(table, table.where("vec_id IS NULL OR vec_id NOT IN (3, 4, 5)"), 5)
     assert rows_of(found) == [(1, 1, 3, 0.6), (1, 2, 4, 0.6), (1, 3, 5, -1.0)]
@@ -100,7 +102,8 @@ def test_approximate_search_on_odd_rows(spark):
 @pytest.mark.parametrize("search", [nearest_by_cosine, top_by_inner_product])
 def test_empty_tables(spark, search):
     empty, single = vectors(spark, []), vectors(spark, [(1, [1.0])])
-    assert [search(rows, asked, 3).count() for rows, asked in [(empty, single), (single, empty), (single, single)]] == [0] * 3
+    for rows, asked in [(empty, single), (single, empty), (single, single)]:
+        assert search(rows, asked, 3).collect() == []
 
 
 def test_sample_embeddings(spark):
@@ -108,7 +111,8 @@ def test_sample_embeddings(spark):
     statement = files("riskloom.llm").joinpath("exact_top_k.sql").read_text()
     assert_same_rows(exact_top_k(spark, folder).toArrow(), duckdb_over(folder).sql(statement).to_arrow_table())
 
-    units = unit(np.array([vector for _, vector in sorted(stored_rows("embeddings", "vec_id", "embedding", scale="sf0.1"))]))
+    stored = sorted(stored_rows("embeddings", "vec_id", "embedding", scale="sf0.1"))
+    units = unit(np.array([vector for _, vector in stored]))
     found = rows_of(approximate_neighbours(spark, folder))
     assert recall(found, best_by_scoring_all(units, range(0, len(units), 50), 5)) >= 0.9
     assert all(score == pytest.approx(units[query] @ units[other], abs=1e-12) for query, _, other, score in found)
