@@ -54,8 +54,9 @@ def remove_repeated_lines(
         pairs = zip(texts, runs.to_pylist(), strict=True)
         return pa.array([own and delete(text.as_py(), own) for text, own in pairs], _EDITED_ARROW)
 
-    edit = F.col(name)
-    edited = joined.withColumn(name, without_runs(F.when(edit.isNotNull(), F.col("text").cast("binary")), edit))
+    # Without this mark, a filter on the result would be pushed down and edit every text a second time.
+    edit, apply_once = F.col(name), without_runs.asNondeterministic()
+    edited = joined.withColumn(name, apply_once(F.when(edit.isNotNull(), F.col("text").cast("binary")), edit))
     columns = {"text": F.coalesce(edit["text"].cast("string"), "text")}
     if report:
         columns[report] = F.struct(*(F.zeroifnull(edit[count]).alias(count) for count in ("n_removed", "n_runs")))

@@ -21,6 +21,7 @@ from riskloom.llm.filters.secret_candidates import CREDENTIAL_WORDS, candidate_s
 from riskloom.llm.filters.secret_examples import CODE_WORDS, starter_findings
 from riskloom.llm.texts import Texts
 from riskloom.session import small_table
+from riskloom.sources.workspace import materialize
 
 FINDING = ["path", "before", "value", "after"]
 MASK = "[SECRET]"
@@ -124,7 +125,7 @@ def fit_secret_filter(
 
 def find_secrets(docs: DataFrame, model: SecretFilter, path: Column | None = None, min_score: float = 0.5) -> DataFrame:
     """Return the candidates of all texts that the model gives a ``score`` of ``min_score`` or more."""
-    return model.score(find_candidates(docs, path)).where(F.col("score") >= min_score)
+    return model.score(materialize(find_candidates(docs, path))).where(F.col("score") >= min_score)
 
 
 def mask_secrets(docs: DataFrame, secrets: DataFrame, mask: str = MASK) -> DataFrame:

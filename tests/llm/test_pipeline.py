@@ -1,4 +1,5 @@
 import hashlib
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -10,7 +11,7 @@ from riskloom.llm.queries import END_OF_DOCUMENT, TOKENIZER_FILE
 from riskloom.llm.tokens.vocabulary_files import tokenizer_file
 from riskloom.session import small_table
 from riskloom.sources.workspace import materialize
-from tests.building import rows_of
+from tests.building import plan_of, rows_of
 from tests.llm.samples import assert_clashes_untouched, in_order, prose, with_clashes
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -44,7 +45,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, docs):
     *cleaning, (_, pack) = corpus_pipeline.STAGES
     columns = docs.columns
     for step, (_, stage) in enumerate(cleaning, start=2):
-        docs = materialize(stage(spark, docs, ""))
+        planned = stage(spark, docs, "")
+        assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan_of(planned), re.MULTILINE)) <= 1
+        docs = materialize(planned)
         expected = [(own[0], own[step], len(own[step])) for own in JOURNEYS if own[step] is not GONE]
         assert docs.columns == columns and rows_of(docs.select("doc_id", "text", "n_chars")) == in_order(expected)
         assert_clashes_untouched(docs)
