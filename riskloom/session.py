@@ -1,4 +1,4 @@
-"""Helpers around the Spark session. No job changes the settings of the session it is given."""
+"""Helpers around the Spark session. A job leaves the settings of the session as it found them."""
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
