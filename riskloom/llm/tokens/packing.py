@@ -6,15 +6,13 @@ Only lengths go to the solver; the token ids join their places afterwards.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import offsets_of, ranges
-from riskloom.llm.texts import Texts
+from riskloom.llm.arrays import offsets_of
 from riskloom.llm.tokens.bin_completion import MAX_DEAD_ENDS, fewest_bins
 from riskloom.llm.tokens.word_cache import ID_TYPE
 from riskloom.sources.workspace import materialize
@@ -22,6 +20,8 @@ from riskloom.sources.workspace import materialize
 SHARD_PIECES = 8192
 POOL_SHARDS = 4
 
+_PIECE = "struct<piece: int, start: long, length: long, ids: binary>"
+
 
 def cut_into_pieces(docs: DataFrame, ids: Column, *, capacity: int, end_id: int) -> DataFrame:
     """Return ``doc_id``, ``piece``, ``start``, ``length`` and the packed ``ids`` of every piece of every row.
@@ -30,23 +30,20 @@ def cut_into_pieces(docs: DataFrame, ids: Column, *, capacity: int, end_id: int)
     A longer one than ``capacity`` is cut into full pieces, after a first one that may be shorter. Repeated rows
     and rows without an id are documents like any other.
     """
-    ending = np.array([end_id], ID_TYPE).tobytes()
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, packed in Texts.of(batch["ids"]).slices():
-                n_tokens = np.diff(packed.offsets) // ID_TYPE.itemsize
-                n_pieces = -(-n_tokens // capacity)
-                rows, piece = np.repeat(np.arange(len(packed)), n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
-                end = n_tokens[rows] - capacity * (n_pieces[rows] - 1 - piece)
-                start = np.maximum(end - capacity, 0)
-                content = Texts(packed.data, ID_TYPE.itemsize * offsets_of(end - start)).to_arrow()
-                columns = [batch["doc_id"].take(first + rows), piece.astype(np.int32), start, end - start, content]
-                yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
-
-    whole = F.concat(F.coalesce(ids, F.lit(b"")), F.lit(ending))
-    documents = docs.select(F.col("doc_id").cast("long"), whole.alias("ids"))
-    return documents.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+
+    def pieces_of(whole: Column) -> Column:
+        n_tokens = (F.length(whole) / ID_TYPE.itemsize).cast("int")
+
+        def piece_before(end: Column, number: Column) -> Column:
+            start = F.greatest(end - capacity, F.lit(0))
+            content = F.substring(whole, ID_TYPE.itemsize * start + 1, ID_TYPE.itemsize * (end - start))
+            return F.struct(number, start, end - start, content).cast(_PIECE)
+
+        return F.transform(F.sequence((n_tokens - 1) % capacity + 1, n_tokens, F.lit(capacity)), piece_before)
+
+    ended = F.concat(F.coalesce(ids, F.lit(b"")), F.lit(np.array([end_id], ID_TYPE).tobytes()))
+    # Bound to a lambda variable, the ids are copied out of their row once and not for every piece.
+    return docs.select(F.col("doc_id").cast("long"), F.inline(F.transform(F.array(ended), pieces_of)[0]))
 
 
 def place_pieces(
