@@ -1,11 +1,14 @@
 """The exact finish of near-duplicate detection, for buckets whose first star left several components in them.
 
-Only shingles that occur in two components can link them, so a node with too few of those is out at once. This
-removes the documents that merely quote a common passage. The others meet in tiles of bounded size, where one node
-after another becomes the centre of a star over the nodes it is not yet connected with. Only the edges that join
-two components leave a tile, so it returns fewer rows than it received.
+A node outside its bucket's largest component is a stray. Only shingles that another component has too can link it, and
+most strays have too few of those: documents that quote a common passage, or copies that were edited too much. A bucket
+that still has strays is dealt into tiles of bounded size, where one node after another becomes the centre of a star
+over the nodes it is not yet connected with. Only the edges that join two components leave a tile, so it returns fewer
+rows than it received.
 """
 
+from typing import TypeVar
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,8 +20,10 @@ from riskloom.sources.workspace import materialize
 BLOCK_NODES = 256
 BLOCK_SHINGLES = 1 << 20
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
-def is_similar(common: np.ndarray, size: np.ndarray, other_size: np.ndarray, min_percent: int) -> np.ndarray:
+def is_similar(common: Counts, size: Counts, other_size: Counts, min_percent: int) -> Counts:
     """Return whether sets of these sizes, with ``common`` elements in both, reach the Jaccard threshold."""
     return 100 * common >= min_percent * (size + other_size - common)
 
@@ -29,26 +34,50 @@ def links_between_components(members: DataFrame, sets: DataFrame, min_percent: i
     ``members`` has ``bucket``, ``node`` and the ``label`` of its component; ``sets`` has ``node`` and ``shingles``.
     """
     members = materialize(members)
-    members = materialize(members.join(_spanning(members, "bucket"), "bucket", "left_semi"))
-    profiles = materialize(_contested_shingles(members.select("node", "label").distinct(), sets, min_percent))
-    members = materialize(members.join(profiles.select("node", F.size("shingles").alias("weight")), "node"))
-    tiles = _tiles(members).join(profiles, "node").groupBy("bucket", "low_block", "high_block")
-    return tiles.applyInArrow(lambda tile: _stars(tile, min_percent), "label long, other_label long")
+    marked = members.join(_mixed(members.withColumn("size", F.lit(0))), "bucket")
+    members = materialize(marked.selectExpr(*members.columns, "label != main.label AS is_stray"))
+    nodes = members.groupBy("node", "label").agg(F.bool_or("is_stray").alias("is_stray"))
+    nodes = materialize(nodes.join(sets, "node").withColumn("size", F.size("shingles").cast("long")))
+
+    def could_link(other_size: Column) -> Column:
+        return is_similar(F.col("contested"), F.col("size"), F.greatest("contested", other_size), min_percent)
+
+    members = materialize(members.join(_contested_counts(nodes).where(could_link(F.lit(0))), "node"))
+    smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    members = materialize(members.join(smallest.hint("rebalance"), "bucket").where(could_link(F.col("smallest"))))
 
+    tiles = materialize(_tiles(_merged_around_centres(members))).join(nodes.select("node", "shingles"), "node")
+    return tiles.groupBy("bucket", "low_block", "high_block").applyInArrow(
+        lambda tile: _stars(tile, min_percent), "label long, other_label long"
+    )
 
-def _spanning(rows: DataFrame, column: str) -> DataFrame:
-    """Return the values of ``column`` that occur under several labels, dealt anew so that a join can split hot ones."""
-    spans = rows.groupBy(column).agg((F.min("label") != F.max("label")).alias("spans"))
-    return spans.where("spans").select(column).hint("rebalance")
 
+def _mixed(members: DataFrame) -> DataFrame:
+    """Return the nodes ``n`` and ``total`` size of each bucket with several labels, and those of its ``main`` label.
 
-def _contested_shingles(nodes: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Return the set ``size`` and the ``shingles`` that another component has too, of the nodes that have enough."""
-    own = materialize(nodes.join(sets, "node").withColumn("size", F.size("shingles")))
-    entries = own.select("node", "label", "size", F.explode("shingles").alias("shingle"))
-    contested = entries.join(_spanning(entries, "shingle"), "shingle", "left_semi")
-    profiles = contested.groupBy("node", "size").agg(F.collect_set("shingle").alias("shingles"))
-    return profiles.where(100 * F.size("shingles").cast("long") >= min_percent * F.col("size").cast("long"))
+    The result is dealt anew, because a join can only split a hot key between two fresh shuffles.
+    """
+    parts = members.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    totals = parts.groupBy("bucket").agg(
+        F.max(F.struct("n", "size", "label")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("total")
+    )
+    return totals.where("n > main.n").hint("rebalance")
+
+
+def _contested_counts(nodes: DataFrame) -> DataFrame:
+    """Return each node's ``size`` and a bound, ``contested``, on the shingles it shares with another component."""
+    entries = nodes.select("node", "label", "is_stray", F.explode("shingles").alias("shingle"))
+    spans = entries.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("spans")).where("spans")
+    counts = entries.where("is_stray").join(spans.hint("rebalance"), "shingle", "left_semi").groupBy("node").count()
+    counted = nodes.select("node", "size", "is_stray").join(counts, "node", "left")
+    return counted.selectExpr("node", "size", "if(is_stray, least(coalesce(count, 0), size), size) AS contested")
+
+
+def _merged_around_centres(members: DataFrame) -> DataFrame:
+    """Merge the mixed buckets that have the same smallest node. They are the bands of one star and mostly overlap."""
+    centres = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.expr("min(label) != max(label) AS spans"))
+    merged = members.join(centres.where("spans").hint("rebalance"), "bucket")
+    return materialize(merged.selectExpr("centre AS bucket", "node", "label", "size", "contested").distinct())
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -57,26 +86,22 @@ def _tiles(members: DataFrame) -> DataFrame:
     The bucket's largest component gets blocks of its own, which never meet each other. A huge group of near
     copies with a few strays therefore costs work in proportion to its size.
     """
-    parts = members.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
-    totals = parts.groupBy("bucket").agg(
-        F.max(F.struct("n", "weight", "label")).alias("main"), F.sum("n").alias("n"), F.sum("weight").alias("weight")
-    )
-    layout = totals.where("n > main.n").select(
+    layout = _mixed(members).select(
         "bucket",
         F.col("main.label").alias("main_label"),
-        _block_count(F.col("main.n"), F.col("main.weight")).alias("main_blocks"),
-        _block_count(F.expr("n - main.n"), F.expr("weight - main.weight")).alias("stray_blocks"),
+        _block_count(F.col("main.n"), F.col("main.size")).alias("main_blocks"),
+        _block_count(F.expr("n - main.n"), F.expr("total - main.size")).alias("stray_blocks"),
     )
-    placed = members.join(layout.hint("rebalance"), "bucket").selectExpr(
+    placed = members.join(layout, "bucket").selectExpr(
         "bucket",
         "node",
         "label",
+        "contested",
         "if(label = main_label, stray_blocks + pmod(hash(node), main_blocks), pmod(hash(node), stray_blocks)) AS block",
         "explode(sequence(0, stray_blocks + if(label = main_label, 0, main_blocks) - 1)) AS other",
     )
-    return placed.selectExpr(
-        "bucket", "node", "label", "least(block, other) AS low_block", "greatest(block, other) AS high_block"
-    )
+    pair = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
+    return placed.withColumns(pair).drop("block", "other")
 
 
 def _block_count(nodes: Column, shingles: Column) -> Column:
@@ -87,7 +112,7 @@ def _stars(tile: pa.Table, min_percent: int) -> pa.Table:
     """Make each node of a tile the centre of a star over the later nodes of other components."""
     hashes, borders = flat_lists(tile["shingles"])
     vocabulary, shingles = np.unique(hashes, return_inverse=True)
-    sizes, contested = tile["size"].to_numpy().astype(np.int64), np.diff(borders)
+    sizes, contested = np.diff(borders), tile["contested"].to_numpy()
     labels = tile["label"].to_numpy().copy()
     centres, joined = [], []
     for centre in range(len(labels) - 1):
@@ -97,8 +122,8 @@ def _stars(tile: pa.Table, min_percent: int) -> pa.Table:
             continue
         in_centre = np.zeros(len(vocabulary), bool)
         in_centre[shingles[borders[centre] : borders[centre + 1]]] = True
-        hits = in_centre[shingles[ranges(borders[rays], contested[rays])]]
-        common = np.add.reduceat(hits, offsets_of(contested[rays])[:-1], dtype=np.int64)
+        hits = in_centre[shingles[ranges(borders[rays], sizes[rays])]]
+        common = np.add.reduceat(hits, offsets_of(sizes[rays])[:-1], dtype=np.int64)
         linked = np.unique(labels[rays[is_similar(common, sizes[rays], sizes[centre], min_percent)]])
         centres += [labels[centre]] * len(linked)
         joined += linked.tolist()

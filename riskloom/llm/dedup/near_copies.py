@@ -2,7 +2,7 @@
 
 1. Documents with equal shingle sets become one node, so a group of exact copies costs as much as one document.
 2. A bucket proposes a star, an edge from its smallest node to each other one, instead of all its pairs. Every node
-   tests the few centres with which it shares most buckets. That joins most groups in linear work.
+   tests the two centres with which it shares most buckets. That joins most groups in linear work.
 3. A star says nothing about two members that are both unlike its centre. Buckets that still span several components
    are therefore finished exactly, by ``mixed_buckets``.
 
@@ -21,7 +21,7 @@ from riskloom.llm.dedup.minhash import MinHash
 from riskloom.llm.dedup.mixed_buckets import is_similar, links_between_components
 from riskloom.sources.workspace import materialize
 
-_FIRST_CENTRES = 3
+_FIRST_CENTRES = 2
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), min_percent: int = 80) -> DataFrame:
@@ -40,12 +40,13 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), min_per
 
         members = materialize(_shared_buckets(nodes))
         texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-        texts = texts.join(members.select("node").distinct(), "node", "left_semi")
-        sets = materialize(texts.select("node", minhash.shingles(F.col("text")).alias("shingles")))
+        texts = texts.join(_star_roles(members), "node")
+        sets = materialize(texts.withColumn("shingles", minhash.shingles(F.col("text"))).drop("text"))
 
-        by_stars = connected_components(_confirmed(_star_edges(members), sets, min_percent))
+        by_stars = connected_components(_confirmed_edges(sets, min_percent))
         labelled = relabel(members.selectExpr("bucket", "node", "node AS label"), "label", by_stars)
-        by_the_rest = connected_components(links_between_components(labelled, sets, min_percent))
+        missing_links = links_between_components(labelled, sets.select("node", "shingles"), min_percent)
+        by_the_rest = connected_components(missing_links)
 
         labels = nodes.selectExpr("set_id", "node AS component_id")
         labels = relabel(relabel(labels, "component_id", by_stars), "component_id", by_the_rest)
@@ -72,18 +73,22 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return members.join(rosters.hint("rebalance"), "band").select("bucket", "centre", "node").distinct()
 
 
-def _star_edges(members: DataFrame) -> DataFrame:
-    edges = members.where("node != centre").groupBy("node", "centre").count()
-    best_first = Window.partitionBy("node").orderBy(F.desc("count"), "centre")
-    return edges.withColumn("choice", F.row_number().over(best_first)).where(F.col("choice") <= _FIRST_CENTRES)
+def _star_roles(members: DataFrame) -> DataFrame:
+    """Return every member with the ``centres`` that it tests first, and whether it ``is_centre`` of a bucket."""
+    edges = members.groupBy("node", "centre").count()
+    best_first = "array_sort(collect_list(struct(-count AS order, centre)) FILTER (WHERE node != centre)).centre"
+    return edges.groupBy("node").agg(
+        F.slice(F.expr(best_first), 1, _FIRST_CENTRES).alias("centres"), F.expr("any(node = centre) AS is_centre")
+    )
 
 
-def _confirmed(edges: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+def _confirmed_edges(sets: DataFrame, min_percent: int) -> DataFrame:
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         sides = [np.split(values, borders[1:-1]) for values, borders in map(flat_lists, (left, right))]
         sizes = [(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)) for a, b in zip(*sides, strict=True)]
         return pa.array(is_similar(*np.array(sizes).T, min_percent))
 
-    pairs = edges.join(sets.toDF("centre", "centre_shingles"), "centre").join(sets, "node")
+    centres = sets.where("is_centre").selectExpr("node AS centre", "shingles AS centre_shingles")
+    pairs = sets.select("node", "shingles", F.explode("centres").alias("centre")).join(centres, "centre")
     return pairs.where(similar("centre_shingles", "shingles")).select("node", "centre")
