@@ -29,12 +29,17 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(*document_key(), "text")
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Mark the side of a join that grows with the corpus, so that no low size estimate gets it broadcast."""
+    return table.hint("merge")
+
+
 def attach(docs: DataFrame, per_document: DataFrame, column: str) -> tuple[DataFrame, str]:
     """Left-join one column of a table keyed by ``DOCUMENT``. Return the result and the column's new, unused name."""
     doc_id, version, value = (f"{name}_{uuid.uuid4().hex[:8]}" for name in (*DOCUMENT, column))
     right = per_document.select(*DOCUMENT, column).toDF(doc_id, version, value)
     same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.hash("text") == F.col(version))
-    return docs.join(right, same, "left").drop(doc_id, version), value
+    return docs.join(growing(right), same, "left").drop(doc_id, version), value
 
 
 @contextmanager

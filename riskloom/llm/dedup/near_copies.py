@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import flat_lists
-from riskloom.llm.corpus import DOCUMENT, attach, document_key, phase
+from riskloom.llm.corpus import DOCUMENT, attach, document_key, growing, phase
 from riskloom.llm.dedup.components import connected_components, relabel
 from riskloom.llm.dedup.minhash import MinHash
 from riskloom.llm.dedup.mixed_buckets import is_similar, links_between_components
@@ -40,7 +40,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), min_per
 
         members = materialize(_shared_buckets(nodes))
         texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-        texts = texts.join(_star_roles(members), "node")
+        texts = texts.join(growing(_star_roles(members)), "node")
         sets = materialize(texts.withColumn("shingles", minhash.shingles(F.col("text"))).drop("text"))
 
         by_stars = connected_components(_confirmed_edges(sets, min_percent))
