@@ -66,5 +66,5 @@ def fit_quality_model(
     vectors.unpersist()
 
     examples = examples.sort_by([("doc_id", "ascending"), ("label", "ascending")])
-    inputs = flat_lists(examples["inputs"])[0].reshape(-1, 2 * indexing.dimensions)
+    inputs = flat_lists(examples["inputs"])[0].reshape(-1, indexing.pooled_width)
     return QualityModel(indexing, word_vectors, fit_network(inputs, examples["label"].to_numpy(), training))

@@ -49,20 +49,27 @@ class RandomIndexing:
         common = _unit(contexts.sum(axis=0))
         return _unit(contexts - np.outer(contexts @ common, common))
 
+    @property
+    def pooled_width(self) -> int:
+        """The number of values that ``pool`` gives a text."""
+        return self.dimensions + 4
+
     def pool(self, texts: Texts, vectors: np.ndarray) -> np.ndarray:
-        """Return one row per text: the mean vector of all its words, then that of its distinct words.
+        """Return one row per text: the mean vector of all its words, then how widely the vectors are spread.
 
-        The two part ways as a text repeats itself. A text without words has zeros.
+        The spread tells a text that repeats itself from a varied one: the length of the mean, the share of the
+        commonest vector, the share of distinct ones, and the logarithm of their number. A text without words has zeros.
         """
         hashes, words, borders = _hashed_words(texts)
         rows = self._rows(hashes)[words]
-        pooled = np.zeros((len(texts), 2, self.dimensions), np.float32)
+        pooled = np.zeros((len(texts), self.pooled_width), np.float32)
         for text, (start, end) in enumerate(pairwise(borders)):
-            if end > start:
+            if n_words := end - start:
                 present, counts = np.unique(rows[start:end], return_counts=True)
-                own = vectors[present]
-                pooled[text] = np.einsum("w,wd->d", (counts / (end - start)).astype(np.float32), own), own.mean(axis=0)
-        return pooled.reshape(len(texts), -1)
+                mean = np.einsum("w,wd->d", (counts / n_words).astype(np.float32), vectors[present])
+                spread = [np.linalg.norm(mean), counts.max() / n_words, len(present) / n_words, np.log(n_words)]
+                pooled[text] = np.append(mean, spread)
+        return pooled
 
     def _rows(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> (64 - self.row_bits)).astype(np.int64)
