@@ -1,12 +1,16 @@
 import random
 import statistics
 
+import pandas as pd
 import pytest
 
 from riskloom.operators import encoding
 from riskloom.operators.medians import group_medians
+from riskloom.plans.preparation.encodings import apply_vocabulary, factorize
 from riskloom.session import small_table
-from tests.building import rows_of
+from riskloom.sources.outputs import Outputs
+from tests.awkward_tables import awkward_tables
+from tests.building import rows_of, write_tables
 
 
 @pytest.fixture
@@ -65,3 +69,19 @@ def test_medians_are_exact_for_groups_of_any_size(spark, max_rows_in_memory):
         return (key, len(groups[key]), *middle)
 
     assert rows_of(medians) == [expected(key) for key in sorted(groups)]
+
+
+def test_delivered_codes_follow_first_appearance(spark, awkward_dir, tmp_path):
+    factorize(spark, awkward_dir, tmp_path)
+    earlier = pd.read_parquet(f"{awkward_dir}/previous_application.parquet").sort_values("sk_id_prev")
+    assert rows_of(Outputs(spark, tmp_path).table("previous_codes").read()) == sorted(
+        (name, value, code)
+        for name, values in earlier.select_dtypes(object).items()
+        for code, value in enumerate(values.dropna().unique())
+    )
+
+
+def test_stored_codes_apply_without_the_labelled_rows(spark, awkward_dir, tmp_path):
+    expected = rows_of(apply_vocabulary(spark, awkward_dir, tmp_path / "out"))
+    unlabelled_only = write_tables(tmp_path / "in", {"application_test": awkward_tables()["application_test"]})
+    assert rows_of(apply_vocabulary(spark, unlabelled_only, tmp_path / "out")) == expected

@@ -29,7 +29,7 @@ from tests.building import rows_of, write_tables
 from tests.comparing import assert_same_rows, data_folder, duckdb_over
 from tests.stopping import stopped_before_commit
 
-FEW_TREES = BoostingSettings(max_rounds=2)
+FEW_TREES = BoostingSettings(max_rounds=2, learning_rate=0.5)
 RUN_TIME = datetime(2030, 1, 2, 3, 4)
 
 
@@ -218,10 +218,10 @@ class TestReports:
         assert "new_ext_sources_mean" in kept[3] and kept[3] < kept[2] < kept[1]
 
     def test_search_marks_the_first_best_setting(self, spark, folder):
-        one_tree = BoostingSettings(max_rounds=1)
-        grid = rows_of(experiments.parameter_search(spark, folder, depths=[1], settings=one_tree))
+        one_split = BoostingSettings(max_rounds=1, min_leaf_rows=400)
+        grid = rows_of(experiments.parameter_search(spark, folder, rate_percents=[10], settings=one_split))
         assert grid[0][3] == grid[1][3]
-        assert [(depth, rate, is_best) for depth, rate, _, _, is_best in grid] == [(1, 1, True), (1, 10, False)]
+        assert [(depth, rate, is_best) for depth, rate, _, _, is_best in grid] == [(2, 10, True), (4, 10, False)]
 
 
 def test_both_feature_sets_are_measured_on_the_same_rows(spark, folder):
