@@ -34,6 +34,14 @@ JOURNEYS = [
     *[(doc_id, text, *[GONE] * 4) for doc_id, text in [(7, None), (8, ""), (9, "12 + 30")]],
 ]
 
+# A filter that Spark pushes below one of these calls would make it run twice.
+PYTHON_CALLS = {
+    "language_id": ["per_slice"],
+    "line_dedup": ["without_runs"],
+    "near_dedup": [],
+    "secret_scan": ["measure", "replace"],
+}
+
 
 @pytest.fixture(scope="module")
 def docs(spark):
@@ -44,9 +52,10 @@ def docs(spark):
 def test_every_stage_acts_on_what_the_one_before_kept(spark, docs):
     *cleaning, (_, pack) = corpus_pipeline.STAGES
     columns = docs.columns
-    for step, (_, stage) in enumerate(cleaning, start=2):
+    for step, (name, stage) in enumerate(cleaning, start=2):
         planned = stage(spark, docs, "")
-        assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan_of(planned), re.MULTILINE)) <= 1
+        python_calls = re.findall(r"\) ArrowEvalPython\n.*\nArguments: \[(\w+)", plan_of(planned))
+        assert python_calls == PYTHON_CALLS[name]
         docs = materialize(planned)
         expected = [(own[0], own[step], len(own[step])) for own in JOURNEYS if own[step] is not GONE]
         assert docs.columns == columns and rows_of(docs.select("doc_id", "text", "n_chars")) == in_order(expected)
