@@ -100,7 +100,8 @@ def test_drift_equals_a_comparison_of_both_distributions_at_every_value(spark, a
         expected = [figure for own in (train, test) for figure in (own.count(), own.isna().sum(), own.mean())]
         train, test = train.dropna().round(6), test.dropna().round(6)
         gaps = pd.Series([abs((train <= at).mean() - (test <= at).mean()) for at in {*train, *test}], dtype=float)
-        assert list(pd.Series(figures, dtype=float)) == approx([*expected, gaps.max()], 1e-9, 1e-9, nan_ok=True), feature
+        found = list(pd.Series(figures, dtype=float))
+        assert found == approx([*expected, gaps.max()], rel=1e-9, abs=1e-9, nan_ok=True), feature
 
 
 def test_a_training_vocabulary_gives_unseen_categories_no_column(spark, tmp_path, matrix):
