@@ -20,15 +20,16 @@ _STEP = 1 << 16
 _ANCHOR_MASK = (1 << 48) - 1
 
 
-def anchored_runs(texts: Texts, window: int) -> Iterator[dict[str, np.ndarray]]:
+def anchored_runs(texts: Texts, window: int, anchor_bytes: int) -> Iterator[dict[str, np.ndarray]]:
     """Yield runs that cover every window once: the ``row`` of the text, ``start``, ``n_windows`` and ``anchor``.
 
-    ``weight`` is 2 if the anchor recurs within the run, whose windows may then equal each other, and else 1.
+    The short strings have ``anchor_bytes`` bytes, from ``MIN_WINDOW`` up to the whole window. ``weight`` is 2 if the
+    anchor recurs within the run, whose windows may then equal each other, and else 1.
     """
     last_starts = np.maximum(texts.offsets[1:] - window, texts.offsets[:-1] - 1)
     forced = np.concatenate([texts.offsets, last_starts + 1])
     for base in range(0, len(texts.data) - window + 1, _STEP):
-        hashes, minima = _window_minima(texts.data[base : base + _STEP + window - 1], window)
+        hashes, minima = _window_minima(texts.data[base : base + _STEP + window - 1], window, anchor_bytes)
         continues = np.append(minima[1:] == minima[:-1], False)
         continues[forced[(forced > base) & (forced <= base + len(minima))] - base - 1] = False
         ends = np.flatnonzero(~continues) + 1
@@ -48,12 +49,12 @@ def anchored_runs(texts: Texts, window: int) -> Iterator[dict[str, np.ndarray]]:
         }
 
 
-def _window_minima(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _window_minima(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """Return, for every window of ``data``, the hash of its first short string and the smallest such hash in it."""
     hashes, covered = mix(eight_byte_words(data, "<").copy()), 8
-    while 2 * covered <= window // 3:
-        hashes = mix(hashes[:-covered] * np.uint64(3) + hashes[covered:])
-        covered *= 2
+    while (step := min(covered, anchor_bytes - covered)) > 0:
+        hashes = mix(hashes[:-step] * np.uint64(3) + hashes[step:])
+        covered += step
     minima, n_strings = hashes, 1
     while (step := min(n_strings, window - covered + 1 - n_strings)) > 0:
         minima = np.minimum(minima[:-step], minima[step:])

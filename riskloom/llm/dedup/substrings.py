@@ -1,8 +1,8 @@
 """Exact substring deduplication (Lee et al., 2022) with a suffix array that is partitioned by anchor.
 
 1. Every window gets an anchor. A window whose anchor occurs once in the corpus cannot repeat.
-2. The other windows are cut out in runs. Equal runs are sent once, under their earliest position, and the runs of
-   a very common anchor are dealt window by window, so no task gets more than its share.
+2. The other windows are cut out in runs. Equal runs are sent once, under their earliest position. The runs of a very
+   common anchor are anchored anew on longer strings, at last on whole windows, so no task gets more than its share.
 3. Each task builds its part of the suffix array by deep-shallow sorting, and reports the earliest suffix of each slot.
 4. Every window that was cut out and not reported has an earlier copy, and its bytes are removed.
 
@@ -10,6 +10,7 @@ Hashes only decide where a window goes. Whether two windows are equal is decided
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -76,10 +77,15 @@ def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     spark = docs.sparkSession
     texts = identified_texts(docs).withColumn("text", F.col("text").cast("binary"))
     with phase(spark) as keep:
-        suspects = _suspect_runs(texts, window)
+        shortest = max(1 << (window // 3).bit_length() - 1, MIN_WINDOW)
+        suspects = _suspect_runs(texts, window, shortest)
         n_windows = suspects.agg(F.sum("n_windows")).first()[0] or 0
         n_parts = max(n_windows // PART_WINDOWS, 4 * shuffle_partitions(spark))
-        excerpts = _distinct_excerpts(texts, suspects, window)
+        excerpts, calm = _distinct_excerpts(texts, suspects, window), []
+        for anchor_bytes in ((shortest + window) // 2, window):
+            calm.append(excerpts.where("NOT hot"))
+            excerpts = _anchored_anew(excerpts.where("hot"), window, anchor_bytes)
+        excerpts = reduce(DataFrame.unionByName, calm, excerpts)
         parts = excerpts.withColumn("part", F.pmod("anchor", F.lit(n_parts))).groupBy("part")
         earliest = parts.applyInArrow(lambda part: _earliest_windows(part, window), _RUN)
 
@@ -88,12 +94,12 @@ def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         return keep(runs.groupBy(*DOCUMENT).agg(F.collect_list("run").alias("runs")))
 
 
-def _suspect_runs(texts: DataFrame, window: int) -> DataFrame:
+def _suspect_runs(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """Return the runs whose anchor occurs more than once, and whether it is ``hot``."""
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for runs in anchored_runs(Texts.of(batch["text"]), window):
+            for runs in anchored_runs(Texts.of(batch["text"]), window, anchor_bytes):
                 owners = batch.select(DOCUMENT).take(runs.pop("row"))
                 yield pa.record_batch({name: owners[name] for name in DOCUMENT} | runs)
 
@@ -118,21 +124,36 @@ def _distinct_excerpts(texts: DataFrame, suspects: DataFrame, window: int) -> Da
                 columns = [*batch.select(DOCUMENT).take(rows).columns, starts, anchors, hot, excerpts.to_arrow()]
                 yield pa.record_batch(columns, [*DOCUMENT, "start", "anchor", "hot", "excerpt"])
 
-    def once(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.min(F.struct(*DOCUMENT, "start")).alias("first")).select(*keys, "first.*")
-
     wanted = F.collect_list(F.struct("start", "n_windows", "anchor", "hot")).alias("runs")
     excerpts = texts.join(suspects.groupBy(*DOCUMENT).agg(wanted), DOCUMENT).mapInArrow(
         cut_out, "doc_id long, version int, start int, anchor long, hot boolean, excerpt binary"
     )
-    excerpts = materialize(once(excerpts, "anchor", "excerpt", "hot"))
-    singles = (
-        excerpts.where("hot")
-        .selectExpr("*", f"explode(sequence(0, length(excerpt) - {window})) AS step")
-        .selectExpr(*DOCUMENT, "start + step AS start", f"substring(excerpt, step + 1, {window}) AS excerpt")
-        .withColumn("anchor", F.xxhash64("excerpt"))
-    )
-    return excerpts.where("NOT hot").drop("hot").unionByName(once(singles, "anchor", "excerpt"))
+    return materialize(_once(excerpts, "anchor", "excerpt", "hot"))
+
+
+def _anchored_anew(excerpts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+    """Cut excerpts into the runs of longer anchors, which tell apart the surroundings of a common phrase."""
+
+    def cut_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            content = Texts.of(batch["excerpt"])
+            for runs in anchored_runs(content, window, anchor_bytes):
+                owners = batch.select([*DOCUMENT, "start"]).take(runs["row"])
+                parts = content.excerpts(content.offsets[runs["row"]] + runs["start"], runs["n_windows"] + window - 1)
+                found = {"start": owners["start"].to_numpy() + runs["start"], "anchor": runs["anchor"]}
+                yield pa.record_batch({name: owners[name] for name in DOCUMENT} | found | {"excerpt": parts.to_arrow()})
+
+    if excerpts.isEmpty():
+        return excerpts
+    shorter = excerpts.mapInArrow(cut_again, "doc_id long, version int, start int, anchor long, excerpt binary")
+    shorter = materialize(_once(shorter, "anchor", "excerpt"))
+    crowds = shorter.groupBy("anchor").agg((F.count("*") > HOT_ANCHOR_RUNS).alias("hot"))
+    return shorter.join(materialize(crowds.where("hot")), "anchor", "left").fillna({"hot": False})
+
+
+def _once(excerpts: DataFrame, *keys: str) -> DataFrame:
+    """Keep the earliest of the excerpts that agree in ``keys``."""
+    return excerpts.groupBy(*keys).agg(F.min(F.struct(*DOCUMENT, "start")).alias("first")).select(*keys, "first.*")
 
 
 def _earliest_windows(part: pa.Table, window: int) -> pa.Table:

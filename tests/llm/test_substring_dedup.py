@@ -51,11 +51,12 @@ def test_ranks_equal_a_plain_sort(seed, depth, period):
     assert suffix_ranks(data, starts, depth, sections).tolist() == [bisect_left(ordered, key) for key in keys]
 
 
-def test_runs_cover_every_window_once_and_equal_windows_share_an_anchor():
+@pytest.mark.parametrize("anchor_bytes", [8, 32, 67, 100])
+def test_runs_cover_every_window_once_and_equal_windows_share_an_anchor(anchor_bytes):
     passage = prose(1, 9000).encode()
     contents = [b"", passage, b"x" * 99, b"y" * 100, passage[777:], b"", b"z" * 700, b"short"]
     covered, anchors = [], {}
-    for runs in anchored_runs(Texts.join(contents), 100):
+    for runs in anchored_runs(Texts.join(contents), 100, anchor_bytes):
         for row, start, n_windows, anchor, _ in zip(*runs.values(), strict=True):
             for position in range(start, start + n_windows):
                 covered.append((row, position))
