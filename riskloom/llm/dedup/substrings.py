@@ -128,7 +128,9 @@ def _distinct_excerpts(texts: DataFrame, suspects: DataFrame, window: int) -> Da
     excerpts = texts.join(suspects.groupBy(*DOCUMENT).agg(wanted), DOCUMENT).mapInArrow(
         cut_out, "doc_id long, version int, start int, anchor long, hot boolean, excerpt binary"
     )
-    return materialize(_once(excerpts, "anchor", "excerpt", "hot"))
+    # In two steps, so that the shuffled texts are gone before the excerpts are shuffled.
+    with phase(texts.sparkSession) as keep:
+        return keep(_once(materialize(excerpts), "anchor", "excerpt", "hot"))
 
 
 def _anchored_anew(excerpts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
