@@ -16,7 +16,12 @@ from riskloom.sources.workspace import scratch_scope
 
 DOCUMENT = ["doc_id", "version"]
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PHASE_SETTINGS = {
+    # Shuffle files otherwise stay until a garbage collection, so many steps would need the disk of all at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Every intermediate table grows with the corpus, and a loop would pile up one broadcast per join.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def document_key() -> list[Column]:
@@ -29,30 +34,23 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(*document_key(), "text")
 
 
-def growing(table: DataFrame) -> DataFrame:
-    """Mark the side of a join that grows with the corpus, so that no low size estimate gets it broadcast."""
-    return table.hint("merge")
-
-
 def attach(docs: DataFrame, per_document: DataFrame, column: str) -> tuple[DataFrame, str]:
     """Left-join one column of a table keyed by ``DOCUMENT``. Return the result and the column's new, unused name."""
     doc_id, version, value = (f"{name}_{uuid.uuid4().hex[:8]}" for name in (*DOCUMENT, column))
     right = per_document.select(*DOCUMENT, column).toDF(doc_id, version, value)
     same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.hash("text") == F.col(version))
-    return docs.join(growing(right), same, "left").drop(doc_id, version), value
+    return docs.join(right.hint("merge"), same, "left").drop(doc_id, version), value
 
 
 @contextmanager
 def phase(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Open a ``scratch_scope`` in which each finished write also frees its shuffle files.
-
-    Spark would keep those until a garbage collection, so a job of many steps would need the disk of all of
-    them at once. The session gets its own setting back when the block ends.
-    """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    """Open a ``scratch_scope`` for a job of many steps. The session gets its own settings back when the block ends."""
+    before = {name: spark.conf.get(name) for name in _PHASE_SETTINGS}
     try:
+        for name, value in _PHASE_SETTINGS.items():
+            spark.conf.set(name, value)
         with scratch_scope(spark) as keep:
             yield keep
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import flat_lists, offsets_of, ranges
-from riskloom.llm.corpus import growing
 from riskloom.sources.workspace import materialize
 
 BLOCK_NODES = 256
@@ -38,7 +37,7 @@ def links_between_components(members: DataFrame, sets: DataFrame, min_percent: i
     marked = members.join(_mixed(members.withColumn("size", F.lit(0))), "bucket")
     members = materialize(marked.selectExpr(*members.columns, "label != main.label AS is_stray"))
     nodes = members.groupBy("node", "label").agg(F.bool_or("is_stray").alias("is_stray"))
-    nodes = materialize(growing(nodes).join(sets, "node").withColumn("size", F.size("shingles").cast("long")))
+    nodes = materialize(nodes.join(sets, "node").withColumn("size", F.size("shingles").cast("long")))
 
     def could_link(other_size: Column) -> Column:
         return is_similar(F.col("contested"), F.col("size"), F.greatest("contested", other_size), min_percent)
@@ -47,7 +46,7 @@ def links_between_components(members: DataFrame, sets: DataFrame, min_percent: i
     smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest"))
     members = materialize(members.join(smallest.hint("rebalance"), "bucket").where(could_link(F.col("smallest"))))
 
-    tiles = growing(_tiles(_merged_around_centres(members))).join(nodes.select("node", "shingles"), "node")
+    tiles = _tiles(_merged_around_centres(members)).join(nodes.select("node", "shingles"), "node")
     return tiles.groupBy("bucket", "low_block", "high_block").applyInArrow(
         lambda tile: _stars(tile, min_percent), "label long, other_label long"
     )

@@ -54,7 +54,7 @@ class SuffixArray:
         growing = pairs.limit(0)
         for width in sorted((width for width in self.levels if width < widest), reverse=True):
             joining = pairs.where(~is_known & (F.col("shared") == 2 * width))
-            growing = self._extend(growing.unionByName(joining), width)
+            growing = materialize(self._extend(growing.unionByName(joining), width))
         return pairs.where(is_known).unionByName(growing).select("rank", "lcp", "own.*")
 
     def _extend(self, pairs: DataFrame, width: int) -> DataFrame:
