@@ -12,11 +12,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import list_column
-from riskloom.llm.corpus import DOCUMENT, attach, document_key
+from riskloom.llm.corpus import DOCUMENT, attach, document_key, phase
 from riskloom.llm.filters.secret_candidates import CREDENTIAL_WORDS, candidate_spans, finding_at, measurements
 from riskloom.llm.filters.secret_examples import CODE_WORDS, starter_findings
 from riskloom.llm.texts import Texts
@@ -88,8 +88,13 @@ def frequent_words(docs: DataFrame, limit: int = DICTIONARY_WORDS) -> list[str]:
             yield from totals.select(["word", "n_sum"]).to_batches()
 
     counts = docs.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, n_sum long")
-    ranked = counts.groupBy("word").agg(F.sum("n_sum").alias("n")).orderBy(F.desc("n"), "word")
-    return [row.word.decode() for row in ranked.take(limit)]
+    with phase(docs.sparkSession):
+        totals = materialize(counts.groupBy("word").agg(F.sum("n_sum").alias("n")))
+        # The lowest count that makes the list is found first, so that not every task hands in a full list.
+        levels = totals.groupBy("n").count().withColumn("words", F.sum("count").over(Window.orderBy(F.desc("n"))))
+        lowest = levels.where(F.col("words") >= limit).agg(F.max("n")).first()[0] or 0
+        ranked = totals.where(F.col("n") >= lowest).orderBy(F.desc("n"), "word")
+        return [row.word.decode() for row in ranked.take(limit)]
 
 
 def fit_secret_filter(
