@@ -1,6 +1,7 @@
 """Token ids by any tokenizer that the ``tokenizers`` library can load from a JSON file."""
 
 import json
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, pairwise
 from pathlib import Path
@@ -27,17 +28,16 @@ class JsonTokenizer:
     """
 
     def __init__(self, spark: SparkSession, path: str | Path):
-        tokenizer = Tokenizer.from_file(str(path))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._definition = spark.sparkContext.broadcast((tokenizer.to_str(), equivalent_ranks(tokenizer)))
+        context, definition = spark.sparkContext, Path(path).read_text(encoding="utf-8")
+        # Examined in a task: a parsed vocabulary takes tens of megabytes, which this process would never give back.
+        self._prepared = context.broadcast(context.parallelize([definition], 1).map(_prepare).collect()[0])
 
     def encode(self, text: Column) -> Column:
         """Return the packed ids of a text. NULL is the empty text. No special token is added or recognised."""
-        shared = self._definition
+        prepared = self._prepared
 
         def process(slices: Iterator[Texts]) -> Iterator[pa.Array]:
-            encode = batch_encoder(*shared.value)
+            encode = batch_encoder(*pickle.loads(prepared.value))
             return (encode(texts).to_arrow() for texts in slices)
 
         return map_texts(text, process, "binary")
@@ -74,6 +74,14 @@ def batch_encoder(definition: str, ranks: dict[bytes, int] | None) -> Callable[[
     return lambda texts: _packed(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, texts)
 
 
+def _prepare(definition: str) -> bytes:
+    """Return the arguments of ``batch_encoder``, pickled."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return pickle.dumps((tokenizer.to_str(), equivalent_ranks(tokenizer)))
+
+
 def _packed(encode: Callable[[str], list[int]], strings: Iterable[bytes]) -> Texts:
     ids = [encode(string.decode(errors="replace")) for string in strings]
     content = np.fromiter(chain.from_iterable(ids), ID_TYPE).view(np.uint8)
