@@ -26,7 +26,8 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
 
 
 def _lowest(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+    """Return each node's smallest neighbour, dealt anew so that a join can split the edges of a hub."""
+    return links.groupBy("node").agg(F.min("root").alias("lowest")).hint("rebalance")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
