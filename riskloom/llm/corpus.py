@@ -7,8 +7,9 @@ that share only the id are different documents, in an arbitrary but fixed order.
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,3 +55,21 @@ def phase(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+    release_freed_memory(spark)
+
+
+def release_freed_memory(spark: SparkSession) -> None:
+    """Have the application's own JVM hand the native memory that it has freed back to the operating system.
+
+    Planning many different steps keeps the JIT compiler busy, and the C allocator holds on to the compiler's scratch
+    space: hundreds of megabytes that count against a container's limit. A JVM without this command is left as it is.
+    """
+    java, management = spark._jvm.java.lang, spark._jvm.javax.management
+    arguments = spark.sparkContext._gateway.new_array(java.Object, 4)
+    arguments[0] = management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    # Py4J finds this method only on the public interface, not on the class that implements it.
+    methods = java.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    with suppress(Py4JJavaError):
+        invoke.invoke(java.management.ManagementFactory.getPlatformMBeanServer(), arguments)
