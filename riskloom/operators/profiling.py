@@ -11,7 +11,7 @@ from riskloom.functions.sql import Expressions, array_of, literal, quote, rows_o
 from riskloom.operators.columns import columns_except, columns_of_type, numeric_columns, project, with_columns
 from riskloom.operators.reshaping import POSITION, cast_array, union_all, with_names
 from riskloom.operators.rollup import MERGE_GROUP, aggregate
-from riskloom.session import gather
+from riskloom.session import gather, in_large_tasks
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KiB per column.
 _DISTINCT_SKETCH_BITS = 14
@@ -124,7 +124,7 @@ def estimate_distinct_counts(df: DataFrame) -> DataFrame:
         struct_of({"n": f"count({column})", "sketch": f"hll_sketch_agg({column}, {_DISTINCT_SKETCH_BITS})"})
         for column in map(quote, df.columns)
     )
-    rows = union_all([project(gather(df), hashes), _blank_row(df)])
+    rows = union_all([project(in_large_tasks(df), hashes), _blank_row(df)])
     parts = aggregate(with_columns(rows, MERGE_GROUP), list(MERGE_GROUP), {"_sketches": sketches})
     merged = aggregate(
         parts.selectExpr(f"posexplode(_sketches) AS ({POSITION}, part)"),

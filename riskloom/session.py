@@ -16,6 +16,9 @@ from riskloom.functions.sql import quote
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_STEPS = 8
+LARGE_TASK_BYTES = 2 << 30
+
+_MAX_PARTITIONS = 2**31 - 1
 
 RECOMMENDED_SETTINGS = {
     # The JVM never compiles a method above 8,000 bytes, and fused stages over wide tables exceed that.
@@ -53,10 +56,20 @@ def spread(table: DataFrame, row_id: str) -> DataFrame:
 def gather(table: DataFrame) -> DataFrame:
     """Read a table in a number of tasks that depends on the cluster and not on the size of the table.
 
-    This goes before steps in which every task emits a sizeable summary, so that merging those stays cheap.
+    This goes before steps in which a single task merges the summaries of all others.
     """
-    spark = table.sparkSession
-    return table.coalesce(max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism))
+    return table.coalesce(_tasks_to_fill_cluster(table.sparkSession))
+
+
+def in_large_tasks(table: DataFrame, task_bytes: int = LARGE_TASK_BYTES) -> DataFrame:
+    """Read a table in few tasks, but in enough to fill the cluster and to give each about ``task_bytes`` at most.
+
+    This goes before steps in which every task emits a sizeable summary and many tasks merge those. The summaries stay
+    small beside the input, and a lost task repeats a bounded read.
+    """
+    estimated_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = max(_tasks_to_fill_cluster(table.sparkSession), estimated_bytes // task_bytes + 1)
+    return table.coalesce(min(tasks, _MAX_PARTITIONS))
 
 
 def run_together(
@@ -84,3 +97,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _tasks_to_fill_cluster(spark: SparkSession) -> int:
+    return max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)

@@ -11,7 +11,7 @@ from riskloom.operators.integrity import check_links
 from riskloom.operators.profiling import estimate_distinct_counts, estimate_quantiles, find_constants, profile_columns
 from riskloom.plans.preparation.encodings import approx_median_encode
 from riskloom.plans.quality.profiles import approx_amount_quantiles, approx_distinct_counts
-from riskloom.session import small_table
+from riskloom.session import in_large_tasks, small_table
 from tests.building import rows_of
 from tests.comparing import data_folder
 
@@ -69,6 +69,14 @@ def test_an_empty_table_is_still_described(spark):
     assert rows_of(check_links(empty, {"child": empty}, "id", "name")) == [("child", "id", 0, 0, 0, 0, 0, 0)]
 
 
+def test_summarising_tasks_grow_in_number_with_the_table(spark):
+    def n_tasks(n_rows):
+        return in_large_tasks(spark.range(n_rows, numPartitions=100_000), task_bytes=8_000_000).rdd.getNumPartitions()
+
+    assert n_tasks(100_000) == n_tasks(1_000_000) < 10_000
+    assert n_tasks(10**10) == pytest.approx(10_000, abs=1)
+
+
 def test_values_are_told_apart_exactly(spark):
     table = small_table(spark, [(2**60, 0.0, ""), (2**60 + 1, -0.0, " ")], "id bigint, zero double, text string")
     expected = [("id", 2), ("text", 2), ("zero", 1)]
