@@ -34,12 +34,12 @@ def repeated_line_runs(docs: DataFrame, block_slots: int = BLOCK_SLOTS) -> DataF
 
 
 def remove_repeated_lines(
-    docs: DataFrame, *, min_lines: int = 1, min_bytes: int = 40, report: str | None = None
+    docs: DataFrame, *, min_lines: int = 1, min_bytes: int = 0, report: str | None = None
 ) -> DataFrame:
     """Return all rows and columns of ``docs``, with the later copies of repeated runs deleted from ``text``.
 
-    A run is deleted if it has ``min_lines`` lines and ``min_bytes`` bytes, so a short line such as a closing
-    brace only goes as part of something longer. Blank lines inside a deleted run go with it. Runs are judged on
+    Every later copy goes, however short, unless ``min_lines`` or ``min_bytes`` is raised to spare smaller runs,
+    such as a closing brace in source code. Blank lines inside a deleted run go with it. Runs are judged on
     the input, not on what is left. A copy of a whole document becomes empty. Rows with a NULL id or text come back
     unchanged and make nothing else a copy; a repeated row is not a copy of itself.
 

@@ -64,7 +64,7 @@ def test_later_copies_go_and_odd_rows_have_their_stated_results(spark):
         (1, f"{banner}\n}}\n{first}", f"{banner}\n}}\n{first}", 0),
         (1, f"{banner}\n}}\n{first}", f"{banner}\n}}\n{first}", 0),
         (2, f"own\n\n  {banner}\r\n\n}}\n\nend", "own\n\n\nend", 3),
-        (3, "a short line stays alone\n}", "a short line stays alone\n}", 0),
+        (3, "a short line goes too\n}", "a short line goes too", 1),
         (4, f"{banner}\n}}\n{first}", "", 3),
         (5, f"{second}\n{second}\n{second}", second, 2),
         (6, None, None, 0),
@@ -87,6 +87,19 @@ def test_runs_below_the_minimum_of_lines_stay(spark):
     assert rows_of(result.select("doc_id", "text")) == [(1, "a\nb\nc"), (2, "a\nx")]
 
 
+def test_short_runs_stay_if_a_minimum_of_bytes_is_asked_for(spark):
+    banner = prose(1, 10)
+    rows = [(1, f"{banner}\n}}"), (2, "a short line stays alone\n}")]
+    result = remove_repeated_lines(documents(spark, [*rows, (3, f"own\n{banner}\n}}")]), min_bytes=40)
+    assert rows_of(result.select("doc_id", "text")) == [*rows, (3, "own")]
+
+
+def test_a_short_header_of_many_documents_stays_only_in_the_first(spark):
+    rows = [(doc_id, f"All rights reserved.\n{prose(doc_id, 8)}") for doc_id in range(30)]
+    result = remove_repeated_lines(documents(spark, rows))
+    assert rows_of(result.select("doc_id", "text")) == [rows[0], *((own, prose(own, 8)) for own in range(1, 30))]
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
@@ -95,10 +108,7 @@ def test_sample_documents(spark):
     rows = stored_rows("documents", "doc_id", "text")
     lines = {doc_id: [line for line in text.split("\n") if line.strip()] for doc_id, text in rows}
     deleted = {
-        (doc_id, number)
-        for doc_id, start, end in runs_by_comparing_all_starts(rows)
-        if sum(len(line.strip().encode()) for line in lines[doc_id][start:end]) >= 40
-        for number in range(start, end)
+        (doc_id, number) for doc_id, start, end in runs_by_comparing_all_starts(rows) for number in range(start, end)
     }
     result = line_dedup(spark, data_folder("sf0.01"))
     left = result.select("doc_id", F.filter(F.split("text", "\n"), lambda line: F.trim(line) != ""))
