@@ -7,6 +7,7 @@ is one matrix of log-probabilities, languages by hash buckets, whose size does n
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,12 @@ from riskloom.sources.workspace import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
+# In nats per n-gram. Prose in a learned language falls short by about 0, in a related one by 3, and gibberish by 6.
+MAX_SHORTFALL = 2.0
 
+# The mean of few n-grams is uncertain, so a text may fall short by this much more, over the root of their number.
+_SHORT_TEXT_ALLOWANCE = 16.0
+_PASSAGE = regex.compile(rb"(?:\S++\s*+){1,24}")
 _STEP_CHARACTERS = 1 << 17
 # ASCII digits, punctuation and control characters say little about a language and count as spaces.
 _TO_SPACES = bytes(c if c > 127 or chr(c).isalpha() else 0x20 for c in range(256))
@@ -62,28 +68,42 @@ class NGrams:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned ``languages`` in order, with a log-prior and a row of log-probabilities for each."""
+    """The learned ``languages`` in order, with a log-prior and a row of log-probabilities for each.
+
+    ``typical`` is the mean log-probability of an n-gram that each language expects of a new text of its own.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
     features: NGrams
+    typical: np.ndarray
 
-    def predict(self, text: Column) -> Column:
+    def predict(self, text: Column, max_shortfall: float = np.inf) -> Column:
         """Return a struct of the likeliest ``lang`` of a whole text and its posterior probability, ``score``.
 
         A tie goes to the first language in order. NULL, a text without a letter, and any text if no language was
-        learned give ``und`` with a score of 0.
+        learned give ``und`` with a score of 0. The posterior only compares the learned languages with each other;
+        with ``max_shortfall``, a text whose n-grams lie further than that below ``typical`` gives ``und`` as well.
         """
         matrix = SparkSession.active().sparkContext.broadcast(self.log_probabilities)
         names, log_priors, features = [*self.languages, UNDETERMINED], self.log_priors, self.features
+        typical = self.typical
 
         def classify(texts: Texts) -> pa.Array:
             best, score = np.full(len(texts), len(log_priors)), np.zeros(len(texts))
             letter = regex.compile(r"\p{L}")
             judged = np.array([bool(letter.search(own.decode(errors="replace"))) for own in texts])
             if len(log_priors):
-                joint = (_log_likelihoods(texts, matrix.value, features) + log_priors)[judged]
+                likelihoods, n_grams = _log_likelihoods(texts, matrix.value, features)
+                allowed = max_shortfall * n_grams + _SHORT_TEXT_ALLOWANCE * np.sqrt(n_grams)
+                doubtful = judged & (_shortfalls(likelihoods, n_grams, typical) > allowed)
+                # A text that changes between learned languages fits none as a whole, but each passage fits one.
+                for row, own in compress(enumerate(texts), doubtful):
+                    passages = Texts.of(pa.array(_PASSAGE.findall(own), pa.binary()))
+                    shortfalls = _shortfalls(*_log_likelihoods(passages, matrix.value, features), typical)
+                    judged[row] = shortfalls.sum() <= allowed[row]
+                joint = (likelihoods + log_priors)[judged]
                 best[judged] = joint.argmax(axis=1)
                 score[judged] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
             return pa.StructArray.from_arrays([pa.array(names).take(best), score], ["lang", "score"])
@@ -110,22 +130,29 @@ def fit_language_model(
     language_of_cell = pc.index_in(cells["lang"], pa.array(languages, cells["lang"].type)).to_numpy()
     counts[language_of_cell, cells["bucket"].to_numpy()] = cells["n"].to_numpy()
     n_texts = counts[:, _SPARE_BUCKET].copy()
+    typical = np.array([_typical_log_probability(own[_SPARE_BUCKET + 1 :], smoothing) for own in counts])
     counts += smoothing
     counts[:, _SPARE_BUCKET] = counts[:, _SPARE_BUCKET + 1 :].sum(axis=1)
     log_probabilities = np.log(counts / counts[:, [_SPARE_BUCKET]]).astype(np.float32)
-    return LanguageModel(languages, np.log(n_texts / max(n_texts.sum(), 1)), log_probabilities, features)
+    return LanguageModel(languages, np.log(n_texts / max(n_texts.sum(), 1)), log_probabilities, features, typical)
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, *, wanted: list[str] | None = None, min_score: float = 0.65
+    docs: DataFrame,
+    model: LanguageModel,
+    *,
+    wanted: list[str] | None = None,
+    min_score: float = 0.65,
+    max_shortfall: float = MAX_SHORTFALL,
 ) -> DataFrame:
     """Return the rows whose text is in a ``wanted`` language, by default any learned one, with ``min_score`` or more.
 
+    Gibberish and texts in an unlearned language are rejected by ``max_shortfall``; see ``LanguageModel.predict``.
     A model that has learned no language has no opinion: it rejects only the texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    prediction = model.predict(F.col("text"))
+    prediction = model.predict(F.col("text"), max_shortfall)
     accepted = [name for name in (model.languages if wanted is None else wanted) if name != UNDETERMINED]
     return docs.where(prediction["lang"].isin(accepted) & (prediction["score"] >= min_score))
 
@@ -151,11 +178,23 @@ def _count(batches: Iterator[pa.RecordBatch], features: NGrams) -> Iterator[pa.R
     yield from flush()
 
 
-def _log_likelihoods(texts: Texts, matrix: np.ndarray, features: NGrams) -> np.ndarray:
-    """Multiply the sparse matrix of texts by buckets with the log-probabilities."""
-    totals = np.zeros((len(texts), len(matrix)))
+def _typical_log_probability(counts: np.ndarray, smoothing: float) -> float:
+    """Average over the counted n-grams, each judged as if it had been left out, as those of a new text are."""
+    seen = counts[counts > 0]
+    return np.average(np.log((seen - 1 + smoothing) / (seen.sum() - 1 + smoothing * len(counts))), weights=seen)
+
+
+def _shortfalls(likelihoods: np.ndarray, n_grams: np.ndarray, typical: np.ndarray) -> np.ndarray:
+    """Return how far each text's log-likelihood lies below the typical one, in the language where that is least."""
+    return (n_grams[:, None] * typical - likelihoods).min(axis=1)
+
+
+def _log_likelihoods(texts: Texts, matrix: np.ndarray, features: NGrams) -> tuple[np.ndarray, np.ndarray]:
+    """Multiply the sparse matrix of texts by buckets with the log-probabilities, and count each text's n-grams."""
+    totals, n_grams = np.zeros((len(texts), len(matrix))), np.zeros(len(texts))
     for rows, begins, buckets in features.sparse_batches(texts):
+        n_grams[rows] += np.add.reduceat((buckets != _SPARE_BUCKET).sum(axis=0), begins)
         for language, log_probabilities in enumerate(matrix):
             per_character = log_probabilities.take(buckets).sum(axis=0)
             totals[rows, language] += np.add.reduceat(per_character, begins, dtype=np.float64)
-    return totals
+    return totals, n_grams

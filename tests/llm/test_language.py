@@ -60,6 +60,22 @@ def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     assert keep_languages(documents(spark, [(1, "same")]), model).collect() == []
 
 
+def test_unlearned_languages_and_gibberish_are_rejected(spark):
+    model = fit_language_model(labelled(spark, [(prose(1, 3000, LATIN), "la"), (prose(2, 3000, GREEK), "el")]))
+    known = [prose(3, 2, LATIN), prose(4, 5000, GREEK), f"{prose(5, 1100, LATIN)} {prose(6, 900, GREEK)}"]
+    # Made up for the test: words in another script, words that share half of a learned alphabet, and random letters.
+    unknown = [prose(7, 40, "абвгдежз"), prose(8, 40, "abcdwxyz"), prose(9, 40)]
+    kept = keep_languages(documents(spark, enumerate(known + unknown)), model)
+    assert rows_of(kept.select("doc_id")) == [(0,), (1,), (2,)]
+
+
+def test_sample_documents_stay_unless_their_language_was_not_learned(spark):
+    docs = spark.read.parquet(f"{data_folder('sf0.01')}/documents.parquet")
+    assert keep_languages(docs, fit_language_model(docs)).count() == docs.count()
+    spanish = docs.where("lang = 'es'")
+    assert keep_languages(spanish, fit_language_model(docs.where("lang != 'es'"))).count() < 0.05 * spanish.count()
+
+
 def test_empty_tables_and_too_many_languages(spark):
     model = fit_language_model(labelled(spark, []))
     assert predictions(spark, model, ["words"]) == [("und", 0.0)]
