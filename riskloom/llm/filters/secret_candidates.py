@@ -25,6 +25,10 @@ _SHAPES = [
         rb"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-])|[A-Z]++(?![\w+/-]))([\w+/-]++={0,2})",
     )
 ]
+# An assigned value in quotes, whole: up to the closing quote on its line, past any escaped ones.
+_QUOTED = [
+    re.compile(rb"[:=][ \t]*+%b((?:[^%b\\\r\n]++|\\.)++)%b" % (quote, quote, quote)) for quote in (b'"', b"'", b"`")
+]
 
 # Words beside a value that speak for a credential, and words that speak for something harmless.
 CREDENTIAL_WORDS = frozenset(
@@ -52,7 +56,16 @@ _KINDS = str.maketrans(
 
 
 def candidate_spans(text: bytes) -> Iterator[tuple[int, int]]:
-    """Yield the start and end of every candidate in a whole text, in order. Overlapping ones become one."""
+    """Yield the start and end of every candidate in a whole text, in order, the wider first.
+
+    A quoted value is a candidate beside those within it, since a harmless sentence may quote a credential.
+    """
+    quoted = (match.span(1) for shape in _QUOTED for match in shape.finditer(text))
+    yield from sorted({*quoted, *_shaped_spans(text)}, key=lambda span: (span[0], -span[1]))
+
+
+def _shaped_spans(text: bytes) -> Iterator[tuple[int, int]]:
+    """Yield the matches of ``_SHAPES`` in order. Overlapping ones become one."""
     most_specific = dict(match.span(1) for shape in reversed(_SHAPES) for match in shape.finditer(text))
     start = end = 0
     for begins, ends in sorted(most_specific.items()):

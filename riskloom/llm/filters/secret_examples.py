@@ -42,6 +42,7 @@ _SERVICE_TOKENS = [
     ("sk_live_", _ALPHANUMERIC, 24),
     ("xoxb-", _ALPHANUMERIC, 40),
 ]
+_PASSWORD_ALPHABETS = [_ALPHANUMERIC + string.digits + "!#$%*", _ALPHANUMERIC + string.punctuation + " "]
 _ASSIGNMENTS = [("{} = \"", '"'), ("{} = '", "'"), ("{}=", ""), ("{}: ", ""), ('"{}": "', '",'), ("{} ", "")]
 
 Finding = tuple[str, str, str, str, bool]
@@ -74,7 +75,7 @@ class _Writer:
         service_token = prefix + self._drawn(alphabet, length)
         web_parts = [start + self._drawn(_ALPHANUMERIC + "-_", pick([33, 43, 70])) for start in ("eyJ", "eyJ", "")]
         web_token = ".".join(web_parts)
-        password = self._drawn(_ALPHANUMERIC + string.digits + "!#$%*", self.random.randint(8, 20))
+        password = self._drawn(pick(_PASSWORD_ALPHABETS), self.random.randint(8, 20))
         chosen_password = self._word().capitalize() + self._drawn(string.digits, pick([1, 2, 4])) + pick(["", "!", "#"])
         key_body = "\n".join(self._drawn(_ALPHANUMERIC + "+/", 64) for _ in range(self.random.randint(1, 25)))
         named = self._assigned(_CREDENTIAL_NAMES, self._random_string())
@@ -82,7 +83,7 @@ class _Writer:
             [
                 *[named] * 5,
                 self._assigned(_CREDENTIAL_NAMES, pick([service_token, web_token])),
-                self._assigned(_CREDENTIAL_NAMES, password),
+                *[self._assigned(_CREDENTIAL_NAMES, password)] * 2,
                 self._assigned(_CREDENTIAL_NAMES, chosen_password),
                 ("", service_token, ""),
                 pick([("", web_token, ""), ("Authorization: Bearer ", self._random_string(), "")]),
@@ -109,12 +110,14 @@ class _Writer:
         digits = pick("-./").join(self._drawn(string.digits, pick([2, 3, 4, 4, 16])) for _ in range(pick([1, 3, 4])))
         link = f"https://{words[0]}.example/{'/'.join(words)}/{number}"
         address = pick([f"{words[0]}.{number}@{words[1]}.example", link])
+        sentence = pick([" ", " ", ", ", " & "]).join(words[: pick([1, 3, 5])] * pick([1, 1, 4])) + pick(["", ".", "?"])
         return pick(
             [
                 *[self._assigned(_HARMLESS_NAMES, self._random_string())] * 3,
                 self._assigned(_CREDENTIAL_NAMES, stand_in),
                 self._assigned(_CREDENTIAL_NAMES, readable),
                 self._assigned([*_HARMLESS_NAMES, *words], pick([readable, identifier, digits, address])),
+                self._assigned(words, pick([sentence, sentence.capitalize(), number])),
                 ("", pick([readable, address]), ""),
                 ("", pick([identifier, digits, self._drawn(_HEX, pick([32, 40, 64]))]), ""),
             ]
@@ -126,6 +129,8 @@ class _Writer:
 
     def _assigned(self, names: list[str], value: str) -> _Line:
         name, (lead, tail) = self.random.choice(names), self.random.choice(_ASSIGNMENTS)
+        if tail:
+            value = value.replace("\\", "\\\\").replace(tail[0], "\\" + tail[0])
         return lead.format(self.random.choice([name, name, name.upper()])), value, tail
 
     def _random_string(self) -> str:

@@ -6,6 +6,7 @@ some, add ``is_secret`` and fit again; until then, generated examples stand in.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -129,8 +130,15 @@ def fit_secret_filter(
 
 
 def find_secrets(docs: DataFrame, model: SecretFilter, path: Column | None = None, min_score: float = 0.5) -> DataFrame:
-    """Return the candidates of all texts that the model gives a ``score`` of ``min_score`` or more."""
-    return model.score(materialize(find_candidates(docs, path))).where(F.col("score") >= min_score)
+    """Return the candidates of all texts that the model gives a ``score`` of ``min_score`` or more.
+
+    One that lies within another of them is left out.
+    """
+    accepted = model.score(materialize(find_candidates(docs, path))).where(F.col("score") >= min_score)
+    in_order, end = Window.partitionBy(*DOCUMENT).orderBy("start"), F.col("end")
+    earlier, so_far = (F.max(end).over(in_order.rangeBetween(Window.unboundedPreceding, last)) for last in (-1, 0))
+    is_outermost = (end > F.zeroifnull(earlier)) & (end == so_far)
+    return accepted.withColumn("is_outermost", is_outermost).where("is_outermost").drop("is_outermost")
 
 
 def mask_secrets(docs: DataFrame, secrets: DataFrame, mask: str = MASK) -> DataFrame:
@@ -143,7 +151,8 @@ def mask_secrets(docs: DataFrame, secrets: DataFrame, mask: str = MASK) -> DataF
 
     def masked(text: bytes, own: list[list[int]]) -> bytes:
         starts, ends = zip(*own, strict=True)
-        return mask.encode().join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)], strict=True))
+        gaps = zip([0, *accumulate(ends, max)], [*starts, len(text)], strict=True)
+        return mask.encode().join(text[a:b] for a, b in gaps if a <= b)
 
     @F.arrow_udf("binary")
     def replace(texts: pa.Array, all_spans: pa.Array) -> pa.Array:

@@ -58,6 +58,24 @@ def test_the_forest_drops_what_the_patterns_cannot_tell_apart(spark, model):
     assert found == [(0, HEX), (1, f"ghp_{MIXED}"), (2, MIXED[:12])]
 
 
+def test_a_quoted_password_is_masked_whole(spark, model):
+    values = ["Tr0ub4dor&3xK9q", "k9&Zq7,xP2;mW4", "p7 Xq=2v;Lr9 z", r"Zk4\"w8,\'Qe&71"]
+    quoted = [(quote, value) for quote in "\"'`" for value in values]
+    docs = documents(spark, enumerate(f"password = {quote}{value}{quote} end" for quote, value in quoted))
+    found = find_secrets(docs, model)
+    assert rows_of(found.select("doc_id", "value")) == list(enumerate(value for _, value in quoted))
+    masked = [f"password = {quote}[SECRET]{quote} end" for quote, _ in quoted]
+    for spans in (found, find_candidates(docs)):
+        assert rows_of(mask_secrets(docs, spans).select("doc_id", "text")) == list(enumerate(masked))
+
+
+def test_quoted_prose_stays_and_hides_no_credential(spark, model):
+    harmless = ['they said: "come in, sit down & rest."', 'lang = "en"', 'title: "Request handler options"']
+    docs = documents(spark, enumerate([*harmless, f'note: "ask the manager, or see ghp_{MIXED} for access"']))
+    *left, (_, note) = rows_of(mask_secrets(docs, find_secrets(docs, model)).select("doc_id", "text"))
+    assert left == list(enumerate(harmless)) and MIXED not in note
+
+
 def test_accuracy_on_findings_that_the_forest_has_not_seen(spark, model):
     unseen = small_table(spark, starter_findings(words(1, 300), 1500, seed=99), LABELLED)
     right = (F.col("score") >= 0.5) == F.col("is_secret")
