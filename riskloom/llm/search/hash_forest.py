@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import ranges
+from riskloom.llm.arrays import offsets_of, ranges
 from riskloom.llm.search.tiles import BLOCK_QUERIES, SHARD_ROWS, Grid, Vectors, best_of, merge_finds, usable_vectors
 
 _HASH_BITS = 48
@@ -87,7 +87,8 @@ def nearest_by_cosine(
 ) -> DataFrame:
     """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest rows found for every query.
 
-    Every row is indexed. The score is the cosine of the original vectors in double precision, and ties go to the
+    Every distinct vector of a shard is indexed once, and stands for all its copies there.
+    The score is the cosine of the original vectors in double precision, and ties go to the
     smaller id. A query never finds the row with its own id, and finds all others if there are fewer than ``k``.
     Zero vectors have no direction and take no part; ``tiles`` states the other rules for odd rows.
     """
@@ -101,12 +102,27 @@ def _search(
     shard: Vectors, block: Vectors, k: int, settings: ForestSettings
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     (points, norms), (queries, query_norms) = _scaled(shard.matrix), _scaled(block.matrix)
+    # Copies are indexed once, or they would use up the candidates of every query that meets them.
+    rows, starts, n_copies = _copies(points)
+    ids, points, norms = shard.ids[rows], points[rows[starts]], norms[rows[starts]]
+    # Ties go to the smaller id, so only a vector's first k copies beside the query itself can be among the best.
+    n_contenders = np.minimum(n_copies, k + 1)
     forest = HashForest(points / norms[:, None], settings)
     offers = forest.candidates(queries / query_norms[:, None], max(settings.hits_per_tree, k + 1))
-    for query_id, query, norm, rows in zip(block.ids, queries, query_norms, offers, strict=True):
-        rows = rows[shard.ids[rows] != query_id]
+    for query_id, query, norm, offered in zip(block.ids, queries, query_norms, offers, strict=True):
         # Unlike a matrix product, this rounds every row alike, so equal vectors tie exactly.
-        yield best_of(shard.ids[rows], np.einsum("rd,d->r", points[rows], query) / (norms[rows] * norm), k)
+        scores = np.einsum("rd,d->r", points[offered], query) / (norms[offered] * norm)
+        counts = n_contenders[offered]
+        found = ids[ranges(starts[offered], counts)]
+        is_other = found != query_id
+        yield best_of(found[is_other], np.repeat(scores, counts)[is_other], k)
+
+
+def _copies(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the row numbers with equal rows together and in order, and where each group starts and its size."""
+    as_bytes = np.ascontiguousarray(matrix).view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
+    _, groups, sizes = np.unique(as_bytes, return_inverse=True, return_counts=True)
+    return np.argsort(groups, kind="stable"), offsets_of(sizes)[:-1], sizes
 
 
 def _scaled(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

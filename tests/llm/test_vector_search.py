@@ -78,6 +78,15 @@ def test_the_forest_reaches_its_recall_on_a_full_shard_without_structure():
     assert np.mean([len(rows) for rows in offers]) < 0.5 * SHARD_ROWS
 
 
+def test_recall_holds_when_a_third_of_the_rows_are_copies(spark):
+    matrix = np.random.default_rng(4).normal(size=(SHARD_ROWS, 64))
+    matrix[::3] = matrix[0]
+    table = vectors(spark, enumerate(matrix.tolist()))
+    found = rows_of(nearest_by_cosine(table, table.where("vec_id % 3 = 1 AND vec_id < 1500 OR vec_id = 3"), 5))
+    assert recall(found, best_by_scoring_all(unit(matrix), range(1, 1500, 3), 5)) > 0.97
+    assert [other for query, _, other, _ in found if query == 3] == [0, 6, 9, 12, 15]
+
+
 def test_a_small_forest_finds_clustered_neighbours_over_many_tiles(spark):
     generator = np.random.default_rng(3)
     matrix = np.tile(generator.normal(size=(100, 16)), (30, 1)) + 0.2 * generator.normal(size=(3000, 16))
