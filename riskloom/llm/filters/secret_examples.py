@@ -28,10 +28,10 @@ CODE_WORDS = (
 _STAND_INS = (
     "changeme your_api_key_here <your-token> ${SECRET_KEY} {{password}} REDACTED example-secret undefined"
 ).split()
-_PATHS = (
-    "src/app.py config/prod.env deploy/settings.yaml tests/test_client.py docs/guide.md lib/index.js package.lock "
-    "examples/demo.sh web forum crawl notes.txt"
-).split()
+# Files that hold live settings, files that hold stand-ins, and all places together.
+_SETTINGS_PATHS = ["config/prod.env", "deploy/settings.yaml", "conf/secrets.ini"]
+_SAMPLE_PATHS = ["tests/test_client.py", "docs/guide.md", "examples/demo.sh"]
+_PATHS = [*_SETTINGS_PATHS, *_SAMPLE_PATHS, *"src/app.py lib/index.js package.lock web forum crawl notes.txt".split()]
 # The published prefixes of common services' tokens, with the alphabet and the length of what follows.
 _HEX, _ALPHANUMERIC = "0123456789abcdef", string.ascii_letters + string.digits
 _SERVICE_TOKENS = [
@@ -54,12 +54,12 @@ def starter_findings(words: Sequence[str], count: int, seed: int = 0) -> Iterato
     writer = _Writer(random.Random(seed), [*words, *CODE_WORDS])
     for number in range(count):
         is_secret = number % 2 == 0
-        lead, value, tail = writer.credential() if is_secret else writer.look_alike()
+        path, (lead, value, tail) = writer.placed_line(is_secret)
         before = f"{writer.prose()} {lead}".lstrip().encode()
         text = before + f"{value}{tail} {writer.prose()}".encode()
         for start, end in candidate_spans(text):
             if start < len(before) + len(value) and end > len(before):
-                yield writer.random.choice([*_PATHS, ""]), *finding_at(text, start, end), is_secret
+                yield path, *finding_at(text, start, end), is_secret
                 break
 
 
@@ -69,6 +69,20 @@ class _Writer:
     def __init__(self, generator: random.Random, words: list[str]):
         self.random, self._words = generator, words
 
+    def placed_line(self, is_secret: bool) -> tuple[str, _Line]:
+        """Return a path and a line under it.
+
+        A clear credential is one under any path. A password of plain words is live among settings and a stand-in
+        among tests and guides, so there the path decides.
+        """
+        pick = self.random.choice
+        if self.random.random() < 0.1:
+            plain = pick(["", "-", "_"]).join(self._word() for _ in range(self.random.randint(2, 4)))
+            return pick(_SETTINGS_PATHS if is_secret else _SAMPLE_PATHS), self._assigned(_CREDENTIAL_NAMES, plain)
+        if is_secret:
+            return pick([*_PATHS, ""]), self.credential()
+        return pick([*_PATHS, *_SAMPLE_PATHS, ""]), self.look_alike()
+
     def credential(self) -> _Line:
         pick = self.random.choice
         prefix, alphabet, length = pick(_SERVICE_TOKENS)

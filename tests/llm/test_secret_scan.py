@@ -82,6 +82,24 @@ def test_accuracy_on_findings_that_the_forest_has_not_seen(spark, model):
     assert model.score(unseen).agg(F.avg(right.cast("int"))).first()[0] > 0.97
 
 
+def test_the_path_moves_the_score_but_excuses_no_clear_credential(spark, model):
+    unseen = small_table(spark, starter_findings(words(1, 300), 600, seed=98), LABELLED)
+    live, sample = (
+        model.score(unseen.withColumn("path", F.lit(path))).agg(F.avg("score")).first()[0]
+        for path in ("config/prod.env", "tests/test_client.py")
+    )
+    assert live > sample + 0.02
+    docs = documents(spark, enumerate([f'api_key = "{HEX}"', f"see ghp_{MIXED}", 'password = "k9&Zq7,xP2;mW4"']))
+    assert find_secrets(docs, model, F.lit("tests/test_client.py")).count() == 3
+
+
+def test_the_path_decides_on_a_password_of_plain_words(spark, model):
+    paths = ["config/prod.env", "tests/test_client.py", "docs/guide.md"]
+    rows = [(doc_id, 'password = "server-message-index"', path) for doc_id, path in enumerate(paths)]
+    docs = small_table(spark, rows, "doc_id long, text string, source string")
+    assert rows_of(find_secrets(docs, model, F.col("source")).select("path")) == [("config/prod.env",)]
+
+
 def test_reviewed_findings_teach_paths_and_neighbours(spark):
     rows = [
         (path, f"{name} = ", hashlib.md5(bytes([number])).hexdigest(), None, path == "live/app" and name == "zork")
