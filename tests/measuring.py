@@ -4,10 +4,15 @@ import contextlib
 import uuid
 from collections import Counter
 
+from py4j.protocol import Py4JJavaError
+
 
 @contextlib.contextmanager
 def measured_work(spark):
-    """Yield a counter that, after the block, holds how many rows its jobs have read, shuffled and written."""
+    """Yield a counter that, after the block, holds how many rows its jobs have read, shuffled and written.
+
+    Under ``returned`` it holds the bytes that their tasks sent back.
+    """
     context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setJobGroup(group, "measured")
     try:
@@ -15,7 +20,17 @@ def measured_work(spark):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    for stage_id in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    n_skipped = sum(store.job(job).numSkippedStages() for job in jobs)
+    for stage_id in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        try:
+            stage = store.lastStageAttempt(stage_id)
+        except Py4JJavaError as error:
+            # In a long session Spark soon forgets the stages that it skipped, which did no work.
+            n_skipped -= 1
+            if n_skipped < 0 or "No stage with id" not in str(error):
+                raise
+            continue
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+        work.update(returned=stage.resultSize())
