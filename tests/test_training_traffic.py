@@ -36,3 +36,11 @@ def test_jobs_collect_no_histograms(spark, wide, job, monkeypatch, tmp_path):
     with measured_work(spark) as work:
         assert job(spark, tmp_path, settings=FINE_BINS).count()
     assert work["returned"] < ONE_TREE_OF_HISTOGRAMS
+
+
+def test_rows_from_one_partition_are_dealt_evenly(spark, wide, monkeypatch):
+    monkeypatch.setattr("riskloom.model.boosting._MIN_VALUES_PER_TASK", 1000 * N_FEATURES)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    with Booster(wide, [1], FINE_BINS) as booster:
+        sizes = booster._blocks.mapPartitions(lambda blocks: [sum(len(own["labels"]) for own in blocks)]).collect()
+    assert sum(sizes) == 2900 and sizes == pytest.approx([2900 / 3] * 3, rel=0.1)
