@@ -38,6 +38,15 @@ def test_jobs_collect_no_histograms(spark, wide, job, monkeypatch, tmp_path):
     assert work["returned"] < ONE_TREE_OF_HISTOGRAMS
 
 
+def test_feature_sets_are_compared_without_collecting_histograms(spark, wide, monkeypatch, tmp_path):
+    matrix = wide.rows.selectExpr(*wide.ids, "target", *(f"features[{n}] AS x{n}" for n in range(40)))
+    monkeypatch.setattr(experiments, "FEATURE_SETS", {"all": lambda _: matrix, "fewer": lambda _: matrix.drop("x0")})
+    monkeypatch.setattr(experiments, "deal_applications", lambda _: wide.dealt_rows())
+    with measured_work(spark) as work:
+        assert experiments.feature_set_comparison(spark, tmp_path, settings=FINE_BINS).count() == 2
+    assert work["returned"] < ONE_TREE_OF_HISTOGRAMS
+
+
 def test_rows_from_one_partition_are_dealt_evenly(spark, wide, monkeypatch):
     monkeypatch.setattr("riskloom.model.boosting._MIN_VALUES_PER_TASK", 1000 * N_FEATURES)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
