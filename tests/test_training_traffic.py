@@ -16,6 +16,7 @@ ONE_TREE_OF_HISTOGRAMS = 4 * N_FEATURES * FINE_BINS.max_bins * 3 * 8
 JOBS = [
     experiments.importance_elimination,
     full_run.full_model_run,
+    validation.cross_validate,
 ]
 
 
