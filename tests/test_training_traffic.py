@@ -17,6 +17,7 @@ JOBS = [
     experiments.importance_elimination,
     full_run.full_model_run,
     validation.cross_validate,
+    validation.early_stopping_curve,
 ]
 
 
