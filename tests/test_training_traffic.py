@@ -18,6 +18,7 @@ JOBS = [
     full_run.full_model_run,
     validation.cross_validate,
     validation.early_stopping_curve,
+    validation.fold_average,
 ]
 
 
