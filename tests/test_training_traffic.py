@@ -19,6 +19,7 @@ JOBS = [
     validation.cross_validate,
     validation.early_stopping_curve,
     validation.fold_average,
+    validation.fold_importance,
 ]
 
 
