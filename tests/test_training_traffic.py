@@ -20,6 +20,7 @@ JOBS = [
     validation.early_stopping_curve,
     validation.fold_average,
     validation.fold_importance,
+    validation.stratified_oof_predict,
 ]
 
 
