@@ -21,6 +21,7 @@ JOBS = [
     validation.fold_average,
     validation.fold_importance,
     validation.stratified_oof_predict,
+    validation.top_importances,
 ]
 
 
