@@ -22,6 +22,7 @@ JOBS = [
     validation.fold_importance,
     validation.stratified_oof_predict,
     validation.top_importances,
+    experiments.without_external_scores,
 ]
 
 
