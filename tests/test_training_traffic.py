@@ -61,3 +61,14 @@ def test_rows_from_one_partition_are_dealt_evenly(spark, wide, monkeypatch):
     with Booster(wide, [1], FINE_BINS) as booster:
         sizes = booster._blocks.mapPartitions(lambda blocks: [sum(len(own["labels"]) for own in blocks)]).collect()
     assert sum(sizes) == 2900 and sizes == pytest.approx([2900 / 3] * 3, rel=0.1)
+
+
+def test_wide_rows_are_unpacked_a_few_at_a_time(wide, monkeypatch):
+    def bounded(packed):
+        if len(packed) > 2000:
+            raise MemoryError(f"{len(packed)} rows at once")
+        return as_matrix(packed)
+
+    for module in ("binning", "boosting"):
+        monkeypatch.setattr(f"riskloom.model.{module}.as_matrix", bounded)
+    assert fit_boosted_trees(wide, FINE_BINS).split_counts()
