@@ -72,3 +72,9 @@ def test_wide_rows_are_unpacked_a_few_at_a_time(wide, monkeypatch):
     for module in ("binning", "boosting"):
         monkeypatch.setattr(f"riskloom.model.{module}.as_matrix", bounded)
     assert fit_boosted_trees(wide, FINE_BINS).split_counts()
+
+
+def test_a_single_model_is_fitted_without_collecting_histograms(spark, wide):
+    with measured_work(spark) as work:
+        assert fit_boosted_trees(wide, FINE_BINS).split_counts()
+    assert work["returned"] < ONE_TREE_OF_HISTOGRAMS / 4
