@@ -6,7 +6,8 @@ from unittest.mock import patch
 import pytest
 from pyspark import RDD
 
-from riskloom.model.boosting import Booster, _freeze_imports
+from riskloom.model.bin_index import BinIndex
+from riskloom.model.boosting import Booster, _freeze_imports, _left_histograms
 from riskloom.model.settings import BoostingSettings
 from riskloom.model.training_table import TrainingTable
 
@@ -51,3 +52,14 @@ def test_tasks_leave_little_for_the_garbage_collector_to_scan(spark):
         return len(gc.get_objects())
 
     assert spark.sparkContext.parallelize([0], 1).map(n_tracked).collect()[0] <= 20_000
+
+
+def test_a_model_does_not_sweep_the_blocks_that_it_holds_out(table, monkeypatch):
+    monkeypatch.setattr("riskloom.model.boosting._BLOCK_ROWS", 500)
+    settings = BoostingSettings(max_rounds=1)
+    with Booster(table, FOLDS, settings) as booster:
+        blocks, recent = booster._blocks.collect(), {fold: booster._trees[fold][:0] for fold in FOLDS}
+    with patch.object(BinIndex, "sums", autospec=True, side_effect=BinIndex.sums) as sweeps:
+        totals = dict(_left_histograms(recent, booster._drafts, 0, booster._bins.starts, settings, blocks))
+    assert [len(sweep.args[1]) for sweep in sweeps.call_args_list] == [4, 4, 4]
+    assert [totals[fold][0, 0][0, 2].sum() for fold in FOLDS] == [1000 * len(table.features)] * 3
