@@ -7,7 +7,7 @@ import pytest
 from pyspark import RDD
 
 from riskloom.model.bin_index import BinIndex
-from riskloom.model.boosting import Booster, _freeze_imports, _left_histograms
+from riskloom.model.boosting import Booster, _freeze_imports, _left_histograms, _staged_rows
 from riskloom.model.settings import BoostingSettings
 from riskloom.model.training_table import TrainingTable
 
@@ -63,3 +63,13 @@ def test_a_model_does_not_sweep_the_blocks_that_it_holds_out(table, monkeypatch)
         totals = dict(_left_histograms(recent, booster._drafts, 0, booster._bins.starts, settings, blocks))
     assert [len(sweep.args[1]) for sweep in sweeps.call_args_list] == [4, 4, 4]
     assert [totals[fold][0, 0][0, 2].sum() for fold in FOLDS] == [1000 * len(table.features)] * 3
+
+
+def test_a_block_is_scored_only_by_the_models_that_hold_it_out(table, monkeypatch):
+    monkeypatch.setattr("riskloom.model.boosting._BLOCK_ROWS", 500)
+    with Booster(table, FOLDS, BoostingSettings(max_rounds=2)) as booster:
+        blocks = booster._blocks.collect()
+    with patch.object(BinIndex, "steps", autospec=True, side_effect=BinIndex.steps) as scorings:
+        rows = [row for fields in blocks for row in _staged_rows(booster._trees, False, fields)]
+    assert scorings.call_count == len(blocks) == 3
+    assert [row[:2] for row in rows] == [(fold, True) for fold in FOLDS for _ in range(500)]
