@@ -2,16 +2,17 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from riskloom.functions.aggregates import ROW_COUNT, total
 from riskloom.functions.arithmetic import ratio
-from riskloom.functions.sql import Expressions, array_of, literal, quote, rows_of, struct_of
+from riskloom.functions.sql import Expressions, aliased, array_of, literal, quote, rows_of, struct_of
 from riskloom.operators.columns import columns_except, columns_of_type, numeric_columns, project, with_columns
 from riskloom.operators.reshaping import POSITION, cast_array, union_all, with_names
 from riskloom.operators.rollup import MERGE_GROUP, aggregate
-from riskloom.session import gather, in_large_tasks
+from riskloom.session import gather, in_large_tasks, small_table
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KiB per column.
 _DISTINCT_SKETCH_BITS = 14
@@ -97,23 +98,44 @@ def _describe_by_kind(df: DataFrame, describe: Callable[[DataFrame, bool], DataF
     return union_all(parts)
 
 
-def control_totals(df: DataFrame) -> DataFrame:
+def observe_totals(df: DataFrame, observation: Observation) -> DataFrame:
+    """Return ``df``, such that writing it also leaves the sums for its ``control_totals`` in ``observation``.
+
+    This suits narrow tables: each column adds about 2 KB to the report that a task sends when it ends.
+    """
+    return df.observe(observation, *map(F.expr, aliased(_control_sums(df))))
+
+
+def control_totals(df: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Return figures to reconcile a loaded table with its source, column by column.
 
-    They are ``n_rows``, ``n_missing``, and either ``abs_total`` (numbers) or ``n_chars`` (text).
+    They are ``n_rows``, ``n_missing``, and either ``abs_total`` (numbers) or ``n_chars`` (text). If the table has been
+    written through ``observe_totals``, pass that ``observation`` and it is not read again.
     """
     numeric = set(numeric_columns(df))
+    sums = aggregate(df, [], _control_sums(df))
+    if observation is not None:
+        sums = small_table(df.sparkSession, [list(observation.get.values())], sums.schema.toDDL())
 
     def measures(name: str) -> Expressions:
-        column = quote(name)
+        n_present, summed = quote(f"present_{name}"), quote(f"total_{name}")
         return {
-            "n_rows": ROW_COUNT,
-            "n_missing": f"{ROW_COUNT} - count({column})",
-            "abs_total": total(f"abs(double({column}))") if name in numeric else "double(NULL)",
-            "n_chars": "bigint(NULL)" if name in numeric else total(f"char_length({column})"),
+            "n_rows": "n_rows",
+            "n_missing": f"n_rows - {n_present}",
+            "abs_total": summed if name in numeric else "double(NULL)",
+            "n_chars": "bigint(NULL)" if name in numeric else summed,
         }
 
-    return _describe_in_one_row(df, df.columns, measures)
+    return _describe_in_one_row(sums, df.columns, measures)
+
+
+def _control_sums(df: DataFrame) -> Expressions:
+    numeric, sums = set(numeric_columns(df)), {"n_rows": ROW_COUNT}
+    for name in df.columns:
+        column = quote(name)
+        sums[f"present_{name}"] = f"count({column})"
+        sums[f"total_{name}"] = total(f"abs(double({column}))" if name in numeric else f"char_length({column})")
+    return sums
 
 
 def estimate_distinct_counts(df: DataFrame) -> DataFrame:
@@ -157,5 +179,5 @@ def estimate_quantiles(
 
 
 def _describe_in_one_row(df: DataFrame, columns: Sequence[str], measures: Callable[[str], Expressions]) -> DataFrame:
-    """Take the ``measures`` of all columns in one ungrouped aggregate, and unfold it into a row per column."""
+    """Take the ``measures`` of all columns in a single row, and unfold it into a row per column."""
     return df.selectExpr(rows_of({"column_name": literal(name), **measures(name)} for name in columns))

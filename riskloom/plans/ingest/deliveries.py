@@ -2,19 +2,19 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from riskloom.functions.aggregates import ROW_COUNT
 from riskloom.functions.sql import literal, quote
 from riskloom.operators.columns import project
-from riskloom.operators.profiling import control_totals
+from riskloom.operators.profiling import control_totals, observe_totals
 from riskloom.operators.reshaping import stack, union_all
 from riskloom.operators.rollup import aggregate
 from riskloom.operators.top_rows import first_rows
 from riskloom.session import run_together
 from riskloom.sources.catalog import Sources
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.schemas import DEBUG_ROWS, SOURCE_SCHEMAS
+from riskloom.sources.schemas import DEBUG_ROWS, HISTORY_TABLES, SOURCE_SCHEMAS
 
 
 def load_source_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,8 +23,12 @@ def load_source_files(spark: SparkSession, source_dir: str, output_dir: str | No
     All headers are checked before anything is written, and a rerun replaces the tables. ``output_dir`` can
     then serve as the source folder of the other batch jobs.
     """
-    stored = Outputs(spark, output_dir).deliver_all(Sources(spark, source_dir).tables(SOURCE_SCHEMAS))
-    return stack({name: control_totals(table) for name, table in stored.items()}, "table_name")
+    tables = Sources(spark, source_dir).tables(SOURCE_SCHEMAS)
+    # The long, narrow histories are totalled as they are written. Only the wide applications are read back.
+    observations = {name: Observation() for name in HISTORY_TABLES}
+    tables |= {name: observe_totals(tables[name], observation) for name, observation in observations.items()}
+    stored = Outputs(spark, output_dir).deliver_all(tables)
+    return stack({name: control_totals(table, observations.get(name)) for name, table in stored.items()}, "table_name")
 
 
 def scan_limit(

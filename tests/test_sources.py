@@ -5,19 +5,22 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
 from pytest import approx
 
+from riskloom.operators.profiling import control_totals, observe_totals
 from riskloom.plans.ingest.bureau_lines import csv_ingest
 from riskloom.plans.ingest.deliveries import load_source_files, scan_limit
 from riskloom.session import run_together, small_table
 from riskloom.sources.catalog import Sources
 from riskloom.sources.csv_files import MULTI_LINE_SETTING, read_csv, write_csv
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.schemas import SOURCE_SCHEMAS
+from riskloom.sources.schemas import APPLICATION_TABLES, SOURCE_SCHEMAS
 from riskloom.sources.workspace import materialize, scratch_scope, shared_folder
 from tests.awkward_tables import CSV_LINES, ODD_TEXT
 from tests.building import rows_of, write_tables
 from tests.comparing import assert_same_rows
+from tests.measuring import measured_work
 
 
 def test_csv_round_trip_keeps_everything_but_empty_text(spark, tmp_path):
@@ -90,6 +93,37 @@ def test_loading_a_delivery_twice_doubles_nothing(spark, awkward_dir, tmp_path):
         assert figures == approx([len(cells), cells.null_count, *sums])
 
 
+def test_a_load_does_not_read_the_histories_back_for_their_totals(spark, tmp_path):
+    n_rows = 200
+    for name, columns in SOURCE_SCHEMAS.items():
+        with open(tmp_path / f"{name}.csv", "w", newline="") as file:
+            csv.writer(file).writerows([list(columns), *[[1] * len(columns)] * n_rows])
+    with measured_work(spark) as work:
+        totals = load_source_files(spark, tmp_path, tmp_path / "out").collect()
+    assert {row.n_rows for row in totals} == {n_rows}
+    # Each file gets one look for records that span lines, and one parse.
+    assert work["read"] // n_rows == 2 * len(SOURCE_SCHEMAS) + len(APPLICATION_TABLES)
+
+
+@pytest.mark.parametrize(
+    "rows, expected",
+    [
+        ([], [(0, 0, 0, None), (0, 0, 0, None), (0, 0, None, 0)]),
+        ([(None, None, None)] * 2, [(2, 2, 0, None), (2, 2, 0, None), (2, 2, None, 0)]),
+        (
+            [(-(2**63), -math.inf, " \U0001f600\n"), (-(2**63), 1.5, ""), (None, 1.5, None)],
+            [(3, 1, 2.0**64, None), (3, 0, math.inf, None), (3, 1, None, 3)],
+        ),
+    ],
+    ids=["no rows", "only gaps", "extremes"],
+)
+def test_totals_taken_while_writing_are_those_of_the_stored_table(spark, tmp_path, rows, expected):
+    table, observation = small_table(spark, rows, "id bigint, n_rows double, `text.a` string"), Observation()
+    stored = Outputs(spark, tmp_path).deliver("table", observe_totals(table, observation))
+    expected = [(name, *figures) for name, figures in zip(table.columns, expected, strict=True)]
+    assert rows_of(control_totals(stored, observation)) == rows_of(control_totals(stored)) == expected
+
+
 def test_every_raw_line_is_stored_as_accepted_or_quarantined(spark, awkward_dir, tmp_path):
     csv_ingest(spark, awkward_dir, tmp_path)
     accepted, quarantined = Outputs(spark, tmp_path).read_all(["accepted_credits", "quarantined_lines"]).values()
