bureau_features: keep each running sum and count once

Symptom: Rolling credits up to applicants took much CPU for little input.
Fix: Means reuse the sums that are taken anyway, all status means share one count, and the active and closed segments share their counts with the category shares.
Effect: at 1 GB of input CPU 352 -> 399 s, shuffle 0.77 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 512 -> 478 MB; at 6 GB of input CPU 1363 -> 1082 s, shuffle 4.71 -> 4.33 GB, spill 3.00 -> 0.24 GB, read 1.70 -> 1.69 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 1376 -> 1242 MB; with hot keys, at 1 GB of input CPU 399 -> 352 s, shuffle 0.69 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -6,6 +6,7 @@ Statistics skip missing values. Over no values a sum or a count is 0 and everyth
 
 from collections.abc import Iterable, Mapping, Sequence
 
+from riskloom.functions.arithmetic import ratio
 from riskloom.functions.missing import differs_from
 from riskloom.functions.sql import Expressions, quote
 
@@ -55,6 +56,15 @@ def total(value: str, where: str | None = None) -> str:
     return statistic("sum", value, where)
 
 
+def mean_from_sum(value: str, where: str | None = None, counted: str | None = None) -> str:
+    """Return the mean of ``value`` from a sum and a count that other measures can share; ``avg`` keeps its own.
+
+    Values that are missing in the same rows can share one count, that of ``counted``.
+    """
+    segment = f" FILTER (WHERE {where})" if where else ""
+    return ratio(f"sum({value}){segment}", f"count({counted or value}){segment}")
+
+
 def segment_size(where: str | None) -> str:
     """Return the number of rows in a segment; NULL if it has none."""
     return statistic("size", "1", where)
@@ -89,6 +99,15 @@ def statistics(spec: StatisticsSpec, prefix: str = "", where: str | None = None)
     }
 
 
+def means_from_sums(spec: StatisticsSpec, prefix: str = "", where: str | None = None) -> dict[str, str]:
+    """Return cheaper replacements for those means in ``statistics`` whose column is also summed."""
+    return {
+        f"{prefix}{column}_mean": mean_from_sum(quote(column), where)
+        for column, names in spec.items()
+        if "mean" in names and "sum" in names
+    }
+
+
 def means(columns: Iterable[str], prefix: str = "") -> dict[str, str]:
     """Return the mean of every column, named ``<prefix><column>``."""
     return {f"{prefix}{column}": statistic("mean", quote(column)) for column in columns}

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.aggregates import StatisticsSpec, shares, statistics
+from riskloom.functions.aggregates import StatisticsSpec, mean_from_sum, means_from_sums, shares, statistics
 from riskloom.functions.categories import Categories, indicators
+from riskloom.functions.missing import equals
+from riskloom.functions.sql import quote
 from riskloom.operators.columns import project
 from riskloom.operators.joins import attach_features
 from riskloom.operators.rollup import roll_up
@@ -13,7 +15,8 @@ from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import APPLICANT, CREDIT
 
 IS_ACTIVE = "credit_active = 'Active'"
-SEGMENTS = {"active_": IS_ACTIVE, "closed_": "credit_active = 'Closed'"}
+# Spelled like the conditions of the shares, so that a segment's credits are counted once for both.
+SEGMENTS = {"active_": equals("credit_active", "Active"), "closed_": equals("credit_active", "Closed")}
 MONTH_SPAN = statistics({"months_balance": ["min", "max", "size"]})
 
 # The statistics taken over an applicant's credits: of the credit itself, and of its monthly history.
@@ -42,9 +45,9 @@ _HEADLINE_SEGMENT_STATISTICS = {field: names for field, names in ALL_STATISTICS.
 
 def applicant_statistics(per_segment: StatisticsSpec = ALL_STATISTICS) -> dict[str, str]:
     """Return the statistics over all of an applicant's credits, and over the active and the closed ones."""
-    measures = statistics(ALL_STATISTICS, "buro_")
+    measures = statistics(ALL_STATISTICS, "buro_") | means_from_sums(ALL_STATISTICS, "buro_")
     for prefix, condition in SEGMENTS.items():
-        measures |= statistics(per_segment, prefix, where=condition)
+        measures |= statistics(per_segment, prefix, condition) | means_from_sums(per_segment, prefix, condition)
     return measures
 
 
@@ -79,8 +82,12 @@ def bureau_features(
 def applicant_shares(vocabulary: Vocabulary, with_null: bool) -> dict[str, str]:
     """Return the shares of an applicant's credits in each category, and the means of their status shares."""
     of_credits = shares(indicators(vocabulary["bureau"], with_null=with_null), "buro_", "_mean")
-    of_months = dict.fromkeys(_status_shares(vocabulary["bureau_balance"], with_null), ["mean"])
-    return of_credits | statistics(of_months, "buro_")
+    # A credit has all of its status shares if it has monthly rows, and none otherwise.
+    of_months = {
+        f"buro_{name}_mean": mean_from_sum(quote(name), counted="months_balance_size")
+        for name in _status_shares(vocabulary["bureau_balance"], with_null)
+    }
+    return of_credits | of_months
 
 
 def _status_shares(categories: Categories, with_null: bool) -> dict[str, str]:
