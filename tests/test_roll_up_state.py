@@ -4,6 +4,7 @@ import re
 
 from riskloom.plans.features.bureau import build_bureau_features
 from riskloom.plans.features.categories import HEADLINE_CATEGORIES
+from riskloom.plans.features.installments import build_installment_features
 from tests.building import plan_of, rows_of, source_table
 
 
@@ -45,3 +46,24 @@ def test_bureau_means_skip_gaps_and_count_repeated_credits(spark):
     ]
     assert rows_of(block.select("sk_id_curr", *of_months)) == [(1, 3, 0.5, 0.5), (2, None, None, None)]
     assert bureau_block(spark, [], months, ["0"]).isEmpty()
+
+
+def payment_block(spark, payments):
+    columns = "sk_id_curr num_instalment_version days_instalment days_entry_payment amt_instalment amt_payment"
+    return build_installment_features(table_of(spark, "installments_payments", columns, payments), {})
+
+
+def test_the_payment_roll_up_shuffles_no_sum_or_count_twice(spark):
+    assert widest_shuffle(payment_block(spark, [(1, 1.0, -9.0, -3.0, 8.0, 2.0)])) <= 49
+
+
+def test_payment_means_skip_gaps_and_count_repeated_rows(spark):
+    late, unpaid = (1, 0.0, -9.0, -3.0, 8.0, 2.0), (1, None, -5.0, None, 4.0, None)
+    payments = [late, late, unpaid, (1, -0.0, -2.0, -6.0, 0.0, -1.0), (2, *[None] * 5), (None, *late[1:])]
+    means = [f"instal_{name}_mean" for name in ("dpd", "dbd", "days_entry_payment", "amt_instalment", "amt_payment")]
+    totals = ["instal_amt_payment_sum", "instal_num_instalment_version_nunique", "instal_count"]
+    assert rows_of(payment_block(spark, payments).select("sk_id_curr", *means, *totals)) == [
+        (1, 3, 1, -4, 5, 1, 3, 1, 4),
+        (2, 0, 0, None, None, None, 0, 0, 1),
+    ]
+    assert payment_block(spark, []).isEmpty()
